@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions import ColumnOrName
+from reelmart.functions.text import distinct_names
 
 RANGE_CHUNK = 10_000
 
@@ -32,11 +33,21 @@ def explode_names(
 
 
 def explode_lists(
-    rows: DataFrame, keep: Sequence[str], lists: Mapping[str, str], label: str, name: str
+    rows: DataFrame,
+    keep: Sequence[str],
+    lists: Mapping[str, str],
+    label: str,
+    name: str,
+    once: bool = False,
 ) -> DataFrame:
-    """`explode_names` for several list columns in one scan; `lists` maps each label to a column."""
+    """`explode_names` for several list columns in one scan; `lists` maps each label to a column.
+
+    With `once`, a name that is repeated within a list gives a single row.
+    """
     labelled = (part for key, column in lists.items() for part in (F.lit(key), F.col(column)))
     stacked = rows.select(*keep, F.stack(F.lit(len(lists)), *labelled).alias(label, "_list"))
+    if once:
+        return stacked.select(*keep, label, F.explode(distinct_names("_list")).alias(name))
     return explode_names(stacked, [*keep, label], "_list", name)
 
 

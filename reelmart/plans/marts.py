@@ -49,6 +49,7 @@ DIRECTOR = Attribute("director", "dim_directors", "director_raw", bridge_ignores
 COUNTRY = Attribute("country", "dim_countries", "country_raw")
 LANGUAGE = Attribute("language", "dim_languages", "language_raw")
 ATTRIBUTES = (GENRE, ACTOR, DIRECTOR, COUNTRY, LANGUAGE)
+DIMENSION_LISTS = {attribute.dimension: attribute.source for attribute in ATTRIBUTES}
 
 MART_TABLES = (
     "dim_movies",

@@ -7,9 +7,8 @@ watermark, and the state holds the id of every update seen.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.functions.text import distinct_names
 from reelmart.operators.reshape import explode_lists
-from reelmart.plans.marts import ATTRIBUTES
+from reelmart.plans.marts import DIMENSION_LISTS
 from reelmart.plans.staging import LISTS, has_keys
 from reelmart.quality.report import has_rating_off_scale
 from reelmart.sources.versioned import VersionedTable
@@ -27,13 +26,13 @@ def first_deliveries(updates: DataFrame) -> DataFrame:
     each input split first keeps a flood of one update from reaching a single task.
     """
     per_split = updates.withColumn("split", F.spark_partition_id())
-    return per_split.dropDuplicates(["update_id", "split"]).drop("split").dropDuplicates(["update_id"])
+    thinned = per_split.dropDuplicates(["update_id", "split"]).drop("split")
+    return thinned.dropDuplicates(["update_id"])
 
 
 def dimension_members(movies: DataFrame) -> DataFrame:
     """(dimension, name) for every member of the five lookup dimensions of the cleaned movies."""
-    lists = {attribute.dimension: attribute.source for attribute in ATTRIBUTES}
-    return explode_lists(movies, [], lists, *MEMBER).distinct()
+    return explode_lists(movies, [], DIMENSION_LISTS, *MEMBER).distinct()
 
 
 class HourlyQuality(StreamJob):
@@ -85,14 +84,12 @@ class UnknownNames(StreamJob):
         self._table = VersionedTable(warehouse, self.name, MEMBER)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        lists = {item.dimension: distinct_names(LISTS[item.source]) for item in ATTRIBUTES}
-        edits = stream.filter(~F.col("is_deleted") & has_keys()).withColumns(lists)
-        return (
-            first_deliveries(edits.select("update_id", "changed_at", *lists))
-            .unpivot("changed_at", list(lists), "dimension", "names")
-            .withColumn("name", F.explode("names"))
-            .groupBy(*MEMBER)
-            .agg(F.count("*").alias("updates"), F.min("changed_at").alias("first_seen"))
+        lists = {dimension: LISTS[source] for dimension, source in DIMENSION_LISTS.items()}
+        edits = stream.filter(~F.col("is_deleted") & has_keys())
+        edits = first_deliveries(edits.select("update_id", "changed_at", *lists.values()))
+        names = explode_lists(edits, ["changed_at"], lists, *MEMBER, once=True)
+        return names.groupBy(*MEMBER).agg(
+            F.count("*").alias("updates"), F.min("changed_at").alias("first_seen")
         )
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
