@@ -84,13 +84,17 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.isnotnull("fault")).select(*ORIGIN, "line", "fault.*")
 
 
+def raw_rows(lines: DataFrame, run_time: datetime | None = None) -> DataFrame:
+    """The good lines as rows of the raw table."""
+    return good_rows(parse_lines(lines)).select(*DATA_COLUMNS, stamp(run_time).alias("loaded_at"))
+
+
 def reload_raw_table(
     lines: DataFrame, warehouse: Warehouse, run_time: datetime | None = None
 ) -> int:
     """Replace the raw table's rows by the good lines and return how many are stored."""
     warehouse.create_if_absent(RAW_TABLE, SCHEMAS[RAW_TABLE])
-    rows = good_rows(parse_lines(lines)).select(*DATA_COLUMNS, stamp(run_time).alias("loaded_at"))
-    total_records = warehouse.replace(RAW_TABLE, rows).count()
+    total_records = warehouse.replace(RAW_TABLE, raw_rows(lines, run_time)).count()
     log.info("%s holds %d records", warehouse.path(RAW_TABLE), total_records)
     return total_records
 

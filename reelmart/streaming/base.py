@@ -1,7 +1,8 @@
 """What all streaming jobs share: an inbox of Parquet files, a checkpoint and a stored result."""
 
 from abc import ABC, abstractmethod
-from typing import ClassVar
+from collections.abc import Callable
+from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -26,6 +27,10 @@ class StreamJob(ABC):
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
 
+    def prepare(self, read_raw: Callable[[], DataFrame]) -> Self:
+        """Store whatever the job needs from the raw table before its first batch, if anything."""
+        return self
+
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, which may keep state from batch to batch."""
         return stream

@@ -3,6 +3,9 @@
 The catalogue itself remembers each movie's last edit, so these jobs keep no streaming state.
 """
 
+from collections.abc import Callable
+from typing import Self
+
 from pyspark.sql import DataFrame
 
 from reelmart.incremental.catalogue import Catalogue
@@ -12,7 +15,7 @@ from reelmart.streaming.base import StreamJob
 
 
 class CatalogueMerger(StreamJob):
-    """Applies each batch of updates to the warehouse's catalogue, which must exist."""
+    """Applies each batch of updates to the warehouse's catalogue."""
 
     name = "catalogue_merger"
     input_table = "movie_updates"
@@ -21,6 +24,10 @@ class CatalogueMerger(StreamJob):
         super().__init__(warehouse)
         self.catalogue = Catalogue(warehouse)
 
+    def prepare(self, read_raw: Callable[[], DataFrame]) -> Self:
+        self.catalogue.create_if_absent(read_raw())
+        return self
+
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.catalogue.merge(batch)
 

@@ -4,18 +4,22 @@ An update may be delivered again, or for the first time, arbitrarily late. There
 watermark, and the state holds the id of every update seen.
 """
 
+from collections.abc import Callable
+from typing import Self
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.reshape import explode_lists
 from reelmart.plans.marts import DIMENSION_LISTS
-from reelmart.plans.staging import LISTS, has_keys
+from reelmart.plans.staging import LISTS, has_keys, select_movies
 from reelmart.quality.report import has_rating_off_scale
 from reelmart.sources.versioned import VersionedTable
 from reelmart.sources.warehouse import Warehouse
 from reelmart.streaming.base import StreamJob
 
 LATE_AFTER = "INTERVAL 1 HOUR"
+KNOWN_NAMES = "known_names"
 MEMBER = ("dimension", "name")
 
 
@@ -30,11 +34,6 @@ def first_deliveries(updates: DataFrame) -> DataFrame:
     return thinned.dropDuplicates(["update_id"])
 
 
-def dimension_members(movies: DataFrame) -> DataFrame:
-    """(dimension, name) for every member of the five lookup dimensions of the cleaned movies."""
-    return explode_lists(movies, [], DIMENSION_LISTS, *MEMBER).distinct()
-
-
 class HourlyQuality(StreamJob):
     """Counts updates, deletions, missing keys, bad ratings and late arrivals per hour of editing.
 
@@ -70,7 +69,7 @@ class HourlyQuality(StreamJob):
 
 
 class UnknownNames(StreamJob):
-    """Lists the names in updates that aren't among the stored `known` (dimension, name) rows.
+    """Lists the names in updates that the five lookup dimensions of the raw table don't hold.
 
     Names are counted before they are looked up, so the join sees even the commonest only once.
     """
@@ -78,11 +77,16 @@ class UnknownNames(StreamJob):
     name = "unknown_names"
     input_table = "movie_updates"
 
-    def __init__(self, warehouse: Warehouse, known: DataFrame):
+    def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self._known = known
         self._table = VersionedTable(warehouse, self.name, MEMBER)
 
+    def prepare(self, read_raw: Callable[[], DataFrame]) -> Self:
+        if self._table.latest_version() is None:
+            names = explode_lists(select_movies(read_raw(), *LISTS), [], DIMENSION_LISTS, *MEMBER)
+            self.warehouse.replace(KNOWN_NAMES, names.distinct())
+        return self
+
     def transform(self, stream: DataFrame) -> DataFrame:
         lists = {dimension: LISTS[source] for dimension, source in DIMENSION_LISTS.items()}
         edits = stream.filter(~F.col("is_deleted") & has_keys())
@@ -93,7 +97,8 @@ class UnknownNames(StreamJob):
         )
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.upsert(batch.join(self._known, list(MEMBER), "left_anti"))
+        known = self.warehouse.read(KNOWN_NAMES, "dimension string, name string")
+        self._table.upsert(batch.join(known, list(MEMBER), "left_anti"))
 
     def result(self) -> DataFrame:
         return self._table.read()

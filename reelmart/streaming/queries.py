@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmart.plans.inputs import read_movies, read_raw
-from reelmart.plans.staging import LISTS
+from reelmart.plans.inputs import read_raw
 from reelmart.sources.tables import read_table
 from reelmart.sources.warehouse import fresh_warehouse
 from reelmart.streaming import corrections, entries, monitors
@@ -26,16 +25,12 @@ def stream_keep_best(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_merge_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge late and repeated corrections into the stored catalogue as they arrive."""
-    job = corrections.CatalogueMerger(fresh_warehouse(spark))
-    job.catalogue.create_if_absent(read_raw(spark, data_dir))
-    return _replay_updates(job, data_dir)
+    return _replay_updates(corrections.CatalogueMerger(fresh_warehouse(spark)), data_dir)
 
 
 def stream_box_office_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the takings per decade current as corrections replace and withdraw movies."""
-    job = corrections.LiveDecadeReport(fresh_warehouse(spark))
-    job.catalogue.create_if_absent(read_raw(spark, data_dir))
-    return _replay_updates(job, data_dir)
+    return _replay_updates(corrections.LiveDecadeReport(fresh_warehouse(spark)), data_dir)
 
 
 def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,11 +40,10 @@ def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_new_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the genres, people, countries and languages that only the corrections know."""
-    warehouse = fresh_warehouse(spark)
-    members = monitors.dimension_members(read_movies(spark, data_dir, *LISTS))
-    known = warehouse.replace("dimension_members", members)
-    return _replay_updates(monitors.UnknownNames(warehouse, known), data_dir)
+    return _replay_updates(monitors.UnknownNames(fresh_warehouse(spark)), data_dir)
 
 
 def _replay_updates(job: StreamJob, data_dir: str) -> DataFrame:
-    return replay(job, read_table(job.warehouse.spark, data_dir, "movie_updates"), in_load_order())
+    spark = job.warehouse.spark
+    job.prepare(lambda: read_raw(spark, data_dir))
+    return replay(job, read_table(spark, data_dir, "movie_updates"), in_load_order())
