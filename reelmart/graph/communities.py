@@ -33,10 +33,10 @@ def propagate_labels(
         )
         state = vertices.selectExpr("dst AS src", "dst AS label", "strength")
         with repeated_lookups(_ballots(links, vertices), ["src"]) as along_links:
-            for _ in range(max_passes if totals["linked"] else 0):
+            for number in range(max_passes if totals["linked"] else 0):
                 votes = along_links(state.select("src", "label"))
                 relabelled, measured = scratch.spill_and_measure(
-                    _elect(votes, _large_communities(state, totals["weight"])),
+                    _elect(votes, _large_communities(state, totals["weight"]), number),
                     F.expr("count_if(NOT stayed) AS moved"),
                 )
                 scratch.release(state)
@@ -54,7 +54,7 @@ def _vertices(links: DataFrame) -> DataFrame:
 
 
 def _ballots(links: DataFrame, vertices: DataFrame) -> DataFrame:
-    """A vertex backs its own label as heavily as its closest partner's, or the two would swap."""
+    """Each link with its receiver's strength. A self-row weighs as much as the heaviest link."""
     return lookup_join(links, vertices, ["dst"]).selectExpr(
         "src", "dst", "strength", "if(src = dst, heaviest, weight) AS vote"
     )
@@ -65,11 +65,18 @@ def _large_communities(state: DataFrame, total_weight: int) -> DataFrame:
     return F.broadcast(shares.filter(F.col("share") >= 1 / LARGE_COMMUNITIES))
 
 
-def _elect(votes: DataFrame, large_communities: DataFrame) -> DataFrame:
+def _elect(votes: DataFrame, large_communities: DataFrame, pass_number: int) -> DataFrame:
+    """Each vertex's best label.
+
+    In the first pass its own vote counts in full, or close partners would just swap labels. After
+    that it counts by a pseudo-random fraction, which ends both swaps and stalemates.
+    """
     tallies = votes.groupBy("dst", "strength", "label").agg(
-        F.expr("sum(vote) AS votes"), F.expr("any(src = dst) AS stayed")
+        F.expr("sum(if(src = dst, 0, vote)) AS others"),
+        F.expr("max(if(src = dst, vote, NULL)) AS own"),
     )
-    surplus = F.expr("votes - strength * coalesce(share, 0)")
+    loyalty = f"pmod(hash(dst, {pass_number}), 100) / 100" if pass_number else "1"
+    surplus = F.expr(f"others + coalesce(own, 0) * {loyalty} - strength * coalesce(share, 0)")
     candidates = tallies.join(large_communities, "label", "left")
     winners = keep_best(candidates, ["dst"], [surplus.desc(), F.xxhash64("label"), "label"])
-    return winners.selectExpr("dst AS src", "label", "strength", "stayed")
+    return winners.selectExpr("dst AS src", "label", "strength", "own IS NOT NULL AS stayed")

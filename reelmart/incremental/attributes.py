@@ -3,50 +3,51 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.incremental.catalogue import Revision
+from reelmart.incremental.catalogue import Catalogue, Revision
+from reelmart.incremental.derived import DerivedTable
 from reelmart.operators.dimensional import attach_keys, new_members, number_members
 from reelmart.operators.reshape import explode_range
 from reelmart.plans.marts import Attribute
-from reelmart.sources.scratch import checkpoint
-from reelmart.sources.versioned import VersionedTable
 from reelmart.sources.warehouse import Warehouse
 
 
-class GrowingDimension:
+class GrowingDimension(DerivedTable):
     """Members keep their key for good and are never removed; new names get the next keys."""
 
     def __init__(self, warehouse: Warehouse, attribute: Attribute):
+        super().__init__(warehouse, attribute.dimension, [attribute.key])
         self.attribute = attribute
-        self._table = VersionedTable(warehouse, f"{attribute.dimension}_current", [attribute.key])
-
-    def create(self, movies: DataFrame) -> None:
-        """Store the dimension that a full build of the movies gives."""
-        item = self.attribute
-        self._table.replace(number_members(item.mentions(movies), item.key, item.name))
 
     def members(self) -> DataFrame:
         return self._table.read()
 
-    def add_names(self, movies: DataFrame) -> DataFrame:
-        """Add the movies' names that aren't members yet, and return the added members."""
-        item = self.attribute
-        added = new_members(item.mentions(movies), self.members(), item.key, item.name)
-        return self._table.changes(self._table.upsert(added))
+    def added(self, version: int) -> DataFrame:
+        """The members that the given merge brought."""
+        return self._table.changes(version)
 
-    def usage(self, added: DataFrame, movies: DataFrame) -> DataFrame:
-        """All members, flagged `is_new` if among `added` and `in_use` if a movie lists them."""
+    def usage(self, catalogue: Catalogue, version: int) -> DataFrame:
+        """The members after a merge: `is_new` if it brought them, `in_use` if a movie lists them."""
         key, name = self.attribute.key, self.attribute.name
-        listed = self.attribute.mentions(movies).distinct()
+        listed = self.attribute.mentions(catalogue.movies(version)).distinct()
         return (
-            self.members()
-            .join(added.select(name, F.lit(True).alias("is_new")), name, "left")
+            self._table.read(version)
+            .join(self.added(version).select(name, F.lit(True).alias("is_new")), name, "left")
             .join(listed.withColumn("in_use", F.lit(True)), name, "left")
             .select(key, name, "is_new", "in_use")
             .fillna(False)
         )
 
+    def _build(self, movies: DataFrame) -> DataFrame:
+        item = self.attribute
+        return number_members(item.mentions(movies), item.key, item.name)
+
+    def _apply(self, revision: Revision) -> None:
+        item = self.attribute
+        mentions = item.mentions(revision.added)
+        self._table.upsert(new_members(mentions, self.members(), item.key, item.name))
+
 
-class RevisableBridge:
+class RevisableBridge(DerivedTable):
     """Stores each distinct link with its number of rows, so that links can be upserted.
 
     Names are matched exactly. A bridge that ignores case would have to revisit old movies for
@@ -58,43 +59,41 @@ class RevisableBridge:
         if item.bridge_ignores_case:
             raise ValueError(f"{item.bridge} ignores case and can only be rebuilt in full")
         self._dimension = dimension
-        self._link = ["movie_id", item.key, item.name]
-        self._table = VersionedTable(warehouse, f"{item.bridge}_current", self._link[:2])
+        self._keys = ["movie_id", item.key]
+        super().__init__(warehouse, item.bridge, self._keys)
 
-    def create(self, movies: DataFrame) -> None:
-        """Store the links of all movies. Their names must be in the dimension."""
-        mentions = self._attribute.mentions(movies, "movie_id")
-        counted = mentions.groupBy(*mentions.columns).agg(F.count("*").alias("rows"))
-        self._table.replace(self._keyed(counted).select(*self._link, "rows"))
+    def catch_up(self, catalogue: Catalogue) -> None:
+        """The dimension goes first, so that every link finds its key."""
+        self._dimension.catch_up(catalogue)
+        super().catch_up(catalogue)
 
     def links(self) -> DataFrame:
         """The bridge with one row per occurrence of a name."""
-        rows = explode_range(self._table.read(), F.lit(1), F.col("rows"), "occurrence")
-        return rows.select(*self._link)
+        rows = explode_range(self._table.read(), F.lit(1), F.col("rows_after"), "occurrence")
+        return rows.select(*self._keys, self._attribute.name)
 
-    def revise(self, revision: Revision) -> DataFrame:
-        """Apply a merge's effect, once, and return the changed links with rows before and after."""
-        item = self._attribute
-        self._dimension.add_names(revision.added)
-        lost = item.mentions(revision.removed, "movie_id").withColumn("change", F.lit(-1))
-        gained = item.mentions(revision.added, "movie_id").withColumn("change", F.lit(1))
-        per_link = lost.unionByName(gained).groupBy("movie_id", item.name)
-        net = per_link.agg(F.sum("change").alias("change")).filter(F.col("change") != 0)
-
-        stored = self._table.read().drop(item.name)
-        before = F.coalesce("rows", F.lit(0))
-        changed = checkpoint(
-            self._keyed(net)
-            .join(stored, self._link[:2], "left")
-            .select(
-                *self._link,
-                before.alias("rows_before"),
-                (before + F.col("change")).alias("rows_after"),
-            )
-        )
-        self._table.upsert(changed.select(*self._link, F.col("rows_after").alias("rows")))
-        return changed
+    def changes(self, version: int) -> DataFrame:
+        """The links that the given merge changed, with their `rows_before` and `rows_after`."""
+        return self._table.changes(version)
+
+    def _build(self, movies: DataFrame) -> DataFrame:
+        links = self._net_links(self._mentions(movies, 1))
+        return self._with_counts(links.withColumn("stored", F.lit(0).cast("bigint")))
 
-    def _keyed(self, mentions: DataFrame) -> DataFrame:
+    def _apply(self, revision: Revision) -> None:
+        lost, gained = self._mentions(revision.removed, -1), self._mentions(revision.added, 1)
+        stored = self._table.read().select(*self._keys, F.col("rows_after").alias("stored"))
+        links = self._net_links(lost.unionByName(gained)).join(stored, self._keys, "left")
+        self._table.upsert(self._with_counts(links.fillna(0, "stored")))
+
+    def _mentions(self, movies: DataFrame, change: int) -> DataFrame:
+        return self._attribute.mentions(movies, "movie_id").withColumn("change", F.lit(change))
+
+    def _net_links(self, mentions: DataFrame) -> DataFrame:
         item = self._attribute
-        return attach_keys(mentions, self._dimension.members(), item.key, item.name)
+        net = mentions.groupBy("movie_id", item.name).agg(F.sum("change").alias("change"))
+        return attach_keys(net.filter("change != 0"), self._dimension.members(), item.key, item.name)
+
+    def _with_counts(self, links: DataFrame) -> DataFrame:
+        counts = ("stored AS rows_before", "stored + change AS rows_after")
+        return links.selectExpr(*self._keys, self._attribute.name, *counts)

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.measures import decade
-from reelmart.incremental.catalogue import Catalogue
+from reelmart.incremental.catalogue import Revision
+from reelmart.incremental.derived import DerivedTable
 from reelmart.operators.reshape import union_all
-from reelmart.sources.versioned import VersionedTable
 from reelmart.sources.warehouse import Warehouse
 
 # Doubles would drift as movies are added and taken out again, so totals are kept as decimals.
@@ -14,22 +14,11 @@ from reelmart.sources.warehouse import Warehouse
 AMOUNT, TOTAL = "decimal(24,9)", "decimal(38,9)"
 
 
-class DecadeReport:
-    """Each stored version of the totals belongs to the catalogue version of the same number."""
+class DecadeReport(DerivedTable):
+    """Keeps sums and counts, from which a merge takes the old rows out and adds the new ones."""
 
     def __init__(self, warehouse: Warehouse):
-        self._table = VersionedTable(warehouse, "box_office_by_decade_current", ["decade"])
-
-    def catch_up(self, catalogue: Catalogue) -> None:
-        """Apply the merges that the report hasn't seen. Safe to repeat after a failure."""
-        target, reached = catalogue.table.latest_version(), self._table.latest_version()
-        if reached is None:
-            self._store([_contributions(catalogue.movies(target), 1)], target)
-            return
-        for version in range(reached + 1, target + 1):
-            removed, added = catalogue.revision(version)
-            parts = [self._table.read(), _contributions(removed, -1), _contributions(added, 1)]
-            self._store(parts, version)
+        super().__init__(warehouse, "box_office_by_decade", ["decade"])
 
     def read(self) -> DataFrame:
         """Movies, total takings, mean rating and total awards of each decade that has a movie."""
@@ -42,10 +31,17 @@ class DecadeReport:
             "total_oscars",
         )
 
-    def _store(self, parts: list[DataFrame], version: int) -> None:
-        rows = union_all(parts)
-        sums = (F.sum(name).alias(name) for name in rows.columns if name != "decade")
-        self._table.replace(rows.groupBy("decade").agg(*sums), version)
+    def _build(self, movies: DataFrame) -> DataFrame:
+        return _totals(_contributions(movies, 1))
+
+    def _apply(self, revision: Revision) -> None:
+        changes = (_contributions(revision.removed, -1), _contributions(revision.added, 1))
+        self._table.replace(_totals(union_all([self._table.read(), *changes])))
+
+
+def _totals(rows: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in rows.columns if name != "decade")
+    return rows.groupBy("decade").agg(*sums)
 
 
 def _contributions(movies: DataFrame, sign: int) -> DataFrame:

@@ -22,19 +22,18 @@ def incremental_dim_actors(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = fresh_warehouse(spark)
     catalogue = Catalogue(warehouse).create_if_absent(read_raw(spark, data_dir))
     actors = GrowingDimension(warehouse, ACTOR)
-    actors.create(catalogue.movies())
+    actors.catch_up(catalogue)
     version = catalogue.merge(read_table(spark, data_dir, "movie_updates"))
-    added = actors.add_names(catalogue.revision(version).added)
-    return actors.usage(added, catalogue.movies())
+    actors.catch_up(catalogue)
+    return actors.usage(catalogue, version)
 
 
 def incremental_bridge_actor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the stored actor bridge up to date with the corrections; the links that changed."""
     warehouse = fresh_warehouse(spark)
     catalogue = Catalogue(warehouse).create_if_absent(read_raw(spark, data_dir))
-    actors = GrowingDimension(warehouse, ACTOR)
-    actors.create(catalogue.movies())
-    bridge = RevisableBridge(warehouse, actors)
-    bridge.create(catalogue.movies())
+    bridge = RevisableBridge(warehouse, GrowingDimension(warehouse, ACTOR))
+    bridge.catch_up(catalogue)
     version = catalogue.merge(read_table(spark, data_dir, "movie_updates"))
-    return bridge.revise(catalogue.revision(version))
+    bridge.catch_up(catalogue)
+    return bridge.changes(version)

@@ -18,7 +18,8 @@ log = logging.getLogger(__name__)
 
 DELIVERY = "raw/delivery"
 SNAPSHOT = "raw/movies"
-SNAPSHOT_FORMAT = {"header": True, "quote": '"', "escape": '"', "lineSep": "\n"}
+# Quotes are doubled and nothing else is escaped, so backslashes and NUL characters are plain text.
+SNAPSHOT_FORMAT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 # A file whose values may hold line breaks can't be split, so none may outgrow a task.
 SNAPSHOT_ROWS_PER_FILE = 1_000_000
 

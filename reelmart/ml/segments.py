@@ -27,13 +27,13 @@ def segment_movies(movies: DataFrame, segments: int = 6, seed: int = 1) -> DataF
             }
         )
     )
-    unassigned = judged.select(*MOVIE_KEY, "eligible", F.lit(None).cast("int").alias("segment"))
     eligible = judged.filter("eligible")
     means, deviations = eligible.agg(
         F.array(*map(F.avg, SEGMENT_COLUMNS)), F.array(*map(F.stddev_pop, SEGMENT_COLUMNS))
     ).first()
-    if None in means:
-        return unassigned
+    undivided = judged.select(*MOVIE_KEY, "eligible", F.when(F.col("eligible"), 1).alias("segment"))
+    if not any(deviations):
+        return undivided
 
     scaled = (
         (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
@@ -43,4 +43,4 @@ def segment_movies(movies: DataFrame, segments: int = 6, seed: int = 1) -> DataF
     model = KMeans(k=segments, seed=seed, maxIter=60, tol=0.01).fit(points)
     segment = (F.col("prediction") + 1).alias("segment")
     assigned = model.transform(points).select(*MOVIE_KEY, "eligible", segment)
-    return assigned.unionByName(unassigned.filter("NOT eligible"))
+    return assigned.unionByName(undivided.filter("NOT eligible"))
