@@ -8,6 +8,7 @@ from reelmart.functions.text import distinct_names
 from reelmart.operators.joins import lookup_join
 from reelmart.operators.reshape import explode_lists
 from reelmart.plans.staging import MOVIE_KEY, fill_amounts
+from reelmart.quality.profile import movies_sharing_ids
 from reelmart.sources.scratch import spill
 
 NESTED_LISTS = {
@@ -25,10 +26,7 @@ def nested_movies(movies: DataFrame) -> DataFrame:
     For nearly every movie those are just its own lists. Only movies that share an id, and hence
     their bridge rows, have their names pooled.
     """
-    per_id = movies.groupBy("movie_id").count()
-    shared_ids = spill(per_id.filter(F.col("count") > 1).select("movie_id"))
-    sharing = lookup_join(movies, shared_ids, ["movie_id"], "left_semi")
-    names = explode_lists(sharing, ["movie_id"], NESTED_LISTS, "list", "name")
+    names = explode_lists(movies_sharing_ids(movies), ["movie_id"], NESTED_LISTS, "list", "name")
     pools = (
         F.collect_set(F.when(F.col("list") == name, F.col("name"))).alias(name)
         for name in NESTED_LISTS

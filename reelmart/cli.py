@@ -6,6 +6,7 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,7 @@ from reelmart.functions.clock import in_utc
 from reelmart.history.backfill import backfill_fact
 from reelmart.incremental.catalogue import Catalogue
 from reelmart.ingest import csv_files, landing, loading
+from reelmart.ingest.audit import audit_delivery
 from reelmart.plans import layers, staging
 from reelmart.plans.refresh import DailyRefresh
 from reelmart.quality import suite
@@ -40,7 +42,7 @@ STREAM_JOBS = {
 
 def refresh(spark: SparkSession, args: Namespace) -> int:
     """Land, load, build and test. Repeat it with the same --run-time to resume a failed run."""
-    delivery = csv_files.read_csv_lines(spark, args.csv)
+    delivery = partial(csv_files.read_csv_lines, spark, args.csv)
     job = DailyRefresh(delivery, _warehouse(spark, args), args.expected_movies, args.run_time)
     passed = job.run()
     _show(job.summary())
@@ -50,7 +52,7 @@ def refresh(spark: SparkSession, args: Namespace) -> int:
 def audit(spark: SparkSession, args: Namespace) -> None:
     """List CSV files with their size and number of lines."""
     files = csv_files.list_csv_files(spark, args.csv)
-    _show(landing.audit_delivery(files, csv_files.read_csv_lines(spark, args.csv)))
+    _show(audit_delivery(files, csv_files.read_csv_lines(spark, args.csv)))
 
 
 def load(spark: SparkSession, args: Namespace) -> None:

@@ -18,6 +18,13 @@ from reelmart.sources.scratch import Scratch, spill
 LARGE_COMMUNITIES = 200
 
 
+def find_communities(links: DataFrame) -> DataFrame:
+    """`propagate_labels`, after which leftover fragments join the community that they hang on."""
+    labels = propagate_labels(links)
+    absorbed = lookup_join(labels, _hosts_of_fragments(links, labels), ["label"], "left")
+    return spill(absorbed.selectExpr("vertex", "coalesce(host, label) AS label"))
+
+
 def propagate_labels(
     links: DataFrame, max_passes: int = 12, settled_share: float = 0.95
 ) -> DataFrame:
@@ -80,3 +87,24 @@ def _elect(votes: DataFrame, large_communities: DataFrame, pass_number: int) ->
     candidates = tallies.join(large_communities, "label", "left")
     winners = keep_best(candidates, ["dst"], [surplus.desc(), F.xxhash64("label"), "label"])
     return winners.selectExpr("dst AS src", "label", "strength", "own IS NOT NULL AS stayed")
+
+
+def _hosts_of_fragments(links: DataFrame, labels: DataFrame) -> DataFrame:
+    """(label, host) where a community has more links to a larger one than within, or by chance."""
+    ends = links.filter("src != dst")
+    for end, side in (("src", "label"), ("dst", "host")):
+        ends = lookup_join(ends, labels.toDF(end, side), [end])
+    with Scratch(links.sparkSession) as scratch:
+        between, totals = scratch.spill_and_measure(
+            ends.groupBy("label", "host").agg(F.expr("sum(weight) AS weight")),
+            F.expr("coalesce(sum(weight), 1) AS weight"),
+        )
+        within = F.expr("sum(if(label = host, weight, 0)) / 2 AS within")
+        sizes = scratch.spill(between.groupBy("label").agg(F.expr("sum(weight) AS volume"), within))
+        loose = lookup_join(between, sizes, ["label"]).filter("label != host AND weight > within")
+        offers = (
+            lookup_join(loose, sizes.selectExpr("label AS host", "volume AS host_volume"), ["host"])
+            .withColumn("gain", F.expr(f"weight - volume / {totals['weight']} * host_volume"))
+            .filter("gain > 0 AND if(host_volume = volume, host < label, host_volume > volume)")
+        )
+        return spill(keep_best(offers, ["label"], [F.desc("gain"), "host"]).select("label", "host"))

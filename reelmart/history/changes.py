@@ -20,13 +20,11 @@ SNAPSHOT = "snapshot_at"
 def differences(snapshots: DataFrame) -> DataFrame:
     """The movies that each snapshot added, removed or changed, with the changed columns."""
     before, now = F.col("before"), F.col("now")
-    differing = (F.when(~before[name].eqNullSafe(now[name]), name) for name in sorted(MOVIE_VALUES))
-    changed_columns = F.array_compact(F.array(*differing))
     is_new = before.isNull() & F.isnotnull("previous_at")
     leaves = ~F.lead(SNAPSHOT).over(_timeline()).eqNullSafe(F.col("next_at"))
     events = F.array(
         F.when(is_new, _event(SNAPSHOT, "added", F.array())),
-        F.when(before != now, _event(SNAPSHOT, "changed", changed_columns)),
+        F.when(before != now, _event(SNAPSHOT, "changed", _changed_columns())),
         F.when(leaves, _event("next_at", "removed", F.array())),
     )
     return (
@@ -38,6 +36,19 @@ def differences(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def reload_impact(stored_raw: DataFrame, delivered_raw: DataFrame) -> DataFrame:
+    """The same comparison for a load that hasn't happened yet, to catch a short delivery in time."""
+    stored, delivered = (
+        select_movies(raw, *MOVIE_COLUMNS).select(*MOVIE_KEY, F.struct(*MOVIE_VALUES).alias(side))
+        for raw, side in ((stored_raw, "before"), (delivered_raw, "now"))
+    )
+    before, now = F.col("before"), F.col("now")
+    change = F.when(before.isNull(), "added").when(now.isNull(), "removed").otherwise("changed")
+    columns = F.when(before != now, _changed_columns()).otherwise(F.array())
+    differing = stored.join(delivered, list(MOVIE_KEY), "full").filter(~before.eqNullSafe(now))
+    return differing.select(*MOVIE_KEY, change.alias("change"), columns.alias("changed_columns"))
+
+
 def validity_periods(snapshots: DataFrame) -> DataFrame:
     """A slowly changing movie dimension: one row per unbroken run of snapshots with equal values.
 
@@ -76,6 +87,12 @@ def biggest_movers(snapshots: DataFrame, k: int = 10) -> DataFrame:
     return top.select(SNAPSHOT, "direction", "position", *moves.columns[2:])
 
 
+def _changed_columns() -> Column:
+    """The sorted names of the values that differ between the structs `before` and `now`."""
+    names = (F.expr(f"if(before.{n} <=> now.{n}, NULL, '{n}')") for n in sorted(MOVIE_VALUES))
+    return F.array_compact(F.array(*names))
+
+
 def _event(at: str, change: str, columns: Column) -> Column:
     return F.struct(
         F.col(at).alias(SNAPSHOT), F.lit(change).alias("change"), columns.alias("changed_columns")

@@ -1,9 +1,10 @@
-"""The snapshot jobs, each run on the `movie_snapshots` table in `data_dir`."""
+"""The snapshot jobs, each run on the input tables in `data_dir`."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmart.history import backfill, changes, quality
+from reelmart.ingest.loading import raw_rows
 from reelmart.sources.tables import read_table
 from reelmart.sources.warehouse import fresh_warehouse
 
@@ -13,6 +14,12 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.differences(_snapshots(spark, data_dir))
 
 
+def reload_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The movies that loading the delivery in place of the raw table would add, remove or change."""
+    delivered = raw_rows(read_table(spark, data_dir, "landing_lines"))
+    return changes.reload_impact(read_table(spark, data_dir, "movies_raw"), delivered)
+
+
 def movie_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the movie dimension with validity periods."""
     periods = changes.validity_periods(_snapshots(spark, data_dir))

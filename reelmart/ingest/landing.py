@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.clock import in_utc
 from reelmart.functions.delimited import null_if_token
-from reelmart.ingest.loading import is_data_line
 from reelmart.sources.filesystem import total_bytes
 from reelmart.sources.schemas import DATA_COLUMNS, DATA_FIELDS
 from reelmart.sources.warehouse import Warehouse
@@ -105,25 +104,3 @@ def read_snapshot(spark: SparkSession, location: str) -> DataFrame:
     return text.withColumns(
         {field.name: null_if_token(F.col(field.name)).cast(field.dataType) for field in DATA_FIELDS}
     )
-
-
-def audit_delivery(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Size and line count of each file as it arrived, reconciled with the uploader's record."""
-    arrived = lines.groupBy("file_id").agg(
-        F.sum(F.octet_length("line") + 1).alias("landed_bytes"),
-        F.count_if(is_data_line()).alias("data_lines"),
-    )
-    key, expected, landed = F.col("object_key"), F.col("source_bytes"), F.col("landed_bytes")
-    status = (
-        F.when(key.isNull(), "UNLISTED")
-        .when(landed.isNull(), "MISSING")
-        .when(expected.isNull(), "UNVERIFIED")
-        .when(expected != landed, "MISMATCH")
-        .otherwise("OK")
-    )
-    return (
-        files.join(arrived, "file_id", "full")
-        .filter(key.isNull() | ~key.endswith("/"))
-        .select("file_id", key, expected, landed, "data_lines", status.alias("status"))
-        .fillna(0, ["landed_bytes", "data_lines"])
-    )

@@ -8,7 +8,6 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField
 
 from reelmart.functions.clock import stamp
 from reelmart.functions.delimited import null_if_token, parse_bigint, parse_double, split_fields
@@ -20,6 +19,7 @@ log = logging.getLogger(__name__)
 RAW_TABLE = "movies_raw"
 QUARANTINE_TABLE = "load_rejects"
 ORIGIN = ("file_id", "line_no")
+NUMBER_PARSERS = {"bigint": parse_bigint, "double": parse_double}
 
 
 def is_data_line() -> Column:
@@ -33,14 +33,8 @@ def split_lines(lines: DataFrame) -> DataFrame:
 
 
 def field_texts(lines: DataFrame) -> DataFrame:
-    """The data lines with `well_shaped` and the text of each data column, null where missing."""
-    fields = F.col("fields")
-    return split_lines(lines).select(
-        *ORIGIN,
-        "line",
-        F.array_size(fields).eqNullSafe(len(DATA_COLUMNS)).alias("well_shaped"),
-        *(null_if_token(F.get(fields, at)).alias(name) for at, name in enumerate(DATA_COLUMNS)),
-    )
+    """The data lines with their `fields`, in which the spellings of a missing value are null."""
+    return split_lines(lines).withColumn("fields", F.transform("fields", null_if_token))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -48,30 +42,31 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     A fault is a `reason` and the `column_name` of the leftmost bad field.
     """
-    numbers = [field for field in DATA_FIELDS if field.name not in TEXT_LIMITS]
-    typed = field_texts(lines).withColumns(
-        {f"{field.name}_text": F.col(field.name) for field in numbers}
-        | {field.name: _parse_number(field) for field in numbers}
-    )
-    fault = F.when(~F.col("well_shaped"), _fault("bad_shape", None))
-    for name in DATA_COLUMNS:
+    texts = {name: f"get(fields, {at})" for at, name in enumerate(DATA_COLUMNS)}
+    values = dict(texts)
+    # Parsing the numbers an array at a time keeps the plan and its generated code small.
+    arrays = {}
+    for kind, parse in NUMBER_PARSERS.items():
+        names = [field.name for field in DATA_FIELDS if field.dataType.simpleString() == kind]
+        arrays[f"{kind}s"] = F.transform(F.array(*(F.expr(texts[name]) for name in names)), parse)
+        values |= {name: f"{kind}s[{at}]" for at, name in enumerate(names)}
+
+    faults = [_fault(f"NOT array_size(fields) <=> {len(DATA_COLUMNS)}", "bad_shape", "NULL")]
+    for name, text in texts.items():
         if name in TEXT_LIMITS:
-            fault = fault.when(F.length(name) > TEXT_LIMITS[name], _fault("too_long", name))
+            faults.append(_fault(f"length({text}) > {TEXT_LIMITS[name]}", "too_long", f"'{name}'"))
         else:
-            unreadable = F.isnotnull(f"{name}_text") & F.isnull(name)
-            fault = fault.when(unreadable, _fault("bad_number", name))
+            unreadable = f"{text} IS NOT NULL AND {values[name]} IS NULL"
+            faults.append(_fault(unreadable, "bad_number", f"'{name}'"))
     # The generator is a barrier. Without it, a filter on the fault is pushed below the parsing
     # and splits the line again for every field that it looks at.
-    return typed.select(*ORIGIN, "line", *DATA_COLUMNS, F.explode(F.array(fault)).alias("fault"))
-
-
-def _parse_number(field: StructField) -> Column:
-    parse = parse_double if field.dataType == DoubleType() else parse_bigint
-    return parse(F.col(field.name))
+    first_fault = f"explode(array(coalesce({', '.join(faults)}))) AS fault"
+    typed = (f"{value} AS {name}" for name, value in values.items())
+    return field_texts(lines).withColumns(arrays).selectExpr(*ORIGIN, "line", *typed, first_fault)
 
 
-def _fault(reason: str, column_name: str | None) -> Column:
-    return F.struct(F.lit(reason).alias("reason"), F.lit(column_name).alias("column_name"))
+def _fault(condition: str, reason: str, column_name: str) -> str:
+    return f"if({condition}, struct('{reason}' AS reason, {column_name} AS column_name), NULL)"
 
 
 def good_rows(parsed: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.ingest import landing, loading
+from reelmart.ingest import audit, landing, loading
 from reelmart.session import side_by_side
 from reelmart.sources.tables import read_table
 from reelmart.sources.warehouse import fresh_warehouse
@@ -24,7 +24,12 @@ def land_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile the size of every delivered file with the uploader's record."""
     files = read_table(spark, data_dir, "landing_files")
-    return landing.audit_delivery(files, read_table(spark, data_dir, "landing_lines"))
+    return audit.audit_delivery(files, read_table(spark, data_dir, "landing_lines"))
+
+
+def copied_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered files that repeat another file, and so double its rows in the raw table."""
+    return audit.copied_files(read_table(spark, data_dir, "landing_lines"))
 
 
 def load_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:

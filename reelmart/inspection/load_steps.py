@@ -1,6 +1,7 @@
 """The way of a delivered line into the raw table, and of a relation into the warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelmart.ingest import loading
 from reelmart.plans.inputs import read_raw
@@ -19,7 +20,8 @@ def line_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def field_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-shaped lines as text columns, with the spellings of null resolved."""
     texts = loading.field_texts(_lines(spark, data_dir))
-    return texts.filter("well_shaped").select(*loading.ORIGIN, *DATA_COLUMNS)
+    columns = (F.col("fields")[at].alias(name) for at, name in enumerate(DATA_COLUMNS))
+    return texts.filter(F.size("fields") == len(DATA_COLUMNS)).select(*loading.ORIGIN, *columns)
 
 
 def loaded_lines(spark: SparkSession, data_dir: str) -> DataFrame:

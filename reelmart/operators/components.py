@@ -1,8 +1,8 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
+"""Connected components by randomised contraction, in the manner of Borůvka's algorithm.
 
-In each pass every vertex is merged into the neighbour, or itself, with the smallest hash. A pass
-removes a constant share of the vertices whatever the graph's shape, so even a long chain takes
-only logarithmically many passes, each on a smaller graph than the last.
+In each pass every vertex points at its neighbour with the smallest hash, and is merged into that
+neighbour or the one that it points at in turn. A pass removes most vertices whatever the graph's
+shape, so even a long chain takes only logarithmically many, each on a smaller graph than the last.
 """
 
 from pyspark.sql import DataFrame
@@ -21,9 +21,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges: list[DataFrame] = []
         remaining = None
         while remaining != 0:
-            merges.append(scratch.spill(_choose_labels(edges, seed=len(merges))))
+            pointers = scratch.spill(_pointers(edges, seed=len(merges)))
+            merges.append(scratch.spill(_follow(pointers)))
             contracted, remaining = scratch.spill_and_count(_contract(edges, merges[-1]))
-            scratch.release(edges)
+            scratch.release(edges, pointers)
             edges = contracted
 
         # Going backwards joins each pass's table only to the smaller one after it.
@@ -42,12 +43,17 @@ def describe_groups(labels: DataFrame) -> DataFrame:
     return lookup_join(labels, spill(groups), ["label"]).select("vertex", "smallest", "size")
 
 
-def _choose_labels(edges: DataFrame, seed: int) -> DataFrame:
-    ends = edges.selectExpr(
-        "explode(array(src, dst)) AS vertex",
-        f"if(xxhash64({seed}, src) < xxhash64({seed}, dst), src, dst) AS offer",
-    )
-    return ends.groupBy("vertex").agg(F.expr(f"min_by(offer, xxhash64({seed}, offer)) AS label"))
+def _pointers(edges: DataFrame, seed: int) -> DataFrame:
+    """(vertex, target). Only a vertex without neighbours points at itself."""
+    both_ways = edges.selectExpr("stack(2, src, dst, dst, src) AS (vertex, neighbour)")
+    lot = f"if(vertex = neighbour, {2**63 - 1}, shiftright(xxhash64({seed}, neighbour), 1))"
+    return both_ways.groupBy("vertex").agg(F.expr(f"min_by(neighbour, {lot}) AS target"))
+
+
+def _follow(pointers: DataFrame) -> DataFrame:
+    """(vertex, label). Taking the lesser of two steps unites vertices that point at each other."""
+    two_steps = lookup_join(pointers, pointers.toDF("target", "beyond"), ["target"])
+    return two_steps.selectExpr("vertex", "least(target, beyond) AS label")
 
 
 def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:

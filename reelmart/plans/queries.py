@@ -16,7 +16,7 @@ from reelmart.sources.warehouse import fresh_warehouse
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole daily job on the delivered lines; rows and failed tests per relation."""
-    job = DailyRefresh(read_table(spark, data_dir, "landing_lines"), fresh_warehouse(spark))
+    job = DailyRefresh(lambda: read_table(spark, data_dir, "landing_lines"), fresh_warehouse(spark))
     job.run()
     return job.summary()
 

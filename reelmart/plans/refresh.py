@@ -74,9 +74,12 @@ class RunLog:
 
 @dataclass
 class DailyRefresh:
-    """One run of the daily job. Each task reads only what the tasks before it have stored."""
+    """One run of the daily job. Each task reads only what the tasks before it have stored.
 
-    delivery: DataFrame
+    `delivery` gives the day's (file_id, line_no, line). It isn't called once they have landed.
+    """
+
+    delivery: Callable[[], DataFrame]
     warehouse: Warehouse
     expected_movies: int = EXPECTED_MOVIES
     run_time: datetime | None = None
@@ -105,7 +108,7 @@ class DailyRefresh:
         return layers.row_counts(self._published).join(failures, "relation", "left").fillna(0)
 
     def _land(self) -> int:
-        return landing.land_delivery(self.delivery, self.warehouse)
+        return landing.land_delivery(self.delivery(), self.warehouse)
 
     def _load(self) -> int:
         lines = landing.read_delivery(self.warehouse)

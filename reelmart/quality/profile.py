@@ -78,3 +78,9 @@ def removed_entries(raw: DataFrame) -> DataFrame:
     like_survivor = (F.col("removed_rank") == F.col("kept_rank")) & ~F.col("values_differ")
     first_removed = like_survivor.cast("bigint") + 1
     return explode_range(alike, first_removed, F.col("count"), "copy").select(*compared.columns)
+
+
+def movies_sharing_ids(movies: DataFrame) -> DataFrame:
+    """The movies whose id isn't theirs alone, each with the number of `movies_with_id`."""
+    per_id = movies.groupBy("movie_id").agg(F.count("*").alias("movies_with_id"))
+    return lookup_join(movies, spill(per_id.filter(F.col("movies_with_id") > 1)), ["movie_id"])

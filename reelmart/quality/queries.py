@@ -78,6 +78,12 @@ def repeated_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def shared_movie_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The different movies behind each repeated id, which multiply in every join on `movie_id`."""
+    movies = checkpoint(read_movies(spark, data_dir, "movie_id", *staging.MOVIE_KEY))
+    return profile.movies_sharing_ids(movies)
+
+
 def unexpected_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many movies got a placeholder for a class, and which award counts are implausible."""
     raw = read_raw(spark, data_dir)

@@ -70,6 +70,9 @@ LINES = [
     (BIG, 9, "1,Endless,2000,,,,,1e999,,,,,,"),
     (BIG + 1, 1, "only a header"),
     (BIG + 2, 7, "no header"),
+    (BIG + 4, 1, "a copy under another header"),
+    (BIG + 4, 7, "no header"),
+    (BIG + 5, 8, "no header"),
 ]
 
 FILES = [

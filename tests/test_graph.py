@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from reelmart.graph import distance, queries
-from reelmart.graph.communities import propagate_labels
+from reelmart.graph.communities import find_communities
 from reelmart.graph.costars import costar_links
 from reelmart.graph.pagerank import pagerank
 from reelmart.specs import spec_sql
@@ -86,9 +86,9 @@ def test_circles_survive_a_ubiquitous_star_however_they_are_partitioned(spark):
         members = rng.sample([f"{n % 10}-{seat}" for seat in range(6)], 3)
         casts.append("|".join([*members, "Star" if n % 3 == 0 else ""]))
     links = links_of(spark, casts)
-    labels = dict(rows_of(propagate_labels(links)))
+    labels = dict(rows_of(find_communities(links)))
     with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
-        assert dict(rows_of(propagate_labels(links))) == labels
+        assert dict(rows_of(find_communities(links))) == labels
 
     assert labels["Pair A"] == labels["Pair B"]
     circles = {frozenset(labels[f"{circle}-{seat}"] for seat in range(6)) for circle in range(10)}

@@ -2,7 +2,7 @@ from datetime import datetime
 
 from reelmart.history import backfill, changes, queries
 from reelmart.specs import spec_sql
-from tests.support import assert_same_rows, entry, frame, rows_of, run_sql
+from tests.support import assert_matches_sql, assert_same_rows, entry, frame, rows_of, run_sql
 
 DAYS = [datetime(2025, 2, 10), datetime(2025, 2, 11, 6, 0, 0, 500), datetime(2025, 2, 20, 6, 10)]
 
@@ -29,6 +29,15 @@ def test_absence_ends_a_version_even_if_the_movie_returns_unchanged(spark):
     ]
 
 
+def test_the_impact_of_a_reload_is_the_difference_that_it_will_show(spark, odd_dir):
+    both_loads = f"""
+        SELECT TIMESTAMP '{DAYS[0]}' AS snapshot_at, * EXCLUDE (loaded_at) FROM movies_raw
+        UNION ALL SELECT TIMESTAMP '{DAYS[1]}', * FROM ({spec_sql("loaded_raw_table")})"""
+    difference = f"SELECT * EXCLUDE (snapshot_at) FROM ({spec_sql('snapshot_diff')})"
+    impact = queries.reload_impact(spark, odd_dir)
+    assert_matches_sql(impact, difference, odd_dir, movie_snapshots=both_loads)
+
+
 def test_the_backfill_holds_the_fact_of_each_snapshot(spark, odd_dir):
     expected = []
     for (taken_at,) in run_sql("SELECT DISTINCT snapshot_at FROM movie_snapshots", odd_dir)[1]:

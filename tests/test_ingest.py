@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from reelmart.ingest import csv_files, landing, loading, queries
+from reelmart.ingest.audit import audit_delivery
 from reelmart.sources.schemas import DATA_COLUMNS, DATA_FIELDS, SCHEMAS, TEXT_LIMITS
 from reelmart.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, entry, frame, rows_of, settings
@@ -126,7 +127,7 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
         [(key.rpartition("/")[2], number, line) for key, number, line in read],
         [(name, *line) for name, text in contents.items() for line in enumerate(text, 1)],
     )
-    audit = landing.audit_delivery(files, lines)
+    audit = audit_delivery(files, lines)
     assert rows_of(audit, "data_lines", "status") == [(0, "OK"), (899, "OK")]
 
 

@@ -48,12 +48,13 @@ def test_a_delivery_without_lines_still_publishes_everything(spark, empty_dir):
 
 def test_a_stopped_run_resumes_from_what_was_stored(spark, warehouse, odd_dir):
     delivery = read_table(spark, odd_dir, "landing_lines")
+    failing = FailingWarehouse(spark, warehouse.root)
     with pytest.raises(OSError, match="outage"):
-        DailyRefresh(delivery, FailingWarehouse(spark, warehouse.root), run_time=RUN_TIME).run()
+        DailyRefresh(lambda: delivery, failing, run_time=RUN_TIME).run()
 
-    # A new session has no views, and an empty delivery shows any task that is done again.
+    # A new session has no views, and asking for the delivery again fails the test.
     restarted = Warehouse(spark.newSession(), warehouse.root)
-    resumed = DailyRefresh(delivery.limit(0), restarted, run_time=RUN_TIME)
+    resumed = DailyRefresh(pytest.fail, restarted, run_time=RUN_TIME)
     assert resumed.run() is False
 
     raw_rows, _, _, movies, *_ = expected("staging_balance", odd_dir)[0]

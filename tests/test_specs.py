@@ -54,6 +54,7 @@ SPECIFIED_BY = {
 CHECKED_ELSEWHERE = {
     plans.daily_refresh,
     history.fact_snapshot_backfill,
+    history.reload_impact,
     analytics.approx_distinct_people,
     analytics.approx_measure_quantiles,
     analytics.approx_frequent_people,
