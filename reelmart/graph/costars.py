@@ -1,28 +1,53 @@
-"""The co-star graph. Links are made within one movie's cast, which its column's length bounds."""
+"""The co-star graph.
+
+Actors are numbered in name order first. The iterative jobs then shuffle short numbers instead of
+names, and the smallest number in a group is still its smallest name.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.text import distinct_names
+from reelmart.operators.joins import lookup_join
+from reelmart.operators.numbering import number_rows
 from reelmart.plans.classes import UNKNOWN
-from reelmart.sources.scratch import spill
-
-
-def costar_links(movies: DataFrame) -> DataFrame:
-    """The spilled (src, dst, weight) of all co-stars, both ways, weighted by shared movies.
-
-    Every actor also has a row to themselves, weighted by all their movies. Those rows are the
-    graph's list of vertices and never count as links.
-    """
-    pairs = _roles(movies).select("src", F.explode("cast").alias("dst"))
-    return spill(pairs.groupBy("src", "dst").agg(F.count("*").alias("weight")))
-
-
-def links_to_leads(movies: DataFrame) -> DataFrame:
-    """The spilled (src, dst) from each actor to their movie's lead; enough to connect a cast."""
-    return spill(_roles(movies).select("src", F.get("cast", 0).alias("dst")))
-
-
-def _roles(movies: DataFrame) -> DataFrame:
-    casts = movies.select(distinct_names("actors_raw", without=UNKNOWN).alias("cast"))
-    return casts.withColumn("src", F.explode_outer("cast")).filter(F.isnotnull("src"))
+from reelmart.sources.scratch import checkpoint, spill
+
+
+class CostarGraph:
+    """`actors` is the spilled (vertex, actor_name, movies) of every named actor of the movies."""
+
+    def __init__(self, movies: DataFrame):
+        cast = distinct_names("actors_raw", without=UNKNOWN).alias("cast")
+        casts = checkpoint(movies.select(F.monotonically_increasing_id().alias("movie"), cast))
+        self._roles = casts.select("movie", F.explode("cast").alias("actor_name"))
+        counted = self._roles.groupBy("actor_name").agg(F.count("*").alias("movies"))
+        self.actors = spill(number_rows(counted, ["actor_name"], "vertex"))
+
+    def links(self) -> DataFrame:
+        """The spilled (src, dst, weight) of all co-stars, both ways, weighted by shared movies.
+
+        Pairs are formed within one movie's cast, which its column's length limit keeps small.
+        Every actor also has a *self-row*, weighted by all their movies. Self-rows list the
+        graph's vertices and never count as links.
+        """
+        pairs = self._cast_members().select("src", F.explode("cast").alias("dst"))
+        return spill(pairs.groupBy("src", "dst").agg(F.count("*").alias("weight")))
+
+    def spanning_links(self) -> DataFrame:
+        """The spilled (src, dst) from each actor to one member of the cast, which connects it."""
+        return spill(self._cast_members().select("src", F.array_min("cast").alias("dst")))
+
+    def named(self, rows: DataFrame, *vertex_columns: str) -> DataFrame:
+        """The stored rows with actors' names in place of their numbers."""
+        named = rows
+        for column in vertex_columns:
+            names = self.actors.select("vertex", "actor_name").toDF(column, f"{column}_name")
+            named = lookup_join(named, names, [column], "left")
+        names = {column: F.col(f"{column}_name") for column in vertex_columns}
+        return named.withColumns(names).select(*rows.columns)
+
+    def _cast_members(self) -> DataFrame:
+        numbered = lookup_join(self._roles, self.actors, ["actor_name"])
+        casts = numbered.groupBy("movie").agg(F.collect_list("vertex").alias("cast"))
+        return casts.select("cast", F.explode("cast").alias("src"))

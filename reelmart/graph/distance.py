@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import lookup_join
+from reelmart.operators.joins import fits_broadcast, repeated_lookups
 from reelmart.operators.reshape import union_all
 from reelmart.sources.scratch import Scratch, spill
 
@@ -25,12 +25,15 @@ def distances(links: DataFrame, sources: DataFrame) -> DataFrame:
     A neighbour of one level lies in that level, the one before or the one after. Each step
     therefore checks two levels, not everything visited so far.
     """
-    with Scratch(links.sparkSession) as scratch:
+    with Scratch(links.sparkSession) as scratch, repeated_lookups(links, ["src"]) as along_links:
         start = sources.selectExpr("src", "0 AS distance", "nullif(src, src) AS via")
         frontier, found = scratch.spill_and_count(start)
         levels = [frontier]
         while found:
-            frontier, found = scratch.spill_and_count(_next_level(links, levels[-2:]))
+            # The links are partitioned only if a frontier ever outgrows a broadcast.
+            is_small = fits_broadcast(frontier)
+            reached = links.join(F.broadcast(frontier), "src") if is_small else along_links(frontier)
+            frontier, found = scratch.spill_and_count(_next_level(reached, levels[-2:]))
             levels.append(frontier)
             if len(levels) > LEVELS_PER_ARCHIVE:
                 finished = levels[:-2]
@@ -40,8 +43,7 @@ def distances(links: DataFrame, sources: DataFrame) -> DataFrame:
         return spill(everyone.withColumnRenamed("src", "vertex"))
 
 
-def _next_level(links: DataFrame, last_levels: list[DataFrame]) -> DataFrame:
-    reached = lookup_join(links, last_levels[-1], ["src"])
+def _next_level(reached: DataFrame, last_levels: list[DataFrame]) -> DataFrame:
     offers = reached.selectExpr("dst", "distance + 1 AS distance", "src AS via", "true AS is_new")
     known = union_all(last_levels).selectExpr("src AS dst", "distance", "via", "false AS is_new")
     per_vertex = offers.unionByName(known).groupBy("dst")

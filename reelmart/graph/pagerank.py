@@ -27,12 +27,14 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     to its links' weights. Every score is within `tolerance`, relatively, of the exact solution.
     """
     with Scratch(links.sparkSession) as scratch:
-        # The iteration shuffles short numbers instead of names.
-        vertices = scratch.spill(_vertices(links))
-        transitions = scratch.spill(_transitions(links, vertices))
-        state = vertices.selectExpr("id AS src", "1D AS score", "1D AS previous")
+        vertices, totals = scratch.spill_and_measure(
+            _vertices(links), F.expr("greatest(avg(strength), 1) AS mean_strength")
+        )
+        # Scores roughly follow link weight, and starting there saves a few steps.
+        guess = f"{1 - damping}D + {damping}D * strength / {totals['mean_strength']}D"
+        state = vertices.selectExpr("src", f"{guess} AS score", f"{guess} AS previous")
         weights = _chebyshev_weights(damping)
-        with repeated_lookups(transitions, ["src"]) as along_links:
+        with repeated_lookups(_transitions(links, vertices), ["src"]) as along_links:
             for _ in range(MAX_STEPS // STEPS_PER_SPILL):
                 stepped = state
                 for weight in islice(weights, STEPS_PER_SPILL):
@@ -41,29 +43,22 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
                 scratch.release(state)
                 state = stepped
                 if measured["error"] <= tolerance / (1 + tolerance):
-                    scores = state.selectExpr("src AS id", "previous + residual AS score")
-                    return spill(vertices.join(scores, "id").select("vertex", "degree", "score"))
+                    result = ("src AS vertex", "degree", "previous + residual AS score")
+                    return spill(vertices.join(state, "src").selectExpr(*result))
     raise RuntimeError(f"PageRank is not within {tolerance} after {MAX_STEPS} steps")
 
 
 def _vertices(links: DataFrame) -> DataFrame:
-    totals = links.groupBy(F.col("src").alias("vertex")).agg(
+    return links.groupBy("src").agg(
         F.expr("count_if(src != dst) AS degree"),
         F.expr("sum(if(src != dst, weight, 0)) AS strength"),
     )
-    # Sorting makes a retried task hand out the same ids.
-    return totals.sortWithinPartitions("vertex").withColumn("id", F.monotonically_increasing_id())
 
 
 def _transitions(links: DataFrame, vertices: DataFrame) -> DataFrame:
-    """(src, dst, share) by id. A self-row carries the vertex's strength in place of a share."""
-    senders = vertices.selectExpr("vertex AS src", "id AS sender", "strength")
-    receivers = vertices.selectExpr("vertex AS dst", "id AS receiver")
-    return lookup_join(lookup_join(links, senders, ["src"]), receivers, ["dst"]).selectExpr(
-        "sender AS src",
-        "receiver AS dst",
-        "if(sender = receiver, strength, weight / strength) AS share",
-    )
+    """(src, dst, share). A self-row carries the vertex's strength in place of a share."""
+    share = "if(src = dst, strength, weight / strength) AS share"
+    return lookup_join(links, vertices, ["src"]).selectExpr("src", "dst", share)
 
 
 def _chebyshev_weights(damping: float) -> Iterator[float]:

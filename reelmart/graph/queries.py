@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.graph.communities import propagate_labels
-from reelmart.graph.costars import costar_links, links_to_leads
+from reelmart.graph.communities import find_communities
+from reelmart.graph.costars import CostarGraph
 from reelmart.graph.distance import distances_from_busiest
 from reelmart.graph.pagerank import pagerank
 from reelmart.operators.components import connected_components, describe_groups
@@ -12,25 +12,30 @@ from reelmart.plans.inputs import read_movies
 
 def costar_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of actors that chains of shared movies connect, named by their first member."""
-    labels = connected_components(links_to_leads(read_movies(spark, data_dir, "actors_raw")))
+    graph = _graph(spark, data_dir)
+    labels = graph.named(connected_components(graph.spanning_links()), "vertex")
     return describe_groups(labels).toDF("actor_name", "component", "component_size")
 
 
 def actor_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each actor's number of co-stars and PageRank."""
-    return pagerank(_links(spark, data_dir)).toDF("actor_name", "costars", "score")
+    graph = _graph(spark, data_dir)
+    return graph.named(pagerank(graph.links()), "vertex").toDF("actor_name", "costars", "score")
 
 
 def costar_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each actor's degrees of separation from the busiest actor, and the co-star on the way."""
-    return distances_from_busiest(_links(spark, data_dir)).toDF("actor_name", "distance", "via")
+    graph = _graph(spark, data_dir)
+    distances = graph.named(distances_from_busiest(graph.links()), "via", "vertex")
+    return distances.toDF("actor_name", "distance", "via")
 
 
 def actor_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The circles of actors who mostly work with each other, named by their first member."""
-    labels = propagate_labels(_links(spark, data_dir))
+    graph = _graph(spark, data_dir)
+    labels = graph.named(find_communities(graph.links()), "vertex")
     return describe_groups(labels).toDF("actor_name", "community", "community_size")
 
 
-def _links(spark: SparkSession, data_dir: str) -> DataFrame:
-    return costar_links(read_movies(spark, data_dir, "actors_raw"))
+def _graph(spark: SparkSession, data_dir: str) -> CostarGraph:
+    return CostarGraph(read_movies(spark, data_dir, "actors_raw"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.text import distinct_names
 from reelmart.graph.communities import propagate_labels
-from reelmart.graph.costars import costar_links
+from reelmart.graph.costars import CostarGraph
 from reelmart.ml.evaluation import Evaluated, is_held_out
 from reelmart.operators.joins import lookup_join
 from reelmart.operators.numbering import number_rows
@@ -21,8 +21,8 @@ from reelmart.plans.classes import UNKNOWN
 from reelmart.sources.scratch import checkpoint, spill
 
 PAIR = ["director_name", "actor_name"]
-# A circle of all actors, to fall back on when a director's own run out. No name is empty.
-EVERYONE = ""
+# A circle of all actors, to fall back on when a director's own run out. Real ones count from 1.
+EVERYONE = 0
 # Rough circles suggest as well as settled ones.
 CIRCLE_PASSES = 3
 
@@ -47,31 +47,46 @@ def _worked_together(movies: DataFrame) -> DataFrame:
 
 def _seats(movies: DataFrame) -> DataFrame:
     """Each actor's `seat` in their circle and among everyone; a circle's seats go by popularity."""
-    links = costar_links(movies)
-    actors = links.filter("src = dst").selectExpr("src AS vertex", "weight AS popularity")
-    members = actors.join(propagate_labels(links, max_passes=CIRCLE_PASSES), "vertex").select(
-        F.col("vertex").alias("actor_name"),
-        "popularity",
+    graph = CostarGraph(movies)
+    circles = propagate_labels(graph.links(), max_passes=CIRCLE_PASSES)
+    members = graph.actors.join(circles, "vertex").select(
+        "actor_name",
+        F.col("movies").alias("popularity"),
         F.explode(F.array("label", F.lit(EVERYONE))).alias("circle"),
     )
     return spill(number_rows(members, ["circle", F.desc("popularity"), "actor_name"], "seat"))
 
 
-def _suggest(known: DataFrame, seats: DataFrame, k: int) -> DataFrame:
+def _tastes(known: DataFrame, seats: DataFrame, k: int) -> DataFrame:
+    """Each director's circles, and everyone too if those hold fewer than `k` new actors."""
     circles = seats.groupBy("circle").agg(
         F.min("seat").alias("first_seat"),
-        F.max("seat").alias("last_seat"),
+        F.count("*").alias("members"),
         F.sum("popularity").alias("circle_popularity"),
     )
-    tastes = (
-        lookup_join(known, seats, ["actor_name"])
+    circles = spill(circles)
+    familiar = (
+        lookup_join(known, seats.filter(F.col("circle") != EVERYONE), ["actor_name"])
         .groupBy("director_name", "circle")
         .agg(F.sum("movies").alias("affinity"), F.count("*").alias("known"))
     )
-    first = F.col("first_seat")
-    last = F.least(first + F.col("known") + (k - 1), "last_seat")
-    shortlist = explode_range(lookup_join(tastes, spill(circles), ["circle"]), first, last, "seat")
+    own = checkpoint(lookup_join(familiar, circles, ["circle"]))
+    everyone = circles.filter(F.col("circle") == EVERYONE).first()
+    if everyone is None:
+        return own
+    directors = own.groupBy("director_name").agg(
+        F.sum("known").alias("known"), F.sum("members").alias("members")
+    )
+    fallback = directors.filter(F.col("members") - F.col("known") < k).withColumns(
+        {name: F.lit(value) for name, value in everyone.asDict().items()}
+    )
+    return own.unionByName(fallback, allowMissingColumns=True)
 
+
+def _suggest(known: DataFrame, seats: DataFrame, k: int) -> DataFrame:
+    first = F.col("first_seat")
+    last = first + F.least(F.col("known") + k, "members") - 1
+    shortlist = explode_range(_tastes(known, seats, k), first, last, "seat")
     share = F.col("popularity") / F.col("circle_popularity")
     score = F.when(F.col("circle") == EVERYONE, share - 1).otherwise(F.col("affinity") * share)
     candidates = (
@@ -89,7 +104,8 @@ def _hit_rate(
 ) -> float | None:
     """Of the directors who went on to cast a new, known actor, the share who were suggested one."""
     hits = lookup_join(later.join(known, PAIR, "left_anti"), seats, ["actor_name"], "left_semi")
-    per_director = hits.join(suggestions, PAIR, "full").groupBy("director_name").agg(
+    compared = hits.join(suggestions, PAIR, "full")
+    per_director = compared.groupBy("director_name").agg(
         ((F.count("movies") > 0) & (F.count("position") > 0)).alias("could_hit"),
         F.some(F.isnotnull("movies") & F.isnotnull("position")).alias("hit"),
     )

@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions import ColumnOrName, as_column
-from reelmart.operators.joins import lookup_join, shuffle_partitions
+from reelmart.operators.joins import lookup_join
 from reelmart.operators.reshape import union_all
+from reelmart.session import shuffle_partitions
 from reelmart.sources.scratch import Scratch, spill
 
 MAX_EDITS = 2

@@ -9,9 +9,10 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.session import broadcast_limit, shuffle_partitions
 from reelmart.sources.filesystem import total_bytes
 
 SALT = "_salt"
@@ -58,7 +59,7 @@ def repeated_lookups(
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table is read from files whose measured size is within the broadcast limit."""
     spark = table.sparkSession
-    limit = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = broadcast_limit(spark)
     files = table.inputFiles()
     size = 0
     for path in files:
@@ -68,12 +69,6 @@ def fits_broadcast(table: DataFrame) -> bool:
     return bool(files)
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the session's shuffles start with."""
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 @dataclass(frozen=True)
 class Salting:
     """Splits each hot key of a join into `salts` keys."""

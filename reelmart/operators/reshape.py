@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions import ColumnOrName
 from reelmart.functions.text import distinct_names
+from reelmart.session import shuffle_partitions
 
 RANGE_CHUNK = 10_000
 
@@ -67,7 +68,7 @@ def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> Da
     chunks = (
         rows.filter(length > RANGE_CHUNK)
         .withColumn("_chunk", F.explode(F.sequence(first, last, F.lit(RANGE_CHUNK))))
-        .repartition(*rows.columns, chunk)
+        .repartition(shuffle_partitions(rows.sparkSession), *rows.columns, chunk)
     )
     within_chunk = F.sequence(chunk, F.least(chunk + (RANGE_CHUNK - 1), last))
     return short.withColumn(name, F.explode(F.sequence(first, last))).unionByName(

@@ -6,14 +6,14 @@ import pytest
 
 from reelmart.graph import distance, queries
 from reelmart.graph.communities import find_communities
-from reelmart.graph.costars import costar_links
+from reelmart.graph.costars import CostarGraph
 from reelmart.graph.pagerank import pagerank
 from reelmart.specs import spec_sql
 from tests.support import frame, rows_of, run_sql, settings
 
 
-def links_of(spark, casts):
-    return costar_links(frame(spark, zip(casts), "actors_raw string"))
+def graph_of(spark, casts):
+    return CostarGraph(frame(spark, zip(casts), "actors_raw string"))
 
 
 def assert_solves_pagerank(result, links):
@@ -46,15 +46,15 @@ def test_influence_solves_its_equations(spark, odd_dir):
 def test_pagerank_converges_on_a_hub_and_a_chain(spark, as_if_large):
     hub = [f"Hub|Extra {n}" for n in range(1500)]
     chain = [f"Link {n}|Link {n + 1}" for n in range(60) for _ in range(1 + n % 5)]
-    links = links_of(spark, [*hub, *chain, "Hub|Link 0", "Alone", None])
+    links = graph_of(spark, [*hub, *chain, "Hub|Link 0", "Alone", None]).links()
     assert_solves_pagerank(rows_of(pagerank(links)), rows_of(links))
 
 
 def test_distances_follow_a_chain_to_its_end(spark, monkeypatch):
     monkeypatch.setattr(distance, "LEVELS_PER_ARCHIVE", 4)
     chain = [f"{a}|{b}" for a, b in zip("DEFGHIJ", "EFGHIJK", strict=True)]
-    links = links_of(spark, [*["A|C|B"] * 4, "A", "C|D", "B|D|Unknown", *chain, "X|Y|Unknown"])
-    assert rows_of(distance.distances_from_busiest(links)) == [
+    graph = graph_of(spark, [*["A|C|B"] * 4, "A", "C|D", "B|D|Unknown", *chain, "X|Y|Unknown"])
+    assert rows_of(graph.named(distance.distances_from_busiest(graph.links()), "vertex", "via")) == [
         ("A", 0, None),
         ("B", 1, "A"),
         ("C", 1, "A"),
@@ -85,10 +85,14 @@ def test_circles_survive_a_ubiquitous_star_however_they_are_partitioned(spark):
     for n in range(360):
         members = rng.sample([f"{n % 10}-{seat}" for seat in range(6)], 3)
         casts.append("|".join([*members, "Star" if n % 3 == 0 else ""]))
-    links = links_of(spark, casts)
-    labels = dict(rows_of(find_communities(links)))
+
+    def communities():
+        graph = graph_of(spark, casts)
+        return dict(rows_of(graph.named(find_communities(graph.links()), "vertex")))
+
+    labels = communities()
     with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
-        assert dict(rows_of(find_communities(links))) == labels
+        assert communities() == labels
 
     assert labels["Pair A"] == labels["Pair B"]
     circles = {frozenset(labels[f"{circle}-{seat}"] for seat in range(6)) for circle in range(10)}
