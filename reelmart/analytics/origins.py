@@ -36,11 +36,12 @@ def coproductions(movies: DataFrame) -> DataFrame:
     Pairs are formed within one movie's list. A country paired with itself counts all its movies.
     """
     countries = F.col("countries")
+    from_here_on = F.slice(countries, F.col("place") + 1, F.size(countries))
     pairs = (
         fill_amounts(movies)
         .withColumn("countries", F.sort_array(distinct_names("country_raw")))
         .select("*", F.posexplode_outer(countries).alias("place", "country_a"))
-        .withColumn("country_b", F.explode(F.slice(countries, F.col("place") + 1, F.size(countries))))
+        .withColumn("country_b", F.explode(from_here_on))
     )
     totals = checkpoint(
         pairs.groupBy("country_a", "country_b").agg(

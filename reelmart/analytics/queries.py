@@ -126,5 +126,5 @@ def approx_frequent_people(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_keys(report: DataFrame, attribute: Attribute) -> DataFrame:
-    """A report has one row per member, so numbering it gives the dimension's keys without a join."""
+    """With one row per member, numbering a report gives the dimension's keys without a join."""
     return number_rows(report, [attribute.name], attribute.key)

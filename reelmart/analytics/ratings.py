@@ -21,7 +21,8 @@ def best_per_genre_and_decade(movies: DataFrame, k: int = 3) -> DataFrame:
         decade("release_year").alias("decade"),
         F.explode(distinct_names("genres_raw")).alias("genre_name"),
     )
-    best = top_per_group(contenders, ["decade", "genre_name"], [F.desc("imdb_rating"), *identity], k)
+    order = [F.desc("imdb_rating"), *identity]
+    best = top_per_group(contenders, ["decade", "genre_name"], order, k)
     return best.select("genre_name", "decade", "position", *identity, "imdb_rating")
 
 

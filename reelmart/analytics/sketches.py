@@ -58,7 +58,8 @@ def frequent_people(raw: DataFrame, share: float = 0.001) -> DataFrame:
     """
     # The sketch's error is at most 3.5 / capacity of all credits.
     capacity = round(16 / share)
-    credits = explode_lists(raw, [], {"actor": "main_actors", "director": "director"}, "role", "name")
+    roles = {"actor": "main_actors", "director": "director"}
+    credits = explode_lists(raw, [], roles, "role", "name")
     sketches = (
         credits.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
         .groupBy("role", "merge_group")

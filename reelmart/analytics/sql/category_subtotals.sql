@@ -11,5 +11,7 @@ SELECT
     sum(oscars_won)::BIGINT AS total_oscars,
     avg(imdb_rating) AS avg_rating
 FROM stg_movies_enriched AS m
-GROUP BY CUBE (m.era, m.rating_category, m.box_office_category, m.oscar_category, m.runtime_category)
+GROUP BY CUBE (
+    m.era, m.rating_category, m.box_office_category, m.oscar_category, m.runtime_category
+)
 HAVING movies > 0

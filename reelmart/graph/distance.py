@@ -31,8 +31,10 @@ def distances(links: DataFrame, sources: DataFrame) -> DataFrame:
         levels = [frontier]
         while found:
             # The links are partitioned only if a frontier ever outgrows a broadcast.
-            is_small = fits_broadcast(frontier)
-            reached = links.join(F.broadcast(frontier), "src") if is_small else along_links(frontier)
+            if fits_broadcast(frontier):
+                reached = links.join(F.broadcast(frontier), "src")
+            else:
+                reached = along_links(frontier)
             frontier, found = scratch.spill_and_count(_next_level(reached, levels[-2:]))
             levels.append(frontier)
             if len(levels) > LEVELS_PER_ARCHIVE:

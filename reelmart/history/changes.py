@@ -37,7 +37,7 @@ def differences(snapshots: DataFrame) -> DataFrame:
 
 
 def reload_impact(stored_raw: DataFrame, delivered_raw: DataFrame) -> DataFrame:
-    """The same comparison for a load that hasn't happened yet, to catch a short delivery in time."""
+    """The same comparison for a load that is still to come, to catch a short delivery in time."""
     stored, delivered = (
         select_movies(raw, *MOVIE_COLUMNS).select(*MOVIE_KEY, F.struct(*MOVIE_VALUES).alias(side))
         for raw, side in ((stored_raw, "before"), (delivered_raw, "now"))

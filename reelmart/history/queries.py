@@ -15,7 +15,7 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reload_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The movies that loading the delivery in place of the raw table would add, remove or change."""
+    """The movies that loading the delivery over the raw table would add, remove or change."""
     delivered = raw_rows(read_table(spark, data_dir, "landing_lines"))
     return changes.reload_impact(read_table(spark, data_dir, "movies_raw"), delivered)
 

@@ -26,7 +26,7 @@ class GrowingDimension(DerivedTable):
         return self._table.changes(version)
 
     def usage(self, catalogue: Catalogue, version: int) -> DataFrame:
-        """The members after a merge: `is_new` if it brought them, `in_use` if a movie lists them."""
+        """The members after a merge: `is_new` if it brought them, `in_use` if still listed."""
         key, name = self.attribute.key, self.attribute.name
         listed = self.attribute.mentions(catalogue.movies(version)).distinct()
         return (
@@ -92,7 +92,8 @@ class RevisableBridge(DerivedTable):
     def _net_links(self, mentions: DataFrame) -> DataFrame:
         item = self._attribute
         net = mentions.groupBy("movie_id", item.name).agg(F.sum("change").alias("change"))
-        return attach_keys(net.filter("change != 0"), self._dimension.members(), item.key, item.name)
+        members = self._dimension.members()
+        return attach_keys(net.filter("change != 0"), members, item.key, item.name)
 
     def _with_counts(self, links: DataFrame) -> DataFrame:
         counts = ("stored AS rows_before", "stored + change AS rows_after")

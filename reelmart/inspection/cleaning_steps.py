@@ -71,7 +71,8 @@ def kept_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filled_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's director, country and language, with the placeholder where one is missing."""
-    return stg_movies_enriched(spark, data_dir).select(*MOVIE_KEY, "director", "country", "language")
+    enriched = stg_movies_enriched(spark, data_dir)
+    return enriched.select(*MOVIE_KEY, "director", "country", "language")
 
 
 def known_directors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,7 +59,9 @@ def yearly_takings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The total and mean takings of each year, with missing amounts as 0."""
     takings = "box_office_millions"
     years = read_fact(spark, data_dir).groupBy("time_id")
-    return years.agg(F.sum(takings).alias("total_box_office"), F.avg(takings).alias("avg_box_office"))
+    return years.agg(
+        F.sum(takings).alias("total_box_office"), F.avg(takings).alias("avg_box_office")
+    )
 
 
 def missing_ratings_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:

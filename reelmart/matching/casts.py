@@ -25,7 +25,9 @@ def similar_casts(
     casts = spill(casts.filter(F.size("cast") >= min_cast))
 
     repeated = casts.groupBy("cast").count().filter(F.col("count") > 1)
-    equal = repeated.selectExpr("cast AS a", "cast AS b", "size(cast) AS shared", "1D AS similarity")
+    equal = repeated.selectExpr(
+        "cast AS a", "cast AS b", "size(cast) AS shared", "1D AS similarity"
+    )
     matches = spill(similar_sets(casts, "cast", threshold, min_cast).unionByName(equal))
 
     one_side = lookup_join(casts.toDF("a", "one"), matches, ["a"])

@@ -26,7 +26,7 @@ def near_duplicates(movies: DataFrame) -> DataFrame:
 
 
 def clusters(pairs: DataFrame) -> DataFrame:
-    """Each movie of the near-duplicate pairs with the best-ranked movie that a chain links it to."""
+    """Each movie of the pairs, with the best-ranked movie that a chain of pairs links it to."""
     ends = (
         F.struct(
             F.col(f"movie_id_{side}").alias("movie_id"),

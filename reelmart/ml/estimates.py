@@ -21,14 +21,15 @@ from reelmart.sources.scratch import checkpoint
 # Coefficients are pulled towards zero as if by this many neutral movies, which steadies a small
 # catalogue and doesn't affect a large one.
 PRIOR_MOVIES = 10
+# Powers of e within this stay positive and finite.
+LARGEST_EXPONENT = 700
 
 
 def estimate_metacritic(movies: DataFrame) -> Evaluated:
     """A `predicted_score` for every movie, with the test error beside that of the train mean."""
     target = "metacritic_score"
-    lowest, highest = map(F.lit, SCALES[target])
     scored = _fit_and_score(movies, target, F.when(on_scale(target), F.col(target)), _regress)
-    scored = scored.withColumn("estimate", F.least(F.greatest("estimate", lowest), highest))
+    scored = scored.withColumn("estimate", _estimate_within(*SCALES[target]))
     rows = scored.select(*MOVIE_KEY, target, "split", F.col("estimate").alias("predicted_score"))
     return Evaluated(rows, _absolute_errors(scored))
 
@@ -37,7 +38,8 @@ def estimate_box_office(movies: DataFrame) -> Evaluated:
     """`predicted_millions` for every movie. The model and its errors are on a logarithmic scale."""
     target = "box_office_millions"
     scored = _fit_and_score(movies, target, F.ln(target), _regress)
-    rows = scored.select(*MOVIE_KEY, target, "split", F.exp("estimate").alias("predicted_millions"))
+    millions = F.exp(_estimate_within(-LARGEST_EXPONENT, LARGEST_EXPONENT))
+    rows = scored.select(*MOVIE_KEY, target, "split", millions.alias("predicted_millions"))
     return Evaluated(rows, _absolute_errors(scored))
 
 
@@ -70,7 +72,8 @@ def _fit_and_score(
     split = F.when(label.isNull(), "unlabelled").when(is_held_out(), "test").otherwise("train")
     examples = checkpoint(movies.withColumns({"label": label.cast("double"), "split": split}))
     train = examples.filter(F.col("split") == "train")
-    size, mean, varies = train.selectExpr("count(*)", "avg(label)", "min(label) < max(label)").first()
+    labels = train.agg(F.count("*"), F.avg("label"), F.min("label") < F.max("label"))
+    size, mean, varies = labels.first()
     estimate = baseline = F.lit(mean or 0.0)
     if varies:
         estimate = learn(Features(train, target), train, PRIOR_MOVIES / size)
@@ -87,6 +90,10 @@ def _classify(features: Features, train: DataFrame, penalty: float) -> Column:
     return 1 / (1 + F.exp(-features.weighted_sum(model.intercept, model.coefficients)))
 
 
+def _estimate_within(lowest: float, highest: float) -> Column:
+    return F.least(F.greatest("estimate", F.lit(lowest)), F.lit(highest))
+
+
 def _absolute_errors(scored: DataFrame) -> dict[str, float | None]:
     errors = scored.filter(F.col("split") == "test").agg(
         F.avg(F.abs(F.col("estimate") - F.col("label"))).alias("test_error"),

@@ -35,7 +35,8 @@ def predict_oscar_win(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movie_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster the movies into six segments by ratings, length and takings."""
-    return segments.segment_movies(read_movies(spark, data_dir, *MOVIE_KEY, *segments.SEGMENT_COLUMNS))
+    movies = read_movies(spark, data_dir, *MOVIE_KEY, *segments.SEGMENT_COLUMNS)
+    return segments.segment_movies(movies)
 
 
 def recommend_actors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,6 +74,7 @@ class Salting:
     """Splits each hot key of a join into `salts` keys."""
 
     on: Sequence[str]
+    key_hash: Column
     hot_hashes: Sequence[int]
     salts: int
 
@@ -81,13 +82,16 @@ class Salting:
     def measure(cls, rows: DataFrame, on: Sequence[str]) -> "Salting":
         """Find the keys above a task's fair share of rows; there are fewer of them than tasks."""
         tasks = shuffle_partitions(rows.sparkSession)
-        sample = rows.select(F.xxhash64(*on).alias("key")).sample(SKEW_SAMPLE, seed=0)
+        # The casts let a table whose key has another type, such as int for bigint, hash alike.
+        key_hash = F.xxhash64(*(F.col(key).try_cast(dict(rows.dtypes)[key]) for key in on))
+        sample = rows.select(key_hash.alias("key")).sample(SKEW_SAMPLE, seed=0)
         largest = sample.rollup("key").count().orderBy(F.desc("count"), "key").limit(tasks + 1)
         counts = dict(largest.collect())
         fair_share = counts.pop(None, 0) / tasks
         hot = [key for key, count in counts.items() if count > fair_share]
         # Several pieces per task even out the luck of hashing.
-        return cls(on, hot, 4 * math.ceil(max(counts.values()) / fair_share) if hot else 1)
+        salts = 4 * math.ceil(max(counts.values()) / fair_share) if hot else 1
+        return cls(on, key_hash, hot, salts)
 
     @property
     def keys(self) -> list[str]:
@@ -112,4 +116,4 @@ class Salting:
         return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._salts_of_key() - 1)))
 
     def _salts_of_key(self) -> Column:
-        return F.when(F.xxhash64(*self.on).isin(*self.hot_hashes), self.salts).otherwise(1)
+        return F.when(self.key_hash.isin(*self.hot_hashes), self.salts).otherwise(1)

@@ -1,6 +1,6 @@
 """Building whole layers: the three staging views and the thirteen mart tables."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import datetime
 from functools import partial
 
@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from reelmart.functions.clock import in_utc
 from reelmart.operators.reshape import union_all
 from reelmart.plans import marts, staging
+from reelmart.plans.marts import ATTRIBUTES, Attribute
 from reelmart.quality.report import EXPECTED_MOVIES, quality_report
 from reelmart.session import side_by_side
 from reelmart.sources.tables import constant_rows
 from reelmart.sources.warehouse import Warehouse
 
 Relations = Mapping[str, DataFrame]
+TableBuilder = Callable[[DataFrame, datetime], DataFrame]
 
 
 def staging_relations(cleaned: DataFrame, expected_movies: int = EXPECTED_MOVIES) -> Relations:
@@ -29,14 +31,14 @@ def staging_relations(cleaned: DataFrame, expected_movies: int = EXPECTED_MOVIES
 
 
 def publish_views(relations: Relations) -> Relations:
-    """Make each relation a view of the session, in place of an earlier one, and return the views."""
+    """Make each relation a view of the session, replacing an earlier one; return the views."""
     for name, rows in relations.items():
         rows.createOrReplaceTempView(name)
     return {name: rows.sparkSession.table(name) for name, rows in relations.items()}
 
 
 def store_attribute(
-    cleaned: DataFrame, attribute: marts.Attribute, warehouse: Warehouse, run_time: datetime
+    cleaned: DataFrame, attribute: Attribute, warehouse: Warehouse, run_time: datetime
 ) -> Relations:
     """Store a lookup dimension, and then the bridge keyed by what was stored."""
     members = marts.lookup_dimension(cleaned, attribute, run_time)
@@ -54,14 +56,13 @@ def store_marts(
     """
     run_time = in_utc(run_time)
 
-    def store(name: str, rows: DataFrame) -> Relations:
-        return {name: warehouse.replace(name, rows)}
+    def store(name: str, build: TableBuilder, movies: DataFrame) -> Relations:
+        return {name: warehouse.replace(name, build(movies, run_time))}
 
-    jobs = [
-        *(partial(store_attribute, cleaned, item, warehouse, run_time) for item in marts.ATTRIBUTES),
-        lambda: store("dim_movies", marts.movie_dimension(staging.enrich_movies(cleaned), run_time)),
-        lambda: store("dim_time", marts.time_dimension(cleaned, run_time)),
-        lambda: store("fact_movie_performance", marts.performance_fact(cleaned, run_time)),
+    jobs = [partial(store_attribute, cleaned, item, warehouse, run_time) for item in ATTRIBUTES] + [
+        partial(store, "dim_movies", marts.movie_dimension, staging.enrich_movies(cleaned)),
+        partial(store, "dim_time", marts.time_dimension, cleaned),
+        partial(store, "fact_movie_performance", marts.performance_fact, cleaned),
     ]
     parts = side_by_side(warehouse.spark, jobs)
     return {name: rows for part in parts for name, rows in part.items()}
@@ -82,7 +83,7 @@ def row_counts(relations: Relations) -> DataFrame:
 
 def key_counts(tables: Relations) -> DataFrame:
     """(relation, row_count, distinct_keys) of mart tables, whose keys are their first columns."""
-    second_keys = {attribute.bridge: F.col(attribute.key) for attribute in marts.ATTRIBUTES}
+    second_keys = {attribute.bridge: F.col(attribute.key) for attribute in ATTRIBUTES}
     keys = union_all(
         rows.select(_label(name), rows[0].alias("a"), second_keys.get(name, F.lit(0)).alias("b"))
         for name, rows in tables.items()

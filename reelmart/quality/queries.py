@@ -115,7 +115,8 @@ def updates_without_parent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wrong_movie_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of movies, unless it is the expected one."""
-    return checks.wrong_movie_count(read_movies(spark, data_dir, "movie_id"), report.EXPECTED_MOVIES)
+    movies = read_movies(spark, data_dir, "movie_id")
+    return checks.wrong_movie_count(movies, report.EXPECTED_MOVIES)
 
 
 def links_orphaned_by_updates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from reelmart.operators.reshape import union_all
 from reelmart.sources.tables import constant_rows
@@ -60,12 +61,12 @@ def relationships(model: str, **parents: tuple[str, str]) -> list[Rule]:
 
 
 def count_failures(rules: Sequence[Rule], relations: Mapping[str, DataFrame]) -> DataFrame:
-    """(model, column_name, test, failures) for every rule. Values are compared as text."""
+    """(model, column_name, test, failures) for every rule."""
     places = _assign_places(rules)
     slots = range(max(slot for _, slot in places.values()) + 1)
     per_value = (
         _emit_values(places, relations)
-        .groupBy("domain", "value")
+        .groupBy("domain", "number", "text")
         .agg(*(F.expr(f"count_if(slot = {slot}) AS n{slot}") for slot in slots))
     )
     per_domain = per_value.groupBy("domain").agg(
@@ -81,7 +82,8 @@ def count_failures(rules: Sequence[Rule], relations: Mapping[str, DataFrame]) ->
         "model string, column_name string, test string, domain int, slot int",
     )
     failures = F.expr("coalesce(by_slot[slot][test], 0) AS failures")
-    return listed.join(per_domain, "domain", "left").select("model", "column_name", "test", failures)
+    answered = listed.join(per_domain, "domain", "left")
+    return answered.select("model", "column_name", "test", failures)
 
 
 def _assign_places(rules: Sequence[Rule]) -> dict[Rule, tuple[int, int]]:
@@ -102,10 +104,19 @@ def _assign_places(rules: Sequence[Rule]) -> dict[Rule, tuple[int, int]]:
 def _emit_values(
     places: Mapping[Rule, tuple[int, int]], relations: Mapping[str, DataFrame]
 ) -> DataFrame:
+    """(domain, slot, number, text). Whole numbers stay numbers, which are cheaper to count."""
+    textual = {
+        domain
+        for rule, (domain, _) in places.items()
+        if not isinstance(relations[rule.model].schema[rule.column].dataType, IntegralType)
+    }
     emitted: dict[str, list[Column]] = defaultdict(list)
     for rule, (domain, slot) in places.items():
-        value = f"struct({domain} AS domain, {slot} AS slot, string(`{rule.column}`) AS value)"
-        emitted[rule.model].append(F.when(rule.needs_value(), F.expr(value)))
+        column = f"`{rule.column}`"
+        number, text = ("NULL", column) if domain in textual else (column, "NULL")
+        value = f"bigint({number}) AS number, string({text}) AS text"
+        labelled = F.expr(f"struct({domain} AS domain, {slot} AS slot, {value})")
+        emitted[rule.model].append(F.when(rule.needs_value(), labelled))
     values = union_all(
         relations[model].select(F.inline(F.array(*columns))) for model, columns in emitted.items()
     )

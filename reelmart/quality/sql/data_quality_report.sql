@@ -8,7 +8,8 @@ WITH measured AS (
         ('NULL Checks', 'NULL movie_title', count(*) - count(movie_title), 0),
         ('NULL Checks', 'NULL release_year', count(*) - count(release_year), 0),
         ('Duplicates', 'Duplicate movie_id', count(*) - count(DISTINCT movie_id), 0),
-        ('Range Checks', 'IMDb Range (0-10)', count(*) FILTER (imdb_rating NOT BETWEEN 0 AND 10), 0),
+        ('Range Checks', 'IMDb Range (0-10)',
+            count(*) FILTER (imdb_rating NOT BETWEEN 0 AND 10), 0),
         ('Range Checks', 'RT Range (0-100)',
             count(*) FILTER (rotten_tomatoes_pct NOT BETWEEN 0 AND 100), 0),
         ('Statistics', 'Min IMDb', round(min(imdb_rating)::DECIMAL(28, 10), 2), 7),

@@ -9,6 +9,7 @@ from tests.support import LOADED_AT, entry, sample_dir, update, write_tables
 
 BIG = 2**40
 TRIO = "Ann Lee|Bo Chen|Cy Diaz"
+CHAINED_TITLES = ["abcdef", "ABCDEF", "abcdxy", "abzzxy", "é😀zzxy", "q", "rs"]
 
 RAW = [
     entry(None, None, None),
@@ -25,10 +26,10 @@ RAW = [
     entry(0, "", 0, director="Unknown", main_actors="Unknown|Ann Lee", oscars_won=-1),
     entry(BIG + 2, "A (dup) B (dup2)(dup) (DUP)", 9999, main_actors=f"{TRIO}|Di Eng|Bo Chen"),
     entry(BIG + 3, 'Quote " comma , slash \\ \n break', genres="NULL", director="null"),
-    entry(BIG + 4, "Tabs", main_actors="Ann Lee\t| Ann Lee|Lee, Ann|A. Lee|😀|￮"),
+    entry(BIG + 4, "Tabs", main_actors="Ann Lee\t|\u00a0Ann Lee|Lee, Ann|A. Lee|😀|\uffee"),
     *(
         entry(BIG + 10 + number, title, 1950, director="Chain")
-        for number, title in enumerate(["abcdef", "ABCDEF", "abcdxy", "abzzxy", "é😀zzxy", "q", "rs"])
+        for number, title in enumerate(CHAINED_TITLES)
     ),
 ]
 

@@ -54,7 +54,9 @@ def entry(rank: int | None, title: str | None, year: int | None = 2000, **values
     return {"rank": rank, "title": title, "year": year, "loaded_at": LOADED_AT, **values}
 
 
-def update(update_id: int, hour: int, rank: int | None, title: str | None, **values: object) -> dict:
+def update(
+    update_id: int, hour: int, rank: int | None, title: str | None, **values: object
+) -> dict:
     """A correction made, and by default loaded, at the given hour."""
     at = datetime(2025, 3, 2, hour)
     edit = {"update_id": update_id, "changed_at": at, "is_deleted": False, "loaded_at": at}

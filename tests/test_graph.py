@@ -54,7 +54,8 @@ def test_distances_follow_a_chain_to_its_end(spark, monkeypatch):
     monkeypatch.setattr(distance, "LEVELS_PER_ARCHIVE", 4)
     chain = [f"{a}|{b}" for a, b in zip("DEFGHIJ", "EFGHIJK", strict=True)]
     graph = graph_of(spark, [*["A|C|B"] * 4, "A", "C|D", "B|D|Unknown", *chain, "X|Y|Unknown"])
-    assert rows_of(graph.named(distance.distances_from_busiest(graph.links()), "vertex", "via")) == [
+    distances = distance.distances_from_busiest(graph.links())
+    assert rows_of(graph.named(distances, "vertex", "via")) == [
         ("A", 0, None),
         ("B", 1, "A"),
         ("C", 1, "A"),

@@ -108,7 +108,7 @@ def test_a_reload_leaves_no_earlier_rows(spark, warehouse):
 
 
 def test_a_landed_delivery_reads_back_unchanged(spark, warehouse):
-    lines = [(-1, 1, "﻿header"), (-1, 2, ""), (2**40, 9, ' "a,b" ,\t\x00 , ')]
+    lines = [(-1, 1, "\ufeffheader"), (-1, 2, ""), (2**40, 9, ' "a,b" ,\t\x00\u2028, ')]
     landing.land_delivery(frame(spark, [(5, 5, "yesterday")], "landing_lines"), warehouse)
     assert landing.land_delivery(frame(spark, lines, "landing_lines"), warehouse) == 3
     assert rows_of(landing.read_delivery(warehouse)) == lines
@@ -133,10 +133,10 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
 
 def test_a_snapshot_comes_back_unchanged(spark, warehouse):
     rng = random.Random(3)
-    pieces = [*',"\\ \t\n\r#a\x00﻿ 😀', "\r\n", '""', "NULL"]
+    pieces = [*',"\\ \t\n\r#a\x00\ufeff\u2028😀', "\r\n", '""', "NULL"]
     titles = ["".join(rng.choices(pieces, k=rng.randrange(6))) for _ in range(2000)]
     rows = [
-        entry(-(2**63) + at, title, genres=title[::-1], imdb_rating=rng.random() * 10.0 ** (at % 40))
+        entry(at - 2**63, title, genres=title[::-1], imdb_rating=rng.random() * 10.0 ** (at % 40))
         for at, title in enumerate(titles)
     ]
     raw = frame(spark, [*rows, *[entry(None, None, None)] * 2], "movies_raw")

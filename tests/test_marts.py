@@ -16,9 +16,9 @@ def movies_with(spark, column, *lists):
 
 
 def test_keys_follow_code_points(spark, as_if_large):
-    movies = movies_with(spark, "genres", "a|Z", "😀|É|￮", "B|a", None)
+    movies = movies_with(spark, "genres", "a|Z", "😀|É|\uffee", "B|a", None)
     members = marts.lookup_dimension(movies, marts.GENRE)
-    assert rows_of(members, "genre_id", "genre_name") == list(enumerate("BZaÉ￮😀", 1))
+    assert rows_of(members, "genre_id", "genre_name") == list(enumerate("BZaÉ\uffee😀", 1))
 
 
 def test_a_bridge_keeps_repeated_names(spark, warehouse):
@@ -65,4 +65,5 @@ def test_a_rebuild_replaces_every_table_and_reports_run_on_it(spark, warehouse,
     leaders = box_office.top_grossing(fact, star["dim_movies"])
     assert_matches_sql(leaders, spec_sql("top_box_office"), odd_dir)
     scorecard = f"SELECT * EXCLUDE (director_id) FROM ({spec_sql('director_scorecard')})"
-    assert_matches_sql(breakdowns.by_director(fact, star["bridge_movie_director"]), scorecard, odd_dir)
+    directors = breakdowns.by_director(fact, star["bridge_movie_director"])
+    assert_matches_sql(directors, scorecard, odd_dir)

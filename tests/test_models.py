@@ -90,7 +90,8 @@ def test_segments_are_tight(spark):
     eligible = (abs(imdb - 5) <= 5) & (abs(tomatoes - 50) <= 50) & (runtime > 0) & (takings > 0)
     assert [(row[2], row[3] is not None) for row in rows] == [(flag, flag) for flag in eligible]
 
-    points = np.array([imdb[eligible], tomatoes[eligible], runtime[eligible], np.log(takings[eligible])]).T
+    points = np.column_stack([imdb, tomatoes, runtime, takings])[eligible]
+    points[:, 3] = np.log(points[:, 3])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     own = np.array([row[3] - 1 for row in rows if row[2]])
     means = np.array([points[own == segment].mean(axis=0) for segment in range(6)])
@@ -112,7 +113,8 @@ def test_suggested_actors_are_new_and_often_cast_later(movies):
     known, later, candidates = defaultdict(set), defaultdict(set), set()
     for movie_id, *lists in rows_of(movies, "movie_id", "director_raw", "actors_raw"):
         directors, cast = (
-            {name.strip(" ") for name in (names or "").split("|")} - {"", "Unknown"} for names in lists
+            {name.strip(" ") for name in (names or "").split("|")} - {"", "Unknown"}
+            for names in lists
         )
         candidates |= cast if movie_id % 5 else set()
         for director in directors if cast else ():

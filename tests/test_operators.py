@@ -28,7 +28,8 @@ def skewed(spark):
 
 @pytest.fixture
 def table(spark):
-    return spill(spark.range(1001).selectExpr("id % 1000 AS key", "-id AS value"))
+    """Its key has a narrower type than the rows' has, and key 0 occurs twice."""
+    return spill(spark.range(1001).selectExpr("int(id % 1000) AS key", "-id AS value"))
 
 
 def test_rows_are_numbered_without_gaps_across_partitions(spark, as_if_large):
@@ -56,7 +57,8 @@ def test_medians_are_exact(spark, as_if_large):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(skewed, table, as_if_large, how):
-    assert rows_of(lookup_join(skewed, table, ["key"], how)) == rows_of(skewed.join(table, "key", how))
+    salted = lookup_join(skewed, table, ["key"], how)
+    assert rows_of(salted) == rows_of(skewed.join(table, "key", how))
 
 
 def test_a_hot_key_is_spread_over_the_tasks(skewed, table, as_if_large):
@@ -119,7 +121,8 @@ def test_no_close_pair_is_missed_however_crowded_the_buckets(spark, crowded_abov
     rows = [(n, n % 2, mistype(rng.choice(stems))) for n in range(240)]
     texts = frame(spark, rows, "n int, side int, text string")
     pairs = pairs_within_two_edits(texts, ["side"], "text", "n", crowded_above)
-    distances = ((a[0], b[0], levenshtein(a[2], b[2])) for a, b in combinations(rows, 2) if a[1] == b[1])
+    same_side = ((a, b) for a, b in combinations(rows, 2) if a[1] == b[1])
+    distances = ((a[0], b[0], levenshtein(a[2], b[2])) for a, b in same_side)
     assert rows_of(pairs) == [pair for pair in distances if pair[2] <= 2]
 
 

@@ -20,7 +20,7 @@ def people_of(spark, movies):
 
 
 def test_spellings_merge_and_different_people_stay_apart(spark):
-    zoe = {"Zoë Ørn", "ZOE ORN", "Zoë Ørn\t", "Ørn, Zoë", "Orn Zoe", "Z. Ørn", "Ørn, Z."}
+    zoe = {"Zoë Ørn", "ZOE ORN", "Zoe\u0308\u00a0Ørn\t", "Ørn, Zoë", "Orn Zoe", "Z. Ørn", "Ørn, Z."}
     movies = [
         ("Zoë Ørn", "|".join(sorted(zoe))),
         ("Unknown", "unknown|.|ルヴェカ|ルウェカ|王 伟|Q. Alone"),
@@ -41,7 +41,11 @@ def test_spellings_merge_and_different_people_stay_apart(spark):
 def test_respelled_credits_find_their_person(spark, as_if_large):
     rng = random.Random(6)
     # Every surname belongs to two people with one initial, who work in different troupes.
-    troupes = [[f"{given} Sür{n}x{seat}" for seat in range(4)] for n in range(20) for given in ("Éva", "Emil")]
+    troupes = [
+        [f"{given} Sür{n}x{seat}" for seat in range(4)]
+        for n in range(20)
+        for given in ("Éva", "Emil")
+    ]
     respellings = [
         str.upper,
         lambda name: unicodedata.normalize("NFD", name),
@@ -59,7 +63,8 @@ def test_respelled_credits_find_their_person(spark, as_if_large):
 
 
 def test_every_real_name_gets_one_densely_keyed_person(spark, odd_dir):
-    resolved = rows_of(queries.resolve_people(spark, odd_dir), "spelling", "person_id", "person_name")
+    result = queries.resolve_people(spark, odd_dir)
+    resolved = rows_of(result, "spelling", "person_id", "person_name")
     names = {
         name
         for dimension in ("dim_actors", "dim_directors")

@@ -14,7 +14,7 @@ LISTS = {"genres": "A|B", "director": "D", "main_actors": "X", "country": "C", "
 
 @pytest.fixture(scope="module")
 def relations(spark, tmp_path_factory):
-    rows = (entry(rank, f"M{rank}", 2000 + rank, imdb_rating=7.5 + rank, **LISTS) for rank in (1, 2))
+    rows = (entry(n, f"M{n}", 2000 + n, imdb_rating=7.5 + n, **LISTS) for n in (1, 2))
     raw = frame(spark, rows, "movies_raw")
     cleaned = clean_movies(raw)
     tables = layers.store_marts(cleaned, Warehouse(spark, str(tmp_path_factory.mktemp("star"))))
@@ -80,7 +80,8 @@ def test_rules_count_rows_or_values_and_let_nulls_pass(spark):
 
 def test_flags_are_checked_both_ways(spark):
     rows = [(1, "", 9.0, 0), (2, "", 9.0, 1), (3, "", 8.9, 1), (4, "", None, 1), (5, "", None, 0)]
-    fact = frame(spark, rows, "movie_id int, movie_title string, imdb_rating double, is_masterpiece int")
+    columns = "movie_id int, movie_title string, imdb_rating double, is_masterpiece int"
+    fact = frame(spark, rows, columns)
     assert rows_of(checks.inconsistent_flags(fact), "movie_id", "issue") == [
         (1, "Rating >= 9.0 but flag = 0"),
         (3, "Rating < 9.0 but flag = 1"),

@@ -56,8 +56,8 @@ def assert_frequent_people(raw):
         pieces = (piece.strip(" ") for row in lists for piece in (row[at] or "").split("|"))
         exact = Counter(filter(None, pieces))
         total = exact.total()
-        estimates = {name: credits for *key, name, credits, of in found if (*key, of) == (role, total)}
-        assert {name for name, credits in exact.items() if credits >= total / 1000} <= set(estimates)
+        estimates = {row[1]: row[2] for row in found if (row[0], row[3]) == (role, total)}
+        assert {name for name, count in exact.items() if count >= total / 1000} <= set(estimates)
         for name, credits in estimates.items():
             assert exact[name] >= total / 2000 and abs(credits - exact[name]) <= total / 2000
 

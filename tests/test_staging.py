@@ -2,7 +2,6 @@ import random
 from datetime import UTC, datetime, timedelta, timezone
 
 import pytest
-from pyspark.sql import functions as F
 
 from reelmart.functions.measures import decade
 from reelmart.functions.text import list_names
@@ -46,7 +45,8 @@ def test_ties_go_to_the_smallest_values_with_nulls_last(spark):
 def test_reading_fewer_columns_picks_the_same_values(spark):
     pick = random.Random(1).choice
     rows = [
-        entry(pick([1, 2]), pick("AB"), imdb_rating=pick([None, 7.0]), oscars_won=pick([None, 0, 1]))
+        entry(pick([1, 2]), pick("AB"))
+        | {"imdb_rating": pick([None, 7.0]), "oscars_won": pick([None, 0, 1])}
         | {name: pick([None, "x", "y"]) for name in ("genres", "main_actors", "language")}
         for _ in range(60)
     ]
@@ -130,10 +130,11 @@ def test_decades_are_exact_for_negative_and_huge_years(spark):
 
 
 def test_lists_lose_only_spaces_and_empty_pieces(spark):
-    lists = frame(spark, [(1, " X|| Y  Z | |X "), (2, "\tA| "), (3, "|"), (4, None)], "n int, l string")
-    assert rows_of(lists.select("n", list_names(F.col("l")))) == [
+    texts = [" X|| Y  Z | |X ", "\tA|\u00a0", "|", None]
+    lists = frame(spark, enumerate(texts, 1), "n int, names string")
+    assert rows_of(lists.select("n", list_names("names"))) == [
         (1, ["X", "Y  Z", "X"]),
-        (2, ["\tA", " "]),
+        (2, ["\tA", "\u00a0"]),
         (3, []),
         (4, None),
     ]
