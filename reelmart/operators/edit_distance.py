@@ -2,12 +2,13 @@
 
 Cut the shorter text of such a pair into segments. Two edits touch at most two of them, so the
 other text holds all the rest unchanged and at known places. Each way of leaving out two segments
-thus gives a *signature*, and every close pair shares one.
+thus gives a signature, or *bucket*, and every close pair shares one.
 
 Few segments give few signatures, but let templated texts ("The Return of the ...") crowd into
-one bucket. So only small buckets are compared, and the texts of crowded ones are cut finer, down
-to single characters if need be. Nothing is missed: the bucket that a pair shares is either
-compared, or both of its texts go on to the next level.
+one bucket. So only small buckets are compared. The texts of a crowded one go on to another level:
+without their common start and end if those make up most of them, which changes no distance, and
+otherwise cut twice as fine. Nothing is missed, as the bucket that a pair shares is either
+compared or sends both texts on.
 """
 
 from collections.abc import Sequence
@@ -15,14 +16,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.functions import ColumnOrName, as_column
+from reelmart.functions import ColumnOrName
 from reelmart.operators.joins import lookup_join
 from reelmart.operators.reshape import union_all
 from reelmart.session import shuffle_partitions
 from reelmart.sources.scratch import Scratch, spill
 
 MAX_EDITS = 2
-ENTRY = ("block", "text", "item")
+FEWEST_SEGMENTS = MAX_EDITS + 1
+# Entries are compared only within a context: their block, and the ends cut off their texts so far.
+CONTEXT = ("block", "head", "tail")
+ENTRY = (*CONTEXT, "text", "item", "segments")
 
 
 def pairs_within_two_edits(
@@ -38,13 +42,13 @@ def pairs_within_two_edits(
     against signatures; it never changes the result.
     """
     spark = rows.sparkSession
-    entries = rows.select(F.struct(*block), as_column(text), as_column(item)).toDF(*ENTRY)
+    entries = rows.select(F.struct(*block), F.lit(""), F.lit(""), text, item, F.lit(0)).toDF(*ENTRY)
     with Scratch(spark) as scratch:
+        # Most blocks are small, so at first each is a single bucket.
         signed = scratch.spill(entries).selectExpr(
             "*", "xxhash64(block) AS bucket", "true AS anchor", "false AS finest"
         )
         settled: list[DataFrame] = []
-        segments = MAX_EDITS + 1
         while True:
             buckets = scratch.spill(_shared_buckets(signed, crowded_above))
             members, measured = scratch.spill_and_measure(
@@ -53,14 +57,13 @@ def pairs_within_two_edits(
             settled.append(members.filter("NOT crowded"))
             if not measured["crowded"]:
                 return spill(_compare(union_all(settled)))
-            crowd = members.filter("crowded").select(*ENTRY)
+            crowds = members.filter("crowded")
+            refined = _refine(lookup_join(crowds, scratch.spill(_common_ends(crowds)), ["bucket"]))
             # A fixed number of partitions, as few rows are about to become many.
-            crowd = crowd.repartition(shuffle_partitions(spark), "item").distinct()
-            signed = _signatures(crowd, segments)
-            segments *= 2
+            signed = _signatures(refined.repartition(shuffle_partitions(spark), "item").distinct())
 
 
-def _signatures(entries: DataFrame, segments: int) -> DataFrame:
+def _signatures(entries: DataFrame) -> DataFrame:
     """Each entry's buckets, for partners of its own length and one or two characters `shorter`.
 
     Segments `i` and `j` are left out. What precedes them is aligned with the start, what follows
@@ -73,26 +76,29 @@ def _signatures(entries: DataFrame, segments: int) -> DataFrame:
 
     before = f"left(text, {cut('i')})"
     between = f"substr(text, {cut('i + 1')} + shift + 1, {cut('j')} - {cut('i + 1')})"
-    after = f"right(text, size - {cut('j + 1')})"
+    after = f"substr(text, {cut('j + 1')} + shorter + 1)"
     return (
-        entries.selectExpr("*", "length(text) AS own_size", "xxhash64(block) AS block_hash")
+        entries.selectExpr("*", "length(text) AS own_size", "xxhash64(block, head, tail) AS seed")
         .selectExpr("*", f"explode(sequence(0, least({MAX_EDITS}, own_size))) AS shorter")
         .selectExpr("*", "own_size - shorter AS size")
-        .selectExpr("*", f"greatest(least({segments}, size), 2) AS parts")
+        .selectExpr("*", "greatest(least(segments, size), 2) AS parts")
         .selectExpr("*", "explode(sequence(0, parts - 2)) AS i")
         .selectExpr("*", "explode(sequence(i + 1, parts - 1)) AS j")
         .selectExpr("*", "explode(if(j = i + 1, array(0), sequence(shorter - 1, 1))) AS shift")
         .selectExpr(
             *ENTRY,
-            f"xxhash64(block_hash, {segments}, size, i, j, {before}, {between}, {after}) AS bucket",
+            f"xxhash64(seed, parts, size, i, j, {before}, {between}, {after}) AS bucket",
             "shorter = 0 AND shift = 0 AS anchor",
-            f"size <= {segments} AS finest",
+            "size <= parts AS finest",
         )
     )
 
 
 def _shared_buckets(signed: DataFrame, crowded_above: int) -> DataFrame:
-    """(bucket, crowded) for the buckets that can hold a pair. The finest can't be cut further."""
+    """(bucket, crowded) for the buckets that can hold a pair.
+
+    The `finest` buckets leave out single characters, so their size follows that of the result.
+    """
     sizes = signed.groupBy("bucket").agg(
         F.expr("count(*) > 1 AND any(anchor) AS shared"),
         F.expr(f"count(*) > {crowded_above} AND NOT any(finest) AS crowded"),
@@ -100,13 +106,46 @@ def _shared_buckets(signed: DataFrame, crowded_above: int) -> DataFrame:
     return sizes.filter("shared").drop("shared")
 
 
+def _common_ends(members: DataFrame) -> DataFrame:
+    """How many characters at the `front` and at the `back` all texts of a bucket share."""
+
+    def shared_start(text: str) -> str:
+        """What the smallest and the largest text share, all between them share too."""
+        same = f"n -> left(min({text}), n) = left(max({text}), n)"
+        return f"array_max(filter(sequence(0, min(length(text))), {same}))"
+
+    ends = members.groupBy("bucket").agg(
+        F.expr(f"{shared_start('text')} AS front"),
+        F.expr(f"{shared_start('reverse(text)')} AS back"),
+        F.expr("min(length(text)) AS shortest"),
+    )
+    return ends.selectExpr(
+        "bucket",
+        "front",
+        "least(back, shortest - front) AS back",
+        "2 * (front + back) > shortest AS mostly_common",
+    )
+
+
+def _refine(members: DataFrame) -> DataFrame:
+    """The entries for the next level: either much shorter or cut finer."""
+    return members.selectExpr(
+        "block",
+        "if(mostly_common, concat(head, left(text, front)), head) AS head",
+        "if(mostly_common, concat(right(text, back), tail), tail) AS tail",
+        "if(mostly_common, substr(text, front + 1, length(text) - front - back), text) AS text",
+        "item",
+        f"greatest(if(mostly_common, 0, 2 * segments), {FEWEST_SEGMENTS}) AS segments",
+    )
+
+
 def _compare(members: DataFrame) -> DataFrame:
-    anchors = members.filter("anchor").alias("a")
-    candidates = anchors.hint("merge").join(members.alias("b"), ["bucket", "block"])
+    sized = members.withColumn("size", F.length("text"))
+    anchors = sized.filter("anchor").alias("a")
     return (
-        candidates.filter(
-            "if(length(a.text) = length(b.text), a.item < b.item, length(a.text) < length(b.text))"
-        )
+        anchors.hint("merge")
+        .join(sized.alias("b"), ["bucket", *CONTEXT])
+        .filter("if(a.size = b.size, a.item < b.item, a.size < b.size)")
         .selectExpr(
             "least(a.item, b.item) AS a",
             "greatest(a.item, b.item) AS b",

@@ -25,11 +25,21 @@ def lookup_join(
 ) -> DataFrame:
     """Inner, left, semi or anti join of `rows` to a stored or spilled `table`.
 
-    The table is broadcast if its files are within the session's broadcast limit. Otherwise both
-    sides are shuffled, and keys with more rows than a task's fair share are salted.
+    The table is broadcast if its files are within the session's broadcast limit; otherwise this
+    is a `salted_join`.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
+    return salted_join(rows, table, on, how)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A shuffle join in which keys with more `rows` than a task's fair share are spread out.
+
+    Finding those keys reads the rows one more time, so they should be cheap to compute.
+    """
     salting = Salting.measure(rows, on)
     return salting.scatter(rows).join(salting.replicate(table), salting.keys, how).drop(SALT)
 
