@@ -1,7 +1,6 @@
 """Run a job of the movie warehouse. Paths may be on any file system that Spark can reach."""
 
 import argparse
-import importlib
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
@@ -12,13 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.functions.clock import in_utc
 from reelmart.history.backfill import backfill_fact
+from reelmart.incremental.attributes import GrowingDimension, RevisableBridge
 from reelmart.incremental.catalogue import Catalogue
 from reelmart.ingest import csv_files, landing, loading
 from reelmart.ingest.audit import audit_delivery
 from reelmart.plans import layers, staging
+from reelmart.plans.marts import ATTRIBUTES
 from reelmart.plans.refresh import DailyRefresh
 from reelmart.quality import suite
 from reelmart.quality.report import EXPECTED_MOVIES
+from reelmart.query_index import Query, ready_made_queries
 from reelmart.session import STREAM_SETTINGS, build_session
 from reelmart.sources.schemas import SCHEMAS
 from reelmart.sources.scratch import spill
@@ -27,6 +29,7 @@ from reelmart.streaming import corrections, entries, monitors
 
 TESTS_FAILED = 3
 SHOWN_ROWS = 100
+REVISABLE = {item.entity: item for item in ATTRIBUTES if not item.bridge_ignores_case}
 STREAM_JOBS = {
     job.name: job
     for job in (
@@ -109,7 +112,14 @@ def merge(spark: SparkSession, args: Namespace) -> None:
     """Merge corrections into the stored catalogue, which starts from the raw table."""
     warehouse = _warehouse(spark, args)
     catalogue = Catalogue(warehouse).create_if_absent(loading.read_raw_table(warehouse))
+    dimensions = (GrowingDimension(warehouse, REVISABLE[entity]) for entity in args.bridges)
+    bridges = [RevisableBridge(warehouse, dimension) for dimension in dimensions]
+    # Catching up first gives a new dimension the keys of the last full build.
+    for bridge in bridges:
+        bridge.catch_up(catalogue)
     catalogue.merge(spark.read.schema(SCHEMAS["movie_updates"]).parquet(args.updates))
+    for bridge in bridges:
+        bridge.catch_up(catalogue)
     _show(catalogue.movies().selectExpr("count(*) AS movies", "count(update_id) AS corrected"))
 
 
@@ -126,10 +136,13 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a folder of input tables."""
-    module, _, function = args.name.rpartition(".")
-    module = module if "." in module else f"{module}.queries"
-    run = getattr(importlib.import_module(f"reelmart.{module}"), function)
-    _show(run(spark, args.tables), args.output)
+    _show(args.name(spark, args.tables), args.output)
+
+
+def _query_named(name: str) -> Query:
+    if found := ready_made_queries().get(name):
+        return found
+    raise argparse.ArgumentTypeError(f"no query is named {name}; see `query --help`")
 
 
 OPTIONS = {
@@ -142,12 +155,13 @@ OPTIONS = {
     "--snapshots": {"required": True, "help": "Parquet files shaped like movie_snapshots"},
     "--only": {"type": datetime.fromisoformat, "nargs": "+", "help": "the snapshots to rebuild"},
     "--updates": {"required": True, "help": "Parquet files shaped like movie_updates"},
+    "--bridges": {"nargs": "+", "default": [], "choices": REVISABLE, "help": "keep these current"},
     "--inbox": {"required": True, "help": "the folder in which the files arrive"},
     "--every": {"help": "keep running and look for files this often, such as '1 minute'"},
     "--tables": {"required": True, "help": "the folder that holds movies_raw.parquet and the rest"},
     "statement": {},
     "job": {"choices": list(STREAM_JOBS)},
-    "name": {"help": "such as analytics.top_box_office or inspection.figures.rating_histogram"},
+    "name": {"type": _query_named, "help": "one of the queries below"},
 }
 BUILD_OPTIONS = ("--warehouse", "--run-time", "--expected-movies")
 COMMANDS: dict[Callable[[SparkSession, Namespace], int | None], tuple[str, ...]] = {
@@ -160,7 +174,7 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], int | None], tuple[str, ...]]
     sql: ("statement", *BUILD_OPTIONS, "--output"),
     snapshot: ("--warehouse", "--run-time", "--keep"),
     backfill: ("--snapshots", "--warehouse", "--only"),
-    merge: ("--updates", "--warehouse"),
+    merge: ("--updates", "--warehouse", "--bridges"),
     stream: ("job", "--inbox", "--warehouse", "--every"),
     query: ("name", "--tables", "--output"),
 }
@@ -168,21 +182,31 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], int | None], tuple[str, ...]]
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status: 0, or 3 if data tests failed."""
+    args = _parser().parse_args(argv)
+    args.run_time = in_utc(args.run_time)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("reelmart").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session(settings=STREAM_SETTINGS)
+    return args.command(spark, args) or 0
+
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="reelmart", description=__doc__)
     parser.set_defaults(run_time=None, expected_movies=EXPECTED_MOVIES)
     subparsers = parser.add_subparsers(required=True, metavar="command")
     for command, options in COMMANDS.items():
-        subparser = subparsers.add_parser(command.__name__, help=command.__doc__)
+        subparser = subparsers.add_parser(
+            command.__name__,
+            help=command.__doc__,
+            description=command.__doc__,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         subparser.set_defaults(command=command)
         for option in options:
             subparser.add_argument(option, **OPTIONS[option])
-    args = parser.parse_args(argv)
-    args.run_time = in_utc(args.run_time)
-
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("reelmart").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(settings=STREAM_SETTINGS)
-    return args.command(spark, args) or 0
+    listed = (f"{name}\n    {run.__doc__}" for name, run in ready_made_queries().items())
+    subparsers.choices["query"].epilog = "\n".join(listed)
+    return parser
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:

@@ -1,6 +1,11 @@
 """A day in the life of the warehouse, from the command line. The chart is made up."""
 
+import pytest
+
 from reelmart.cli import TESTS_FAILED, main
+from reelmart.incremental.attributes import GrowingDimension
+from reelmart.plans.marts import ACTOR
+from reelmart.sources.warehouse import Warehouse
 from tests.support import rows_of, update, write_tables
 
 CHART = """\
@@ -30,16 +35,38 @@ def test_commands_build_check_query_and_correct_a_warehouse(spark, tmp_path, cap
     assert main(["sql", statement, "--output", result, *stored]) == 0
     assert rows_of(spark.read.parquet(result)) == [(1990, 1258.3)]
 
-    tables = write_tables(tmp_path / "tables", movie_updates=[update(1, 1, 9, "Late Entry")])
+    late_entry = update(1, 1, 9, "Late Entry", main_actors="Al Bo")
+    tables = write_tables(tmp_path / "tables", movie_updates=[late_entry])
+    updates = ["--updates", f"{tables}/movie_updates.parquet"]
+    assert main(["merge", "--bridges", "actor", *updates, *stored]) == 0
+    actors = GrowingDimension(Warehouse(spark, stored[1]), ACTOR).members()
+    assert rows_of(actors) == [(1, "Bo Chen"), (2, "Cy Diaz"), (3, "Al Bo")]
     capsys.readouterr()
-    assert main(["merge", "--updates", f"{tables}/movie_updates.parquet", *stored]) == 0
-    assert "|3     |1        |" in capsys.readouterr().out
     assert main(["stream", "live_decade_report", "--inbox", f"{tables}/movie_up*", *stored]) == 0
     assert "|1990  |2     |1258.3" in capsys.readouterr().out
 
 
 def test_ready_made_queries_run_by_name(spark, odd_dir, capsys):
     assert main(["query", "analytics.top_box_office", "--tables", odd_dir]) == 0
-    assert main(["query", "inspection.figures.total_records", "--tables", odd_dir]) == 0
+    assert main(["query", "inspection.total_records", "--tables", odd_dir]) == 0
     shown = capsys.readouterr().out
     assert "Same Id" in shown and "total_records" in shown
+
+
+def test_an_unknown_query_points_to_the_list_of_queries(capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "analytics.nothing", "--tables", "anywhere"])
+    assert "query --help" in capsys.readouterr().err
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    assert "graph.costar_distance\n    Each actor's degrees" in capsys.readouterr().out
+
+
+def test_files_are_audited_and_single_snapshots_backfilled(spark, odd_dir, tmp_path, capsys):
+    (tmp_path / "chart.csv").write_text(CHART, encoding="utf-8")
+    assert main(["audit", "--csv", str(tmp_path)]) == 0
+    assert "|4         |OK" in capsys.readouterr().out
+
+    snapshots = ["--snapshots", f"{odd_dir}/movie_snapshots.parquet", "--only", "2025-02-19T06:00"]
+    assert main(["backfill", *snapshots, "--warehouse", str(tmp_path / "warehouse")]) == 0
+    assert capsys.readouterr().out.count("|2025-") == 1

@@ -1,7 +1,5 @@
 """Every query that SQL can state returns what its specification does."""
 
-from inspect import getmembers, isfunction
-
 import pytest
 
 from reelmart.analytics import queries as analytics
@@ -9,20 +7,16 @@ from reelmart.graph import queries as graph
 from reelmart.history import queries as history
 from reelmart.incremental import queries as incremental
 from reelmart.ingest import queries as ingest
-from reelmart.inspection import cleaning_steps, derived_columns, figures, load_steps, star_steps
+from reelmart.inspection import load_steps, star_steps
 from reelmart.matching import queries as matching
 from reelmart.plans import queries as plans
 from reelmart.plans.inputs import read_raw
 from reelmart.quality import queries as quality
+from reelmart.query_index import ready_made_queries
 from reelmart.specs import spec_sql
 from reelmart.streaming import queries as streaming
 from tests.support import assert_matches_sql
 
-MODULES = (
-    *(ingest, plans, quality, analytics, matching, history, incremental, streaming, graph),
-    *(load_steps, cleaning_steps, derived_columns, star_steps, figures),
-)
-
 # A query's specification has its name, except for these.
 SPECIFIED_BY = {
     ingest.land_snapshot: "landed_snapshot",
@@ -65,11 +59,8 @@ CHECKED_ELSEWHERE = {
 
 QUERIES = [
     query
-    for module in MODULES
-    for name, query in getmembers(module, isfunction)
-    if query.__module__ == module.__name__
-    and not name.startswith("_")
-    and query not in CHECKED_ELSEWHERE
+    for name, query in ready_made_queries().items()
+    if query not in CHECKED_ELSEWHERE and not name.startswith("ml.")
 ]
 
 
