@@ -59,8 +59,8 @@ def genre_country_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals by era, rating, takings, award and runtime class, with every subtotal."""
-    cleaned = staging.clean_movies(read_raw(spark, data_dir))
-    return breakdowns.class_subtotals(staging.enrich_movies(cleaned))
+    movies = read_movies(spark, data_dir, *FACT_INPUTS)
+    return breakdowns.class_subtotals(staging.classify_movies(movies))
 
 
 def movie_nested_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from reelmart.incremental.derived import DerivedTable
 from reelmart.operators.dimensional import attach_keys, new_members, number_members
 from reelmart.operators.reshape import explode_range
 from reelmart.plans.marts import Attribute
+from reelmart.sources.scratch import spill
 from reelmart.sources.warehouse import Warehouse
 
 
@@ -82,9 +83,10 @@ class RevisableBridge(DerivedTable):
 
     def _apply(self, revision: Revision) -> None:
         lost, gained = self._mentions(revision.removed, -1), self._mentions(revision.added, 1)
-        stored = self._table.read().select(*self._keys, F.col("rows_after").alias("stored"))
-        links = self._net_links(lost.unionByName(gained)).join(stored, self._keys, "left")
-        self._table.upsert(self._with_counts(links.fillna(0, "stored")))
+        links = spill(self._net_links(lost.unionByName(gained)))
+        stored = self._table.read(only=links).selectExpr(*self._keys, "rows_after AS stored")
+        compared = links.join(stored, self._keys, "left").fillna(0, "stored")
+        self._table.upsert(self._with_counts(compared))
 
     def _mentions(self, movies: DataFrame, change: int) -> DataFrame:
         return self._attribute.mentions(movies, "movie_id").withColumn("change", F.lit(change))

@@ -41,10 +41,10 @@ class Catalogue:
 
     def merge(self, updates: DataFrame) -> int:
         """Store the updates that are newer than their movie's last edit; return the new version."""
-        edit = F.struct(*EDIT_ORDER)
-        edited = self.table.read().filter(F.isnotnull("update_id"))
+        edit, winners = F.struct(*EDIT_ORDER), winning_updates(updates)
+        edited = self.table.read(only=winners).filter(F.isnotnull("update_id"))
         last_edits = edited.select(*MOVIE_KEY, edit.alias("last_edit"))
-        compared = winning_updates(updates).join(last_edits, list(MOVIE_KEY), "left")
+        compared = winners.join(last_edits, list(MOVIE_KEY), "left")
         newer = compared.filter(F.isnull("last_edit") | (edit > F.col("last_edit")))
         return self.table.upsert(newer.drop("last_edit"))
 
@@ -55,8 +55,7 @@ class Catalogue:
     def revision(self, version: int) -> Revision:
         """The effect of the merge that made the given version."""
         changes = self.table.changes(version)
-        removed = self.movies(version - 1).join(changes, list(MOVIE_KEY), "left_semi")
-        return Revision(removed, _remaining(changes))
+        return Revision(_remaining(self.table.read(version - 1, only=changes)), _remaining(changes))
 
 
 def _remaining(rows: DataFrame) -> DataFrame:

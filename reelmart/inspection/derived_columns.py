@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.plans.inputs import read_fact, read_movies
+from reelmart.plans.inputs import FACT_INPUTS, read_fact, read_movies
 from reelmart.plans.marts import time_dimension
-from reelmart.plans.queries import stg_movies_enriched
-from reelmart.plans.staging import MOVIE_KEY, RATINGS
+from reelmart.plans.staging import MOVIE_KEY, RATINGS, classify_movies
 
 
 def rating_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +93,7 @@ def completeness_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _movies(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return stg_movies_enriched(spark, data_dir).select(*MOVIE_KEY, *columns)
+    return classify_movies(read_movies(spark, data_dir, *FACT_INPUTS)).select(*MOVIE_KEY, *columns)
 
 
 def _years(spark: SparkSession, data_dir: str, column: str) -> DataFrame:

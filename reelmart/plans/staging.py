@@ -31,6 +31,15 @@ MOVIE_VALUES = ("movie_id", *RATINGS, *AMOUNTS, *LISTS)
 MOVIE_COLUMNS = ("movie_id", *MOVIE_KEY, *RATINGS, *AMOUNTS, *LISTS)
 # Of a movie's entries, the smallest in these columns wins, nulls last.
 PRECEDENCE = (*MOVIE_VALUES, "loaded_at")
+# Each class column, with the column that it is derived from and how.
+CLASSIFIERS = {
+    "rating_category": ("imdb_rating", classes.RATING_CATEGORY),
+    "box_office_category": ("box_office_millions", classes.BOX_OFFICE_CATEGORY),
+    "oscar_category": ("oscars_won", classes.OSCAR_CATEGORY),
+    "decade": ("release_year", decade),
+    "era": ("release_year", classes.RELEASE_ERA),
+    "runtime_category": ("runtime_mins", classes.RUNTIME_CATEGORY),
+}
 
 
 def has_keys() -> Column:
@@ -75,10 +84,20 @@ def fill_amounts(movies: DataFrame) -> DataFrame:
     return movies.withColumns({name: F.coalesce(name, F.lit(0)) for name in present})
 
 
+def classify_movies(movies: DataFrame) -> DataFrame:
+    """The movies with amounts filled in, and with every class whose source column they have."""
+    derived = {
+        name: derive(source)
+        for name, (source, derive) in CLASSIFIERS.items()
+        if source in movies.columns
+    }
+    return fill_amounts(movies).withColumns(derived)
+
+
 def enrich_movies(cleaned: DataFrame) -> DataFrame:
     """`stg_movies_enriched`: the cleaned movies with defaults filled in and classes added."""
     unknown = F.lit(classes.UNKNOWN)
-    return fill_amounts(cleaned).select(
+    return classify_movies(cleaned).select(
         "movie_id",
         *MOVIE_KEY,
         F.coalesce("director_raw", unknown).alias("director"),
@@ -92,12 +111,7 @@ def enrich_movies(cleaned: DataFrame) -> DataFrame:
         "oscars_won",
         *RATINGS,
         "box_office_millions",
-        classes.RATING_CATEGORY("imdb_rating").alias("rating_category"),
-        classes.BOX_OFFICE_CATEGORY("box_office_millions").alias("box_office_category"),
-        classes.OSCAR_CATEGORY("oscars_won").alias("oscar_category"),
-        decade("release_year").alias("decade"),
-        classes.RELEASE_ERA("release_year").alias("era"),
-        classes.RUNTIME_CATEGORY("runtime_mins").alias("runtime_category"),
+        *CLASSIFIERS,
         "loaded_at",
         "dbt_updated_at",
     )

@@ -9,7 +9,7 @@ from reelmart.functions.clock import in_utc
 from reelmart.incremental.updates import apply_updates
 from reelmart.operators.reshape import union_all
 from reelmart.plans import classes, layers, marts, staging
-from reelmart.plans.inputs import read_movies, read_raw
+from reelmart.plans.inputs import FACT_INPUTS, read_movies, read_raw
 from reelmart.quality import checks, profile, report, suite
 from reelmart.sources.scratch import checkpoint, spill
 from reelmart.sources.tables import read_table
@@ -23,8 +23,8 @@ PLAUSIBLE_OSCARS = range(12)
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The thirteen checks on the staging layer."""
-    cleaned = staging.clean_movies(read_raw(spark, data_dir))
-    return report.quality_report(cleaned, staging.enrich_movies(cleaned))
+    movies = read_movies(spark, data_dir, *report.CHECKED_COLUMNS)
+    return report.quality_report(movies, staging.classify_movies(movies))
 
 
 def dq_failures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +87,7 @@ def shared_movie_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def unexpected_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many movies got a placeholder for a class, and which award counts are implausible."""
     raw = read_raw(spark, data_dir)
-    enriched = staging.enrich_movies(staging.clean_movies(raw))
+    enriched = staging.classify_movies(staging.select_movies(raw, *FACT_INPUTS))
     real_labels = {
         column: [label for label in labels if label not in (classes.UNKNOWN, classes.NO_RATING)]
         for column, labels in suite.CATEGORY_LABELS.items()

@@ -14,6 +14,8 @@ SCALES = {"imdb_rating": (0, 10), "rotten_tomatoes_pct": (0, 100), "metacritic_s
 # The report's categories in the order in which it lists them.
 CATEGORIES = ("Row Counts", "NULL Checks", "Duplicates", "Range Checks", "Statistics", "Enrichment")
 STATUSES = ("PASS", "FAIL", "INFO")
+REQUIRED_COLUMNS = ("movie_id", "movie_title", "release_year")
+CHECKED_COLUMNS = (*REQUIRED_COLUMNS, "imdb_rating", "rotten_tomatoes_pct")
 
 
 class Check(NamedTuple):
@@ -42,7 +44,7 @@ def quality_report(
         Check("Row Counts", "Total Rows (Cleaned)", rows, expected_movies),
         *(
             Check("NULL Checks", f"NULL {name}", F.count_if(F.isnull(name)), 0)
-            for name in ("movie_id", "movie_title", "release_year")
+            for name in REQUIRED_COLUMNS
         ),
         Check("Duplicates", "Duplicate movie_id", rows - F.count_distinct("movie_id"), 0),
         Check("Range Checks", "IMDb Range (0-10)", F.count_if(~on_scale("imdb_rating")), 0),

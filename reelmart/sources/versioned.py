@@ -55,25 +55,38 @@ class VersionedTable:
             self.replace(self.read(), version)
         return version
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was after the given version."""
+    def read(self, version: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The table as it is now, or as it was after the given version.
+
+        With `only`, just the rows of the keys in it. They are picked out before the change sets
+        are applied, so looking up a small batch scans the table but doesn't shuffle it.
+        """
         live = self._live_versions(version)
         if not live:
             raise FileNotFoundError(f"No table is stored at {self._root}")
-        full = self._spark.read.schema(self._stored_columns()).parquet(self._path(live[0], FULL))
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            if only is None:
+                return rows
+            return rows.join(only, self._keys, "left_semi").select(*rows.columns)
+
+        reader = self._spark.read.schema(self._stored_columns())
+        full = wanted(reader.parquet(self._path(live[0], FULL)))
         if len(live) == 1:
             return full
-        changes = self.changes(*live[1:])
+        changes = wanted(self._change_sets(live[1:]))
         untouched = full.join(changes.select(*self._keys), self._keys, "left_anti")
-        return changes.unionByName(untouched)
+        if len(live) > 2:
+            changes = keep_best(changes, self._keys, [F.desc(VERSION)])
+        return changes.drop(VERSION).unionByName(untouched)
+
+    def changes(self, version: int) -> DataFrame:
+        """The rows that the upsert of the given version wrote."""
+        return self._change_sets([version]).drop(VERSION)
 
-    def changes(self, *versions: int) -> DataFrame:
-        """The rows that the given upserts wrote; of several with one key, the last."""
+    def _change_sets(self, versions: Sequence[int]) -> DataFrame:
         reader = self._spark.read.schema(f"{self._stored_columns()}, {VERSION} bigint")
-        rows = reader.parquet(*(self._path(version, CHANGES) for version in versions))
-        if len(versions) > 1:
-            rows = keep_best(rows, self._keys, [F.desc(VERSION)])
-        return rows.drop(VERSION)
+        return reader.parquet(*(self._path(version, CHANGES) for version in versions))
 
     def _path(self, version: int, kind: str) -> str:
         return f"{self._root}/{version:012d}-{kind}"

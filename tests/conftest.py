@@ -8,9 +8,6 @@ from reelmart.sources.warehouse import Warehouse
 from tests.odd_rows import write_sample_with_odd_rows
 from tests.support import settings, write_tables
 
-# The tests generate thousands of classes that each see a few rows, so deep optimisation is wasted.
-SHORT_LIVED_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -21,7 +18,6 @@ def spark() -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.driver.memory": "3g",
-            "spark.driver.extraJavaOptions": SHORT_LIVED_JVM,
             "spark.buffer.pageSize": "2m",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",

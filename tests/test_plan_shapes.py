@@ -11,6 +11,7 @@ from reelmart.operators.numbering import number_rows
 from reelmart.plans import layers, staging
 from reelmart.plans.inputs import read_raw
 from reelmart.quality import suite
+from reelmart.quality.queries import data_quality_report
 from reelmart.sources.scratch import spill
 from reelmart.sources.tables import read_table
 
@@ -38,9 +39,13 @@ def test_cleaning_thins_out_duplicates_before_its_only_shuffle(spark, odd_dir, e
     assert "PushedFilters: [IsNotNull(rank), IsNotNull(title), IsNotNull(year)]" in plan
 
 
-def test_a_report_on_measures_reads_no_list(spark, odd_dir, explain):
-    read = re.search(r"ReadSchema: (.*)", explain(analytics.box_office_by_decade(spark, odd_dir)))
-    assert not set(re.findall(r"(\w+):", read[1])) & set(staging.LISTS.values())
+@pytest.mark.parametrize(
+    "report", [analytics.box_office_by_decade, analytics.category_subtotals, data_quality_report]
+)
+def test_a_report_on_measures_reads_no_list(spark, odd_dir, explain, report):
+    schemas = " ".join(re.findall(r"ReadSchema: (.*)", explain(report(spark, odd_dir))))
+    read = set(re.findall(r"(\w+):", schemas))
+    assert "imdb_rating" in read and not read & set(staging.LISTS.values())
 
 
 def test_one_snapshot_is_cleaned_without_reading_the_others(spark, odd_dir, explain):

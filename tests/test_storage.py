@@ -44,6 +44,7 @@ def test_every_version_stays_readable_through_compaction(spark, warehouse):
         content |= change
         assert dict(rows_of(reopened.read(version))) == content
     assert rows_of(reopened.changes(2)) == [("a", 2), ("c", 2)]
+    assert rows_of(reopened.read(5, only=pairs(spark, a=0, c=0, z=0))) == [("a", 2), ("c", 5)]
     assert len({Path(file).parent for file in reopened.read().inputFiles()}) == 2
 
 
