@@ -90,7 +90,11 @@ def _elect(votes: DataFrame, large_communities: DataFrame, pass_number: int) ->
 
 
 def _hosts_of_fragments(links: DataFrame, labels: DataFrame) -> DataFrame:
-    """(label, host) where a community has more links to a larger one than within, or by chance."""
+    """(label, host) for each fragment and the larger community that should absorb it.
+
+    A community is a fragment of another if their links outweigh both its own inner links and
+    what chance would give two communities of their sizes.
+    """
     ends = links.filter("src != dst")
     for end, side in (("src", "label"), ("dst", "host")):
         ends = lookup_join(ends, labels.toDF(end, side), [end])

@@ -42,31 +42,34 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     A fault is a `reason` and the `column_name` of the leftmost bad field.
     """
-    texts = {name: f"get(fields, {at})" for at, name in enumerate(DATA_COLUMNS)}
-    values = dict(texts)
-    # Parsing the numbers an array at a time keeps the plan and its generated code small.
-    arrays = {}
-    for kind, parse in NUMBER_PARSERS.items():
-        names = [field.name for field in DATA_FIELDS if field.dataType.simpleString() == kind]
-        arrays[f"{kind}s"] = F.transform(F.array(*(F.expr(texts[name]) for name in names)), parse)
-        values |= {name: f"{kind}s[{at}]" for at, name in enumerate(names)}
-
-    faults = [_fault(f"NOT array_size(fields) <=> {len(DATA_COLUMNS)}", "bad_shape", "NULL")]
-    for name, text in texts.items():
+    faults = [_fault(f"NOT array_size(fields) <=> {len(DATA_COLUMNS)}", "bad_shape")]
+    for at, name in enumerate(DATA_COLUMNS):
         if name in TEXT_LIMITS:
-            faults.append(_fault(f"length({text}) > {TEXT_LIMITS[name]}", "too_long", f"'{name}'"))
+            faults.append(_fault(f"length({name}) > {TEXT_LIMITS[name]}", "too_long", name))
         else:
-            unreadable = f"{text} IS NOT NULL AND {values[name]} IS NULL"
-            faults.append(_fault(unreadable, "bad_number", f"'{name}'"))
+            unreadable = f"{name} IS NULL AND get(fields, {at}) IS NOT NULL"
+            faults.append(_fault(unreadable, "bad_number", name))
     # The generator is a barrier. Without it, a filter on the fault is pushed below the parsing
     # and splits the line again for every field that it looks at.
-    first_fault = f"explode(array(coalesce({', '.join(faults)}))) AS fault"
-    typed = (f"{value} AS {name}" for name, value in values.items())
-    return field_texts(lines).withColumns(arrays).selectExpr(*ORIGIN, "line", *typed, first_fault)
+    first_fault = F.explode(F.array(F.coalesce(*faults))).alias("fault")
+    return _with_values(field_texts(lines)).select(*ORIGIN, "line", *DATA_COLUMNS, first_fault)
+
+
+def _with_values(lines: DataFrame) -> DataFrame:
+    """The lines with a typed column for each of their `fields`; an unreadable number is null."""
+    values = {name: F.expr(f"get(fields, {at})") for at, name in enumerate(DATA_COLUMNS)}
+    # Parsing the numbers an array at a time keeps the plan and its generated code small.
+    for kind, parse in NUMBER_PARSERS.items():
+        names = [field.name for field in DATA_FIELDS if field.dataType.simpleString() == kind]
+        texts = F.array(*(values[name] for name in names))
+        lines = lines.withColumn(f"{kind}s", F.transform(texts, parse))
+        values |= {name: F.col(f"{kind}s")[at] for at, name in enumerate(names)}
+    return lines.withColumns(values)
 
 
-def _fault(condition: str, reason: str, column_name: str) -> str:
-    return f"if({condition}, struct('{reason}' AS reason, {column_name} AS column_name), NULL)"
+def _fault(condition: str, reason: str, column_name: str | None = None) -> Column:
+    column = f"'{column_name}'" if column_name else "NULL"
+    return F.expr(f"if({condition}, struct('{reason}' AS reason, {column} AS column_name), NULL)")
 
 
 def good_rows(parsed: DataFrame) -> DataFrame:

@@ -32,6 +32,8 @@ NUMERIC_FEATURES = {
 TAG_LISTS = ("genres_raw", "country_raw")
 FEATURE_COLUMNS = (*NUMERIC_FEATURES, *TAG_LISTS)
 VOCABULARY_SIZE = 64
+# A weight learned from fewer movies than this would be mostly noise.
+MIN_MOVIES_PER_TAG = 50
 
 
 class Features:
@@ -49,7 +51,8 @@ class Features:
                 self._numbers.append(f"if({plausible}, 0D, 1)")
         self._tags = distinct_names(F.concat_ws("|", *TAG_LISTS))
         counts = train.select(F.explode(self._tags).alias("tag")).groupBy("tag").count()
-        commonest = counts.orderBy(F.desc("count"), "tag").limit(VOCABULARY_SIZE)
+        common = counts.filter(F.col("count") >= MIN_MOVIES_PER_TAG)
+        commonest = common.orderBy(F.desc("count"), "tag").limit(VOCABULARY_SIZE)
         self._vocabulary = [row.tag for row in commonest.collect()] or [""]
 
     def vectors(self, examples: DataFrame) -> DataFrame:

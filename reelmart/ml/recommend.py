@@ -23,7 +23,7 @@ from reelmart.sources.scratch import checkpoint, spill
 PAIR = ["director_name", "actor_name"]
 # A circle of all actors, to fall back on when a director's own run out. Real ones count from 1.
 EVERYONE = 0
-# Rough circles suggest as well as settled ones.
+# Rough circles give nearly as many hits as settled ones.
 CIRCLE_PASSES = 3
 
 
@@ -38,6 +38,7 @@ def recommend_actors(movies: DataFrame, k: int = 5) -> Evaluated:
 
 
 def _worked_together(movies: DataFrame) -> DataFrame:
+    """Each director and actor who share a movie, with the number of such `movies`."""
     credits = movies.select(
         F.explode(distinct_names("director_raw", without=UNKNOWN)).alias("director_name"),
         distinct_names("actors_raw", without=UNKNOWN).alias("cast"),
@@ -84,6 +85,7 @@ def _tastes(known: DataFrame, seats: DataFrame, k: int) -> DataFrame:
 
 
 def _suggest(known: DataFrame, seats: DataFrame, k: int) -> DataFrame:
+    """Each director's `k` best new actors. Those from the fallback score below all others."""
     first = F.col("first_seat")
     last = first + F.least(F.col("known") + k, "members") - 1
     shortlist = explode_range(_tastes(known, seats, k), first, last, "seat")

@@ -57,6 +57,7 @@ def _follow(pointers: DataFrame) -> DataFrame:
 
 
 def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """The distinct edges between different labels."""
     links = edges.filter("src != dst").select("src", "dst")
     for end in ("src", "dst"):
         links = lookup_join(links, labels.toDF(end, f"new_{end}"), [end])
