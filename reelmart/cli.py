@@ -128,7 +128,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     job = STREAM_JOBS[args.job](_warehouse(spark, args))
     job.prepare(lambda: loading.read_raw_table(job.warehouse))
     if args.every:
-        job.writer(args.inbox).trigger(processingTime=args.every).start().awaitTermination()
+        job.start(args.inbox, processingTime=args.every).awaitTermination()
     else:
         job.drain(args.inbox)
         _show(job.result())

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import fits_broadcast, repeated_lookups
+from reelmart.operators.joins import repeated_lookups
 from reelmart.operators.reshape import union_all
 from reelmart.sources.scratch import Scratch, spill
+from reelmart.sources.sizes import fits_broadcast
 
 LEVELS_PER_ARCHIVE = 32
 

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from reelmart.functions import ColumnOrName
 from reelmart.operators.joins import lookup_join
 from reelmart.operators.reshape import union_all
-from reelmart.session import shuffle_partitions
 from reelmart.sources.scratch import Scratch, spill
+from reelmart.sources.sizes import partitions_for
 
 MAX_EDITS = 2
 FEWEST_SEGMENTS = MAX_EDITS + 1
@@ -41,9 +41,8 @@ def pairs_within_two_edits(
     `item` identifies a row, and `a` is the smaller item. `crowded_above` only trades comparisons
     against signatures; it never changes the result.
     """
-    spark = rows.sparkSession
     entries = rows.select(F.struct(*block), F.lit(""), F.lit(""), text, item, F.lit(0)).toDF(*ENTRY)
-    with Scratch(spark) as scratch:
+    with Scratch(rows.sparkSession) as scratch:
         # Most blocks are small, so at first each is a single bucket.
         signed = scratch.spill(entries).selectExpr(
             "*", "xxhash64(block) AS bucket", "true AS anchor", "false AS finest"
@@ -60,7 +59,7 @@ def pairs_within_two_edits(
             crowds = members.filter("crowded")
             refined = _refine(lookup_join(crowds, scratch.spill(_common_ends(crowds)), ["bucket"]))
             # A fixed number of partitions, as few rows are about to become many.
-            signed = _signatures(refined.repartition(shuffle_partitions(spark), "item").distinct())
+            signed = _signatures(refined.repartition(partitions_for(crowds), "item").distinct())
 
 
 def _signatures(entries: DataFrame) -> DataFrame:

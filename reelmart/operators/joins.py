@@ -12,8 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.session import broadcast_limit, shuffle_partitions
-from reelmart.sources.filesystem import total_bytes
+from reelmart.sources.sizes import fits_broadcast, partitions_for, shuffle_partitions
 
 SALT = "_salt"
 # The sample only chooses which keys to spread. Every row is joined, whatever it says.
@@ -53,12 +52,13 @@ def repeated_lookups(
     The rows are salted, partitioned, sorted and cached once, so that each join moves only the
     table. Spark rebuilds partitions lost with an executor from the stored rows.
     """
-    salting = Salting.measure(rows, on)
-    placed = salting.scatter(rows).repartition(shuffle_partitions(rows.sparkSession), *salting.keys)
+    salting, partitions = Salting.measure(rows, on), partitions_for(rows)
+    placed = salting.scatter(rows).repartition(partitions, *salting.keys)
     placed = placed.sortWithinPartitions(*salting.keys).persist()
 
     def join(table: DataFrame) -> DataFrame:
-        return placed.join(salting.replicate(table).hint("merge"), salting.keys).drop(SALT)
+        matching = salting.replicate(table).repartition(partitions, *salting.keys)
+        return placed.join(matching.hint("merge"), salting.keys).drop(SALT)
 
     try:
         yield join
@@ -66,19 +66,6 @@ def repeated_lookups(
         placed.unpersist()
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table is read from files whose measured size is within the broadcast limit."""
-    spark = table.sparkSession
-    limit = broadcast_limit(spark)
-    files = table.inputFiles()
-    size = 0
-    for path in files:
-        size += total_bytes(spark, path)
-        if size > limit:
-            return False
-    return bool(files)
-
-
 @dataclass(frozen=True)
 class Salting:
     """Splits each hot key of a join into `salts` keys."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions import ColumnOrName
 from reelmart.functions.text import distinct_names
-from reelmart.session import shuffle_partitions
+from reelmart.sources.sizes import shuffle_partitions
 
 RANGE_CHUNK = 10_000
 

@@ -5,9 +5,11 @@ from collections.abc import Callable
 from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
+from reelmart.session import changed_settings
 from reelmart.sources.schemas import SCHEMAS
+from reelmart.sources.sizes import shuffle_partitions
 from reelmart.sources.warehouse import Warehouse
 
 # A backlog is worked off in batches of about this much input.
@@ -23,6 +25,7 @@ class StreamJob(ABC):
 
     name: ClassVar[str]
     input_table: ClassVar[str]
+    keeps_state: ClassVar[bool] = False
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
@@ -43,17 +46,26 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored table as of the last finished batch."""
 
-    def writer(self, inbox: str) -> DataStreamWriter:
-        """The job, ready to be started with any trigger."""
-        reader = self.warehouse.spark.readStream.schema(SCHEMAS[self.input_table])
+    def start(self, inbox: str, partitions: int | None = None, **trigger: object) -> StreamingQuery:
+        """Start the job with the given arguments of `DataStreamWriter.trigger`.
+
+        Its very first start fixes the number of state `partitions`, by default the session's.
+        """
+        spark = self.warehouse.spark
+        reader = spark.readStream.schema(SCHEMAS[self.input_table])
         stream = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(inbox)
-        return (
+        writer = (
             self.transform(stream)
             .writeStream.outputMode("update")
             .option("checkpointLocation", self.warehouse.path(f"checkpoints/{self.name}"))
             .foreachBatch(self.store_batch)
+            .trigger(**trigger)
         )
+        # A query copies the session's settings as it starts.
+        count = str(partitions or shuffle_partitions(spark))
+        with changed_settings(spark, {"spark.sql.shuffle.partitions": count}):
+            return writer.start()
 
-    def drain(self, inbox: str) -> None:
+    def drain(self, inbox: str, partitions: int | None = None) -> None:
         """Process whatever has arrived since the last run, then stop."""
-        self.writer(inbox).trigger(availableNow=True).start().awaitTermination()
+        self.start(inbox, partitions, availableNow=True).awaitTermination()

@@ -48,6 +48,7 @@ class BestEntries(StreamJob):
 
     name = "best_entries"
     input_table = "movies_raw"
+    keeps_state = True
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)

@@ -42,6 +42,7 @@ class HourlyQuality(StreamJob):
 
     name = "hourly_quality"
     input_table = "movie_updates"
+    keeps_state = True
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
@@ -76,6 +77,7 @@ class UnknownNames(StreamJob):
 
     name = "unknown_names"
     input_table = "movie_updates"
+    keeps_state = True
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.sources.sizes import partitions_for
 from reelmart.streaming.base import StreamJob
 
 
@@ -16,9 +17,10 @@ def replay(job: StreamJob, rows: DataFrame, arrival: Column, deliveries: int = 3
     last_arrivals = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or []
     delivery = sum(((arrival > last).cast("int") for last in last_arrivals[:-1]), F.lit(0))
     inbox = job.warehouse.path(f"inbox/{job.name}")
+    state_partitions = partitions_for(rows) if job.keeps_state else None
     for number in range(deliveries):
         rows.filter(delivery == number).write.mode("append").parquet(inbox)
-        job.drain(inbox)
+        job.drain(inbox, state_partitions)
     return job.result()
 
 

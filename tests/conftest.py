@@ -3,10 +3,10 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from reelmart.session import build_session
+from reelmart.session import build_session, changed_settings
 from reelmart.sources.warehouse import Warehouse
 from tests.odd_rows import write_sample_with_odd_rows
-from tests.support import settings, write_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -28,7 +28,7 @@ def spark() -> SparkSession:
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Makes small data take the paths of large data: no broadcasts, and several partitions."""
-    with settings(
+    with changed_settings(
         spark,
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -8,8 +8,9 @@ from reelmart.graph import distance, queries
 from reelmart.graph.communities import find_communities
 from reelmart.graph.costars import CostarGraph
 from reelmart.graph.pagerank import pagerank
+from reelmart.session import changed_settings
 from reelmart.specs import spec_sql
-from tests.support import frame, rows_of, run_sql, settings
+from tests.support import frame, rows_of, run_sql
 
 
 def graph_of(spark, casts):
@@ -92,7 +93,7 @@ def test_circles_survive_a_ubiquitous_star_however_they_are_partitioned(spark):
         return dict(rows_of(graph.named(find_communities(graph.links()), "vertex")))
 
     labels = communities()
-    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
         assert communities() == labels
 
     assert labels["Pair A"] == labels["Pair B"]

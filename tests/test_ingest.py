@@ -12,9 +12,10 @@ from pyspark.errors import AnalysisException
 
 from reelmart.ingest import csv_files, landing, loading, queries
 from reelmart.ingest.audit import audit_delivery
+from reelmart.session import changed_settings
 from reelmart.sources.schemas import DATA_COLUMNS, DATA_FIELDS, SCHEMAS, TEXT_LIMITS
 from reelmart.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, entry, frame, rows_of, settings
+from tests.support import assert_same_rows, entry, frame, rows_of
 
 GOOD_NUMBERS = [
     *("", "NULL", '"null"', "7", " -007 ", '"+12"', "8.5", "-8.5", ".5", "5.", "25e-1", "1E3"),
@@ -90,7 +91,7 @@ def test_lines_parse_as_they_do_by_hand(spark, ansi):
     rng = random.Random(7)
     lines = [(1, number, random_line(rng)) for number in range(2, 1500)]
     by_hand = [(number, *parse_by_hand(line)) for _, number, line in lines]
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with changed_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         parsed = loading.parse_lines(frame(spark, lines, "landing_lines"))
         good = rows_of(loading.good_rows(parsed), "line_no", *DATA_COLUMNS)
         bad = rows_of(loading.rejected_lines(parsed), "line_no", "reason", "column_name")
@@ -118,7 +119,7 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     contents = {"large.csv": [f"line {n}" if n % 7 else "" for n in range(900)], "a b.csv": ["é"]}
     for name, lines in contents.items():
         (tmp_path / name).write_text("\n".join(lines) + "\n", encoding="utf-8")
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         lines = csv_files.read_csv_lines(spark, str(tmp_path))
     files = csv_files.list_csv_files(spark, str(tmp_path))
 

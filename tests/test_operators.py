@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 
 from reelmart.operators.components import connected_components, describe_groups
 from reelmart.operators.edit_distance import pairs_within_two_edits
-from reelmart.operators.joins import Salting, fits_broadcast, lookup_join, repeated_lookups
+from reelmart.operators.joins import Salting, lookup_join, repeated_lookups
 from reelmart.operators.numbering import number_rows, running_total
 from reelmart.operators.quantiles import exact_median
 from reelmart.operators.reshape import explode_range
 from reelmart.operators.set_similarity import similar_sets
+from reelmart.session import changed_settings
 from reelmart.sources.scratch import spill
-from tests.support import assert_same_rows, frame, rows_of, settings
+from reelmart.sources.sizes import fits_broadcast, partitions_for
+from tests.support import assert_same_rows, frame, rows_of
 
 
 @pytest.fixture
@@ -70,10 +72,18 @@ def test_a_hot_key_is_spread_over_the_tasks(skewed, table, as_if_large):
 def test_only_small_stored_tables_are_broadcast(spark, table):
     assert fits_broadcast(table)
     assert not fits_broadcast(spark.range(3))
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
         assert not fits_broadcast(table)
 
 
+def test_partitions_follow_the_measured_size_up_to_the_sessions(spark, table, monkeypatch):
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": "1000"}):
+        assert partitions_for(table) == spark.sparkContext.defaultParallelism
+        assert partitions_for(spark.range(3)) == 1000
+        monkeypatch.setattr("reelmart.sources.sizes.BYTES_PER_PARTITION", 1)
+        assert partitions_for(table) == 1000
+
+
 def test_repeated_lookups_equal_plain_joins(skewed, table):
     with repeated_lookups(skewed, ["key"]) as join:
         for part in (table, table.filter("key < 5")):

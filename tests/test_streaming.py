@@ -5,13 +5,13 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from reelmart.plans.inputs import read_raw
-from reelmart.session import STREAM_SETTINGS
+from reelmart.session import STREAM_SETTINGS, changed_settings
 from reelmart.sources.tables import read_table
 from reelmart.specs import spec_sql
 from reelmart.streaming.corrections import CatalogueMerger, LiveDecadeReport
 from reelmart.streaming.entries import BestEntries, LineLoader
 from reelmart.streaming.monitors import HourlyQuality, UnknownNames
-from tests.support import assert_matches_sql, settings
+from tests.support import assert_matches_sql
 
 RESULTS = {
     LineLoader: "loaded_lines",
@@ -34,7 +34,7 @@ def test_a_repeated_batch_loses_and_doubles_nothing(spark, warehouse, odd_dir, j
     # Alternating rows puts copies of a row, and a movie's edits in any order, in different batches.
     is_first = F.col("_metadata.row_index") % 2 == 0
     inbox = warehouse.path("inbox")
-    with settings(spark, STREAM_SETTINGS | {"spark.sql.shuffle.partitions": "2"}):
+    with changed_settings(spark, STREAM_SETTINGS | {"spark.sql.shuffle.partitions": "2"}):
         rows.filter(is_first).write.parquet(inbox)
         job_type(warehouse).prepare(lambda: read_raw(spark, odd_dir)).drain(inbox)
         rows.filter(~is_first).write.parquet(inbox, mode="append")
