@@ -9,11 +9,6 @@ NO_RATING = "No Rating"
 MASTERPIECE_RATING = 9.0
 BLOCKBUSTER_MILLIONS = 1000
 
-
-def _named_decades(latest: int, earliest: int) -> tuple[tuple[int, str], ...]:
-    return tuple((start, f"{start}s") for start in range(latest, earliest - 1, -10))
-
-
 RATING_CATEGORY = Ladder(
     ((MASTERPIECE_RATING, "Masterpiece"), (8.5, "Excellent"), (8.0, "Very Good"), (7.5, "Good")),
     below="Average",
@@ -38,7 +33,18 @@ RUNTIME_CATEGORY = Ladder(
     below=UNKNOWN,
 )
 RELEASE_ERA = Ladder(
-    ((2010, "Modern Era (2010s+)"), *_named_decades(2000, 1930)), below="Classic Era (<1930)"
+    (
+        (2010, "Modern Era (2010s+)"),
+        (2000, "2000s"),
+        (1990, "1990s"),
+        (1980, "1980s"),
+        (1970, "1970s"),
+        (1960, "1960s"),
+        (1950, "1950s"),
+        (1940, "1940s"),
+        (1930, "1930s"),
+    ),
+    below="Classic Era (<1930)",
 )
 
 # The year dimension has its own, coarser notion of an era.
@@ -47,4 +53,15 @@ FILM_ERA = Ladder(
     below="Classic Era",
 )
 CENTURY = Ladder(((2000, "21st Century"),), below="20th Century")
-DECADE_LABEL = Ladder(((2010, "2010s+"), *_named_decades(2000, 1950)), below="Pre-1950s")
+DECADE_LABEL = Ladder(
+    (
+        (2010, "2010s+"),
+        (2000, "2000s"),
+        (1990, "1990s"),
+        (1980, "1980s"),
+        (1970, "1970s"),
+        (1960, "1960s"),
+        (1950, "1950s"),
+    ),
+    below="Pre-1950s",
+)

@@ -19,6 +19,7 @@ from reelmart.quality.rules import (
     relationships,
     unique,
 )
+from reelmart.sources.scratch import checkpoint
 from reelmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -86,11 +87,11 @@ def evaluate_all(
     relations: Mapping[str, DataFrame], expected_movies: int = report.EXPECTED_MOVIES
 ) -> DataFrame:
     """The outcome of all 97 tests over the raw table, staging and the marts."""
-    movies = relations["dim_movies"]
-    bridges = {attribute.bridge: relations[attribute.bridge] for attribute in ORPHAN_CHECKED}
+    declared = checkpoint(count_failures((*STAGING_RULES, *MART_RULES), relations))
+    wrong_count = checks.wrong_movie_count(relations["dim_movies"], expected_movies)
     assertions = [
-        ("dim_movies", "assert_movie_count", checks.wrong_movie_count(movies, expected_movies)),
-        ("dim_movies", "assert_no_orphan_bridges", checks.orphan_links(bridges, movies)),
+        ("dim_movies", "assert_movie_count", wrong_count),
+        ("dim_movies", "assert_no_orphan_bridges", _bridges_with_orphans(declared)),
         (FACT, "assert_rating_consistency", checks.inconsistent_flags(relations[FACT])),
     ]
     asserted = (
@@ -102,7 +103,6 @@ def evaluate_all(
         )
         for model, test, offenders in assertions
     )
-    declared = count_failures((*STAGING_RULES, *MART_RULES), relations)
     return _with_status(union_all([declared, *asserted]))
 
 
@@ -131,5 +131,12 @@ def all_passed(outcomes: DataFrame) -> bool:
     return not failures
 
 
+def _bridges_with_orphans(declared: DataFrame) -> DataFrame:
+    """The rules have already counted null and unknown movie ids, which saves a second pass."""
+    checked = F.col("model").isin([attribute.bridge for attribute in ORPHAN_CHECKED])
+    broken = (F.col("column_name") == "movie_id") & (F.col("failures") > 0)
+    return declared.filter(checked & broken).select("model").distinct()
+
+
 def _with_status(counts: DataFrame) -> DataFrame:
     return counts.withColumn("status", F.when(F.col("failures") == 0, "PASS").otherwise("FAIL"))
