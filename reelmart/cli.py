@@ -17,7 +17,7 @@ from reelmart.ingest import csv_files, landing, loading
 from reelmart.ingest.audit import audit_delivery
 from reelmart.plans import layers, staging
 from reelmart.plans.marts import ATTRIBUTES
-from reelmart.plans.refresh import DailyRefresh
+from reelmart.plans.refresh import DailyRefresh, RetriesExhausted
 from reelmart.quality import suite
 from reelmart.quality.report import EXPECTED_MOVIES
 from reelmart.query_index import Query, ready_made_queries
@@ -27,7 +27,9 @@ from reelmart.sources.scratch import spill
 from reelmart.sources.warehouse import Warehouse
 from reelmart.streaming import corrections, entries, monitors
 
-TESTS_FAILED = 3
+log = logging.getLogger("reelmart")
+
+FAILED, TESTS_FAILED = 1, 3
 SHOWN_ROWS = 100
 REVISABLE = {item.entity: item for item in ATTRIBUTES if not item.bridge_ignores_case}
 STREAM_JOBS = {
@@ -181,13 +183,17 @@ COMMANDS: dict[Callable[[SparkSession, Namespace], int | None], tuple[str, ...]]
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status: 0, or 3 if data tests failed."""
+    """Run one command and return the exit status: 0, 1 if it failed, 3 if data tests did."""
     args = _parser().parse_args(argv)
     args.run_time = in_utc(args.run_time)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("reelmart").setLevel(logging.INFO)
+    log.setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(settings=STREAM_SETTINGS)
-    return args.command(spark, args) or 0
+    try:
+        return args.command(spark, args) or 0
+    except (FileNotFoundError, RetriesExhausted) as error:
+        log.error("%s", error)
+        return FAILED
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -38,9 +38,9 @@ def backfill_fact(
         for taken_at in only:
             partition = f"{FACT_HISTORY}/{PARTITION}={_partition_name(in_utc(taken_at))}"
             warehouse.replace(partition, fact.filter(F.col(SNAPSHOT) == stamp(taken_at)))
-    return warehouse.read(FACT_HISTORY, fact.schema).select(*fact.columns)
+    return warehouse.read_folder(FACT_HISTORY, fact.schema).select(*fact.columns)
 
 
 def _partition_name(taken_at: datetime) -> str:
     """The name that the full build gives: Spark prints a time without trailing zero fractions."""
-    return f"{taken_at:%Y%m%d_%H%M%S.%f}".rstrip("0").rstrip(".")
+    return f"{taken_at.year:04d}{taken_at:%m%d_%H%M%S.%f}".rstrip("0").rstrip(".")

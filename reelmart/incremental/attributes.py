@@ -20,6 +20,7 @@ class GrowingDimension(DerivedTable):
         self.attribute = attribute
 
     def members(self) -> DataFrame:
+        """(key, name) of everyone who has ever been listed."""
         return self._table.read()
 
     def added(self, version: int) -> DataFrame:

@@ -98,6 +98,7 @@ def reload_raw_table(
 
 
 def read_raw_table(warehouse: Warehouse) -> DataFrame:
+    """The raw table as the last load left it."""
     return warehouse.read(RAW_TABLE, SCHEMAS[RAW_TABLE])
 
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 
 class Evaluated(NamedTuple):
+    """A model's output and its scores; a score is None if no held-out movie can give it."""
+
     rows: DataFrame
     metrics: dict[str, float | None]
 

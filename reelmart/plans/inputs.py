@@ -10,6 +10,7 @@ FACT_INPUTS = ("movie_id", *MOVIE_KEY, *RATINGS, *AMOUNTS)
 
 
 def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw table: one row per chart entry, dirt and duplicates included."""
     return read_table(spark, data_dir, "movies_raw")
 
 

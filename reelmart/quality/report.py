@@ -19,6 +19,8 @@ CHECKED_COLUMNS = (*REQUIRED_COLUMNS, "imdb_rating", "rotten_tomatoes_pct")
 
 
 class Check(NamedTuple):
+    """One line of the report: an aggregate and the value that it should have."""
+
     category: str
     name: str
     measure: Column
@@ -87,6 +89,7 @@ def _measure(rows: DataFrame, checks: list[Check]) -> DataFrame:
 
 
 def failed_checks(report: DataFrame) -> DataFrame:
+    """The lines of the report that need attention."""
     return report.filter(F.col("status") == "FAIL")
 
 

@@ -116,10 +116,12 @@ def store_outcomes(
 
 
 def read_outcomes(warehouse: Warehouse) -> DataFrame:
+    """The outcome of the last test run."""
     return warehouse.read(OUTCOME_TABLE, OUTCOME_SCHEMA)
 
 
 def failed(outcomes: DataFrame) -> DataFrame:
+    """The tests that found something."""
     return outcomes.filter(F.col("status") == "FAIL")
 
 

@@ -83,6 +83,7 @@ class Scratch:
         return self.spill(rows.observe(observation, *measures)), observation.get
 
     def spill_and_count(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """Like `spill`, also counting the rows in the same pass."""
         stored, measured = self.spill_and_measure(rows, F.count("*").alias("rows"))
         return stored, measured["rows"]
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelmart.operators.ranking import keep_best
 from reelmart.sources.filesystem import matching_paths
-from reelmart.sources.warehouse import Warehouse
+from reelmart.sources.warehouse import COMPLETE, Warehouse
 
 CHANGES, FULL = "changes", "full"
 VERSION = "_version"
@@ -27,6 +27,7 @@ class VersionedTable:
     ):
         self._spark = warehouse.spark
         self._root = warehouse.path(name)
+        self._parts = Warehouse(self._spark, self._root)
         self._keys = list(keys)
         self._max_change_sets = max_change_sets
         self._columns: str | None = None
@@ -89,14 +90,14 @@ class VersionedTable:
         return reader.parquet(*(self._path(version, CHANGES) for version in versions))
 
     def _path(self, version: int, kind: str) -> str:
-        return f"{self._root}/{version:012d}-{kind}"
+        return self._parts.path(_folder_name(version, kind))
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("overwrite").parquet(self._path(version, kind))
+        # Overwriting only ever meets what a failed write of this same version left behind.
+        self._parts.write(_folder_name(version, kind), rows, "overwrite")
 
     def _folders(self) -> list[tuple[int, str]]:
-        markers = matching_paths(self._spark, self._root, f"*-{{{CHANGES},{FULL}}}/_SUCCESS")
+        markers = matching_paths(self._spark, self._root, f"*-{{{CHANGES},{FULL}}}/{COMPLETE}")
         names = (marker.split("/")[-2].split("-") for marker in markers)
         return [(int(version), kind) for version, kind in names]
 
@@ -113,3 +114,8 @@ class VersionedTable:
             full_copy = self._path(self._live_versions()[0], FULL)
             self._columns = self._spark.read.parquet(full_copy).schema.toDDL()
         return self._columns
+
+
+def _folder_name(version: int, kind: str) -> str:
+    """Names sort by version, with a version's change set before its full copy."""
+    return f"{version:012d}-{kind}"

@@ -3,9 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from reelmart.sources.filesystem import matching_paths
 from reelmart.sources.scratch import fresh_folder
 from reelmart.sources.tables import constant_rows
 
+# The file that Spark adds to a folder as the last step of a write.
+COMPLETE = "_SUCCESS"
+
 
 class Warehouse:
     """Table `name` is the folder `<root>/<name>`, on any file system that Spark can reach."""
@@ -20,18 +24,29 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
-        """The stored rows. Giving the schema saves looking it up in the files."""
+        """The stored rows. A table whose last write didn't finish is refused, not read as empty."""
+        if not matching_paths(self.spark, self.path(name), COMPLETE):
+            raise FileNotFoundError(f"{self.path(name)} is missing or was not completely written")
+        return self.read_folder(name, schema)
+
+    def read_folder(self, name: str, schema: StructType | str | None = None) -> DataFrame:
+        """Whatever the folder holds, as for a table that is written partition by partition."""
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(self.path(name))
 
     def create_if_absent(self, name: str, schema: StructType) -> None:
         """Create an empty table, leaving an existing one as it is."""
-        constant_rows(self.spark, [], schema).write.mode("ignore").parquet(self.path(name))
+        self.write(name, constant_rows(self.spark, [], schema), "ignore")
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Store the rows in place of the table's earlier content and return them as stored."""
-        rows.write.mode("overwrite").parquet(self.path(name))
-        return self.read(name, rows.schema)
+        self.write(name, rows, "overwrite")
+        return self.read_folder(name, rows.schema)
+
+    def write(self, name: str, rows: DataFrame, mode: str) -> None:
+        """Write in one of Spark's save modes, and mark the table complete."""
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(self.path(name), mode)
 
 
 def fresh_warehouse(spark: SparkSession) -> Warehouse:

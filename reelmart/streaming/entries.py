@@ -33,10 +33,11 @@ class LineLoader(StreamJob):
             batch.unpersist()
 
     def result(self) -> DataFrame:
-        return self.warehouse.read(self.LOADED).drop("batch")
+        return self.warehouse.read_folder(self.LOADED).drop("batch")
 
     def quarantine(self) -> DataFrame:
-        return self.warehouse.read(self.REJECTED).drop("batch")
+        """The bad lines so far, each with its place and reason."""
+        return self.warehouse.read_folder(self.REJECTED).drop("batch")
 
 
 class BestEntries(StreamJob):

@@ -69,6 +69,15 @@ def test_a_stopped_run_resumes_from_what_was_stored(spark, warehouse, odd_dir):
         assert_matches_sql(table, spec_sql(name), odd_dir, movies_raw=LOADED)
 
 
+def test_another_run_into_the_same_place_adds_nothing(spark, warehouse, odd_dir):
+    summaries = []
+    for _ in range(2):
+        job = DailyRefresh(lambda: read_table(spark, odd_dir, "landing_lines"), warehouse)
+        job.run()
+        summaries.append(rows_of(job.summary()))
+    assert summaries[0] == summaries[1]
+
+
 def test_a_task_gets_one_retry_per_run(warehouse):
     for _ in range(2):
         with pytest.raises(ZeroDivisionError):

@@ -34,6 +34,14 @@ def test_a_cluster_must_name_a_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_half_written_table_is_refused(spark, warehouse):
+    rows = warehouse.replace("t", pairs(spark, a=0))
+    with pytest.raises(Exception, match="made-up failure"):
+        warehouse.replace("t", spark.range(1).select(F.raise_error("made-up failure").cast("int")))
+    with pytest.raises(FileNotFoundError, match="not completely written"):
+        warehouse.read("t", rows.schema)
+
+
 def test_every_version_stays_readable_through_compaction(spark, warehouse):
     table = VersionedTable(warehouse, "t", ["key"], max_change_sets=2)
     changes = [{"a": 0, "b": 0}, {"a": 1}, {"a": 2, "c": 2}, {}, {"b": 4}, {"c": 5}]
