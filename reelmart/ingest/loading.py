@@ -1,6 +1,7 @@
 """Loading delivered lines by position, carrying on past bad ones.
 
-Each line stands alone, so an open quote never swallows the next line and no step shuffles.
+Each line stands alone, so an open quote never swallows the next line, and a large delivery is
+loaded without a shuffle.
 """
 
 import logging
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from reelmart.functions.clock import stamp
 from reelmart.functions.delimited import null_if_token, parse_bigint, parse_double, split_fields
 from reelmart.sources.schemas import DATA_COLUMNS, DATA_FIELDS, SCHEMAS, TEXT_LIMITS
+from reelmart.sources.sizes import spread_if_small
 from reelmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -29,7 +31,8 @@ def is_data_line() -> Column:
 
 def split_lines(lines: DataFrame) -> DataFrame:
     """The data lines with their `fields` as an array, which is null where quoting is broken."""
-    return lines.filter(is_data_line()).withColumn("fields", split_fields(F.col("line")))
+    data_lines = spread_if_small(lines.filter(is_data_line()), *ORIGIN)
+    return data_lines.withColumn("fields", split_fields(F.col("line")))
 
 
 def field_texts(lines: DataFrame) -> DataFrame:

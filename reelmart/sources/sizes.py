@@ -8,6 +8,8 @@ from reelmart.sources.filesystem import total_bytes
 
 # Compressed Parquet, which is many times as large in memory.
 BYTES_PER_PARTITION = 8 * 1024**2
+ONE_ROW_GROUP_BYTES = 128 * 1024**2
+SMALLEST_TASK_BYTES = 256 * 1024
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -30,6 +32,17 @@ def partitions_for(rows: DataFrame) -> int:
     return min(most, max(cores, math.ceil(size / BYTES_PER_PARTITION)))
 
 
+def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:
+    """The rows, hashed over the cores if their files are so small that one task may get them all.
+
+    For work that costs far more than a shuffle. Larger inputs come in many splits and stay put.
+    """
+    size = None if rows.isStreaming else _file_bytes(rows, ONE_ROW_GROUP_BYTES)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, (size or 0) // SMALLEST_TASK_BYTES)
+    return rows.repartition(tasks, *keys) if tasks > 1 else rows
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session's shuffles start with."""
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)

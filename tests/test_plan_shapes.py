@@ -14,6 +14,7 @@ from reelmart.quality import suite
 from reelmart.quality.queries import data_quality_report
 from reelmart.sources.scratch import spill
 from reelmart.sources.tables import read_table
+from tests.support import rows_of, sample_dir
 
 
 @pytest.fixture
@@ -60,6 +61,16 @@ def test_the_load_splits_each_line_once_and_never_shuffles(spark, odd_dir, expla
     assert "Exchange" not in operators(plan)
 
 
+def test_only_a_delivery_that_one_task_would_parse_is_spread(spark, explain, monkeypatch):
+    lines = read_table(spark, sample_dir("sf0.1"), "landing_lines")
+    spread = loading.good_rows(loading.parse_lines(lines))
+    monkeypatch.setattr("reelmart.sources.sizes.ONE_ROW_GROUP_BYTES", 1000)
+    in_place = loading.good_rows(loading.parse_lines(lines))
+    assert ("Exchange" in operators(explain(spread))) == (spark.sparkContext.defaultParallelism > 1)
+    assert "Exchange" not in operators(explain(in_place))
+    assert rows_of(spread) == rows_of(in_place)
+
+
 def test_numbering_needs_no_window(spark, explain, as_if_large):
     steps = operators(explain(number_rows(spark.range(100), ["id"], "number")))
     assert not {"Window", "Exchange"} & set(steps)
