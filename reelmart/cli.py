@@ -21,7 +21,7 @@ from reelmart.plans.refresh import DailyRefresh, RetriesExhausted
 from reelmart.quality import suite
 from reelmart.quality.report import EXPECTED_MOVIES
 from reelmart.query_index import Query, ready_made_queries
-from reelmart.session import STREAM_SETTINGS, build_session
+from reelmart.session import build_session
 from reelmart.sources.schemas import SCHEMAS
 from reelmart.sources.scratch import spill
 from reelmart.sources.warehouse import Warehouse
@@ -188,7 +188,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args.run_time = in_utc(args.run_time)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(settings=STREAM_SETTINGS)
+    spark = SparkSession.getActiveSession() or build_session()
     try:
         return args.command(spark, args) or 0
     except (FileNotFoundError, RetriesExhausted) as error:

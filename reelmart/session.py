@@ -21,14 +21,6 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-# The streams keep one state entry per movie or update, which outgrows the executors' heap.
-STREAM_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None

@@ -9,12 +9,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelmart.session import changed_settings
 from reelmart.sources.schemas import SCHEMAS
-from reelmart.sources.sizes import shuffle_partitions
 from reelmart.sources.warehouse import Warehouse
 
 # A backlog is worked off in batches of about this much input.
 BYTES_PER_BATCH = 256 * 1024**3
 
+# One state entry per movie or update outgrows the executors' heap, so state is kept on disk unless
+# the session says otherwise.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """Keeps a table in the warehouse current while files arrive in an inbox.
@@ -61,9 +69,11 @@ class StreamJob(ABC):
             .foreachBatch(self.store_batch)
             .trigger(**trigger)
         )
+        settings = {key: spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
         # A query copies the session's settings as it starts.
-        count = str(partitions or shuffle_partitions(spark))
-        with changed_settings(spark, {"spark.sql.shuffle.partitions": count}):
+        with changed_settings(spark, settings):
             return writer.start()
 
     def drain(self, inbox: str, partitions: int | None = None) -> None:

@@ -1,5 +1,6 @@
 """The models, judged on movies that they didn't learn from."""
 
+import logging
 import math
 from collections import defaultdict
 
@@ -47,8 +48,10 @@ def test_review_scores_beat_the_mean(movies):
     ]
 
 
-def test_takings_beat_the_mean(spark, odd_dir):
-    rows = rows_of(queries.predict_box_office(spark, odd_dir))
+def test_takings_beat_the_mean_and_both_errors_are_reported(spark, odd_dir, caplog):
+    with caplog.at_level(logging.INFO, "reelmart"):
+        rows = rows_of(queries.predict_box_office(spark, odd_dir))
+    assert "test_error" in caplog.text and "baseline_error" in caplog.text
     actual, estimated = np.log(split_of(rows, "test"))
     baseline = np.log(split_of(rows, "train")[0]).mean()
     assert np.abs(actual - estimated).mean() <= 0.9 * np.abs(actual - baseline).mean()

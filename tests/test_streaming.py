@@ -5,13 +5,12 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from reelmart.plans.inputs import read_raw
-from reelmart.session import STREAM_SETTINGS, changed_settings
 from reelmart.sources.tables import read_table
 from reelmart.specs import spec_sql
 from reelmart.streaming.corrections import CatalogueMerger, LiveDecadeReport
 from reelmart.streaming.entries import BestEntries, LineLoader
 from reelmart.streaming.monitors import HourlyQuality, UnknownNames
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, entry, frame, rows_of
 
 RESULTS = {
     LineLoader: "loaded_lines",
@@ -34,15 +33,34 @@ def test_a_repeated_batch_loses_and_doubles_nothing(spark, warehouse, odd_dir, j
     # Alternating rows puts copies of a row, and a movie's edits in any order, in different batches.
     is_first = F.col("_metadata.row_index") % 2 == 0
     inbox = warehouse.path("inbox")
-    with changed_settings(spark, STREAM_SETTINGS | {"spark.sql.shuffle.partitions": "2"}):
-        rows.filter(is_first).write.parquet(inbox)
-        job_type(warehouse).prepare(lambda: read_raw(spark, odd_dir)).drain(inbox)
-        rows.filter(~is_first).write.parquet(inbox, mode="append")
-        with pytest.raises(StreamingQueryException, match="made-up crash"):
-            Crashing(warehouse).drain(inbox)
-        job = job_type(warehouse).prepare(lambda: read_raw(spark, odd_dir))
-        job.drain(inbox)
+    rows.filter(is_first).write.parquet(inbox)
+    job_type(warehouse).prepare(lambda: read_raw(spark, odd_dir)).drain(inbox, partitions=2)
+    rows.filter(~is_first).write.parquet(inbox, mode="append")
+    with pytest.raises(StreamingQueryException, match="made-up crash"):
+        Crashing(warehouse).drain(inbox)
+    job = job_type(warehouse).prepare(lambda: read_raw(spark, odd_dir))
+    job.drain(inbox)
 
     assert_matches_sql(job.result(), spec_sql(RESULTS[job_type]), odd_dir)
     if job_type is LineLoader:
         assert_matches_sql(job.quarantine(), spec_sql("load_rejects"), odd_dir)
+
+
+def test_a_running_job_keeps_its_table_current_and_the_session_unchanged(spark, warehouse):
+    inbox, job, before = warehouse.path("inbox"), BestEntries(warehouse), spark.conf.getAll
+    frame(spark, [entry(5, "A"), entry(6, "B")], "movies_raw").write.parquet(inbox)
+    query = job.start(inbox, partitions=2, processingTime="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert rows_of(job.result(), "movie_id", "entries") == [(5, 1), (6, 1)]
+        later = frame(spark, [entry(1, "A (dup)"), entry(9, "B")], "movies_raw")
+        later.write.parquet(inbox, mode="append")
+        # The first call may return on a look at the inbox that began before the files arrived.
+        query.processAllAvailable()
+        query.processAllAvailable()
+        assert rows_of(job.result(), "movie_id", "entries") == [(1, 2), (6, 2)]
+        state = query.lastProgress["stateOperators"][0]
+    finally:
+        query.stop()
+    assert state["numShufflePartitions"] == 2 and "rocksdbPutCount" in state["customMetrics"]
+    assert spark.conf.getAll == before
