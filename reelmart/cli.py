@@ -13,6 +13,8 @@ from reelmart.functions.clock import in_utc
 from reelmart.history.backfill import backfill_fact
 from reelmart.incremental.attributes import GrowingDimension, RevisableBridge
 from reelmart.incremental.catalogue import Catalogue
+from reelmart.incremental.derived import merge_and_follow
+from reelmart.incremental.fact import RevisableFact
 from reelmart.ingest import csv_files, landing, loading
 from reelmart.ingest.audit import audit_delivery
 from reelmart.plans import layers, staging
@@ -111,17 +113,13 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
 
 
 def merge(spark: SparkSession, args: Namespace) -> None:
-    """Merge corrections into the stored catalogue, which starts from the raw table."""
+    """Merge corrections into the current catalogue and fact, which start from the raw table."""
     warehouse = _warehouse(spark, args)
     catalogue = Catalogue(warehouse).create_if_absent(loading.read_raw_table(warehouse))
     dimensions = (GrowingDimension(warehouse, REVISABLE[entity]) for entity in args.bridges)
     bridges = [RevisableBridge(warehouse, dimension) for dimension in dimensions]
-    # Catching up first gives a new dimension the keys of the last full build.
-    for bridge in bridges:
-        bridge.catch_up(catalogue)
-    catalogue.merge(spark.read.schema(SCHEMAS["movie_updates"]).parquet(args.updates))
-    for bridge in bridges:
-        bridge.catch_up(catalogue)
+    updates = spark.read.schema(SCHEMAS["movie_updates"]).parquet(args.updates)
+    merge_and_follow(catalogue, updates, [RevisableFact(warehouse), *bridges])
     _show(catalogue.movies().selectExpr("count(*) AS movies", "count(update_id) AS corrected"))
 
 

@@ -35,3 +35,16 @@ class DerivedTable(ABC):
     @abstractmethod
     def _apply(self, revision: Revision) -> None:
         """Store the effect of one merge as exactly one new version."""
+
+
+def merge_and_follow(
+    catalogue: Catalogue, updates: DataFrame, derived: Sequence[DerivedTable]
+) -> int:
+    """Merge the updates, bring the derived tables along, and return the new version."""
+    # Catching up first gives a new dimension the keys that a full build gave before the merge.
+    for table in derived:
+        table.catch_up(catalogue)
+    version = catalogue.merge(updates)
+    for table in derived:
+        table.catch_up(catalogue)
+    return version

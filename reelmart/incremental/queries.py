@@ -4,36 +4,44 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.incremental.attributes import GrowingDimension, RevisableBridge
 from reelmart.incremental.catalogue import Catalogue
+from reelmart.incremental.derived import DerivedTable, merge_and_follow
+from reelmart.incremental.fact import RevisableFact
 from reelmart.plans.inputs import read_raw
 from reelmart.plans.marts import ACTOR
 from reelmart.sources.tables import read_table
-from reelmart.sources.warehouse import fresh_warehouse
+from reelmart.sources.warehouse import Warehouse, fresh_warehouse
 
 
 def merge_movie_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the corrections and deletions into the stored catalogue and return it."""
-    catalogue = Catalogue(fresh_warehouse(spark)).create_if_absent(read_raw(spark, data_dir))
-    catalogue.merge(read_table(spark, data_dir, "movie_updates"))
-    return catalogue.movies()
+    warehouse = fresh_warehouse(spark)
+    return Catalogue(warehouse).movies(_merge(warehouse, data_dir))
 
 
 def incremental_dim_actors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the actors that the corrections bring to the stored dimension and return it."""
     warehouse = fresh_warehouse(spark)
-    catalogue = Catalogue(warehouse).create_if_absent(read_raw(spark, data_dir))
     actors = GrowingDimension(warehouse, ACTOR)
-    actors.catch_up(catalogue)
-    version = catalogue.merge(read_table(spark, data_dir, "movie_updates"))
-    actors.catch_up(catalogue)
-    return actors.usage(catalogue, version)
+    version = _merge(warehouse, data_dir, actors)
+    return actors.usage(Catalogue(warehouse), version)
 
 
 def incremental_bridge_actor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the stored actor bridge up to date with the corrections; the links that changed."""
     warehouse = fresh_warehouse(spark)
-    catalogue = Catalogue(warehouse).create_if_absent(read_raw(spark, data_dir))
     bridge = RevisableBridge(warehouse, GrowingDimension(warehouse, ACTOR))
-    bridge.catch_up(catalogue)
-    version = catalogue.merge(read_table(spark, data_dir, "movie_updates"))
-    bridge.catch_up(catalogue)
-    return bridge.changes(version)
+    return bridge.changes(_merge(warehouse, data_dir, bridge))
+
+
+def incremental_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the stored fact up to date with the corrections and return it."""
+    warehouse = fresh_warehouse(spark)
+    fact = RevisableFact(warehouse)
+    _merge(warehouse, data_dir, fact)
+    return fact.read()
+
+
+def _merge(warehouse: Warehouse, data_dir: str, *derived: DerivedTable) -> int:
+    spark = warehouse.spark
+    catalogue = Catalogue(warehouse).create_if_absent(read_raw(spark, data_dir))
+    return merge_and_follow(catalogue, read_table(spark, data_dir, "movie_updates"), derived)

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -96,19 +96,24 @@ def key_counts(tables: Relations) -> DataFrame:
 
 def staging_balance(raw: DataFrame, views: Relations) -> DataFrame:
     """One row that accounts for every raw row: dropped for a missing key, a duplicate, or kept."""
-    report = views["data_quality_report"]
-    counted = {
-        "raw_rows": raw,
-        "missing_key_rows": raw.filter(~staging.has_keys()),
-        "cleaned_rows": views["stg_movies_cleaned"],
-        "enriched_rows": views["stg_movies_enriched"],
-        "report_rows": report,
-        "failed_checks": report.filter(F.col("status") == "FAIL"),
-    }
-    labelled = union_all(rows.select(_label(name)) for name, rows in counted.items())
-    totals = labelled.agg(*(F.count_if(F.col("relation") == name).alias(name) for name in counted))
+
+    def counted(rows: DataFrame, total: str, **subtotals: Column) -> DataFrame:
+        parts = (F.count_if(condition).alias(name) for name, condition in subtotals.items())
+        return rows.agg(F.count("*").alias(total), *parts)
+
+    failed = F.col("status") == "FAIL"
+    counts = reduce(
+        partial(DataFrame.unionByName, allowMissingColumns=True),
+        [
+            counted(raw, "raw_rows", missing_key_rows=~staging.has_keys()),
+            counted(views["stg_movies_cleaned"], "cleaned_rows"),
+            counted(views["stg_movies_enriched"], "enriched_rows"),
+            counted(views["data_quality_report"], "report_rows", failed_checks=failed),
+        ],
+    )
+    names = counts.columns
     duplicates = F.col("raw_rows") - F.col("missing_key_rows") - F.col("cleaned_rows")
-    names = list(counted)
+    totals = counts.agg(*(F.max(name).alias(name) for name in names))
     return totals.select(*names[:2], duplicates.alias("duplicate_rows"), *names[2:])
 
 

@@ -15,9 +15,9 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every expression makes building a plan several times slower.
+    # Recording the Python call site of every expression slows down building large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # One warehouse build generates several hundred classes; the default cache holds a hundred.
+    # A warehouse build runs dozens of plans, whose generated classes overflow the default cache.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 

@@ -1,9 +1,10 @@
 import pytest
 
+from reelmart.incremental import queries
 from reelmart.incremental.attributes import GrowingDimension, RevisableBridge
 from reelmart.incremental.catalogue import Catalogue
 from reelmart.incremental.decade_report import DecadeReport
-from reelmart.plans.marts import ACTOR, DIRECTOR
+from reelmart.plans.marts import ACTOR, DIRECTOR, performance_measures
 from tests.support import entry, frame, rows_of, update
 
 
@@ -57,6 +58,12 @@ def test_the_revised_bridge_equals_a_new_one_and_keys_stay(warehouse):
     )
 
 
+def test_the_revised_fact_equals_one_built_from_the_corrected_movies(spark, odd_dir):
+    rebuilt = performance_measures(queries.merge_movie_updates(spark, odd_dir))
+    revised = queries.incremental_fact(spark, odd_dir)
+    assert revised.dtypes == rebuilt.dtypes and rows_of(revised) == rows_of(rebuilt)
+
+
 def test_a_bridge_that_ignores_case_cannot_be_revised(warehouse):
     with pytest.raises(ValueError, match="ignores case"):
         RevisableBridge(warehouse, GrowingDimension(warehouse, DIRECTOR))

@@ -49,6 +49,7 @@ CHECKED_ELSEWHERE = {
     plans.daily_refresh,
     history.fact_snapshot_backfill,
     history.reload_impact,
+    incremental.incremental_fact,
     analytics.approx_distinct_people,
     analytics.approx_measure_quantiles,
     analytics.approx_frequent_people,
