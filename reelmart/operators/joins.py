@@ -98,8 +98,9 @@ class Salting:
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Give each row of a hot key one salt.
 
-        The salt ignores row order, so a retried task repeats it. It includes the row's partition,
-        so that even identical rows are spread.
+        It depends on the row's values and partition, which spreads even identical rows, but not on
+        row order, so a retried task repeats it. Rows whose values a retry may change, such as sums
+        of doubles, must be checkpointed first.
         """
         if not self.hot_hashes:
             return rows
