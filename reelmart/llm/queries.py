@@ -5,12 +5,30 @@ from pyspark.sql import functions as F
 
 from reelmart.llm.decontamination import find_contamination
 from reelmart.llm.jaccard_join import jaccard_components
+from reelmart.llm.language_id import identify_languages, learn_languages
+from reelmart.llm.language_model import score_documents, train_language_model
 from reelmart.llm.mixing import mix_sources, word_tokens
 from reelmart.llm.parity_sketch import Similarity
+from reelmart.llm.pii import find_pii, fit_pii_model, list_spans
+from reelmart.llm.pii_candidates import KINDS
+from reelmart.llm.pii_examples import planted_examples
 from reelmart.llm.repetition import measure_repetition
-from reelmart.llm.tables import read_corpus_table
+from reelmart.llm.tables import is_held_out, read_corpus_table
 from reelmart.llm.token_shards import checksum_tokens, read_token_shards, write_token_shards
+from reelmart.llm.url_filter import ALLOW, BLOCK, apply_curated_rules, judge_urls, mine_rules
+from reelmart.operators.joins import lookup_join
 from reelmart.sources.scratch import fresh_folder, spill
+from reelmart.sources.tables import constant_rows
+
+CURATED_URL_RULES = (
+    {"host": "org", "path": "/", "verdict": ALLOW},
+    {"host": "example.org", "path": "/es/", "verdict": BLOCK},
+    {"host": "example.org", "path": "/en/1", "verdict": BLOCK},
+    {"host": "com", "path": "/fr/", "verdict": ALLOW},
+    {"host": "com", "path": "/de/", "verdict": BLOCK},
+)
+# A page that shows a document has that document's id at the end of its path.
+DOCUMENT_IN_URL = r"^[^?#]*/([0-9]+)(?:/|\.html)?(?:[?#]|$)"
 
 
 def token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,3 +68,55 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of documents whose sets of three-word shingles are 90% alike."""
     docs = read_corpus_table(spark, data_dir, "documents")
     return jaccard_components(docs, Similarity(words=3, percent=90))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's certain personal data, counted by kind, and all the spans to redact."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    found = find_pii(docs, fit_pii_model(planted_examples(docs)))
+    return found.withColumn("certain", F.expr("filter(spans, span -> span.certain)")).select(
+        "doc_id",
+        *(F.expr(f"bigint(size(filter(certain, s -> s.kind = '{k}'))) AS n_{k}") for k in KINDS),
+        F.sha2(list_spans(F.col("certain")), 256).alias("base_sha256"),
+        list_spans(F.col("spans")).alias("spans"),
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to allow each page, by the curated rules or else by learned ones.
+
+    A URL's label is the verdict of its curated rule. Failing that it is the label of the document
+    that it shows, if any: block if that is toxic or of low quality.
+    """
+    pages, labels = (read_corpus_table(spark, data_dir, name) for name in ("pages", "labels"))
+    curated = constant_rows(spark, CURATED_URL_RULES, "host string, path string, verdict string")
+    ruled = spill(apply_curated_rules(pages, curated))
+    is_bad = F.expr("bool_or(quality = 0 OR toxic = 1)")
+    reviews = labels.groupBy("doc_id").agg(F.when(is_bad, BLOCK).when(~is_bad, ALLOW).alias("review"))
+    shown = ruled.withColumn("doc_id", F.regexp_extract("url", DOCUMENT_IN_URL, 1).try_cast("long"))
+    labelled = lookup_join(shown, spill(reviews), ["doc_id"], "left")
+    index = mine_rules(labelled.selectExpr("url", "nvl(verdict, review) AS verdict"))
+    return judge_urls(pages, ruled, index)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under a model that four fifths of them trained."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), is_held_out(5)
+    model = train_language_model(docs.filter(~held_out))
+    return score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, by profiles that two thirds of them trained."""
+    docs, held_out = read_corpus_table(spark, data_dir, "documents"), is_held_out(3)
+    identified = identify_languages(docs, learn_languages(docs.filter(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
