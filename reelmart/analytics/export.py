@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.measures import decade
 from reelmart.functions.text import distinct_names
-from reelmart.operators.joins import lookup_join
+from reelmart.operators.joins import lookup_join, tiled_join
 from reelmart.operators.reshape import explode_lists
 from reelmart.plans.staging import MOVIE_KEY, fill_amounts
 from reelmart.quality.profile import movies_sharing_ids
@@ -24,19 +24,26 @@ def nested_movies(movies: DataFrame) -> DataFrame:
     """Each cleaned movie with the sorted, distinct names that the bridges hold for its id.
 
     For nearly every movie those are just its own lists. Only movies that share an id, and hence
-    their bridge rows, have their names pooled.
+    their bridge rows, have their names pooled. Repeats go first, name by name and over all tasks,
+    so that a pool's task gets no more than one record will hold, and sorts it once.
     """
-    names = explode_lists(movies_sharing_ids(movies), ["movie_id"], NESTED_LISTS, "list", "name")
-    pools = (
-        F.collect_set(F.when(F.col("list") == name, F.col("name"))).alias(name)
-        for name in NESTED_LISTS
+    sharers = spill(movies_sharing_ids(movies).select(*movies.columns))
+    names = explode_lists(sharers, ["movie_id"], NESTED_LISTS, "list", "name")
+    pools = names.distinct().groupBy("movie_id", "list")
+    pools = pools.agg(F.sort_array(F.collect_list("name")).alias("names"))
+    pooled = spill(
+        pools.groupBy("movie_id").agg(
+            *(F.expr(f"first(names) FILTER (WHERE list = '{n}') AS {n}") for n in NESTED_LISTS)
+        )
     )
-    pooled = spill(names.groupBy("movie_id").agg(*pools))
     lists = (
-        F.sort_array(F.coalesce(name, distinct_names(source), F.array())).alias(name)
+        F.coalesce(name, F.sort_array(distinct_names(source)), F.array()).alias(name)
         for name, source in NESTED_LISTS.items()
     )
-    return lookup_join(fill_amounts(movies), pooled, ["movie_id"], "left").select(
+    # The records of a common id are small before the join and huge after it, so they go in tiles.
+    sharing = tiled_join(sharers, pooled, ["movie_id"], shortest_edge=1)
+    alone = lookup_join(movies, pooled, ["movie_id"], "left_anti")
+    return fill_amounts(sharing.unionByName(alone, allowMissingColumns=True)).select(
         "movie_id",
         *MOVIE_KEY,
         decade("release_year").alias("decade"),

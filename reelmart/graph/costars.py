@@ -43,7 +43,7 @@ class CostarGraph:
         named = rows
         for column in vertex_columns:
             names = self.actors.select("vertex", "actor_name").toDF(column, f"{column}_name")
-            named = lookup_join(named, names, [column], "left")
+            named = lookup_join(named, names, [column], "left", keys_from=rows)
         names = {column: F.col(f"{column}_name") for column in vertex_columns}
         return named.withColumns(names).select(*rows.columns)
 

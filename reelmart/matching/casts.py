@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions.text import distinct_names
-from reelmart.operators.joins import lookup_join
+from reelmart.operators.joins import tiled_join
 from reelmart.operators.set_similarity import similar_sets
 from reelmart.plans.classes import UNKNOWN
 from reelmart.plans.staging import MOVIE_KEY
@@ -30,8 +30,8 @@ def similar_casts(
     )
     matches = spill(similar_sets(casts, "cast", threshold, min_cast).unionByName(equal))
 
-    one_side = lookup_join(casts.toDF("a", "one"), matches, ["a"])
-    pairs = lookup_join(one_side, casts.toDF("b", "other"), ["b"]).filter("a != b OR one < other")
+    one_side = spill(tiled_join(casts.toDF("a", "one"), matches, ["a"]))
+    pairs = tiled_join(one_side, casts.toDF("b", "other"), ["b"]).filter("a != b OR one < other")
     first, second = F.least("one", "other"), F.greatest("one", "other")
     return pairs.select(
         first["movie_title"].alias("title_a"),

@@ -7,13 +7,17 @@ from reelmart.operators.components import connected_components, describe_groups
 from reelmart.operators.edit_distance import pairs_within_two_edits
 
 
-def near_duplicates(movies: DataFrame) -> DataFrame:
-    """Pairs of movies of one year and director whose lower-case titles are within two edits."""
+def near_duplicates(movies: DataFrame, spanning: bool = False) -> DataFrame:
+    """Pairs of movies of one year and director whose lower-case titles are within two edits.
+
+    With `spanning`, just enough of them to give the same `clusters`.
+    """
     pairs = pairs_within_two_edits(
         movies.filter(F.isnotnull("director_raw")),
         block=["release_year", "director_raw"],
         text=F.lower("movie_title"),
         item=F.struct("movie_title", "release_year", "movie_id"),
+        spanning=spanning,
     )
     return pairs.select(
         "a.release_year",

@@ -58,9 +58,9 @@ def _follow(pointers: DataFrame) -> DataFrame:
 
 def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """The distinct edges between different labels."""
-    links = edges.filter("src != dst").select("src", "dst")
+    links = stored = edges.filter("src != dst").select("src", "dst")
     for end in ("src", "dst"):
-        links = lookup_join(links, labels.toDF(end, f"new_{end}"), [end])
+        links = lookup_join(links, labels.toDF(end, f"new_{end}"), [end], keys_from=stored)
     between = links.filter("new_src != new_dst")
     return between.selectExpr(
         "least(new_src, new_dst) AS src", "greatest(new_src, new_dst) AS dst"

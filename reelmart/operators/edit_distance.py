@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.functions import ColumnOrName
-from reelmart.operators.joins import lookup_join
+from reelmart.operators.joins import lookup_join, tiled_join
 from reelmart.operators.reshape import union_all
 from reelmart.sources.scratch import Scratch, spill
 from reelmart.sources.sizes import partitions_for
@@ -27,6 +27,8 @@ FEWEST_SEGMENTS = MAX_EDITS + 1
 # Entries are compared only within a context: their block, and the ends cut off their texts so far.
 CONTEXT = ("block", "head", "tail")
 ENTRY = (*CONTEXT, "text", "item", "segments")
+BUCKET = ("bucket", *CONTEXT)
+SIZED = "struct(length(text) AS size, item, text)"
 
 
 def pairs_within_two_edits(
@@ -35,11 +37,13 @@ def pairs_within_two_edits(
     text: ColumnOrName,
     item: ColumnOrName,
     crowded_above: int = 128,
+    spanning: bool = False,
 ) -> DataFrame:
     """(a, b, distance) for the rows that agree in `block` and have close texts.
 
     `item` identifies a row, and `a` is the smaller item. `crowded_above` only trades comparisons
-    against signatures; it never changes the result.
+    against signatures; it never changes the result. With `spanning`, texts that all match each
+    other are only paired with the first of them, which connects the same items by far fewer pairs.
     """
     entries = rows.select(F.struct(*block), F.lit(""), F.lit(""), text, item, F.lit(0)).toDF(*ENTRY)
     with Scratch(rows.sparkSession) as scratch:
@@ -55,7 +59,9 @@ def pairs_within_two_edits(
             )
             settled.append(members.filter("NOT crowded"))
             if not measured["crowded"]:
-                return spill(_compare(union_all(settled)))
+                everyone = union_all(settled)
+                pairs = _spanning(everyone, scratch) if spanning else _paired(everyone, everyone)
+                return spill(_compare(pairs))
             crowds = members.filter("crowded")
             refined = _refine(lookup_join(crowds, scratch.spill(_common_ends(crowds)), ["bucket"]))
             # A fixed number of partitions, as few rows are about to become many.
@@ -138,18 +144,25 @@ def _refine(members: DataFrame) -> DataFrame:
     )
 
 
-def _compare(members: DataFrame) -> DataFrame:
-    sized = members.withColumn("size", F.length("text"))
-    anchors = sized.filter("anchor").alias("a")
-    return (
-        anchors.hint("merge")
-        .join(sized.alias("b"), ["bucket", *CONTEXT])
-        .filter("if(a.size = b.size, a.item < b.item, a.size < b.size)")
-        .selectExpr(
-            "least(a.item, b.item) AS a",
-            "greatest(a.item, b.item) AS b",
-            f"levenshtein(a.text, b.text, {MAX_EDITS}) AS distance",
-        )
-        .filter("distance >= 0")
-        .distinct()
+def _paired(members: DataFrame, partners: DataFrame) -> DataFrame:
+    """Each anchor among the members with the partners in its bucket that come after it."""
+    anchors = members.filter("anchor").selectExpr(*BUCKET, f"{SIZED} AS a")
+    return tiled_join(anchors, partners.selectExpr(*BUCKET, f"{SIZED} AS b"), BUCKET).filter("a < b")
+
+
+def _spanning(members: DataFrame, scratch: Scratch) -> DataFrame:
+    """Like `_paired`, but with a star for the texts of a bucket that are certain to match."""
+    certain = F.expr(f"finest AND (anchor OR length(text) <= {MAX_EDITS})")
+    alike = members.filter(certain).selectExpr(*BUCKET, f"{SIZED} AS b")
+    centres = scratch.spill(alike.groupBy(*BUCKET).agg(F.min("b").alias("a")))
+    stars = lookup_join(alike, centres, BUCKET).filter("a < b")
+    return stars.unionByName(_paired(members, members.filter(~certain)))
+
+
+def _compare(pairs: DataFrame) -> DataFrame:
+    measured = pairs.selectExpr(
+        "least(a.item, b.item) AS a",
+        "greatest(a.item, b.item) AS b",
+        f"levenshtein(a.text, b.text, {MAX_EDITS}) AS distance",
     )
+    return measured.filter("distance >= 0").distinct()

@@ -1,4 +1,4 @@
-"""Joins of many rows to a table with few rows per key, where one key may dominate.
+"""Joins in which one key may dominate.
 
 Adaptive execution splits a skewed join only when both sides come straight from a shuffle and
 nothing downstream reuses the partitioning. These joins don't depend on that.
@@ -12,35 +12,62 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.sources.scratch import spill
 from reelmart.sources.sizes import fits_broadcast, partitions_for, shuffle_partitions
 
 SALT = "_salt"
 # The sample only chooses which keys to spread. Every row is joined, whatever it says.
 SKEW_SAMPLE = 0.02
+TILES_PER_TASK = 32
 
 
 def lookup_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Inner, left, semi or anti join of `rows` to a stored or spilled `table`.
 
-    The table is broadcast if its files are within the session's broadcast limit; otherwise this
-    is a `salted_join`.
+    The table is broadcast if its files are within the session's broadcast limit. Otherwise both
+    are shuffled, and keys with more rows than a task's fair share are spread out. Finding those
+    keys reads the rows one more time; if they are costly, name stored rows with the same keys in
+    `keys_from`.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), list(on), how)
-    return salted_join(rows, table, on, how)
+    salting = Salting.measure(rows if keys_from is None else keys_from, on)
+    return salting.scatter(rows).join(salting.replicate(table), salting.keys, how).drop(SALT)
 
 
-def salted_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner"
+def tiled_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], shortest_edge: int = 64
 ) -> DataFrame:
-    """A shuffle join in which keys with more `rows` than a task's fair share are spread out.
+    """An inner join for keys that are common on both sides, where the output is the work.
 
-    Finding those keys reads the rows one more time, so they should be cheap to compute.
+    The pairs of such a key are cut into tiles of equal size, many for each task, but of no fewer
+    than `shortest_edge` rows a side. Both sides are read twice, and may share only the keys.
     """
-    salting = Salting.measure(rows, on)
-    return salting.scatter(rows).join(salting.replicate(table), salting.keys, how).drop(SALT)
+    on, tasks = list(on), shuffle_partitions(left.sparkSession)
+    most = TILES_PER_TASK * tasks
+    sides = left.selectExpr(*on, "true AS is_left").union(right.selectExpr(*on, "false"))
+    sizes = sides.groupBy(*on).agg(F.expr("count_if(is_left) l"), F.expr("count_if(NOT is_left) r"))
+    edge = f"greatest({shortest_edge}, sqrt(double(l) * r / {most}))"
+    crowded = sizes.filter(f"double(l) * r > {shortest_edge**2}")
+    grids = spill(
+        crowded.selectExpr(*on, *(f"least(ceil({n} / {edge}), {most}) AS _{n}" for n in "lr"))
+    )
+
+    def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
+        sized = lookup_join(rows, grids, on, "left").fillna(1, [own, other])
+        placed = sized.withColumn(own, F.pmod(F.xxhash64(*rows.columns), own))
+        copied = placed.withColumn(other, F.expr(f"explode(sequence(0, {other} - 1))"))
+        # A stated count keeps Spark from merging partitions because their input is small.
+        return copied.repartition(tasks, *on, "_l", "_r")
+
+    tiles = in_tiles(left, "_l", "_r").hint("merge")
+    return tiles.join(in_tiles(right, "_r", "_l"), [*on, "_l", "_r"]).drop("_l", "_r")
 
 
 @contextmanager

@@ -11,7 +11,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import lookup_join, salted_join
+from reelmart.operators.joins import lookup_join, tiled_join
 from reelmart.sources.scratch import checkpoint, spill
 
 
@@ -35,7 +35,7 @@ def similar_sets(rows: DataFrame, column: str, threshold: Fraction, min_size: in
     shared = F.size(common)
     either = size_a + size_b - shared
     return (
-        salted_join(as_larger, as_smaller.hint("merge"), ["first", "second"])
+        tiled_join(as_larger, as_smaller, ["first", "second"])
         .filter((size_a < size_b) | ((size_a == size_b) & (F.col("a") < F.col("b"))))
         # Two sets may meet under several pairs; only their first two common items count.
         .filter(F.get(common, 1) == F.col("second"))

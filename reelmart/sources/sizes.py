@@ -4,8 +4,6 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.sources.filesystem import total_bytes
-
 # Compressed Parquet, which is many times as large in memory.
 BYTES_PER_PARTITION = 8 * 1024**2
 ONE_ROW_GROUP_BYTES = 128 * 1024**2
@@ -50,10 +48,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def _file_bytes(rows: DataFrame, limit: int) -> int | None:
-    """The size of the rows' files; None if there are none or it passes `limit`."""
-    size = None
-    for path in rows.inputFiles():
-        size = (size or 0) + total_bytes(rows.sparkSession, path)
-        if size > limit:
+    """The size of the rows' files as Spark listed them; None past `limit` or for other sources."""
+    leaves, size = rows._jdf.queryExecution().analyzed().collectLeaves().iterator(), 0
+    while leaves.hasNext():
+        if (leaf := leaves.next()).nodeName() != "LogicalRelation":
             return None
-    return size
+        size += leaf.relation().sizeInBytes()
+    return size if size <= limit else None
