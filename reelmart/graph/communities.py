@@ -2,7 +2,7 @@
 
 Every vertex repeatedly takes the label that its neighbours hold with the most weight, less the
 weight that chance would give a community of that size. The penalty keeps a few ubiquitous
-vertices from pulling everyone into one community. Ties go by a hash of the label, so the result
+vertices from pulling everyone into one community. Ties and turns go by hashes, so the result
 depends on the graph alone and not on how it is partitioned.
 """
 
@@ -13,9 +13,8 @@ from reelmart.operators.joins import lookup_join, repeated_lookups
 from reelmart.operators.ranking import keep_best
 from reelmart.sources.scratch import Scratch, spill
 
-# Only communities with at least one part in this many of all link weight are penalised, so there
-# are never more of them than this. For smaller ones the penalty would be negligible.
-LARGE_COMMUNITIES = 200
+# If all vertices moved in every pass, close partners would swap labels for ever.
+MOVING_PERCENT = 75
 
 
 def find_communities(links: DataFrame) -> DataFrame:
@@ -25,68 +24,51 @@ def find_communities(links: DataFrame) -> DataFrame:
     return spill(absorbed.selectExpr("vertex", "coalesce(host, label) AS label"))
 
 
-def propagate_labels(
-    links: DataFrame, max_passes: int = 12, settled_share: float = 0.95
-) -> DataFrame:
+def propagate_labels(links: DataFrame, max_passes: int = 500) -> DataFrame:
     """The spilled (vertex, label) for stored symmetric links with a self-row for each vertex.
 
-    Stops once `settled_share` of the linked vertices keep their label in a pass.
+    Runs until no vertex can raise the modularity by joining a neighbour's community, and raises
+    if that takes more than `max_passes`.
     """
     with Scratch(links.sparkSession) as scratch:
-        vertices, totals = scratch.spill_and_measure(
-            _vertices(links),
-            F.expr("sum(strength) AS weight"),
-            F.expr("count_if(strength > 0) AS linked"),
+        votes = links.selectExpr("src", "dst", "if(src = dst, 0, weight) AS vote")
+        vertices = votes.groupBy("src").agg(F.sum("vote").alias("strength"))
+        state, totals = scratch.spill_and_measure(
+            vertices.withColumn("label", F.col("src")), F.expr("greatest(sum(strength), 1) AS weight")
         )
-        state = vertices.selectExpr("dst AS src", "dst AS label", "strength")
-        with repeated_lookups(_ballots(links, vertices), ["src"]) as along_links:
-            for number in range(max_passes if totals["linked"] else 0):
-                votes = along_links(state.select("src", "label"))
+        receivers = state.selectExpr("src AS dst", "strength AS dst_strength")
+        votes = scratch.spill(lookup_join(votes, receivers, ["dst"]))
+        with repeated_lookups(votes, ["src"]) as along_links:
+            for number in range(max_passes):
+                volumes = scratch.spill(state.groupBy("label").agg(F.expr("sum(strength) volume")))
+                ballots = along_links(lookup_join(state, volumes, ["label"]))
                 relabelled, measured = scratch.spill_and_measure(
-                    _elect(votes, _large_communities(state, totals["weight"]), number),
-                    F.expr("count_if(NOT stayed) AS moved"),
+                    _elect(ballots, totals["weight"], number), F.expr("count_if(restless) restless")
                 )
-                scratch.release(state)
+                scratch.release(state, volumes)
                 state = relabelled
-                if measured["moved"] <= (1 - settled_share) * totals["linked"]:
-                    break
-        return spill(state.selectExpr("src AS vertex", "label"))
+                if not measured["restless"]:
+                    return spill(state.selectExpr("src AS vertex", "label"))
+    raise RuntimeError(f"The communities did not settle in {max_passes} passes")
 
 
-def _vertices(links: DataFrame) -> DataFrame:
-    return links.groupBy("dst").agg(
-        F.expr("sum(if(src = dst, 0, weight)) AS strength"),
-        F.expr("max(if(src = dst, 0, weight)) AS heaviest"),
+def _elect(ballots: DataFrame, total_weight: int, pass_number: int) -> DataFrame:
+    """Each vertex's next label, and whether it has seen a better one than its present label."""
+    tallies = ballots.groupBy("dst", "dst_strength", "label", "volume").agg(
+        F.expr("sum(vote) AS votes"), F.expr("any(src = dst) AS is_own")
     )
-
-
-def _ballots(links: DataFrame, vertices: DataFrame) -> DataFrame:
-    """Each link with its receiver's strength. A self-row weighs as much as the heaviest link."""
-    return lookup_join(links, vertices, ["dst"]).selectExpr(
-        "src", "dst", "strength", "if(src = dst, heaviest, weight) AS vote"
+    by_chance = f"dst_strength / {total_weight} * (volume - if(is_own, dst_strength, 0))"
+    merit = f"struct(votes - {by_chance}, is_own, xxhash64(label))"
+    elected = tallies.groupBy("dst", "dst_strength").agg(
+        F.expr(f"max_by(label, {merit}) AS best"), F.expr("max(if(is_own, label, NULL)) AS own")
     )
-
-
-def _large_communities(state: DataFrame, total_weight: int) -> DataFrame:
-    shares = state.groupBy("label").agg((F.sum("strength") / total_weight).alias("share"))
-    return F.broadcast(shares.filter(F.col("share") >= 1 / LARGE_COMMUNITIES))
-
-
-def _elect(votes: DataFrame, large_communities: DataFrame, pass_number: int) -> DataFrame:
-    """Each vertex's best label.
-
-    In the first pass its own vote counts in full, or close partners would just swap labels. After
-    that it counts by a pseudo-random fraction, which ends both swaps and stalemates.
-    """
-    tallies = votes.groupBy("dst", "strength", "label").agg(
-        F.expr("sum(if(src = dst, 0, vote)) AS others"),
-        F.expr("max(if(src = dst, vote, NULL)) AS own"),
+    has_turn = f"pmod(xxhash64(dst, {pass_number}), 100) < {MOVING_PERCENT}"
+    return elected.selectExpr(
+        "dst AS src",
+        "dst_strength AS strength",
+        f"if({has_turn}, best, own) AS label",
+        "best != own AS restless",
     )
-    loyalty = f"pmod(hash(dst, {pass_number}), 100) / 100" if pass_number else "1"
-    surplus = F.expr(f"others + coalesce(own, 0) * {loyalty} - strength * coalesce(share, 0)")
-    candidates = tallies.join(large_communities, "label", "left")
-    winners = keep_best(candidates, ["dst"], [surplus.desc(), F.xxhash64("label"), "label"])
-    return winners.selectExpr("dst AS src", "label", "strength", "own IS NOT NULL AS stayed")
 
 
 def _hosts_of_fragments(links: DataFrame, labels: DataFrame) -> DataFrame:
@@ -95,9 +77,9 @@ def _hosts_of_fragments(links: DataFrame, labels: DataFrame) -> DataFrame:
     A community is a fragment of another if their links outweigh both its own inner links and
     what chance would give two communities of their sizes.
     """
-    ends = links.filter("src != dst")
+    ends = stored = links.filter("src != dst")
     for end, side in (("src", "label"), ("dst", "host")):
-        ends = lookup_join(ends, labels.toDF(end, side), [end])
+        ends = lookup_join(ends, labels.toDF(end, side), [end], keys_from=stored)
     with Scratch(links.sparkSession) as scratch:
         between, totals = scratch.spill_and_measure(
             ends.groupBy("label", "host").agg(F.expr("sum(weight) AS weight")),

@@ -18,11 +18,12 @@ from reelmart.plans.staging import MOVIE_KEY
 from reelmart.quality.report import SCALES, on_scale
 from reelmart.sources.scratch import checkpoint
 
-# Coefficients are pulled towards zero as if by this many neutral movies, which steadies a small
-# catalogue and doesn't affect a large one.
-PRIOR_MOVIES = 10
+# Coefficients are pulled towards zero as if by this many neutral movies, which keeps rare genres
+# and countries from being overfitted and hardly affects common ones.
+PRIOR_MOVIES = 25
 # Powers of e within this stay positive and finite.
 LARGEST_EXPONENT = 700
+MAX_ITERATIONS = 1000
 
 
 def estimate_metacritic(movies: DataFrame) -> Evaluated:
@@ -81,12 +82,18 @@ def _fit_and_score(
 
 
 def _regress(features: Features, train: DataFrame, penalty: float) -> Column:
-    model = LinearRegression(solver="normal", regParam=penalty).fit(features.vectors(train))
+    # MLlib divides the penalty by the spread of the labels.
+    spread = train.agg(F.stddev_pop("label")).first()[0]
+    learner = LinearRegression(regParam=penalty * spread, standardization=False)
+    model = learner.fit(features.vectors(train))
     return features.weighted_sum(model.intercept, model.coefficients)
 
 
 def _classify(features: Features, train: DataFrame, penalty: float) -> Column:
-    model = LogisticRegression(regParam=penalty, tol=1e-4).fit(features.vectors(train))
+    learner = LogisticRegression(regParam=penalty, standardization=False, maxIter=MAX_ITERATIONS)
+    model = learner.fit(features.vectors(train))
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        raise RuntimeError(f"The award model did not converge in {MAX_ITERATIONS} iterations")
     return 1 / (1 + F.exp(-features.weighted_sum(model.intercept, model.coefficients)))
 
 

@@ -31,13 +31,12 @@ NUMERIC_FEATURES = {
 }
 TAG_LISTS = ("genres_raw", "country_raw")
 FEATURE_COLUMNS = (*NUMERIC_FEATURES, *TAG_LISTS)
-VOCABULARY_SIZE = 64
-# A weight learned from fewer movies than this would be mostly noise.
-MIN_MOVIES_PER_TAG = 50
+# Every genre and country is hashed to one of this many slots, which bounds the model's size.
+TAG_SLOTS = 1 << 20
 
 
 class Features:
-    """All numbers but the `target`, and a flag for each of the commonest genres and countries.
+    """All numbers but the `target`, and a flag for every genre and country of the training movies.
 
     A missing or implausible number counts as the typical one and sets a flag of its own.
     """
@@ -49,11 +48,9 @@ class Features:
                 plausible = f"{value} BETWEEN {lowest} AND {highest}"
                 self._numbers.append(f"if({plausible}, {value} - {typical}D, 0)")
                 self._numbers.append(f"if({plausible}, 0D, 1)")
-        self._tags = distinct_names(F.concat_ws("|", *TAG_LISTS))
-        counts = train.select(F.explode(self._tags).alias("tag")).groupBy("tag").count()
-        common = counts.filter(F.col("count") >= MIN_MOVIES_PER_TAG)
-        commonest = common.orderBy(F.desc("count"), "tag").limit(VOCABULARY_SIZE)
-        self._vocabulary = [row.tag for row in commonest.collect()] or [""]
+        self._tags = F.array_distinct(F.concat(*map(_slots, TAG_LISTS)))
+        in_use = train.select(F.explode(self._tags).alias("slot")).distinct()
+        self._vocabulary = sorted(row.slot for row in in_use.collect()) or [""]
 
     def vectors(self, examples: DataFrame) -> DataFrame:
         """(label, features) for training."""
@@ -74,3 +71,11 @@ class Features:
             F.lit(intercept),
             lambda total, tag: total + F.coalesce(F.try_element_at(tag_weights, tag), F.lit(0.0)),
         )
+
+
+def _slots(tag_list: str) -> Column:
+    """The list's name is hashed too, so that a genre and a country of one name stay apart."""
+    return F.transform(
+        F.coalesce(distinct_names(tag_list), F.array()),
+        lambda name: F.pmod(F.xxhash64(F.lit(tag_list), name), F.lit(TAG_SLOTS)).cast("string"),
+    )

@@ -23,8 +23,6 @@ from reelmart.sources.scratch import checkpoint, spill
 PAIR = ["director_name", "actor_name"]
 # A circle of all actors, to fall back on when a director's own run out. Real ones count from 1.
 EVERYONE = 0
-# Rough circles give nearly as many hits as settled ones.
-CIRCLE_PASSES = 3
 
 
 def recommend_actors(movies: DataFrame, k: int = 5) -> Evaluated:
@@ -49,7 +47,7 @@ def _worked_together(movies: DataFrame) -> DataFrame:
 def _seats(movies: DataFrame) -> DataFrame:
     """Each actor's `seat` in their circle and among everyone; a circle's seats go by popularity."""
     graph = CostarGraph(movies)
-    circles = propagate_labels(graph.links(), max_passes=CIRCLE_PASSES)
+    circles = propagate_labels(graph.links())
     members = graph.actors.join(circles, "vertex").select(
         "actor_name",
         F.col("movies").alias("popularity"),

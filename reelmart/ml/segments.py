@@ -10,6 +10,7 @@ from reelmart.quality.report import on_scale
 from reelmart.sources.scratch import checkpoint
 
 SEGMENT_COLUMNS = ("imdb_rating", "rotten_tomatoes_pct", "runtime_mins", "box_office_millions")
+MAX_ITERATIONS = 1000
 
 
 def segment_movies(movies: DataFrame, segments: int = 6, seed: int = 1) -> DataFrame:
@@ -40,7 +41,9 @@ def segment_movies(movies: DataFrame, segments: int = 6, seed: int = 1) -> DataF
         for name, mean, deviation in zip(SEGMENT_COLUMNS, means, deviations, strict=True)
     )
     points = eligible.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=segments, seed=seed, maxIter=60, tol=0.01).fit(points)
+    model = KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=0.01).fit(points)
+    if model.summary.numIter >= MAX_ITERATIONS:
+        raise RuntimeError(f"The segments did not settle in {MAX_ITERATIONS} iterations")
     segment = (F.col("prediction") + 1).alias("segment")
     assigned = model.transform(points).select(*MOVIE_KEY, "eligible", segment)
     return assigned.unionByName(undivided.filter("NOT eligible"))

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from reelmart.graph import distance, queries
-from reelmart.graph.communities import find_communities
+from reelmart.graph.communities import find_communities, propagate_labels
 from reelmart.graph.costars import CostarGraph
 from reelmart.graph.pagerank import pagerank
 from reelmart.session import changed_settings
@@ -99,3 +99,16 @@ def test_circles_survive_a_ubiquitous_star_however_they_are_partitioned(spark):
     assert labels["Pair A"] == labels["Pair B"]
     circles = {frozenset(labels[f"{circle}-{seat}"] for seat in range(6)) for circle in range(10)}
     assert sorted(map(len, circles)) == [1] * 10
+
+
+def test_labels_settle_where_no_vertex_gains_by_moving_or_else_the_job_fails(spark):
+    rng = random.Random(5)
+    casts = [f"{n}|{n + 1}|{n + rng.randrange(2, 5)}" for n in range(60)]
+    links = graph_of(spark, casts).links()
+    with pytest.raises(RuntimeError, match="did not settle"):
+        propagate_labels(links, max_passes=3)
+
+    labels, edges = dict(rows_of(propagate_labels(links))), rows_of(links)
+    reached = modularity(labels, edges)
+    for src, dst, _ in edges:
+        assert modularity(labels | {src: labels[dst]}, edges) <= reached + 1e-12

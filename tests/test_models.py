@@ -140,3 +140,13 @@ def test_suggestions_reach_beyond_a_circle_until_candidates_run_out(spark):
     movies = frame(spark, casts, "movie_id bigint, director_raw string, actors_raw string")
     suggestions = recommend.recommend_actors(movies).rows
     assert rows_of(suggestions) == [("D", 1, "C"), ("D", 2, "X"), ("E", 1, "X")]
+
+
+def test_every_genre_and_country_has_a_weight_of_its_own(spark):
+    # Each of 80 names raises the score as a genre and lowers it as a country.
+    rows = [
+        entry(5 * n + 1, f"M{n}", metacritic_score=score, **{column: f"Name {n // 2 % 80}"})
+        for n, (column, score) in enumerate([("genres", 80), ("country", 20)] * 80 * 30)
+    ]
+    result = estimates.estimate_metacritic(clean_movies(frame(spark, rows, "movies_raw")))
+    assert all(abs(row[4] - row[2]) < 20 for row in rows_of(result.rows))
