@@ -12,6 +12,8 @@ from reelmart.functions import ColumnOrName
 # The combining accents of Latin, Greek and Cyrillic. Other scripts' marks are part of the letter.
 ACCENTS = r"[\u0300-\u036f]"
 ACCENTED_LETTERS = range(0xC0, 0x2000)
+# A single character is an initial only in a script that has capitals.
+INITIAL = r"\p{Ll}"
 
 
 @cache
@@ -28,12 +30,37 @@ def _plain_letters() -> tuple[str, str]:
 
 
 def name_words(name: ColumnOrName) -> Column:
-    """The name's words in lower case, without accents or full stops, given names first."""
-    folded = F.regexp_replace(F.translate(F.lower(name), *_plain_letters()), ACCENTS, "")
+    """The name's words, case-folded and without accents or full stops, given names first."""
+    # The way through capitals folds letters such as the sharp s, whose capital is two letters.
+    capitals = F.regexp_replace(F.upper(name), "ẞ", "SS")
+    folded = F.regexp_replace(F.translate(F.lower(capitals), *_plain_letters()), ACCENTS, "")
     given_first = F.regexp_replace(folded, r"\A([^,]*),([^,]*)\z", "$2 $1")
-    return F.regexp_extract_all(given_first, F.lit(r"[^\s\p{Z}.,]+"), 0)
+    spaced = F.trim(F.regexp_replace(given_first, r"[\s\p{Z}.,]+", " "))
+    initials_first = F.regexp_replace(spaced, rf"\A(\S{{2,}}) ((?:\S+ )*{INITIAL})\z", "$2 $1")
+    return F.array_remove(F.split(initials_first, " "), "")
 
 
-def with_initials(words: ColumnOrName) -> Column:
-    """The words as one text, all but the last cut to a letter: "ann b lee" gives "a b lee"."""
-    return F.regexp_replace(F.array_join(words, " "), r"(\S)\S* ", "$1 ")
+def is_initial(word: Column) -> Column:
+    """Whether one of `name_words` is an initial."""
+    return word.rlike(rf"\A{INITIAL}\z")
+
+
+def name_key(words: ColumnOrName) -> Column:
+    """A text that is equal for names with the same words in any order, but initials in theirs."""
+    spelled_out = F.sort_array(F.filter(words, lambda word: ~is_initial(word)))
+    return F.array_join(F.concat(F.filter(words, is_initial), spelled_out), " ")
+
+
+def abbreviations(words: ColumnOrName) -> Column:
+    """The shorter texts that may stand for a name.
+
+    For "ann bea lee" they are "a b lee", "ann b lee", "a bea lee" and "a lee".
+    """
+    text = F.array_join(words, " ")
+    forms = (
+        F.regexp_replace(text, r"(\S)\S* ", "$1 "),
+        F.regexp_replace(text, r"(?<= )(\S)\S* ", "$1 "),
+        F.regexp_replace(text, r"\A(\S)\S* ", "$1 "),
+        F.regexp_replace(text, r"\A(\S).* ", "$1 "),
+    )
+    return F.array_remove(F.array_distinct(F.array(*forms)), text)

@@ -1,15 +1,15 @@
 """One person dimension for actors and directors, across the spellings of their names.
 
-Spellings with the same words, whatever their case, accents, spacing and order, are one person.
-A name with initials joins the full name that it abbreviates. If it could stand for several, the
-one with whom it shares the most co-workers wins. Without a clear winner it stays apart, since a
-wrong merge is harder to notice than a missed one.
+Spellings with the same words, whatever their case, accents, spacing and order, are one person;
+only initials must keep their order. A name with initials joins the fullest name that it
+abbreviates. If it could stand for several, the one with whom it shares the most co-workers wins.
+Without a clear winner it stays apart, since a wrong merge is harder to notice than a missed one.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.functions.names import name_words, with_initials
+from reelmart.functions.names import abbreviations, is_initial, name_key, name_words
 from reelmart.functions.text import distinct_names
 from reelmart.operators.joins import lookup_join
 from reelmart.operators.numbering import number_rows
@@ -30,10 +30,10 @@ def resolve_people(movies: DataFrame) -> DataFrame:
     movies = checkpoint(movies.select(*ROLES.values()))
     spellings = checkpoint(_spellings(movies))
     expanded = lookup_join(spellings, spill(_expansions(spellings, movies)), ["short"], "left")
-    person = F.coalesce(F.when(F.col("abbreviated"), F.col("stands_for")), "words")
-    assigned = checkpoint(expanded.withColumn("person", person))
+    assigned = checkpoint(expanded.withColumn("person", F.coalesce("stands_for", "words")))
 
-    preference = F.struct("abbreviated", -(F.col("acted") + F.col("directed")), "spelling")
+    credited = F.col("acted") + F.col("directed")
+    preference = F.struct(F.isnotnull("stands_for"), -credited, "spelling")
     people = assigned.groupBy("person").agg(
         F.min(preference)["spelling"].alias("person_name"),
         (F.sum("acted") > 0).alias("is_actor"),
@@ -46,33 +46,44 @@ def resolve_people(movies: DataFrame) -> DataFrame:
 
 
 def _spellings(movies: DataFrame) -> DataFrame:
-    """Each spelling with its credits, its sorted `words` and its `short` form with initials."""
+    """Each spelling with its credits, its `words`, its text as `short` if it has initials, and the
+    `shorter` texts that could stand for it.
+    """
     credits = explode_lists(movies, [], ROLES, "role", "spelling", once=True)
     counted = credits.groupBy("spelling").agg(
         F.count_if(F.col("role") == "actor").alias("acted"),
         F.count_if(F.col("role") == "director").alias("directed"),
     )
-    in_order, short = F.array_join("parts", " "), with_initials("parts")
     described = counted.withColumn("parts", name_words("spelling")).select(
         *counted.columns,
-        F.array_join(F.sort_array("parts"), " ").alias("words"),
-        short.alias("short"),
-        # A single character is an initial only in a script that has capitals.
-        ((in_order == short) & short.rlike(r"\A\p{Ll} ")).alias("abbreviated"),
+        name_key("parts").alias("words"),
+        F.when(F.exists("parts", is_initial), F.array_join("parts", " ")).alias("short"),
+        abbreviations("parts").alias("shorter"),
     )
     return described.filter(~F.col("words").isin("", UNKNOWN.lower()))
 
 
 def _expansions(spellings: DataFrame, movies: DataFrame) -> DataFrame:
     """(short, stands_for) for the abbreviations in use that point to one full name."""
+    in_use = spellings.filter("short IS NOT NULL").select("spelling", "words", "short")
+    offers = spellings.select("spelling", "words", "short", F.explode("shorter").alias("offered"))
+    shortened = offers.selectExpr("offered AS short").distinct()
+    fullest = offers.filter("short IS NULL").unionByName(
+        offers.filter("short IS NOT NULL").join(shortened, "short", "left_anti")
+    )
+    sides = spill(
+        fullest.selectExpr("spelling", "words", "offered AS short", "false AS abbreviated").union(
+            in_use.withColumn("abbreviated", F.lit(True))
+        )
+    )
     full_name = F.when(~F.col("abbreviated"), F.col("words"))
-    options = spellings.groupBy("short").agg(
+    options = sides.groupBy("short").agg(
         F.some("abbreviated").alias("in_use"),
         F.min(full_name).alias("stands_for"),
         (F.min(full_name) != F.max(full_name)).alias("ambiguous"),
     )
     options = spill(options.filter("in_use"))
-    contested = lookup_join(spellings, options.filter("ambiguous"), ["short"], "left_semi")
+    contested = lookup_join(sides, options.filter("ambiguous"), ["short"], "left_semi")
     clear = options.filter("NOT ambiguous").select("short", "stands_for")
     return clear.unionByName(_decide_by_coworkers(spill(contested), movies))
 

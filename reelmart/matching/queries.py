@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.matching import casts, people, spellings, titles
+from reelmart.matching import casts, people, related, spellings, titles
 from reelmart.plans.inputs import read_movies
 from reelmart.plans.staging import LISTS, MOVIE_KEY
 
@@ -20,7 +20,8 @@ def near_duplicate_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chains of near-duplicate titles as groups, each with the movie to keep."""
-    return titles.clusters(near_duplicate_titles(spark, data_dir))
+    movies = read_movies(spark, data_dir, "movie_id", *MOVIE_KEY, "director_raw")
+    return titles.clusters(titles.near_duplicates(movies, spanning=True))
 
 
 def similar_casts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,3 +32,8 @@ def similar_casts(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_people(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actors and directors as people, with every spelling under which each is credited."""
     return people.resolve_people(read_movies(spark, data_dir, *people.ROLES.values()))
+
+
+def related_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five movies most like each one by genres, people and origins; rare names count most."""
+    return related.related_movies(read_movies(spark, data_dir, *MOVIE_KEY, *LISTS))

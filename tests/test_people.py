@@ -74,3 +74,16 @@ def test_every_real_name_gets_one_densely_keyed_person(spark, odd_dir):
     assert [row[0] for row in resolved] == sorted(names)
     people = sorted({row[1:] for row in resolved})
     assert people == list(enumerate(sorted(name for _, name in people), 1))
+
+
+def test_initials_keep_their_order_and_fit_fuller_given_names(spark):
+    people = {
+        "A. B. Cole": {"A. B. Cole", "Cole A. B."},
+        "B. A. Cole": {"B. A. Cole"},
+        "Simon Lars Jade": {"Simon Lars Jade", "Simon L. Jade", "S. Jade"},
+        "Tia M. Oak": {"Tia M. Oak", "T. Oak"},
+        "A. Lee": {"A. Lee", "Lee A."},
+        "JO STRAUSS": {"JO STRAUSS", "Jo Strauß"},
+    }
+    movies = [(None, spelling) for spellings in people.values() for spelling in spellings]
+    assert people_of(spark, movies) == people
