@@ -7,6 +7,9 @@ from reelmart.functions.measures import decade
 from reelmart.operators.quantiles import exact_median
 from reelmart.operators.ranking import top_per_group
 from reelmart.sources.scratch import checkpoint
+from reelmart.sources.tables import constant_rows
+
+TOP_MEASURES = ("box_office_millions", "imdb_rating", "oscars_won")
 
 
 def takings_by_decade(fact: DataFrame) -> DataFrame:
@@ -30,13 +33,15 @@ def top_grossing(fact: DataFrame, movies: DataFrame, k: int = 10) -> DataFrame:
     """
     before_title = [F.desc("box_office_millions"), "movie_id"]
     after_title = [F.asc_nulls_last("imdb_rating"), "oscars_won"]
-    measures = ["box_office_millions", "imdb_rating", "oscars_won"]
-    leaders = fact.select("movie_id", *measures).orderBy(*before_title, *after_title).limit(k)
-    leaders = F.broadcast(leaders)
-    titles = movies.select("movie_id", "movie_title").join(leaders, "movie_id", "left_semi")
-    pairs = top_per_group(titles, ["movie_id"], ["movie_title"], k).join(leaders, "movie_id")
+    best = fact.select("movie_id", *TOP_MEASURES).orderBy(*before_title, *after_title).limit(k)
+    leaders = [row.asDict() for row in best.collect()]
+    is_leader = F.col("movie_id").isin([leader["movie_id"] for leader in leaders])
+    titles = movies.select("movie_id", "movie_title").filter(is_leader)
+    pairs = top_per_group(titles, ["movie_id"], ["movie_title"], k).join(
+        F.broadcast(constant_rows(fact.sparkSession, leaders, best.schema)), "movie_id"
+    )
     first = pairs.orderBy(*before_title, "movie_title", *after_title).limit(k)
-    return first.select("movie_title", *measures)
+    return first.select("movie_title", *TOP_MEASURES)
 
 
 def yearly_trend(fact: DataFrame) -> DataFrame:

@@ -11,9 +11,10 @@ from reelmart.analytics import (
     people,
     ratings,
     sketches,
+    stored,
 )
 from reelmart.operators.numbering import number_rows
-from reelmart.plans import staging
+from reelmart.plans import layers, staging
 from reelmart.plans.inputs import FACT_INPUTS, read_fact, read_movies, read_raw
 from reelmart.plans.marts import ACTOR, COUNTRY, DIRECTOR, GENRE, Attribute, performance_measures
 from reelmart.sources.scratch import checkpoint
@@ -27,7 +28,8 @@ def box_office_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_box_office(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest-grossing movies. The fact has the same ids and titles as the dimension."""
-    fact = read_fact(spark, data_dir)
+    columns = ("movie_id", "movie_title", *box_office.TOP_MEASURES)
+    fact = checkpoint(staging.fill_amounts(read_movies(spark, data_dir, *columns)))
     return box_office.top_grossing(fact, fact)
 
 
@@ -66,7 +68,7 @@ def category_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
 def movie_nested_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export one nested record per movie and read the export back."""
     records = export.nested_movies(checkpoint(read_movies(spark, data_dir, *staging.MOVIE_COLUMNS)))
-    return fresh_warehouse(spark).replace("movie_nested_export", records)
+    return fresh_warehouse(spark).write_folder("movie_nested_export", records)
 
 
 def actor_careers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,6 +127,13 @@ def approx_frequent_people(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.frequent_people(read_raw(spark, data_dir))
 
 
+def warehouse_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the star schema, store thirteen reports made from it alone, and total their columns."""
+    warehouse = fresh_warehouse(spark)
+    layers.store_marts(staging.clean_movies(read_raw(spark, data_dir)), warehouse)
+    return stored.control_totals(stored.store_reports(warehouse))
+
+
 def _with_keys(report: DataFrame, attribute: Attribute) -> DataFrame:
     """With one row per member, numbering a report gives the dimension's keys without a join."""
     return number_rows(report, [attribute.name], attribute.key)

@@ -9,23 +9,25 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmart.analytics.stored import REPORTS, control_totals, store_reports
 from reelmart.functions.clock import in_utc
 from reelmart.history.backfill import backfill_fact
 from reelmart.incremental.attributes import GrowingDimension, RevisableBridge
 from reelmart.incremental.catalogue import Catalogue
 from reelmart.incremental.derived import merge_and_follow
 from reelmart.incremental.fact import RevisableFact
+from reelmart.incremental.star import compare_builds, refresh_star
 from reelmart.ingest import csv_files, landing, loading
-from reelmart.ingest.audit import audit_delivery
-from reelmart.plans import layers, staging
+from reelmart.ingest import upload as uploads
+from reelmart.plans import layers, publishing, staging
 from reelmart.plans.marts import ATTRIBUTES
-from reelmart.plans.refresh import DailyRefresh, RetriesExhausted
+from reelmart.plans.refresh import DailyRefresh, RetriesExhausted, RunSuperseded
 from reelmart.quality import suite
+from reelmart.quality.drift import column_drift
 from reelmart.quality.report import EXPECTED_MOVIES
 from reelmart.query_index import Query, ready_made_queries
 from reelmart.session import build_session
 from reelmart.sources.schemas import SCHEMAS
-from reelmart.sources.scratch import spill
 from reelmart.sources.warehouse import Warehouse
 from reelmart.streaming import corrections, entries, monitors
 
@@ -33,6 +35,7 @@ log = logging.getLogger("reelmart")
 
 FAILED, TESTS_FAILED = 1, 3
 SHOWN_ROWS = 100
+FILE_SUMMARY = "load_file_summary"
 REVISABLE = {item.entity: item for item in ATTRIBUTES if not item.bridge_ignores_case}
 STREAM_JOBS = {
     job.name: job
@@ -56,18 +59,28 @@ def refresh(spark: SparkSession, args: Namespace) -> int:
     return 0 if passed else TESTS_FAILED
 
 
+def upload(spark: SparkSession, args: Namespace) -> None:
+    """Copy a folder of delivered files to the landing zone, record their sizes and verify them."""
+    warehouse = _warehouse(spark, args)
+    landed = uploads.upload_folder(args.source, warehouse, args.run_time)
+    log.info("The files are in %s", landed.path(uploads.FILES))
+    _verify(landed.path(uploads.FILES), landed.path(uploads.RECORD), warehouse)
+
+
 def audit(spark: SparkSession, args: Namespace) -> None:
-    """List CSV files with their size and number of lines."""
-    files = csv_files.list_csv_files(spark, args.csv)
-    _show(audit_delivery(files, csv_files.read_csv_lines(spark, args.csv)))
+    """Compare the size of each landed file with the uploader's record, and store the outcomes."""
+    warehouse = _warehouse(spark, args)
+    folder = args.landing or uploads.current_upload(warehouse).path(uploads.FILES)
+    _verify(folder, args.record or uploads.current_upload(warehouse).path(uploads.RECORD), warehouse)
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
-    """Reload the raw table from CSV files and quarantine their bad lines."""
+    """Reload the raw table from CSV files; store their bad lines and each file's outcome."""
     lines, warehouse = csv_files.read_csv_lines(spark, args.csv), _warehouse(spark, args)
     loading.reload_raw_table(lines, warehouse, args.run_time)
     loading.quarantine(lines, warehouse)
-    _show(csv_files.list_csv_files(spark, args.csv).join(loading.file_summary(lines), "file_id"))
+    files = csv_files.list_csv_files(spark, args.csv).join(loading.file_summary(lines), "file_id")
+    _show_statuses(warehouse.replace(FILE_SUMMARY, files), warehouse.location(FILE_SUMMARY))
 
 
 def stage(spark: SparkSession, args: Namespace) -> None:
@@ -78,11 +91,42 @@ def stage(spark: SparkSession, args: Namespace) -> None:
 
 
 def marts(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild the star schema from the raw table."""
-    cleaned = spill(_raw_and_staging(spark, args)["stg_movies_cleaned"])
+    """Build the star schema from the raw table, and switch readers to it as a whole."""
+    cleaned = _raw_and_staging(spark, args)["stg_movies_cleaned"]
     _show(layers.key_counts(layers.store_marts(cleaned, _warehouse(spark, args), args.run_time)))
 
 
+def rollback(spark: SparkSession, args: Namespace) -> None:
+    """Switch readers back to the previous build of the star schema."""
+    log.info("Readers now get %s", layers.star_releases(_warehouse(spark, args)).roll_back())
+
+
+def publish(spark: SparkSession, args: Namespace) -> None:
+    """Name the raw table, the staging views and the current marts in Spark's catalog."""
+    publishing.publish(_warehouse(spark, args), args.target, args.expected_movies)
+    _show(publishing.describe_target(spark, args.target).drop("column_names"))
+
+
+def report(spark: SparkSession, args: Namespace) -> None:
+    """Store ready-made reports from the star schema alone, and show their control totals."""
+    _show(control_totals(store_reports(_warehouse(spark, args), args.names)))
+
+
+def correct(spark: SparkSession, args: Namespace) -> None:
+    """Carry corrections through the published star schema, keeping all keys."""
+    warehouse = _warehouse(spark, args)
+    updates = spark.read.schema(SCHEMAS["movie_updates"]).parquet(args.updates)
+    before = layers.read_marts(warehouse)
+    _show(compare_builds(before, refresh_star(warehouse, updates, args.run_time)))
+
+
+def drift(spark: SparkSession, args: Namespace) -> None:
+    """Compare the distributions in CSV files with those in the raw table, without loading them."""
+    delivered = loading.raw_rows(csv_files.read_csv_lines(spark, args.csv))
+    sides = loading.read_raw_table(_warehouse(spark, args)), delivered
+    _show(column_drift(*map(staging.clean_movies, sides)))
+
+
 def test(spark: SparkSession, args: Namespace) -> int:
     """Run the data tests on what is stored."""
     warehouse = _warehouse(spark, args)
@@ -148,6 +192,11 @@ def _query_named(name: str) -> Query:
 OPTIONS = {
     "--warehouse": {"required": True, "help": "the folder of the stored tables"},
     "--csv": {"required": True, "help": "a CSV file, a folder of them, or a glob"},
+    "--source": {"required": True, "help": "the folder of the delivered files"},
+    "--landing": {"help": "the folder of the landed files; by default the last upload's"},
+    "--record": {"help": "Parquet rows of name and source_bytes; by default the last upload's"},
+    "--target": {"default": "reelmart", "help": "the schemas' prefix; default: %(default)s"},
+    "--names": {"nargs": "+", "default": list(REPORTS), "choices": REPORTS, "help": "default: all"},
     "--run-time": {"type": datetime.fromisoformat, "help": "an ISO time in UTC; by default now"},
     "--expected-movies": {"type": int, "default": EXPECTED_MOVIES, "help": "default: %(default)s"},
     "--output": {"help": "write the whole result to this new Parquet folder instead of showing it"},
@@ -166,10 +215,16 @@ OPTIONS = {
 BUILD_OPTIONS = ("--warehouse", "--run-time", "--expected-movies")
 COMMANDS: dict[Callable[[SparkSession, Namespace], int | None], tuple[str, ...]] = {
     refresh: ("--csv", *BUILD_OPTIONS),
-    audit: ("--csv",),
+    upload: ("--source", "--warehouse", "--run-time"),
+    audit: ("--warehouse", "--landing", "--record"),
+    drift: ("--csv", "--warehouse"),
     load: ("--csv", "--warehouse", "--run-time"),
     stage: BUILD_OPTIONS,
     marts: ("--warehouse", "--run-time"),
+    rollback: ("--warehouse",),
+    publish: ("--warehouse", "--target", "--expected-movies"),
+    report: ("--warehouse", "--names"),
+    correct: ("--updates", "--warehouse", "--run-time"),
     test: BUILD_OPTIONS,
     sql: ("statement", *BUILD_OPTIONS, "--output"),
     snapshot: ("--warehouse", "--run-time", "--keep"),
@@ -189,7 +244,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session()
     try:
         return args.command(spark, args) or 0
-    except (FileNotFoundError, RetriesExhausted) as error:
+    except (FileNotFoundError, RetriesExhausted, RunSuperseded) as error:
         log.error("%s", error)
         return FAILED
 
@@ -223,6 +278,16 @@ def _raw_and_staging(spark: SparkSession, args: Namespace) -> layers.Relations:
     return {loading.RAW_TABLE: raw, **layers.staging_relations(cleaned, args.expected_movies)}
 
 
+def _verify(folder: str, record: str, warehouse: Warehouse) -> None:
+    outcomes = uploads.verify_landing(folder, warehouse.spark.read.parquet(record), warehouse)
+    _show_statuses(outcomes, warehouse.location(uploads.OUTCOME))
+
+
+def _show_statuses(files: DataFrame, location: str) -> None:
+    _show(files.groupBy("status").count().orderBy("status"))
+    log.info("The outcome of every file is in %s", location)
+
+
 def _show(result: DataFrame, output: str | None = None) -> None:
     if output:
         result.write.parquet(output)

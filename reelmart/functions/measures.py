@@ -30,6 +30,12 @@ class Ladder:
             label = label.when(value >= bound, name)
         return label.otherwise(self.below)
 
+    def sql(self, value: str) -> str:
+        """The same for an SQL expression."""
+        rungs = " ".join(f"WHEN {value} >= {bound}D THEN '{name}'" for bound, name in self.rungs)
+        missing = self.missing or self.below
+        return f"CASE WHEN {value} IS NULL THEN '{missing}' {rungs} ELSE '{self.below}' END"
+
     @property
     def labels(self) -> tuple[str, ...]:
         """Every label that the ladder can give."""

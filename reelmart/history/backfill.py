@@ -10,7 +10,7 @@ from reelmart.functions.clock import in_utc, stamp
 from reelmart.history.changes import SNAPSHOT
 from reelmart.plans.inputs import FACT_INPUTS
 from reelmart.plans.marts import performance_measures
-from reelmart.plans.staging import select_movies
+from reelmart.plans.staging import has_keys, select_movies
 from reelmart.sources.warehouse import Warehouse
 
 FACT_HISTORY = "fact_movie_snapshots"
@@ -22,22 +22,26 @@ def backfill_fact(
 ) -> DataFrame:
     """Build and store the fact of the snapshots at the times in `only`, or of all of them.
 
-    Rows of other snapshots stay as they are. Returns the whole stored table.
+    Rows of other snapshots stay as they are. A snapshot that no longer has a movie is emptied, and
+    one that `snapshots` doesn't hold is refused. Returns the whole stored table.
     """
-    movies = select_movies(snapshots, *FACT_INPUTS, within=[SNAPSHOT])
-    fact = performance_measures(movies, SNAPSHOT)
-    if only is None:
-        # Rebalancing gives each snapshot few, well-sized files, and splits a very large one.
-        named = fact.withColumn(PARTITION, F.translate(F.col(SNAPSHOT).cast("string"), " -:", "_"))
-        writer = named.hint("rebalance", PARTITION).write.partitionBy(PARTITION)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(
-            warehouse.path(FACT_HISTORY), mode="overwrite"
-        )
-    else:
-        # Writing the partition itself also empties it if the snapshot no longer has a movie.
-        for taken_at in only:
-            partition = f"{FACT_HISTORY}/{PARTITION}={_partition_name(in_utc(taken_at))}"
-            warehouse.replace(partition, fact.filter(F.col(SNAPSHOT) == stamp(taken_at)))
+    if only is not None:
+        only = set(map(in_utc, only))
+        snapshots = snapshots.filter(F.col(SNAPSHOT).isin([stamp(taken_at) for taken_at in only]))
+    has_movies = dict(snapshots.groupBy(SNAPSHOT).agg(F.some(has_keys())).collect())
+    if absent := (only or set()) - set(has_movies):
+        raise FileNotFoundError(f"The input holds no snapshot taken at {min(absent)}")
+
+    fact = performance_measures(select_movies(snapshots, *FACT_INPUTS, within=[SNAPSHOT]), SNAPSHOT)
+    # Rebalancing gives each snapshot few, well-sized files, and splits a very large one.
+    named = fact.withColumn(PARTITION, F.translate(F.col(SNAPSHOT).cast("string"), " -:", "_"))
+    writer = named.hint("rebalance", PARTITION).write.partitionBy(PARTITION)
+    writer.option("partitionOverwriteMode", "dynamic").parquet(
+        warehouse.path(FACT_HISTORY), mode="overwrite"
+    )
+    for taken_at in (taken_at for taken_at, filled in has_movies.items() if not filled):
+        partition = f"{FACT_HISTORY}/{PARTITION}={_partition_name(taken_at)}"
+        warehouse.write_folder(partition, fact.limit(0))
     return warehouse.read_folder(FACT_HISTORY, fact.schema).select(*fact.columns)
 
 

@@ -5,12 +5,19 @@ from typing import NamedTuple, Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.incremental.updates import EDIT_ORDER, winning_updates
+from reelmart.incremental.updates import newer_updates, unedited, winning_updates
+from reelmart.ingest.loading import RAW_TABLE
 from reelmart.plans.staging import MOVIE_COLUMNS, MOVIE_KEY, select_movies
+from reelmart.sources.scratch import Scratch
 from reelmart.sources.versioned import VersionedTable
 from reelmart.sources.warehouse import Warehouse
 
 
+def corrected_tables(warehouse: Warehouse) -> Warehouse:
+    """Where the corrections to the present full load go. A new load thus starts them afresh."""
+    return warehouse.within(f"corrected/load-{warehouse.version(RAW_TABLE)}")
+
+
 class Revision(NamedTuple):
     """What one merge did: the movies' rows that it took out, and those that it put in."""
 
@@ -26,27 +33,19 @@ class Catalogue:
     """
 
     def __init__(self, warehouse: Warehouse):
-        self.table = VersionedTable(warehouse, "movies_current", MOVIE_KEY)
+        self.table = VersionedTable(corrected_tables(warehouse), "movies_current", MOVIE_KEY)
 
     def create_if_absent(self, raw: DataFrame) -> Self:
         """Start from the cleaned raw table, unless the catalogue is already stored."""
         if self.table.latest_version() is None:
-            unedited = {
-                "changed_at": F.lit(None).cast("timestamp_ntz"),
-                "update_id": F.lit(None).cast("bigint"),
-                "is_deleted": F.lit(False),
-            }
-            self.table.replace(select_movies(raw, *MOVIE_COLUMNS).withColumns(unedited))
+            self.table.replace(unedited(select_movies(raw, *MOVIE_COLUMNS)))
         return self
 
     def merge(self, updates: DataFrame) -> int:
         """Store the updates that are newer than their movie's last edit; return the new version."""
-        edit, winners = F.struct(*EDIT_ORDER), winning_updates(updates)
-        edited = self.table.read(only=winners).filter(F.isnotnull("update_id"))
-        last_edits = edited.select(*MOVIE_KEY, edit.alias("last_edit"))
-        compared = winners.join(last_edits, list(MOVIE_KEY), "left")
-        newer = compared.filter(F.isnull("last_edit") | (edit > F.col("last_edit")))
-        return self.table.upsert(newer.drop("last_edit"))
+        with Scratch(updates.sparkSession) as scratch:
+            winners = scratch.spill(winning_updates(updates))
+            return self.table.upsert(newer_updates(winners, self.table.read(only=winners)))
 
     def movies(self, version: int | None = None) -> DataFrame:
         """The movies now, or after a given version, with the `update_id` that last set each."""

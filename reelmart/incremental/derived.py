@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from reelmart.incremental.catalogue import Catalogue, Revision
+from reelmart.incremental.catalogue import Catalogue, Revision, corrected_tables
 from reelmart.sources.versioned import VersionedTable
 from reelmart.sources.warehouse import Warehouse
 
@@ -17,7 +17,7 @@ class DerivedTable(ABC):
     """
 
     def __init__(self, warehouse: Warehouse, name: str, keys: Sequence[str]):
-        self._table = VersionedTable(warehouse, f"{name}_current", keys)
+        self._table = VersionedTable(corrected_tables(warehouse), f"{name}_current", keys)
 
     def catch_up(self, catalogue: Catalogue) -> None:
         """Build the table if it is absent; otherwise apply the merges that it hasn't seen."""

@@ -6,8 +6,11 @@ from reelmart.incremental.attributes import GrowingDimension, RevisableBridge
 from reelmart.incremental.catalogue import Catalogue
 from reelmart.incremental.derived import DerivedTable, merge_and_follow
 from reelmart.incremental.fact import RevisableFact
+from reelmart.incremental.star import compare_builds, refresh_star
 from reelmart.plans.inputs import read_raw
+from reelmart.plans.layers import store_marts
 from reelmart.plans.marts import ACTOR
+from reelmart.plans.staging import clean_movies
 from reelmart.sources.tables import read_table
 from reelmart.sources.warehouse import Warehouse, fresh_warehouse
 
@@ -41,6 +44,14 @@ def incremental_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact.read()
 
 
+def incremental_star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the corrections through all thirteen stored marts; the rows each gains and loses."""
+    warehouse = fresh_warehouse(spark)
+    before = store_marts(clean_movies(read_raw(spark, data_dir)), warehouse)
+    after = refresh_star(warehouse, read_table(spark, data_dir, "movie_updates"))
+    return compare_builds(before, after)
+
+
 def _merge(warehouse: Warehouse, data_dir: str, *derived: DerivedTable) -> int:
     spark = warehouse.spark
     catalogue = Catalogue(warehouse).create_if_absent(read_raw(spark, data_dir))

@@ -18,6 +18,24 @@ def winning_updates(updates: DataFrame) -> DataFrame:
     return keep_best(edits, MOVIE_KEY, list(map(F.desc, EDIT_ORDER)))
 
 
+def unedited(movies: DataFrame) -> DataFrame:
+    """The movies with the columns that remember a last edit, of which they have had none."""
+    return movies.selectExpr(
+        "*",
+        "CAST(NULL AS timestamp_ntz) AS changed_at",
+        "CAST(NULL AS bigint) AS update_id",
+        "false AS is_deleted",
+    )
+
+
+def newer_updates(winners: DataFrame, movies: DataFrame) -> DataFrame:
+    """The winning updates that were made after their movie's last edit."""
+    edit = F.struct(*EDIT_ORDER)
+    last_edits = movies.filter(F.isnotnull("update_id")).select(*MOVIE_KEY, edit.alias("last_edit"))
+    compared = winners.join(last_edits, list(MOVIE_KEY), "left")
+    return compared.filter(F.isnull("last_edit") | (edit > F.col("last_edit"))).drop("last_edit")
+
+
 def apply_updates(movies: DataFrame, updates: DataFrame) -> DataFrame:
     """The movies, in their own columns, as the updates would leave them. Nothing is stored."""
     winners = winning_updates(updates)

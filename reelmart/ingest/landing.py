@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.clock import in_utc
 from reelmart.functions.delimited import null_if_token
-from reelmart.sources.filesystem import total_bytes
+from reelmart.ingest.csv_files import read_csv_lines
+from reelmart.ingest.loading import is_data_line
+from reelmart.operators.numbering import POSITION_MASK
+from reelmart.sources.filesystem import change_suffix, total_bytes
 from reelmart.sources.schemas import DATA_COLUMNS, DATA_FIELDS
 from reelmart.sources.warehouse import Warehouse
 
@@ -26,26 +29,24 @@ SNAPSHOT_ROWS_PER_FILE = 1_000_000
 def land_delivery(lines: DataFrame, warehouse: Warehouse) -> int:
     """Land the delivered lines in place of the previous delivery and return how many they are.
 
-    Every line is written as it came, headers too, behind two more CSV fields: its file and its
-    line number. Thousands of tiny files and a single huge one thus both land, without a shuffle,
-    as evenly sized splittable files in which a bad line can still be traced to its source.
+    Each task writes the data lines that it holds, as they came, to an ordinary CSV file under one
+    header. Thousands of tiny files and a single huge one thus both land as evenly sized files,
+    without a shuffle. To keep the delivered files themselves, use `upload.upload_folder`.
     """
-    landed = Observation()
-    text = lines.select(F.concat_ws(",", "file_id", "line_no", "line"))
-    writer = text.observe(landed, F.count("*").alias("lines")).write.mode("overwrite")
-    writer.text(warehouse.path(DELIVERY), lineSep="\n")
+    landed, folder = Observation(), warehouse.path(DELIVERY)
+    opens_file = F.monotonically_increasing_id().bitwiseAND(POSITION_MASK) == 0
+    header = F.when(opens_file, F.lit([",".join(DATA_COLUMNS)])).otherwise(F.array())
+    data = F.when(is_data_line(), F.array("line")).otherwise(F.array())
+    counted = lines.observe(landed, F.count("*").alias("lines"))
+    text = counted.select(F.concat(header, data).alias("text")).select(F.explode("text"))
+    text.write.mode("overwrite").text(folder, compression="none", lineSep="\n")
+    change_suffix(warehouse.spark, folder, ".txt", ".csv")
     return landed.get["lines"]
 
 
 def read_delivery(warehouse: Warehouse) -> DataFrame:
-    """(file_id, line_no, line) of the landed delivery."""
-    text = warehouse.spark.read.text(warehouse.path(DELIVERY), lineSep="\n")
-    parts = F.col("parts")
-    return text.select(F.split("value", ",", 3).alias("parts")).select(
-        parts[0].cast("bigint").alias("file_id"),
-        parts[1].cast("bigint").alias("line_no"),
-        parts[2].alias("line"),
-    )
+    """(file_id, line_no, line) of the landed files."""
+    return read_csv_lines(warehouse.spark, warehouse.path(DELIVERY))
 
 
 @dataclass(frozen=True)

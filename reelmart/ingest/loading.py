@@ -101,8 +101,9 @@ def reload_raw_table(
 
 
 def read_raw_table(warehouse: Warehouse) -> DataFrame:
-    """The raw table as the last load left it."""
-    return warehouse.read(RAW_TABLE, SCHEMAS[RAW_TABLE])
+    """The rows of the last full load, and those that a stream has appended since."""
+    reader = warehouse.spark.read.schema(SCHEMAS[RAW_TABLE])
+    return reader.parquet(warehouse.location(RAW_TABLE), recursiveFileLookup=True)
 
 
 def quarantine(lines: DataFrame, warehouse: Warehouse) -> DataFrame:

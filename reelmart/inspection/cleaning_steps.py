@@ -8,7 +8,7 @@ from reelmart.plans.classes import UNKNOWN
 from reelmart.plans.inputs import read_movies, read_raw
 from reelmart.plans.queries import stg_movies_cleaned, stg_movies_enriched
 from reelmart.plans.staging import AMOUNTS, LISTS, MOVIE_KEY, fill_amounts, has_keys, tidy_entries
-from reelmart.quality.report import has_rating_off_scale
+from reelmart.quality.report import SCALES, on_scale
 
 
 def rows_with_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def split_casts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def implausible_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows that pass cleaning with a rating off its scale or a negative amount."""
-    implausible = has_rating_off_scale() | (F.least(*AMOUNTS) < 0)
+    implausible = ~F.least(*map(on_scale, SCALES)) | (F.least(*AMOUNTS) < 0)
     return read_raw(spark, data_dir).filter(has_keys() & implausible)
 
 

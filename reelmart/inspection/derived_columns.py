@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmart.plans.inputs import FACT_INPUTS, read_fact, read_movies
+from reelmart.plans.inputs import FACT_INPUTS, read_fact, read_movies, read_years
 from reelmart.plans.marts import time_dimension
 from reelmart.plans.staging import MOVIE_KEY, RATINGS, classify_movies
 
@@ -97,7 +97,7 @@ def _movies(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 
 
 def _years(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
-    return time_dimension(read_movies(spark, data_dir, "release_year")).select("year", column)
+    return time_dimension(read_years(spark, data_dir)).select("year", column)
 
 
 def _facts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

@@ -6,6 +6,7 @@ partitioned rows are checkpointed: both passes, and any retried task, see the sa
 """
 
 import json
+from collections import Counter
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmart.functions import ColumnOrName
-from reelmart.sources.scratch import checkpoint
+from reelmart.sources.scratch import checkpoint, spill
 
 # `monotonically_increasing_id` keeps the position within the partition in its lower 33 bits.
 POSITION_MASK = (1 << 33) - 1
@@ -29,6 +30,22 @@ def number_rows(
     return ranges.select(number.alias(name), *rows.columns)
 
 
+def number_within(
+    rows: DataFrame, group: str, order: Sequence[ColumnOrName], name: str
+) -> DataFrame:
+    """`number_rows`, starting again at 1 for each of the few values of the text column `group`."""
+    position = F.monotonically_increasing_id().bitwiseAND(POSITION_MASK)
+    ranges = spill(_in_ranges(rows, [group, *order]).withColumn("_position", position))
+    runs = ranges.groupBy(group, "_range").agg(F.min("_position"), F.count("*")).collect()
+    shifts, so_far = {}, Counter()
+    for value, index, first, size in sorted(runs):
+        shifts[f"{index} {value}"] = so_far[value] + 1 - first
+        so_far[value] += size
+    shift = F.from_json(F.lit(json.dumps(shifts)), "map<string, bigint>")
+    number = F.col("_position") + shift[F.concat_ws(" ", "_range", group)]
+    return ranges.select(number.alias(name), *rows.columns)
+
+
 def running_total(
     rows: DataFrame, order: Sequence[ColumnOrName], amount: str, name: str
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.plans.marts import performance_measures
-from reelmart.plans.staging import AMOUNTS, MOVIE_KEY, RATINGS, select_movies
+from reelmart.plans.staging import AMOUNTS, MOVIE_KEY, RATINGS, has_keys, select_movies
 from reelmart.sources.tables import read_table
 
 FACT_INPUTS = ("movie_id", *MOVIE_KEY, *RATINGS, *AMOUNTS)
@@ -19,6 +19,11 @@ def read_movies(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return select_movies(read_raw(spark, data_dir), *columns)
 
 
+def read_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The movies' years, with repeats. Duplicates share their year, so they needn't be removed."""
+    return read_raw(spark, data_dir).filter(has_keys()).selectExpr("year AS release_year")
+
+
 def read_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact without its audit column. None of the five lists is read."""
     return performance_measures(read_movies(spark, data_dir, *FACT_INPUTS))

@@ -1,6 +1,8 @@
 """Building whole layers: the three staging views and the thirteen mart tables."""
 
-from collections.abc import Callable, Mapping
+from collections import ChainMap
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from functools import partial, reduce
 
@@ -13,12 +15,16 @@ from reelmart.plans import marts, staging
 from reelmart.plans.marts import ATTRIBUTES, Attribute
 from reelmart.quality.report import EXPECTED_MOVIES, quality_report
 from reelmart.session import side_by_side
+from reelmart.sources.releases import Releases
 from reelmart.sources.tables import constant_rows
 from reelmart.sources.warehouse import Warehouse
 
 Relations = Mapping[str, DataFrame]
 TableBuilder = Callable[[DataFrame, datetime], DataFrame]
 
+# Each build also keeps the cleaned movies that it was made from.
+SOURCE_MOVIES = "source_movies"
+
 
 def staging_relations(cleaned: DataFrame, expected_movies: int = EXPECTED_MOVIES) -> Relations:
     """The staging layer by name. Nothing is computed until a relation is read."""
@@ -37,48 +43,90 @@ def publish_views(relations: Relations) -> Relations:
     return {name: rows.sparkSession.table(name) for name, rows in relations.items()}
 
 
+def star_releases(warehouse: Warehouse) -> Releases:
+    """The builds of the warehouse's star schema."""
+    return Releases(warehouse, "star")
+
+
+def current_build(warehouse: Warehouse) -> Warehouse:
+    """The tables of the published build, which stay readable whatever is published later."""
+    releases = star_releases(warehouse)
+    return releases.tables(releases.current())
+
+
+@contextmanager
+def new_build(
+    warehouse: Warehouse, run_time: datetime, label: str | None = None
+) -> Iterator[Warehouse]:
+    """An empty build to store tables in, which is published if the block ends without an error."""
+    releases = star_releases(warehouse)
+    build = releases.new_build(label or f"{run_time:%Y%m%d_%H%M%S}")
+    yield releases.tables(build)
+    releases.publish(build)
+
+
+def store_mart(build: Warehouse, name: str, rows: DataFrame) -> DataFrame:
+    """Store one mart table, with each file in the table's row order."""
+    return build.replace(name, rows.sortWithinPartitions(*marts.ROW_ORDER[name]))
+
+
 def store_attribute(
-    cleaned: DataFrame, attribute: Attribute, warehouse: Warehouse, run_time: datetime
+    build: Warehouse, attribute: Attribute, members: DataFrame, movies: DataFrame, at: datetime
 ) -> Relations:
     """Store a lookup dimension, and then the bridge keyed by what was stored."""
-    members = marts.lookup_dimension(cleaned, attribute, run_time)
-    members = warehouse.replace(attribute.dimension, members)
-    links = warehouse.replace(attribute.bridge, marts.bridge(cleaned, members, attribute, run_time))
+    members = store_mart(build, attribute.dimension, members)
+    links = store_mart(build, attribute.bridge, marts.bridge(movies, members, attribute, at))
     return {attribute.dimension: members, attribute.bridge: links}
 
 
 def store_marts(
-    cleaned: DataFrame, warehouse: Warehouse, run_time: datetime | None = None
+    cleaned: DataFrame,
+    warehouse: Warehouse,
+    run_time: datetime | None = None,
+    label: str | None = None,
 ) -> Relations:
-    """Replace the thirteen mart tables and return them as stored.
+    """Build the thirteen mart tables, publish them all at once, and return them as stored.
 
-    Every table reads its own few columns of `cleaned`, which should therefore be spilled.
+    After a failure at any table, readers still get the whole earlier build.
     """
-    run_time = in_utc(run_time)
+    run_time, spark = in_utc(run_time), warehouse.spark
+    with new_build(warehouse, run_time, label) as build:
+        movies = build.replace(SOURCE_MOVIES, cleaned)
 
-    def store(name: str, build: TableBuilder, movies: DataFrame) -> Relations:
-        return {name: warehouse.replace(name, build(movies, run_time))}
+        def store(name: str, make: TableBuilder, rows: DataFrame) -> Relations:
+            return {name: store_mart(build, name, make(rows, run_time))}
 
-    jobs = [partial(store_attribute, cleaned, item, warehouse, run_time) for item in ATTRIBUTES] + [
-        partial(store, "dim_movies", marts.movie_dimension, staging.enrich_movies(cleaned)),
-        partial(store, "dim_time", marts.time_dimension, cleaned),
-        partial(store, "fact_movie_performance", marts.performance_fact, cleaned),
-    ]
-    parts = side_by_side(warehouse.spark, jobs)
-    return {name: rows for part in parts for name, rows in part.items()}
+        def store_attributes() -> Relations:
+            dimensions = marts.lookup_dimensions(movies, run_time).items()
+            jobs = [partial(store_attribute, build, *each, movies, run_time) for each in dimensions]
+            return ChainMap(*side_by_side(spark, jobs))
+
+        jobs = [
+            store_attributes,
+            partial(store, "dim_movies", marts.movie_dimension, staging.enrich_movies(movies)),
+            partial(store, "dim_time", marts.time_dimension, movies),
+            partial(store, "fact_movie_performance", marts.performance_fact, movies),
+        ]
+        tables = ChainMap(*side_by_side(spark, jobs))
+    return {name: tables[name] for name in marts.MART_TABLES}
 
 
 def read_marts(warehouse: Warehouse) -> Relations:
-    """The thirteen mart tables of an earlier build."""
-    jobs = [partial(warehouse.read, name) for name in marts.MART_TABLES]
-    return dict(zip(marts.MART_TABLES, side_by_side(warehouse.spark, jobs), strict=True))
+    """The thirteen mart tables of the published build."""
+    return read_tables(current_build(warehouse), marts.MART_TABLES)
+
+
+def read_tables(build: Warehouse, names: Sequence[str]) -> Relations:
+    """Several stored tables by name."""
+    jobs = [partial(build.read, name) for name in names]
+    return dict(zip(names, side_by_side(build.spark, jobs), strict=True))
 
 
 def row_counts(relations: Relations) -> DataFrame:
     """(relation, row_count) for every relation, empty ones included."""
     counted = union_all(rows.select(_label(name)) for name, rows in relations.items())
     counts = counted.groupBy("relation").agg(F.count("*").alias("row_count"))
-    return _for_every(relations, counts)
+    return for_every(relations, counts)
 
 
 def key_counts(tables: Relations) -> DataFrame:
@@ -91,7 +139,7 @@ def key_counts(tables: Relations) -> DataFrame:
     counts = keys.groupBy("relation").agg(
         F.count("*").alias("row_count"), F.count_distinct("a", "b").alias("distinct_keys")
     )
-    return _for_every(tables, counts)
+    return for_every(tables, counts)
 
 
 def staging_balance(raw: DataFrame, views: Relations) -> DataFrame:
@@ -121,7 +169,8 @@ def _label(name: str) -> Column:
     return F.lit(name).alias("relation")
 
 
-def _for_every(relations: Relations, counts: DataFrame) -> DataFrame:
+def for_every(relations: Relations, counts: DataFrame) -> DataFrame:
+    """The counts by `relation`, with zeros for the relations that have none."""
     names = ({"relation": name} for name in relations)
     listed = constant_rows(counts.sparkSession, names, "relation string")
     return listed.join(counts, "relation", "left").fillna(0)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from reelmart.functions.clock import stamp
 from reelmart.functions.measures import count_present, decade, flag, per_unit
 from reelmart.operators.dimensional import attach_keys, number_members
-from reelmart.operators.reshape import explode_names
+from reelmart.operators.numbering import number_within
+from reelmart.operators.reshape import explode_lists, explode_names
 from reelmart.plans import classes
 from reelmart.plans.staging import MOVIE_KEY, RATINGS, fill_amounts
 from reelmart.sources.scratch import spill
@@ -58,6 +59,14 @@ MART_TABLES = (
     *(attribute.bridge for attribute in ATTRIBUTES),
     "fact_movie_performance",
 )
+# The order of each table's rows within its files, which lets lookups skip row groups.
+ROW_ORDER = {
+    "dim_movies": ("movie_id",),
+    "dim_time": ("year",),
+    **{attribute.dimension: (attribute.name,) for attribute in ATTRIBUTES},
+    **{attribute.bridge: ("movie_id", attribute.key) for attribute in ATTRIBUTES},
+    "fact_movie_performance": ("movie_id",),
+}
 
 
 def movie_dimension(enriched: DataFrame, run_time: datetime | None = None) -> DataFrame:
@@ -114,6 +123,22 @@ def lookup_dimension(
     return members.withColumn("dim_created_at", stamp(run_time))
 
 
+def lookup_dimensions(
+    movies: DataFrame, run_time: datetime | None = None
+) -> dict[Attribute, DataFrame]:
+    """`lookup_dimension` for all five attributes, from one numbering of all their names."""
+    names = explode_lists(movies, [], DIMENSION_LISTS, "dimension", "name").distinct()
+    numbered = number_within(names, "dimension", ["name"], "key")
+    return {
+        attribute: numbered.filter(F.col("dimension") == attribute.dimension).select(
+            F.col("key").alias(attribute.key),
+            F.col("name").alias(attribute.name),
+            stamp(run_time).alias("dim_created_at"),
+        )
+        for attribute in ATTRIBUTES
+    }
+
+
 def bridge(
     movies: DataFrame, dimension: DataFrame, attribute: Attribute, run_time: datetime | None = None
 ) -> DataFrame:

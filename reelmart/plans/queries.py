@@ -6,12 +6,13 @@ Those that store tables do so in a fresh warehouse in the cluster's shared folde
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmart.functions.clock import in_utc
-from reelmart.plans import layers, marts, staging
-from reelmart.plans.inputs import FACT_INPUTS, read_movies, read_raw
+from reelmart.ingest.loading import RAW_TABLE
+from reelmart.plans import layers, marts, publishing, staging
+from reelmart.plans.inputs import FACT_INPUTS, read_movies, read_raw, read_years
 from reelmart.plans.refresh import DailyRefresh
-from reelmart.sources.scratch import checkpoint, spill
-from reelmart.sources.tables import read_table
-from reelmart.sources.warehouse import fresh_warehouse
+from reelmart.sources.scratch import checkpoint
+from reelmart.sources.tables import constant_rows, read_table
+from reelmart.sources.warehouse import Warehouse, fresh_warehouse
 
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,10 +32,22 @@ def build_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the thirteen mart tables; rows and distinct keys of each."""
     run_time = in_utc()
-    cleaned = spill(staging.clean_movies(read_raw(spark, data_dir), run_time))
+    cleaned = staging.clean_movies(read_raw(spark, data_dir), run_time)
     return layers.key_counts(layers.store_marts(cleaned, fresh_warehouse(spark), run_time))
 
 
+def publish_warehouse(
+    spark: SparkSession, data_dir: str, location: str | None = None, target: str = "reelmart"
+) -> DataFrame:
+    """Store the raw table and the marts and name them in the catalog; what a new session finds."""
+    warehouse = Warehouse(spark, location) if location else fresh_warehouse(spark)
+    raw, run_time = warehouse.replace(RAW_TABLE, read_raw(spark, data_dir)), in_utc()
+    layers.store_marts(staging.clean_movies(raw, run_time), warehouse, run_time)
+    publishing.publish(warehouse, target)
+    found = publishing.describe_target(spark.newSession(), target)
+    return constant_rows(spark, (row.asDict() for row in found.collect()), found.schema)
+
+
 def stg_movies_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best-ranked entry of each movie, with title and lists cleaned."""
     return staging.clean_movies(read_raw(spark, data_dir))
@@ -49,19 +62,18 @@ def dim_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the movie dimension."""
     run_time = in_utc()
     enriched = staging.enrich_movies(staging.clean_movies(read_raw(spark, data_dir), run_time))
-    return fresh_warehouse(spark).replace("dim_movies", marts.movie_dimension(enriched, run_time))
+    return _store(spark, "dim_movies", marts.movie_dimension(enriched, run_time))
 
 
 def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the year dimension. Duplicates share their year, so they needn't be removed first."""
-    entries = staging.tidy_entries(read_raw(spark, data_dir).filter(staging.has_keys()))
-    return fresh_warehouse(spark).replace("dim_time", marts.time_dimension(entries))
+    """Store the year dimension."""
+    return _store(spark, "dim_time", marts.time_dimension(read_years(spark, data_dir)))
 
 
 def fact_movie_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact: ratings, takings, ratios, flags and completeness per movie."""
     fact = marts.performance_fact(read_movies(spark, data_dir, *FACT_INPUTS))
-    return fresh_warehouse(spark).replace("fact_movie_performance", fact)
+    return _store(spark, "fact_movie_performance", fact)
 
 
 def dim_genres(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,12 +126,17 @@ def bridge_movie_language(spark: SparkSession, data_dir: str) -> DataFrame:
     return _store_bridge(spark, data_dir, marts.LANGUAGE)
 
 
+def _store(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    return layers.store_mart(fresh_warehouse(spark), name, rows)
+
+
 def _store_dimension(spark: SparkSession, data_dir: str, attribute: marts.Attribute) -> DataFrame:
     members = marts.lookup_dimension(read_movies(spark, data_dir, attribute.source), attribute)
-    return fresh_warehouse(spark).replace(attribute.dimension, members)
+    return _store(spark, attribute.dimension, members)
 
 
 def _store_bridge(spark: SparkSession, data_dir: str, attribute: marts.Attribute) -> DataFrame:
     movies = checkpoint(read_movies(spark, data_dir, "movie_id", attribute.source))
-    stored = layers.store_attribute(movies, attribute, fresh_warehouse(spark), in_utc())
+    members = marts.lookup_dimension(movies, attribute, run_time := in_utc())
+    stored = layers.store_attribute(fresh_warehouse(spark), attribute, members, movies, run_time)
     return stored[attribute.bridge]

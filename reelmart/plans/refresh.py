@@ -2,7 +2,8 @@
 
 When to start it is the scheduler's business. The job only makes starting it *again* safe: it
 notes each task's starts and outcome in the warehouse, under the run time, and a second start
-with the same run time carries on where the first one stopped.
+with the same run time carries on where the first one stopped. It refuses to if another run has
+meanwhile replaced what the finished tasks stored.
 """
 
 import json
@@ -21,28 +22,38 @@ from reelmart.plans import layers, staging
 from reelmart.quality import suite
 from reelmart.quality.report import EXPECTED_MOVIES
 from reelmart.sources.filesystem import create_file, matching_paths
-from reelmart.sources.scratch import spill
 from reelmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 MAX_ATTEMPTS = 2
+CLEANED = "stg_movies_cleaned"
+STORED_TABLES = {"load": loading.RAW_TABLE, "staging": CLEANED, "tests": suite.OUTCOME_TABLE}
 
 
 class RetriesExhausted(RuntimeError):
     """A task has failed its retry too. Fix the cause and start a run with a new run time."""
 
 
+class RunSuperseded(RuntimeError):
+    """What a stopped run had stored has been replaced since. Start a run with a new run time."""
+
+
 class RunLog:
     """The starts and outcomes of one run's tasks, each a small JSON file that is never changed."""
 
     def __init__(self, warehouse: Warehouse, run_time: datetime):
         self._spark = warehouse.spark
-        self._folder = warehouse.path(f"runs/{run_time:%Y%m%d_%H%M%S_%f}")
+        self.run_id = f"{run_time:%Y%m%d_%H%M%S_%f}"
+        self._folder = warehouse.path(f"runs/{self.run_id}")
+
+    def is_finished(self, task: str) -> bool:
+        """Whether a start of this run has finished the task."""
+        return self._count(task, "finished") > 0
 
     def run_once(self, task: str, work: Callable[[], int]) -> None:
         """Do the work, which returns its measure, unless an earlier start has finished it."""
-        if self._count(task, "finished"):
+        if self.is_finished(task):
             log.info("Task %s is already finished", task)
             return
         attempt = self._count(task, "started") + 1
@@ -93,6 +104,7 @@ class DailyRefresh:
 
         A failing task stops the run. Bad lines and failing data tests don't.
         """
+        self._check_ownership()
         self.run_log.run_once("land", self._land)
         self.run_log.run_once("load", self._load)
         self.run_log.run_once("staging", self._publish_staging)
@@ -108,28 +120,50 @@ class DailyRefresh:
         return layers.row_counts(self._published).join(failures, "relation", "left").fillna(0)
 
     def _land(self) -> int:
-        return landing.land_delivery(self.delivery(), self.warehouse)
+        return self._sign("land", landing.land_delivery(self.delivery(), self.warehouse))
 
     def _load(self) -> int:
         lines = landing.read_delivery(self.warehouse)
-        return loading.reload_raw_table(lines, self.warehouse, self.run_time)
+        return self._sign("load", loading.reload_raw_table(lines, self.warehouse, self.run_time))
 
     def _publish_staging(self) -> int:
-        return self._views["stg_movies_cleaned"].count()
+        raw = loading.read_raw_table(self.warehouse)
+        self.warehouse.replace(CLEANED, staging.clean_movies(raw, self.run_time))
+        return self._sign("staging", self._views[CLEANED].count())
 
     def _store_marts(self) -> int:
-        cleaned = self._views["stg_movies_cleaned"]
-        tables = layers.store_marts(spill(cleaned), self.warehouse, self.run_time)
-        return layers.row_counts(tables).agg(F.sum("row_count")).first()[0]
+        tables = layers.store_marts(self._views[CLEANED], self.warehouse, self.run_time)
+        return self._sign("marts", layers.row_counts(tables).agg(F.sum("row_count")).first()[0])
 
     def _test(self) -> int:
         outcomes = suite.store_outcomes(self._published, self.warehouse, self.expected_movies)
-        return suite.failed(outcomes).count()
+        return self._sign("tests", suite.failed(outcomes).count())
+
+    def _output(self, task: str) -> str:
+        """The folder in which readers now find what this kind of task stores."""
+        if task == "land":
+            return self.warehouse.path(landing.DELIVERY)
+        if task == "marts":
+            return layers.current_build(self.warehouse).root
+        return self.warehouse.location(STORED_TABLES[task])
+
+    def _sign(self, task: str, measure: int) -> int:
+        create_file(self.warehouse.spark, f"{self._output(task)}/{self._signature}", "")
+        return measure
+
+    def _check_ownership(self) -> None:
+        for task in filter(self.run_log.is_finished, ("land", "marts", *STORED_TABLES)):
+            if not matching_paths(self.warehouse.spark, self._output(task), self._signature):
+                raise RunSuperseded(f"The output of {task} is no longer that of {self.run_time}")
+
+    @property
+    def _signature(self) -> str:
+        return f"_run_{self.run_log.run_id}"
 
     @cached_property
     def _views(self) -> layers.Relations:
         """Views end with their session, so a resumed run declares them again when it needs them."""
-        cleaned = staging.clean_movies(loading.read_raw_table(self.warehouse), self.run_time)
+        cleaned = self.warehouse.read(CLEANED)
         return layers.publish_views(layers.staging_relations(cleaned, self.expected_movies))
 
     @cached_property

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.clock import in_utc
 from reelmart.incremental.updates import apply_updates
+from reelmart.ingest.loading import raw_rows
 from reelmart.operators.reshape import union_all
 from reelmart.plans import classes, layers, marts, staging
 from reelmart.plans.inputs import FACT_INPUTS, read_movies, read_raw
-from reelmart.quality import checks, profile, report, suite
-from reelmart.sources.scratch import checkpoint, spill
+from reelmart.quality import checks, drift, profile, report, suite
+from reelmart.sources.scratch import checkpoint
 from reelmart.sources.tables import read_table
 from reelmart.sources.warehouse import fresh_warehouse
 
@@ -47,7 +48,7 @@ def staging_test_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_test_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star schema and run its 55 key, relationship and flag tests."""
     run_time = in_utc()
-    cleaned = spill(staging.clean_movies(read_raw(spark, data_dir), run_time))
+    cleaned = staging.clean_movies(read_raw(spark, data_dir), run_time)
     tables = layers.store_marts(cleaned, fresh_warehouse(spark), run_time)
     return suite.evaluate_rules(suite.MART_RULES, tables)
 
@@ -55,14 +56,22 @@ def mart_test_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def all_test_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build staging and the star schema and run all 97 tests."""
     raw, warehouse, run_time = read_raw(spark, data_dir), fresh_warehouse(spark), in_utc()
-    cleaned = spill(staging.clean_movies(raw, run_time))
+    cleaned = staging.clean_movies(raw, run_time)
     tables = layers.store_marts(cleaned, warehouse, run_time)
+    cleaned = layers.current_build(warehouse).read(layers.SOURCE_MOVIES, cleaned.schema)
     relations = {"movies_raw": raw, **layers.staging_relations(cleaned), **tables}
     outcomes = suite.store_outcomes(relations, warehouse)
     log.info("The test suite %s", "passed" if suite.all_passed(outcomes) else "failed")
     return outcomes
 
 
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each column of the delivery is distributed differently from the catalogue's."""
+    delivered = raw_rows(read_table(spark, data_dir, "landing_lines"))
+    new = staging.select_movies(delivered, *drift.DRIFT_COLUMNS)
+    return drift.column_drift(read_movies(spark, data_dir, *drift.DRIFT_COLUMNS), new)
+
+
 def missing_required_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows that lack a required value, once per missing value."""
     return checks.null_values(read_raw(spark, data_dir), suite.REQUIRED_RAW_COLUMNS)

@@ -17,13 +17,18 @@ STATUSES = ("PASS", "FAIL", "INFO")
 REQUIRED_COLUMNS = ("movie_id", "movie_title", "release_year")
 CHECKED_COLUMNS = (*REQUIRED_COLUMNS, "imdb_rating", "rotten_tomatoes_pct")
 
+CATEGORY_ORDER = f"array_position(array{CATEGORIES}, category)"
+STATUS = "if(category = 'Statistics', 'INFO', if(value = expected, 'PASS', 'FAIL'))"
+# Summation noise goes first, or it would decide an exact half.
+ROUNDED_MEAN = "round(round(avg({}), 10), 2)"
+
 
 class Check(NamedTuple):
-    """One line of the report: an aggregate and the value that it should have."""
+    """One line of the report: an SQL aggregate and the value that it should have."""
 
     category: str
     name: str
-    measure: Column
+    measure: str
     expected: float
 
 
@@ -41,51 +46,58 @@ def quality_report(
     cleaned: DataFrame, enriched: DataFrame, expected_movies: int = EXPECTED_MOVIES
 ) -> DataFrame:
     """(category, check_name, value, expected, status), from one pass over each relation."""
-    rows = F.count("*")
-    on_cleaned = [
-        Check("Row Counts", "Total Rows (Cleaned)", rows, expected_movies),
-        *(
-            Check("NULL Checks", f"NULL {name}", F.count_if(F.isnull(name)), 0)
-            for name in REQUIRED_COLUMNS
-        ),
-        Check("Duplicates", "Duplicate movie_id", rows - F.count_distinct("movie_id"), 0),
-        Check("Range Checks", "IMDb Range (0-10)", F.count_if(~on_scale("imdb_rating")), 0),
-        Check("Range Checks", "RT Range (0-100)", F.count_if(~on_scale("rotten_tomatoes_pct")), 0),
-        Check("Statistics", "Min IMDb", F.round(F.min("imdb_rating"), 2), 7),
-        Check("Statistics", "Max IMDb", F.round(F.max("imdb_rating"), 2), 10),
-        Check("Statistics", "Avg IMDb", rounded_mean("imdb_rating"), 8),
-    ]
-    on_enriched = [
-        Check("Row Counts", "Total Rows (Enriched)", rows, expected_movies),
-        Check("Enrichment", "Rating Category", F.count("rating_category"), expected_movies),
-        Check("Enrichment", "Decade Populated", F.count("decade"), expected_movies),
-    ]
-    status = (
-        F.when(F.col("category") == "Statistics", "INFO")
-        .when(F.col("value") == F.col("expected"), "PASS")
-        .otherwise("FAIL")
+    on_cleaned, on_enriched = (
+        rows.selectExpr(f"{_lines(checks)} AS lines").selectExpr("inline(lines)")
+        for rows, checks in zip((cleaned, enriched), _checks(expected_movies))
     )
-    report = _measure(cleaned, on_cleaned).unionByName(_measure(enriched, on_enriched))
-    category_order = F.array_position(F.lit(list(CATEGORIES)), F.col("category"))
-    return report.withColumn("status", status).orderBy(category_order, "check_name")
+    report = on_cleaned.union(on_enriched).selectExpr("*", f"{STATUS} AS status")
+    return report.orderBy(F.expr(CATEGORY_ORDER), "check_name")
+
+
+def report_sql(cleaned: str, enriched: str, expected_movies: int = EXPECTED_MOVIES) -> str:
+    """`quality_report` as a statement over two named relations."""
+    parts = " UNION ALL ".join(
+        f"SELECT inline(lines) FROM (SELECT {_lines(checks)} AS lines FROM {relation})"
+        for relation, checks in zip((cleaned, enriched), _checks(expected_movies))
+    )
+    return f"SELECT *, {STATUS} AS status FROM ({parts}) ORDER BY {CATEGORY_ORDER}, check_name"
 
 
 def rounded_mean(column: str) -> Column:
-    """The mean to two places. Summation noise goes first, or it would decide an exact half."""
-    return F.round(F.round(F.avg(column), 10), 2)
-
-
-def _measure(rows: DataFrame, checks: list[Check]) -> DataFrame:
-    lines = (
-        F.struct(
-            F.lit(check.category).alias("category"),
-            F.lit(check.name).alias("check_name"),
-            check.measure.cast("double").alias("value"),
-            F.lit(float(check.expected)).alias("expected"),
-        )
-        for check in checks
+    """The mean to two places."""
+    return F.expr(ROUNDED_MEAN.format(column))
+
+
+def _checks(expected_movies: int) -> tuple[list[Check], list[Check]]:
+    """The checks on the cleaned movies, and those on the enriched ones."""
+
+    def off_scale(rating: str) -> str:
+        lowest, highest = SCALES[rating]
+        return f"count_if({rating} NOT BETWEEN {lowest} AND {highest})"
+
+    return [
+        Check("Row Counts", "Total Rows (Cleaned)", "count(*)", expected_movies),
+        *(Check("NULL Checks", f"NULL {n}", f"count_if({n} IS NULL)", 0) for n in REQUIRED_COLUMNS),
+        Check("Duplicates", "Duplicate movie_id", "count(*) - count(DISTINCT movie_id)", 0),
+        Check("Range Checks", "IMDb Range (0-10)", off_scale("imdb_rating"), 0),
+        Check("Range Checks", "RT Range (0-100)", off_scale("rotten_tomatoes_pct"), 0),
+        Check("Statistics", "Min IMDb", "round(min(imdb_rating), 2)", 7),
+        Check("Statistics", "Max IMDb", "round(max(imdb_rating), 2)", 10),
+        Check("Statistics", "Avg IMDb", ROUNDED_MEAN.format("imdb_rating"), 8),
+    ], [
+        Check("Row Counts", "Total Rows (Enriched)", "count(*)", expected_movies),
+        Check("Enrichment", "Rating Category", "count(rating_category)", expected_movies),
+        Check("Enrichment", "Decade Populated", "count(decade)", expected_movies),
+    ]
+
+
+def _lines(checks: list[Check]) -> str:
+    lines = ", ".join(
+        f"""struct('{category}' AS category, '{name}' AS check_name,
+            double({measure}) AS value, double({expected}) AS expected)"""
+        for category, name, measure, expected in checks
     )
-    return rows.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+    return f"array({lines})"
 
 
 def failed_checks(report: DataFrame) -> DataFrame:

@@ -30,3 +30,17 @@ def create_file(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode("utf-8"))
     finally:
         stream.close()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as an absolute one with its file system's scheme."""
+    system, location = resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the folder's files that end in `old` the ending `new`."""
+    for path in matching_paths(spark, folder, f"*{old}"):
+        system, location = resolve(spark, path)
+        if not system.rename(location, resolve(spark, path.removesuffix(old) + new)[1]):
+            raise OSError(f"Could not rename {path}")

@@ -2,22 +2,33 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.ranking import keep_best
-from reelmart.sources.filesystem import matching_paths
+from reelmart.sources.filesystem import matching_paths, total_bytes
 from reelmart.sources.warehouse import COMPLETE, Warehouse
 
-CHANGES, FULL = "changes", "full"
-VERSION = "_version"
+# The kinds of folder: one upsert's rows, the whole table, and all upserts since the whole table.
+CHANGES, FULL, MERGED = "changes", "full", "merged"
+VERSION, BUCKET = "_version", "_bucket"
+BUCKET_BITS = 30
+# A lookup of more buckets than this reads most pages anyway, and so names none.
+MOST_NAMED_BUCKETS = 2000
+# The table is copied anew once its change sets have this share of its bytes.
+FULL_COPY_AT = 0.25
+
+Folder = tuple[int, str]
 
 
 class VersionedTable:
     """A keyed table with a single writer, kept as a full copy followed by change sets.
 
-    An upsert writes only the changed rows, so its cost follows the change and not the table.
-    After `max_change_sets` of them a new full copy is written, which keeps reads cheap.
+    An upsert writes only the changed rows, and rows lie in the order of a hash of their key, so
+    that a lookup skips the rest by Parquet's statistics. Both thus cost as the change does and not
+    as the table. After `max_change_sets` upserts they are merged, or, if they have grown large, a
+    new full copy is written.
+
     A folder counts once Spark has marked it complete: a write that stops midway changes nothing.
     Superseded folders are left to the storage's retention policy, as readers may still use them.
     """
@@ -26,96 +37,107 @@ class VersionedTable:
         self, warehouse: Warehouse, name: str, keys: Sequence[str], max_change_sets: int = 24
     ):
         self._spark = warehouse.spark
-        self._root = warehouse.path(name)
-        self._parts = Warehouse(self._spark, self._root)
+        self._parts = warehouse.within(name)
         self._keys = list(keys)
         self._max_change_sets = max_change_sets
         self._columns: str | None = None
 
     def latest_version(self) -> int | None:
         """The number of the last complete write, counting from 0; None before the first."""
-        return max((version for version, _ in self._folders()), default=None)
+        return max((version for version, _ in self._live_folders()), default=None)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> int:
         """Make the rows, one per key, the table's whole content and return the new version."""
         if version is None:
             latest = self.latest_version()
             version = 0 if latest is None else latest + 1
-        self._write(rows, version, FULL)
-        self._columns = rows.schema.toNullable().toDDL()
+        self._columns = self._write(rows, version, FULL).schema.toNullable().toDDL()
         return version
 
     def upsert(self, rows: DataFrame) -> int:
         """Let the rows, one per key, replace the stored rows of their keys; return the version."""
-        live = self._live_versions()
+        live = self._live_folders()
         if not live:
             return self.replace(rows)
-        version = live[-1] + 1
-        self._write(rows.withColumn(VERSION, F.lit(version).cast("bigint")), version, CHANGES)
+        version = live[-1][0] + 1
+        self._write(rows, version, CHANGES)
         if len(live) >= self._max_change_sets:
-            self.replace(self.read(), version)
+            pending = [*live[1:], (version, CHANGES)]
+            if sum(map(self._bytes, pending)) >= FULL_COPY_AT * self._bytes(live[0]):
+                self.replace(self.read(), version)
+            else:
+                self._write(self._latest(self._scan(pending)), version, MERGED)
         return version
 
     def read(self, version: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The table as it is now, or as it was after the given version.
 
-        With `only`, just the rows of the keys in it. They are picked out before the change sets
-        are applied, so looking up a small batch scans the table but doesn't shuffle it.
+        With `only`, which is read more than once, just the rows of the keys in it.
         """
-        live = self._live_versions(version)
+        live = self._live_folders(version)
         if not live:
-            raise FileNotFoundError(f"No table is stored at {self._root}")
+            raise FileNotFoundError(f"No table is stored at {self._parts.root}")
+        in_buckets = None if only is None else self._in_buckets_of(only)
 
-        def wanted(rows: DataFrame) -> DataFrame:
+        def wanted(folders: Sequence[Folder]) -> DataFrame:
+            rows = self._scan(folders)
             if only is None:
                 return rows
-            return rows.join(only, self._keys, "left_semi").select(*rows.columns)
-
-        reader = self._spark.read.schema(self._stored_columns())
-        full = wanted(reader.parquet(self._path(live[0], FULL)))
-        if len(live) == 1:
-            return full
-        changes = wanted(self._change_sets(live[1:]))
-        untouched = full.join(changes.select(*self._keys), self._keys, "left_anti")
-        if len(live) > 2:
-            changes = keep_best(changes, self._keys, [F.desc(VERSION)])
-        return changes.drop(VERSION).unionByName(untouched)
+            return rows.filter(in_buckets).join(only, self._keys, "left_semi").select(*rows.columns)
+
+        rows = wanted(live[:1])
+        if len(live) > 1:
+            changes = wanted(live[1:])
+            untouched = rows.join(changes.select(*self._keys), self._keys, "left_anti")
+            rows = (self._latest(changes) if len(live) > 2 else changes).unionByName(untouched)
+        return rows.drop(VERSION, BUCKET)
 
     def changes(self, version: int) -> DataFrame:
         """The rows that the upsert of the given version wrote."""
-        return self._change_sets([version]).drop(VERSION)
+        return self._scan([(version, CHANGES)]).drop(VERSION, BUCKET)
 
-    def _change_sets(self, versions: Sequence[int]) -> DataFrame:
-        reader = self._spark.read.schema(f"{self._stored_columns()}, {VERSION} bigint")
-        return reader.parquet(*(self._path(version, CHANGES) for version in versions))
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        return keep_best(changes, self._keys, [F.desc(VERSION)])
 
-    def _path(self, version: int, kind: str) -> str:
-        return self._parts.path(_folder_name(version, kind))
+    def _bucket(self) -> Column:
+        # As text, a key hashes alike whatever integer type it comes in.
+        key_hash = F.xxhash64(*(F.col(key).cast("string") for key in self._keys))
+        return F.shiftrightunsigned(key_hash, 64 - BUCKET_BITS).cast("int")
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+    def _in_buckets_of(self, keys: DataFrame) -> str:
+        buckets = keys.select(self._bucket()).distinct().take(MOST_NAMED_BUCKETS + 1)
+        if len(buckets) > MOST_NAMED_BUCKETS:
+            return "true"
+        return f"{BUCKET} IN ({', '.join(str(row[0]) for row in buckets)})" if buckets else "false"
+
+    def _write(self, rows: DataFrame, version: int, kind: str) -> DataFrame:
+        marked = rows.withColumns({VERSION: F.lit(version).cast("bigint"), BUCKET: self._bucket()})
+        placed = marked if kind == CHANGES else marked.repartitionByRange(BUCKET)
         # Overwriting only ever meets what a failed write of this same version left behind.
-        self._parts.write(_folder_name(version, kind), rows, "overwrite")
-
-    def _folders(self) -> list[tuple[int, str]]:
-        markers = matching_paths(self._spark, self._root, f"*-{{{CHANGES},{FULL}}}/{COMPLETE}")
-        names = (marker.split("/")[-2].split("-") for marker in markers)
-        return [(int(version), kind) for version, kind in names]
-
-    def _live_versions(self, up_to: int | None = None) -> list[int]:
-        """The version of the last full copy, then those of the change sets after it."""
-        live: list[int] = []
-        for version, kind in self._folders():
-            if up_to is None or version <= up_to:
-                live = [version] if kind == FULL else [*live, version]
-        return live
+        return self._parts.write_folder(_name(version, kind), placed.sortWithinPartitions(BUCKET))
 
-    def _stored_columns(self) -> str:
+    def _scan(self, folders: Sequence[Folder]) -> DataFrame:
+        paths = [self._parts.path(_name(*folder)) for folder in folders]
         if self._columns is None:
-            full_copy = self._path(self._live_versions()[0], FULL)
-            self._columns = self._spark.read.parquet(full_copy).schema.toDDL()
-        return self._columns
+            full_copy = self._parts.read_folder(_name(*self._live_folders()[0]))
+            self._columns = full_copy.schema.toDDL()
+        return self._spark.read.schema(self._columns).parquet(*paths)
+
+    def _bytes(self, folder: Folder) -> int:
+        return total_bytes(self._spark, self._parts.path(_name(*folder)))
+
+    def _live_folders(self, up_to: int | None = None) -> list[Folder]:
+        """The last full copy, then the change sets after it."""
+        live: list[Folder] = []
+        pattern = f"*-{{{CHANGES},{FULL},{MERGED}}}/{COMPLETE}"
+        for marker in matching_paths(self._spark, self._parts.root, pattern):
+            number, kind = marker.split("/")[-2].split("-")
+            if up_to is None or int(number) <= up_to:
+                earlier = {FULL: [], MERGED: live[:1], CHANGES: live}[kind]
+                live = [*earlier, (int(number), kind)]
+        return live
 
 
-def _folder_name(version: int, kind: str) -> str:
-    """Names sort by version, with a version's change set before its full copy."""
+def _name(version: int, kind: str) -> str:
+    """Names sort by version, with a version's change set before the folder that includes it."""
     return f"{version:012d}-{kind}"

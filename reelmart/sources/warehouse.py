@@ -1,5 +1,7 @@
 """Named Parquet tables under one root folder."""
 
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -12,7 +14,12 @@ COMPLETE = "_SUCCESS"
 
 
 class Warehouse:
-    """Table `name` is the folder `<root>/<name>`, on any file system that Spark can reach."""
+    """Table `name` is the last complete folder `<root>/<name>/v<number>`.
+
+    Replacing a table writes the next folder, so a failure leaves the table as it was, and running
+    readers can finish. Superseded folders are left to the storage's retention policy. The root may
+    be on any file system that Spark can reach, and each table has one writer at a time.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         if not root:
@@ -23,32 +30,56 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
-        """The stored rows. A table whose last write didn't finish is refused, not read as empty."""
-        if not matching_paths(self.spark, self.path(name), COMPLETE):
+    def within(self, folder: str) -> Self:
+        """The warehouse whose root is one of this one's folders."""
+        return type(self)(self.spark, self.path(folder))
+
+    def version(self, name: str) -> int:
+        """How often the table has been written completely."""
+        markers = matching_paths(self.spark, self.path(name), f"v[0-9]*/{COMPLETE}")
+        return max((int(marker.split("/")[-2][1:]) for marker in markers), default=0)
+
+    def location(self, name: str) -> str:
+        """The folder that holds the table now."""
+        if not (version := self.version(name)):
             raise FileNotFoundError(f"{self.path(name)} is missing or was not completely written")
-        return self.read_folder(name, schema)
+        return self.path(_version_folder(name, version))
 
-    def read_folder(self, name: str, schema: StructType | str | None = None) -> DataFrame:
-        """Whatever the folder holds, as for a table that is written partition by partition."""
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(self.path(name))
+    def next_folder(self, name: str) -> str:
+        """The folder below the root that becomes the table once it is marked `COMPLETE`."""
+        return _version_folder(name, self.version(name) + 1)
+
+    def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
+        """The stored rows. A table that no write has completed is refused, not read as empty."""
+        return self._read(self.location(name), schema)
 
     def create_if_absent(self, name: str, schema: StructType) -> None:
         """Create an empty table, leaving an existing one as it is."""
-        self.write(name, constant_rows(self.spark, [], schema), "ignore")
+        if not self.version(name):
+            self.replace(name, constant_rows(self.spark, [], schema))
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Store the rows in place of the table's earlier content and return them as stored."""
-        self.write(name, rows, "overwrite")
-        return self.read_folder(name, rows.schema)
+        return self.write_folder(self.next_folder(name), rows)
+
+    def read_folder(self, folder: str, schema: StructType | str | None = None) -> DataFrame:
+        """Whatever a folder holds, as for a table that is written partition by partition."""
+        return self._read(self.path(folder), schema)
 
-    def write(self, name: str, rows: DataFrame, mode: str) -> None:
-        """Write in one of Spark's save modes, and mark the table complete."""
+    def write_folder(self, folder: str, rows: DataFrame) -> DataFrame:
+        """Overwrite one plain folder, such as a partition or an export, and mark it complete."""
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self.path(name), mode)
+        writer.parquet(self.path(folder), "overwrite")
+        return self.read_folder(folder, rows.schema)
+
+    def _read(self, path: str, schema: StructType | str | None) -> DataFrame:
+        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(path)
 
 
 def fresh_warehouse(spark: SparkSession) -> Warehouse:
     """An empty warehouse in the cluster's shared folder, for callers who name no location."""
     return Warehouse(spark, fresh_folder(spark, "warehouse"))
+
+
+def _version_folder(name: str, version: int) -> str:
+    return f"{name}/v{version:06d}"

@@ -3,37 +3,44 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmart.functions.clock import stamp
 from reelmart.ingest import loading
 from reelmart.plans.staging import MOVIE_COLUMNS, MOVIE_KEY, MOVIE_VALUES, has_keys, tidy_entries
+from reelmart.sources.schemas import SCHEMAS
 from reelmart.sources.versioned import VersionedTable
 from reelmart.sources.warehouse import Warehouse
 from reelmart.streaming.base import StreamJob
 
 
 class LineLoader(StreamJob):
-    """Appends good lines to a raw table and bad ones to a quarantine, each exactly once.
+    """Appends good lines to the raw table and bad ones to a quarantine, each exactly once.
 
-    Every batch has its own partition in both tables, so a repeated batch replaces itself.
+    Every batch has its own folder in both tables, so a repeated batch replaces itself. The next
+    full load replaces the streamed rows along with all others.
     """
 
     name = "line_loader"
     input_table = "landing_lines"
-    LOADED, REJECTED = "movies_raw_stream", "load_rejects_stream"
+    REJECTED = "load_rejects_stream"
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return loading.parse_lines(stream)
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.warehouse.create_if_absent(loading.RAW_TABLE, SCHEMAS[loading.RAW_TABLE])
+        good, bad = loading.good_rows(batch), loading.rejected_lines(batch)
         batch.persist()
         try:
-            partition = f"batch={batch_id}"
-            self.warehouse.replace(f"{self.LOADED}/{partition}", loading.good_rows(batch))
-            self.warehouse.replace(f"{self.REJECTED}/{partition}", loading.rejected_lines(batch))
+            self._raw_table().write_folder(f"batch-{batch_id}", good.withColumn("loaded_at", stamp()))
+            self.warehouse.write_folder(f"{self.REJECTED}/batch={batch_id}", bad)
         finally:
             batch.unpersist()
 
     def result(self) -> DataFrame:
-        return self.warehouse.read_folder(self.LOADED).drop("batch")
+        return self._raw_table().read_folder("batch-*").drop("loaded_at")
+
+    def _raw_table(self) -> Warehouse:
+        return Warehouse(self.warehouse.spark, self.warehouse.location(loading.RAW_TABLE))
 
     def quarantine(self) -> DataFrame:
         """The bad lines so far, each with its place and reason."""

@@ -1,106 +1,132 @@
 """Watching incoming corrections: their quality hour by hour, and names that are new.
 
-An update may be delivered again, or for the first time, arbitrarily late. There is therefore no
-watermark, and the state holds the id of every update seen.
+An update may be delivered again, or for the first time, arbitrarily late, so each monitor needs a
+record of all updates seen. That record is a stored table, of which a batch reads only its own
+buckets. The streams themselves keep no state.
 """
 
-from collections.abc import Callable
-from typing import Self
+from abc import abstractmethod
+from collections.abc import Callable, Sequence
+from typing import ClassVar, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.reshape import explode_lists
 from reelmart.plans.marts import DIMENSION_LISTS
 from reelmart.plans.staging import LISTS, has_keys, select_movies
 from reelmart.quality.report import has_rating_off_scale
+from reelmart.sources.scratch import Scratch
 from reelmart.sources.versioned import VersionedTable
 from reelmart.sources.warehouse import Warehouse
 from reelmart.streaming.base import StreamJob
 
 LATE_AFTER = "INTERVAL 1 HOUR"
-KNOWN_NAMES = "known_names"
 MEMBER = ("dimension", "name")
+RAW_LISTS = {dimension: LISTS[source] for dimension, source in DIMENSION_LISTS.items()}
 
 
-def first_deliveries(updates: DataFrame) -> DataFrame:
-    """Each `update_id` once over the life of the stream.
+class Monitor(StreamJob):
+    """Keeps totals by `keys` to which each `update_id` contributes once.
 
-    Streaming de-duplication doesn't combine rows before its shuffle. Dropping the copies within
-    each input split first keeps a flood of one update from reaching a single task.
+    Each version of the totals belongs to the version of the record with the same number, so a
+    batch that is repeated after a failure at any point adds nothing twice.
     """
-    per_split = updates.withColumn("split", F.spark_partition_id())
-    thinned = per_split.dropDuplicates(["update_id", "split"]).drop("split")
-    return thinned.dropDuplicates(["update_id"])
 
+    input_table = "movie_updates"
+    keys: ClassVar[Sequence[str]]
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        self._seen = VersionedTable(warehouse, f"{self.name}_updates", ["update_id"])
+        self._totals = VersionedTable(warehouse, self.name, self.keys)
+
+    def store_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with Scratch(batch.sparkSession) as scratch:
+            updates = scratch.spill(batch.dropDuplicates(["update_id"]))
+            if self._seen.latest_version() is not None:
+                updates = updates.join(self._seen.read(only=updates), "update_id", "left_anti")
+            latest, reached = self._seen.upsert(updates), self._totals.latest_version()
+            for version in range(0 if reached is None else reached + 1, latest + 1):
+                first_seen = self._seen.changes(version) if version else self._seen.read(0)
+                totals = scratch.spill(self._summed(self._contributions(first_seen)))
+                totals = self._wanted(totals)
+                if version:
+                    totals = self._summed(totals.unionByName(self._totals.read(only=totals)))
+                self._totals.upsert(totals)
+
+    def result(self) -> DataFrame:
+        return self._totals.read()
+
+    def _summed(self, rows: DataFrame) -> DataFrame:
+        measures = (name for name in rows.columns if name not in self.keys)
+        return rows.groupBy(*self.keys).agg(*(self._combine(name).alias(name) for name in measures))
+
+    @abstractmethod
+    def _contributions(self, updates: DataFrame) -> DataFrame:
+        """What the updates add, in the columns of the totals."""
+
+    def _combine(self, measure: str) -> Column:
+        return F.sum(measure)
+
+    def _wanted(self, totals: DataFrame) -> DataFrame:
+        return totals
 
-class HourlyQuality(StreamJob):
+
+class HourlyQuality(Monitor):
     """Counts updates, deletions, missing keys, bad ratings and late arrivals per hour of editing.
 
     A late update revises the stored row of its hour.
     """
 
     name = "hourly_quality"
-    input_table = "movie_updates"
-    keeps_state = True
-
-    def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse)
-        self._table = VersionedTable(warehouse, self.name, ["window_start"])
+    keys = ("window_start",)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         findings = {
+            "updates": F.lit(True),
             "deletions": F.col("is_deleted"),
             "missing_keys": ~has_keys(),
             "out_of_range": has_rating_off_scale(),
             "late": F.col("loaded_at") > F.col("changed_at") + F.expr(LATE_AFTER),
         }
-        judged = stream.withColumns(findings).select("update_id", "changed_at", *findings)
-        hours = first_deliveries(judged).groupBy(F.window("changed_at", "1 hour"))
-        counts = hours.agg(
-            F.count("*").alias("updates"), *(F.count_if(name).alias(name) for name in findings)
-        )
-        return counts.select(F.col("window.start").alias("window_start"), "updates", *findings)
-
-    def store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.upsert(batch)
+        counts = (found.eqNullSafe(True).cast("int").alias(name) for name, found in findings.items())
+        hour = F.window("changed_at", "1 hour")["start"].alias("window_start")
+        return stream.select("update_id", hour, *counts)
 
-    def result(self) -> DataFrame:
-        return self._table.read()
+    def _contributions(self, updates: DataFrame) -> DataFrame:
+        return updates.drop("update_id")
 
 
-class UnknownNames(StreamJob):
+class UnknownNames(Monitor):
     """Lists the names in updates that the five lookup dimensions of the raw table don't hold.
 
     Names are counted before they are looked up, so the join sees even the commonest only once.
     """
 
     name = "unknown_names"
-    input_table = "movie_updates"
-    keeps_state = True
+    keys = MEMBER
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self._table = VersionedTable(warehouse, self.name, MEMBER)
+        self._known = VersionedTable(warehouse, "known_names", MEMBER)
 
     def prepare(self, read_raw: Callable[[], DataFrame]) -> Self:
-        if self._table.latest_version() is None:
+        if self._known.latest_version() is None:
             names = explode_lists(select_movies(read_raw(), *LISTS), [], DIMENSION_LISTS, *MEMBER)
-            self.warehouse.replace(KNOWN_NAMES, names.distinct())
+            self._known.replace(names.distinct())
         return self
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        lists = {dimension: LISTS[source] for dimension, source in DIMENSION_LISTS.items()}
         edits = stream.filter(~F.col("is_deleted") & has_keys())
-        edits = first_deliveries(edits.select("update_id", "changed_at", *lists.values()))
-        names = explode_lists(edits, ["changed_at"], lists, *MEMBER, once=True)
-        return names.groupBy(*MEMBER).agg(
-            F.count("*").alias("updates"), F.min("changed_at").alias("first_seen")
-        )
+        return edits.select("update_id", F.col("changed_at").alias("first_seen"), *RAW_LISTS.values())
 
-    def store_batch(self, batch: DataFrame, batch_id: int) -> None:
-        known = self.warehouse.read(KNOWN_NAMES, "dimension string, name string")
-        self._table.upsert(batch.join(known, list(MEMBER), "left_anti"))
+    def _contributions(self, updates: DataFrame) -> DataFrame:
+        names = explode_lists(updates, ["first_seen"], RAW_LISTS, *MEMBER, once=True)
+        return names.select(*MEMBER, F.lit(1).alias("updates"), "first_seen")
 
-    def result(self) -> DataFrame:
-        return self._table.read()
+    def _combine(self, measure: str) -> Column:
+        return F.min(measure) if measure == "first_seen" else F.sum(measure)
+
+    def _wanted(self, totals: DataFrame) -> DataFrame:
+        return totals.join(self._known.read(only=totals), list(MEMBER), "left_anti")

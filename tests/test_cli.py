@@ -1,9 +1,12 @@
 """A day in the life of the warehouse, from the command line. The chart is made up."""
 
+from pathlib import Path
+
 import pytest
 
-from reelmart.cli import TESTS_FAILED, main
+from reelmart.cli import FAILED, FILE_SUMMARY, TESTS_FAILED, main
 from reelmart.incremental.attributes import GrowingDimension
+from reelmart.ingest import upload
 from reelmart.plans.marts import ACTOR
 from reelmart.sources.warehouse import Warehouse
 from tests.support import rows_of, update, write_tables
@@ -45,6 +48,15 @@ def test_commands_build_check_query_and_correct_a_warehouse(spark, tmp_path, cap
     assert main(["stream", "live_decade_report", "--inbox", f"{tables}/movie_up*", *stored]) == 0
     assert "|1990  |2     |1258.3" in capsys.readouterr().out
 
+    for command, shown in [
+        (["correct", *updates], "|dim_actors            |2          |1         |0           |3 "),
+        (["report", "--names", "box_office_by_decade"], "|total_box_office|2        |"),
+        (["rollback"], ""),
+        (["publish", "--target", "from_cli"], "|dim_actors            |table|2 "),
+        (["drift", "--csv", str(chart)], "|release_year       |2         |2 "),
+    ]:
+        assert main([*command, *stored]) == 0 and shown in capsys.readouterr().out
+
 
 def test_ready_made_queries_run_by_name(spark, odd_dir, capsys):
     assert main(["query", "analytics.top_box_office", "--tables", odd_dir]) == 0
@@ -62,11 +74,31 @@ def test_an_unknown_query_points_to_the_list_of_queries(capsys):
     assert "graph.costar_distance\n    Each actor's degrees" in capsys.readouterr().out
 
 
-def test_files_are_audited_and_single_snapshots_backfilled(spark, odd_dir, tmp_path, capsys):
-    (tmp_path / "chart.csv").write_text(CHART, encoding="utf-8")
-    assert main(["audit", "--csv", str(tmp_path)]) == 0
-    assert "|4         |OK" in capsys.readouterr().out
+def test_every_file_gets_a_stored_audit_and_load_outcome(spark, warehouse, tmp_path):
+    contents = {f"{number}.csv": CHART.encode() for number in range(110)}
+    contents |= {"crlf.csv": CHART.replace("\n", "\r\n").encode(), "empty.csv": b""}
+    contents |= {"no end.csv": CHART.strip().encode(), "deep/odd%20.gz": bytes(range(256))}
+    (source := tmp_path / "source").joinpath("deep").mkdir(parents=True)
+    for name, content in contents.items():
+        (source / name).write_bytes(content)
+    stored = ["--warehouse", warehouse.root]
+    assert main(["upload", "--source", str(tmp_path / "absent"), *stored]) == FAILED
+    assert main(["upload", "--source", str(source), *stored]) == 0
+    landed = Path(upload.current_upload(warehouse).path(upload.FILES))
+    assert {name: (landed / name).read_bytes() for name in contents} == contents
+
+    (landed / "0.csv").write_text(CHART.splitlines(keepends=True)[0])
+    (landed / "1.csv").rename(landed / "stray.csv")
+    assert main(["audit", *stored]) == 0
+    broken = {"0.csv": "MISMATCH", "1.csv": "MISSING", "stray.csv": "UNLISTED"}
+    statuses = dict(rows_of(warehouse.read(upload.OUTCOME), "name", "status"))
+    assert statuses == dict.fromkeys(contents, "OK") | broken
+
+    assert main(["load", "--csv", f"{landed}/*.csv", *stored]) == 0
+    assert rows_of(warehouse.read(FILE_SUMMARY), "rows_loaded") == [(0,), *[(3,)] * 111]
+
 
+def test_single_snapshots_are_backfilled(spark, odd_dir, tmp_path, capsys):
     snapshots = ["--snapshots", f"{odd_dir}/movie_snapshots.parquet", "--only", "2025-02-19T06:00"]
     assert main(["backfill", *snapshots, "--warehouse", str(tmp_path / "warehouse")]) == 0
     assert capsys.readouterr().out.count("|2025-") == 1

@@ -1,5 +1,7 @@
 from datetime import datetime
 
+import pytest
+
 from reelmart.history import backfill, changes, queries
 from reelmart.specs import spec_sql
 from tests.support import assert_matches_sql, assert_same_rows, entry, frame, rows_of, run_sql
@@ -55,3 +57,14 @@ def test_a_rebuild_replaces_only_its_own_snapshots(spark, warehouse):
 
     stored = backfill.backfill_fact(snapshots_of(spark, [entry(1, "Newer")]), warehouse)
     assert rows_of(stored, "snapshot_at", "movie_title") == [(DAYS[0], "Newer"), (DAYS[2], "Old")]
+
+
+def test_a_full_rebuild_empties_a_snapshot_without_movies_and_an_absent_one_is_refused(
+    spark, warehouse
+):
+    backfill.backfill_fact(snapshots_of(spark, *[[entry(1, "Old")]] * 2), warehouse)
+    revised = snapshots_of(spark, [entry(None, "Gone")])
+    with pytest.raises(FileNotFoundError, match="no snapshot"):
+        backfill.backfill_fact(revised, warehouse, only=[DAYS[1]])
+    stored = backfill.backfill_fact(revised, warehouse)
+    assert rows_of(stored, "snapshot_at", "movie_title") == [(DAYS[1], "Old")]

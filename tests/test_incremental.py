@@ -84,3 +84,11 @@ def test_withdrawn_movies_leave_no_trace_in_the_decade_totals(warehouse):
     report.catch_up(catalogue)
     report.catch_up(catalogue)
     assert rows_of(report.read()) == [(2000, 2, 0.1, None, 0)]
+
+
+def test_corrections_start_afresh_from_a_new_full_load(spark, warehouse):
+    for title in ("First", "Second"):
+        raw = warehouse.replace("movies_raw", frame(spark, [entry(1, title)], "movies_raw"))
+        catalogue = Catalogue(warehouse).create_if_absent(raw)
+        merge(warehouse, update(1, 1, 2, f"After {title}"))
+        assert rows_of(catalogue.movies(), "movie_title") == [(f"After {title}",), (title,)]

@@ -6,6 +6,7 @@ import random
 import re
 from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -108,11 +109,28 @@ def test_a_reload_leaves_no_earlier_rows(spark, warehouse):
     assert warehouse.read(loading.RAW_TABLE).schema == SCHEMAS["movies_raw"]
 
 
-def test_a_landed_delivery_reads_back_unchanged(spark, warehouse):
-    lines = [(-1, 1, "\ufeffheader"), (-1, 2, ""), (2**40, 9, ' "a,b" ,\t\x00\u2028, ')]
+def test_an_absent_raw_table_is_created_empty_with_its_declared_columns(warehouse):
+    warehouse.create_if_absent(loading.RAW_TABLE, SCHEMAS[loading.RAW_TABLE])
+    created = warehouse.read(loading.RAW_TABLE)
+    assert created.isEmpty() and ", ".join(map(" ".join, created.dtypes)) == (
+        "rank bigint, title string, year bigint, genres string, director string, "
+        "main_actors string, country string, imdb_rating double, rotten_tomatoes_pct bigint, "
+        "runtime_mins bigint, language string, oscars_won bigint, box_office_millions double, "
+        "metacritic_score bigint, loaded_at timestamp_ntz"
+    )
+
+
+def test_a_delivery_lands_as_plain_csv_with_its_data_lines_unchanged(spark, warehouse):
+    data = ["", "\ufeffmarked", ' "a,b" ,\t\x00\u2028, ', "1,A,2000" + "," * 11]
+    lines = [(-1, 1, data[-1]), *((2**40, number, line) for number, line in enumerate(data, 2))]
     landing.land_delivery(frame(spark, [(5, 5, "yesterday")], "landing_lines"), warehouse)
-    assert landing.land_delivery(frame(spark, lines, "landing_lines"), warehouse) == 3
-    assert rows_of(landing.read_delivery(warehouse)) == lines
+    assert landing.land_delivery(frame(spark, lines, "landing_lines").repartition(2), warehouse) == 5
+
+    files = list(Path(warehouse.path(landing.DELIVERY)).glob("*.csv"))
+    assert len(files) == 2 and all(file.read_bytes().startswith(b"rank,title,") for file in files)
+    landed = csv_files.read_csv_lines(spark, warehouse.path(landing.DELIVERY))
+    assert rows_of(landed.filter(loading.is_data_line()), "line") == sorted(zip(data))
+    assert rows_of(loading.raw_rows(landed), "title") == [("A",)]
 
 
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):

@@ -2,12 +2,13 @@ from datetime import datetime
 
 import pytest
 
+from reelmart.ingest.loading import reload_raw_table
 from reelmart.plans import layers, queries
-from reelmart.plans.refresh import DailyRefresh, RetriesExhausted, RunLog
+from reelmart.plans.refresh import DailyRefresh, RetriesExhausted, RunLog, RunSuperseded
 from reelmart.sources.tables import read_table
 from reelmart.sources.warehouse import Warehouse
 from reelmart.specs import spec_sql
-from tests.support import assert_matches_sql, rows_of, run_sql
+from tests.support import assert_matches_sql, frame, rows_of, run_sql
 
 RUN_TIME = datetime(2025, 3, 21, 6)
 LOADED = f"SELECT *, TIMESTAMP '{RUN_TIME}' AS loaded_at FROM ({spec_sql('loaded_raw_table')})"
@@ -89,3 +90,17 @@ def test_a_task_gets_one_retry_per_run(warehouse):
     next_day = RunLog(warehouse, datetime(2025, 3, 22, 6))
     next_day.run_once("load", lambda: 5)
     assert rows_of(next_day.tasks()) == [("load", 1, 5)]
+
+
+def test_a_stopped_run_does_not_resume_on_a_later_days_data(spark, warehouse):
+    def delivery(title):
+        return frame(spark, [(1, 2, f"1,{title},2000" + "," * 11)], "landing_lines")
+
+    failing = FailingWarehouse(spark, warehouse.root)
+    with pytest.raises(OSError, match="outage"):
+        DailyRefresh(lambda: delivery("Day One"), failing, run_time=RUN_TIME).run()
+    reload_raw_table(delivery("Day Two"), warehouse)
+    with pytest.raises(RunSuperseded):
+        DailyRefresh(pytest.fail, warehouse, run_time=RUN_TIME).run()
+    with pytest.raises(FileNotFoundError, match="No build"):
+        layers.read_marts(warehouse)

@@ -47,6 +47,10 @@ SPECIFIED_BY = {
 # Estimates and jobs of several stages are checked in the test module of their package.
 CHECKED_ELSEWHERE = {
     plans.daily_refresh,
+    plans.publish_warehouse,
+    analytics.warehouse_reports,
+    incremental.incremental_star_refresh,
+    matching.related_movies,
     history.fact_snapshot_backfill,
     history.reload_impact,
     incremental.incremental_fact,

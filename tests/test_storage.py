@@ -5,6 +5,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from reelmart.session import changed_settings
 from reelmart.sources.scratch import Scratch, shared_folder, spill
 from reelmart.sources.versioned import VersionedTable
 from tests.support import frame, rows_of
@@ -34,12 +35,35 @@ def test_a_cluster_must_name_a_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_a_half_written_table_is_refused(spark, warehouse):
-    rows = warehouse.replace("t", pairs(spark, a=0))
+def test_a_half_written_table_is_refused_and_never_replaces_a_whole_one(spark, warehouse):
+    failing = spark.range(1).select(F.raise_error("made-up failure").cast("int"))
     with pytest.raises(Exception, match="made-up failure"):
-        warehouse.replace("t", spark.range(1).select(F.raise_error("made-up failure").cast("int")))
+        warehouse.replace("t", failing)
     with pytest.raises(FileNotFoundError, match="not completely written"):
-        warehouse.read("t", rows.schema)
+        warehouse.read("t", failing.schema)
+
+    first = warehouse.replace("t", pairs(spark, a=0))
+    with pytest.raises(Exception, match="made-up failure"):
+        warehouse.replace("t", failing)
+    assert rows_of(warehouse.read("t")) == [("a", 0)]
+    warehouse.replace("t", pairs(spark, b=1))
+    assert (rows_of(first), rows_of(warehouse.read("t"))) == ([("a", 0)], [("b", 1)])
+
+
+def test_a_small_batch_reads_and_rewrites_little_of_a_large_table(spark, warehouse):
+    table = VersionedTable(warehouse, "t", ["key"], max_change_sets=2)
+    table.replace(spark.range(400_000).selectExpr("'k' || id AS key", "0 AS value"))
+    with changed_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        lookup = table.read(only=pairs(spark, k7=0, k399999=0, absent=0))
+        assert sorted(lookup.collect()) == [("k399999", 0), ("k7", 0)]
+    scan = lookup._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 60_000
+
+    for value in (1, 2, 3):
+        table.upsert(pairs(spark, k7=value, **{f"new{value}": value}))
+    assert len(list(Path(warehouse.path("t")).glob("*-full"))) == 1
+    changed = rows_of(table.read().filter("value > 0"))
+    assert changed == [("k7", 3), ("new1", 1), ("new2", 2), ("new3", 3)]
 
 
 def test_every_version_stays_readable_through_compaction(spark, warehouse):

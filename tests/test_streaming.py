@@ -4,7 +4,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from reelmart.ingest.loading import read_raw_table, reload_raw_table
 from reelmart.plans.inputs import read_raw
+from reelmart.plans.staging import clean_movies
 from reelmart.sources.tables import read_table
 from reelmart.specs import spec_sql
 from reelmart.streaming.corrections import CatalogueMerger, LiveDecadeReport
@@ -64,3 +66,16 @@ def test_a_running_job_keeps_its_table_current_and_the_session_unchanged(spark,
         query.stop()
     assert state["numShufflePartitions"] == 2 and "rocksdbPutCount" in state["customMetrics"]
     assert spark.conf.getAll == before
+
+
+def test_streamed_lines_join_the_raw_table_until_the_next_full_load(spark, warehouse):
+    def lines(rank, title):
+        return frame(spark, [(rank, 2, f"{rank},{title},2000" + "," * 11)], "landing_lines")
+
+    reload_raw_table(lines(1, "Loaded"), warehouse)
+    lines(2, "Streamed").write.parquet(warehouse.path("inbox"))
+    LineLoader(warehouse).drain(warehouse.path("inbox"))
+    cleaned = clean_movies(read_raw_table(warehouse)).filter("loaded_at IS NOT NULL")
+    assert rows_of(cleaned, "movie_title") == [("Loaded",), ("Streamed",)]
+    reload_raw_table(lines(3, "Next"), warehouse)
+    assert rows_of(read_raw_table(warehouse), "title") == [("Next",)]
