@@ -92,9 +92,11 @@ def _with_reach(spans: str, body: str) -> str:
 
 
 def _redacted() -> Column:
-    marked = """array_join(transform(spans, (s, i) ->
-        array_join(slice(letters, reach[i] + 1, greatest(s.start - reach[i], 0)), '')
+    # In a fixed-width encoding a piece is cut out without scanning the text before it. The
+    # decoder takes a first byte order mark for its own, so it is given one.
+    gap = "substring(wide, 4 * reach[i] + 1, 4 * greatest(s.start - reach[i], 0))"
+    marked = f"""array_join(transform(spans, (s, i) -> decode(X'0000FEFF' || {gap}, 'UTF-32')
         || if(s.end > reach[i], '<' || upper(s.kind) || '>', '')), '')"""
-    up_to_last = let("letters", "split(text, '')", _with_reach("spans", marked))
+    up_to_last = let("wide", "encode(text, 'UTF-32')", _with_reach("spans", marked))
     rest = "substring(text, array_max(spans.end) + 1)"
     return F.expr(f"if(size(spans) = 0, text, {up_to_last} || {rest})")

@@ -67,7 +67,7 @@ FEATURES = (
     "g.strict",
     *(f"length(digits) >= {count}" for count in (8, 10, 12, 14, 16, 17)),
     f"length(digits) BETWEEN 13 AND 19 AND {luhn_sum('digits')} % 10 = 0",
-    "digits RLIKE '^(4|5[1-5]|3[47]|6)'",
+    "length(digits) >= 13 AND digits RLIKE '^(4|5[1-5]|3[47]|6)'",
     "startswith(m.value, '+')",
     *(f"contains(m.value, '{mark}')" for mark in ("(", ".", "-", " ", "::")),
     *(f"regexp_count(m.value, '[0-9A-Za-z]+') >= {count}" for count in (3, 4, 5, 8)),

@@ -34,15 +34,14 @@ def scan(numbers: str, combine: str) -> str:
 def located_matches(text: str, pattern: str) -> str:
     """(start, end, value, before, after) of a pattern's leftmost, non-overlapping matches.
 
-    Positions are code points from 0, the end exclusive. The context stops at neighbouring matches.
-    The pattern must not match the empty string.
+    Positions are code points from 0, the end exclusive. The pattern must not match the empty text.
     """
     spans = f"""transform(hits, (hit, i) -> named_struct(
         'start', offsets[i] + length(gaps[i]),
         'end', offsets[i] + length(gaps[i]) + length(hit),
         'value', hit,
-        'before', substring(gaps[i], -{CONTEXT_CHARS}),
-        'after', substring(gaps[i + 1], 1, {CONTEXT_CHARS})))"""
+        'before', substring(nvl(get(hits, i - 1), '') || gaps[i], -{CONTEXT_CHARS}),
+        'after', substring(gaps[i + 1] || nvl(get(hits, i + 1), ''), 1, {CONTEXT_CHARS})))"""
     offsets = scan("transform(hits, (hit, i) -> length(gaps[i]) + length(hit))", "a + b")
     located = let("gaps", f"split({text}, {pattern})", let("offsets", offsets, spans))
     hits = f"regexp_extract_all({text}, {pattern}, 0)"

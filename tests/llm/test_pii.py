@@ -33,7 +33,7 @@ def brute_force(text):
     return sorted(
         f"{kind}:{match.start()}:{match.end()}"
         for kind, (pattern, is_valid) in PLAIN_RULES.items()
-        if kind != "email" or "@" in text
+        if {"email": "@", "ip": "."}.get(kind, "") in text
         for match in re.finditer(pattern, text)
         if is_valid(match[0])
     )
@@ -73,6 +73,7 @@ def test_the_trees_add_other_formats_and_pass_over_look_alikes(spark, model):
         "both +1 (555) 010-7672 192.168.100.218 here": "both <PHONE> <IP> here",
         "order 4111111111111112 of 2024-05-17": "order 4111111111111112 of 2024-05-17",
         "version 1.22.933.4051 is out": "version 1.22.933.4051 is out",
+        "\ufeff1.2.3.4\ufeff é 5.6.7.8": "\ufeff<IP>\ufeff é <IP>",
         None: "",
     }
     found = find_pii(documents(spark, list(enumerate(cases))), model)
