@@ -64,7 +64,8 @@ def _follows(cues: tuple[str, ...]) -> str:
 
 FEATURES = (
     *(f"g.kind = '{kind}'" for kind in KINDS),
-    "g.strict",
+    f"g.strict AND {VALID}",
+    f"g.strict AND NOT {VALID}",
     *(f"length(digits) >= {count}" for count in (8, 10, 12, 14, 16, 17)),
     f"length(digits) BETWEEN 13 AND 19 AND {luhn_sum('digits')} % 10 = 0",
     "length(digits) >= 13 AND digits RLIKE '^(4|5[1-5]|3[47]|6)'",
