@@ -71,7 +71,8 @@ def audit(spark: SparkSession, args: Namespace) -> None:
     """Compare the size of each landed file with the uploader's record, and store the outcomes."""
     warehouse = _warehouse(spark, args)
     folder = args.landing or uploads.current_upload(warehouse).path(uploads.FILES)
-    _verify(folder, args.record or uploads.current_upload(warehouse).path(uploads.RECORD), warehouse)
+    record = args.record or uploads.current_upload(warehouse).path(uploads.RECORD)
+    _verify(folder, record, warehouse)
 
 
 def load(spark: SparkSession, args: Namespace) -> None:

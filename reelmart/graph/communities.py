@@ -34,7 +34,8 @@ def propagate_labels(links: DataFrame, max_passes: int = 500) -> DataFrame:
         votes = links.selectExpr("src", "dst", "if(src = dst, 0, weight) AS vote")
         vertices = votes.groupBy("src").agg(F.sum("vote").alias("strength"))
         state, totals = scratch.spill_and_measure(
-            vertices.withColumn("label", F.col("src")), F.expr("greatest(sum(strength), 1) AS weight")
+            vertices.withColumn("label", F.col("src")),
+            F.expr("greatest(sum(strength), 1) AS weight"),
         )
         receivers = state.selectExpr("src AS dst", "strength AS dst_strength")
         votes = scratch.spill(lookup_join(votes, receivers, ["dst"]))

@@ -59,7 +59,8 @@ def refresh_star(
 
         def revise(attribute: marts.Attribute) -> None:
             members, links = old[attribute.dimension], old[attribute.bridge]
-            new = spill(new_members(attribute.mentions(added), members, attribute.key, attribute.name))
+            mentions = attribute.mentions(added)
+            new = spill(new_members(mentions, members, attribute.key, attribute.name))
             stamped = new.withColumn("dim_created_at", stamp(run_time))
             members = layers.store_mart(build, attribute.dimension, members.unionByName(stamped))
             ids = touched_ids

@@ -147,7 +147,8 @@ def _refine(members: DataFrame) -> DataFrame:
 def _paired(members: DataFrame, partners: DataFrame) -> DataFrame:
     """Each anchor among the members with the partners in its bucket that come after it."""
     anchors = members.filter("anchor").selectExpr(*BUCKET, f"{SIZED} AS a")
-    return tiled_join(anchors, partners.selectExpr(*BUCKET, f"{SIZED} AS b"), BUCKET).filter("a < b")
+    others = partners.selectExpr(*BUCKET, f"{SIZED} AS b")
+    return tiled_join(anchors, others, BUCKET).filter("a < b")
 
 
 def _spanning(members: DataFrame, scratch: Scratch) -> DataFrame:

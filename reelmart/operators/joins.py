@@ -131,7 +131,8 @@ class Salting:
         """
         if not self.hot_hashes:
             return rows
-        salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), self._salts_of_key())
+        hashable = (name for name, kind in rows.dtypes if "map<" not in kind)
+        salt = F.pmod(F.hash(*hashable, F.spark_partition_id()), self._salts_of_key())
         return rows.withColumn(SALT, salt)
 
     def replicate(self, table: DataFrame) -> DataFrame:

@@ -28,10 +28,11 @@ class LineLoader(StreamJob):
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.warehouse.create_if_absent(loading.RAW_TABLE, SCHEMAS[loading.RAW_TABLE])
-        good, bad = loading.good_rows(batch), loading.rejected_lines(batch)
+        good = loading.good_rows(batch).withColumn("loaded_at", stamp())
+        bad = loading.rejected_lines(batch)
         batch.persist()
         try:
-            self._raw_table().write_folder(f"batch-{batch_id}", good.withColumn("loaded_at", stamp()))
+            self._raw_table().write_folder(f"batch-{batch_id}", good)
             self.warehouse.write_folder(f"{self.REJECTED}/batch={batch_id}", bad)
         finally:
             batch.unpersist()

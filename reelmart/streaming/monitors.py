@@ -90,7 +90,7 @@ class HourlyQuality(Monitor):
             "out_of_range": has_rating_off_scale(),
             "late": F.col("loaded_at") > F.col("changed_at") + F.expr(LATE_AFTER),
         }
-        counts = (found.eqNullSafe(True).cast("int").alias(name) for name, found in findings.items())
+        counts = (hit.eqNullSafe(True).cast("int").alias(name) for name, hit in findings.items())
         hour = F.window("changed_at", "1 hour")["start"].alias("window_start")
         return stream.select("update_id", hour, *counts)
 
@@ -119,7 +119,7 @@ class UnknownNames(Monitor):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         edits = stream.filter(~F.col("is_deleted") & has_keys())
-        return edits.select("update_id", F.col("changed_at").alias("first_seen"), *RAW_LISTS.values())
+        return edits.selectExpr("update_id", "changed_at AS first_seen", *RAW_LISTS.values())
 
     def _contributions(self, updates: DataFrame) -> DataFrame:
         names = explode_lists(updates, ["first_seen"], RAW_LISTS, *MEMBER, once=True)

@@ -124,7 +124,8 @@ def test_a_delivery_lands_as_plain_csv_with_its_data_lines_unchanged(spark, ware
     data = ["", "\ufeffmarked", ' "a,b" ,\t\x00\u2028, ', "1,A,2000" + "," * 11]
     lines = [(-1, 1, data[-1]), *((2**40, number, line) for number, line in enumerate(data, 2))]
     landing.land_delivery(frame(spark, [(5, 5, "yesterday")], "landing_lines"), warehouse)
-    assert landing.land_delivery(frame(spark, lines, "landing_lines").repartition(2), warehouse) == 5
+    delivery = frame(spark, lines, "landing_lines").repartition(2)
+    assert landing.land_delivery(delivery, warehouse) == 5
 
     files = list(Path(warehouse.path(landing.DELIVERY)).glob("*.csv"))
     assert len(files) == 2 and all(file.read_bytes().startswith(b"rank,title,") for file in files)

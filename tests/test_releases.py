@@ -29,7 +29,8 @@ VIEWS = ("stg_movies_cleaned", "stg_movies_enriched", "data_quality_report")
 
 
 def build(warehouse, *entries):
-    return layers.store_marts(clean_movies(frame(warehouse.spark, entries, "movies_raw")), warehouse)
+    raw = frame(warehouse.spark, entries, "movies_raw")
+    return layers.store_marts(clean_movies(raw), warehouse)
 
 
 def genres(star):
@@ -122,7 +123,7 @@ def test_the_corrected_star_equals_a_rebuilt_one_but_keeps_its_keys(spark, marts
     assert new["dim_time"] == sorted({*old["dim_time"], *rebuilt("dim_time")})
     for item in ATTRIBUTES:
         at = columns.index((item.source, "string"))
-        pieces = ((row[0], name.strip(" ")) for row in merged for name in (row[at] or "").split("|"))
+        pieces = ((row[0], one.strip(" ")) for row in merged for one in (row[at] or "").split("|"))
         mentions = [(movie_id, name) for movie_id, name in pieces if name]
         names = [name for _, name in old[item.dimension]]
         names += sorted({name for _, name in mentions} - set(names))
@@ -135,7 +136,8 @@ def test_the_corrected_star_equals_a_rebuilt_one_but_keeps_its_keys(spark, marts
 
     bags = {name: (Counter(old[name]), Counter(new[name])) for name in old}
     assert rows_of(compare_builds(before, after)) == sorted(
-        (name, a.total(), (b - a).total(), (a - b).total(), b.total()) for name, (a, b) in bags.items()
+        (name, a.total(), (b - a).total(), (a - b).total(), b.total())
+        for name, (a, b) in bags.items()
     )
 
 
