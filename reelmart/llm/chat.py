@@ -28,7 +28,8 @@ from reelmart.llm.tasks import PerWorker
 SAMPLES = (
     "conv_id bigint, section bigint, piece bigint, n_turns bigint, text string, "
     "loss_spans array<struct<start bigint, end bigint>>, "
-    "attachments array<struct<kind string, uri string, n_tokens bigint, start bigint, end bigint>>, "
+    "attachments "
+    "array<struct<kind string, uri string, n_tokens bigint, start bigint, end bigint>>, "
     "n_tokens bigint"
 )
 DIGESTS = (
@@ -148,7 +149,7 @@ def _digest_all(schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterato
 
 def _digest(conv_id: int | None, samples: Iterable[dict]) -> dict:
     of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
-    sums = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars", "n_attachments", "n_tokens"), 0)
+    sums = dict(n_turns=0, loss_chars=0, formatted_chars=0, n_attachments=0, n_tokens=0)
     for sample in samples:
         for role, content in parse_turns(sample["text"]):
             of_turns.update(f"{role}\n{content}\n".encode())

@@ -8,7 +8,6 @@ Words are lower-cased runs of letters and marks. All training text is counted, w
 taken from the table of distinct words.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -33,7 +32,7 @@ PENALTY = 0.5
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """The languages, commonest first, and a (length, feature, lang, cost) table. Words have length 0."""
+    """The languages, commonest first, and (length, feature, lang, cost); words have length 0."""
 
     languages: list[str]
     costs: pa.Table

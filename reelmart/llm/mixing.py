@@ -69,8 +69,8 @@ def mix_sources(
 ) -> DataFrame:
     """Each row once for every time that it is drawn, with `ADDED_COLUMNS`, which replace namesakes.
 
-    Rows need `doc_id` and `source`; `tokens` defaults to `word_tokens`. Sorting by `position`, which
-    runs from 0 to 1 in every source, interleaves the sources at their weights. A row is drawn if
+    Rows need `doc_id` and `source`; `tokens` defaults to `word_tokens`. `position` runs from 0 to
+    1 in every source, so sorting by it interleaves the sources at their weights. A row is drawn if
     its middle lies within the quota, so a source misses its quota by at most half a document.
 
     A null source is a source. Null and empty texts count one token, as does any count below one.

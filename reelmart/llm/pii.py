@@ -40,10 +40,13 @@ def fit_pii_model(
     if chosen.count() > max_examples:
         chosen = chosen.orderBy("lot").limit(max_examples).repartition("lot")
     candidates = chosen.selectExpr(
-        f"pmod(lot, {HELD_OUT_ONE_IN}) = 0 AS held_out", "spans", f"inline({candidates_sql('text')})"
+        f"pmod(lot, {HELD_OUT_ONE_IN}) = 0 AS held_out",
+        "spans",
+        f"inline({candidates_sql('text')})",
     )
     is_right = F.expr("exists(spans, s -> s.start = start AND s.end = end AND s.kind = kind)")
-    counts = candidates.groupBy("held_out", "kind", "features").agg(F.count_if(is_right), F.count("*"))
+    alike = candidates.groupBy("held_out", "kind", "features")
+    counts = alike.agg(F.count_if(is_right), F.count("*"))
 
     fitting, held_out = [], {kind: [] for kind in KINDS}
     for is_held_out, kind, features, right, rows in sorted(counts.collect()):

@@ -52,7 +52,8 @@ CUES = {
 
 # Conditions on a match `m` of the generator `g`, with its `digits`.
 VALID = f"""CASE g.kind
-    WHEN 'ip' THEN forall(split(m.value, '[.]'), p -> p RLIKE '^0*(1?[0-9]?[0-9]|2[0-4][0-9]|25[0-5])$')
+    WHEN 'ip' THEN forall(split(m.value, '[.]'),
+        part -> part RLIKE '^0*(1?[0-9]?[0-9]|2[0-4][0-9]|25[0-5])$')
     WHEN 'card' THEN length(digits) BETWEEN 16 AND 19 AND {luhn_sum("digits")} % 10 = 0
     WHEN 'phone' THEN length(digits) BETWEEN 8 AND 15
     ELSE true END"""

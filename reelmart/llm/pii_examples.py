@@ -63,7 +63,7 @@ def planted_examples(docs: DataFrame, max_examples: int = 6000, seed: int = 0) -
     """At most `max_examples` rows of (text, spans), in snippets of as many documents at most."""
     edges = docs.selectExpr(
         f"xxhash64({seed}, text) AS lot",
-        f"regexp_replace(substring(nvl(text, ''), 1, {2 * SNIPPET_CHARS}), '[0-9@]', '') AS snippet",
+        f"regexp_replace(left(nvl(text, ''), {2 * SNIPPET_CHARS}), '[0-9@]', '') AS snippet",
     )
     snippets = spill(edges.orderBy("lot").limit(max_examples).distinct())
     repeats = max_examples // max(snippets.count(), 1)

@@ -92,10 +92,11 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     curated = constant_rows(spark, CURATED_URL_RULES, "host string, path string, verdict string")
     ruled = spill(apply_curated_rules(pages, curated))
     is_bad = F.expr("bool_or(quality = 0 OR toxic = 1)")
-    reviews = labels.groupBy("doc_id").agg(F.when(is_bad, BLOCK).when(~is_bad, ALLOW).alias("review"))
+    by_content = F.when(is_bad, BLOCK).when(~is_bad, ALLOW).alias("by_content")
+    rated = labels.groupBy("doc_id").agg(by_content)
     shown = ruled.withColumn("doc_id", F.regexp_extract("url", DOCUMENT_IN_URL, 1).try_cast("long"))
-    labelled = lookup_join(shown, spill(reviews), ["doc_id"], "left")
-    index = mine_rules(labelled.selectExpr("url", "nvl(verdict, review) AS verdict"))
+    labelled = lookup_join(shown, spill(rated), ["doc_id"], "left")
+    index = mine_rules(labelled.selectExpr("url", "nvl(verdict, by_content) AS verdict"))
     return judge_urls(pages, ruled, index)
 
 

@@ -5,7 +5,7 @@ import numpy as np
 from reelmart.llm import arrays
 from reelmart.llm.words import Words
 
-# Stands in a query for its end and for words that the shard lacks. It sorts first and matches nothing.
+# Ends a query, and stands for words that the shard lacks. It sorts first and matches nothing.
 NO_WORD = -1
 WORDS_PER_COMPARISON = 8
 
@@ -31,7 +31,8 @@ class SuffixArray:
         slot = self._search(query, starts, np.full(len(starts), len(query)), past_equal=False)
         before, after = (self.suffixes.take(slot + step, mode="clip") for step in (-1, 0))
         with_before, with_after = (self.shared_length(query, starts, at) for at in (before, after))
-        return np.maximum(with_before, with_after), np.where(with_before > with_after, before, after)
+        places = np.where(with_before > with_after, before, after)
+        return np.maximum(with_before, with_after), places
 
     def occurrences(
         self, query: np.ndarray, starts: np.ndarray, lengths: np.ndarray

@@ -70,7 +70,8 @@ def write_token_shards(
     texts = docs.select(F.col("doc_id").cast("bigint"), "text")
     in_order = texts.repartitionByRange(order).sortWithinPartitions(order, "text")
     encode = partial(_encode_shard, encoder or shared_encoder(spark), end_id)
-    in_order.mapInArrow(encode, SHARD_SCHEMA).write.options(**layout.options()).orc(f"{path}/shards")
+    encoded = in_order.mapInArrow(encode, SHARD_SCHEMA)
+    encoded.write.options(**layout.options()).orc(f"{path}/shards")
 
     sizes = _shards(spark, path).groupBy("shard").agg(
         F.min("doc_id").alias("first_doc_id"),

@@ -18,6 +18,7 @@ from reelmart.sources.scratch import Scratch, spill
 from reelmart.sources.sizes import partitions_for
 
 ALLOW, BLOCK = "allow", "block"
+WORD = r"[\p{L}\p{N}]+"
 TOKENS_PER_GROUP = 3
 
 
@@ -52,7 +53,8 @@ def apply_curated_rules(pages: DataFrame, curated: DataFrame) -> DataFrame:
         """max(if(startswith(path, prefix) AND verdict IS NOT NULL,
             struct(length(domain || prefix), verdict, domain || prefix AS rule), NULL)) AS best"""
     )
-    fitted = lookup_join(domains, rules, ["domain"], "left").groupBy("url", "host", "path").agg(best)
+    offered = lookup_join(domains, rules, ["domain"], "left")
+    fitted = offered.groupBy("url", "host", "path").agg(best)
     return fitted.select("url", "host", "path", "best.rule", "best.verdict")
 
 
@@ -122,7 +124,7 @@ def _with_tokens(rows: DataFrame) -> DataFrame:
     """Adds the distinct words of the host, path and query, each marked with its part."""
     parts = {"host": "host", "path": "path", "query": "regexp_extract(url, '^[^?#]*[?]([^#]*)')"}
     words = ", ".join(
-        rf"transform(regexp_extract_all(lower({text}), r'[\p{{L}}\p{{N}}]+', 0), w -> '{part}:' || w)"
+        f"transform(regexp_extract_all(lower({text}), r'{WORD}', 0), w -> '{part}:' || w)"
         for part, text in parts.items()
     )
     tokens = F.expr(f"sort_array(array_distinct(concat({words})))")
@@ -144,7 +146,8 @@ def _baskets(examples: DataFrame, frequent: DataFrame, max_tokens: int) -> DataF
     )
     groups = f"greatest(int(ceil(size(tokens) / {TOKENS_PER_GROUP})), {max_tokens})"
     for left in range(max_tokens, 0, -1):
-        rows = rows.withColumn("chosen", F.expr(f"explode(sequence(chosen + 1, {groups} - {left}))"))
+        later_groups = F.expr(f"sequence(chosen + 1, {groups} - {left})")
+        rows = rows.withColumn("chosen", F.explode(later_groups))
         group = F.slice("tokens", F.col("chosen") * TOKENS_PER_GROUP + 1, TOKENS_PER_GROUP)
         rows = rows.withColumn("items", F.concat("items", group))
     return rows.select("items")
@@ -165,7 +168,8 @@ def _index(itemsets: DataFrame, frequent: DataFrame, max_tokens: int) -> DataFra
 def _matches(rows: DataFrame, index: DataFrame) -> DataFrame:
     """Each row with every rule whose antecedent lies within its `tokens`."""
     probes = rows.withColumn("token", F.explode("tokens"))
-    return lookup_join(probes, index, ["token"]).filter("size(array_except(antecedent, tokens)) = 0")
+    offered = lookup_join(probes, index, ["token"])
+    return offered.filter("size(array_except(antecedent, tokens)) = 0")
 
 
 def _without_redundant(rules: DataFrame) -> DataFrame:

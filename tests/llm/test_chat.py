@@ -51,7 +51,8 @@ def test_parts_become_placeholders_in_order(spark):
         ("<document:3>", "c.mp4", 768),
         ("<document:4>", "d.pdf", 3 * 768),
     ]
-    assert [sample.text[start:end] for start, end in sample.loss_spans] == ["See", "&lt;image:1&gt;"]
+    learned = [sample.text[start:end] for start, end in sample.loss_spans]
+    assert learned == ["See", "&lt;image:1&gt;"]
     tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{DEFAULT_VOCABULARY}")
     stretches = (
         "<turn>user<body>| and |</turn>\n<turn>assistant<body>See|&lt;image:1&gt;</turn>\n"

@@ -89,7 +89,8 @@ def test_every_suffix_gets_its_longest_match_across_shards(spark):
     item = words(prose(50, 30, vocabulary=5))
     docs, items = documents(spark, list(enumerate(texts))), benchmark(spark, [(1, " ".join(item))])
     lengths = dict.fromkeys(range(len(item)), 0)
-    for _, at, length, doc_id, start in rows_of(longest_matches(docs, items, Search(shard_bytes=1))):
+    found = longest_matches(docs, items, Search(shard_bytes=1))
+    for _, at, length, doc_id, start in rows_of(found):
         assert words(texts[doc_id])[start : start + length] == item[at : at + length]
         lengths[at] = length
     for at, length in lengths.items():

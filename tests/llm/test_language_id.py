@@ -27,7 +27,8 @@ def test_held_out_accuracy(spark):
 
 def test_known_words_come_first_and_others_back_off_to_shorter_ngrams(spark):
     # Two invented languages; "kakak" is spelled like the first but is a word of the second.
-    profiles = learned(spark, ("kaka kakaka akak " * 9, "ka"), ("жужу lolo kakak", "lo"), ("q", None))
+    texts = ("kaka kakaka akak " * 9, "ka"), ("жужу lolo kakak", "lo"), ("q", None)
+    profiles = learned(spark, *texts)
     found = verdicts(spark, profiles, "KAKAK!", "kakakakaka", "xlolx", "qЖq", "«жужу»—12")
     assert [lang for lang, _ in found] == ["lo", "ka", "lo", "lo", "lo"]
 

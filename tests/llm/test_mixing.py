@@ -24,7 +24,8 @@ def test_the_exponent_meets_the_target_entropy(spark):
 
 
 def test_the_repetition_limit_comes_before_the_entropy(spark):
-    assert weights(spark, target_entropy=1.9, max_epochs=3)[None].weight == pytest.approx(3e-3, 1e-5)
+    smallest = weights(spark, target_entropy=1.9, max_epochs=3)[None]
+    assert smallest.weight == pytest.approx(3e-3, 1e-5)
 
 
 @pytest.mark.parametrize(("entropy", "exponent"), [(0.1, 1), (5, 0)])
@@ -34,7 +35,7 @@ def test_unreachable_targets_stop_at_the_ends(spark, entropy, exponent):
 
 def test_too_large_a_budget_is_left_partly_unused(spark):
     found = weights(spark, budget=10**8, max_epochs=2)
-    assert {source: row.quota for source, row in found.items()} == {s: 2 * n for s, n in TOTALS.items()}
+    assert all(found[source].quota == 2 * tokens for source, tokens in TOTALS.items())
 
 
 def test_draws_fill_each_quota_in_whole_epochs_whatever_the_partitioning(spark, as_if_large):

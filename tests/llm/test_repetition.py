@@ -33,7 +33,8 @@ def brute_force(text):
     within = all(shares[n] <= limit for n, limit in RULES.max_ngram_coverage.items())
     kept = not failed and within and line_share <= RULES.max_line_coverage
     symbols = sum(character in "#*$%&|<>" for character in text or "")
-    return len(words), chars, symbols, len(again), repeat, failed, kept, line_share, *shares.values()
+    counts = len(words), chars, symbols, len(again), repeat
+    return *counts, failed, kept, line_share, *shares.values()
 
 
 def test_all_measures_match_brute_force(spark):

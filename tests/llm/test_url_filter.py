@@ -24,7 +24,7 @@ def judged(spark, pages, labelled=()):
 def test_the_longest_curated_rule_decides(spark):
     long_host = "a." * 20_000 + "com"
     cases = {
-        "https://WWW.Example.ORG/es/5?x=/#y": ("www.example.org", "/es/5", "example.org/es/", "block"),
+        "https://M.Example.ORG/es/5?x=/#y": ("m.example.org", "/es/5", "example.org/es/", "block"),
         "http://example.org/en/12": ("example.org", "/en/12", "example.org/en/1", "block"),
         "http://example.org/ES/": ("example.org", "/ES/", "org/", "allow"),
         "http://notexample.org/es/": ("notexample.org", "/es/", "org/", "allow"),
@@ -76,10 +76,13 @@ def test_mined_rules_match_brute_force_even_for_long_urls(spark, as_if_large):
 
 def test_a_combination_blocks_unseen_urls_but_yields_to_curated_rules(spark):
     verdicts = {"free-pills": "block", "free-books": "allow", "pills-research": "allow"}
-    labelled = [(f"http://{s}.test/{n}", verdict) for s, verdict in verdicts.items() for n in range(9)]
-    urls = ["http://pills.free.net/", "http://free.net/", "http://pills.net/", "http://free-pills.org/"]
-    found = rows_of(judged(spark, list(enumerate(urls)), labelled), "page_id", "verdict", "learned_rule")
-    assert found == [(0, "block", "host:free & host:pills"), *((n, "allow", None) for n in (1, 2, 3))]
+    labelled = [(f"http://{site}.test/{n}", verdicts[site]) for site in verdicts for n in range(9)]
+    hosts = ["pills.free.net", "free.net", "pills.net", "free-pills.org"]
+    found = judged(spark, [(n, f"http://{host}/") for n, host in enumerate(hosts)], labelled)
+    assert rows_of(found, "page_id", "verdict", "learned_rule") == [
+        (0, "block", "host:free & host:pills"),
+        *((n, "allow", None) for n in (1, 2, 3)),
+    ]
 
 
 def test_every_sample_page_gets_one_verdict(spark):
