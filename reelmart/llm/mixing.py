@@ -93,7 +93,7 @@ def _draw(docs: DataFrame, mixture: Mixture, tokens: Column) -> DataFrame:
         F.greatest(tokens.cast("long"), F.lit(1)).alias("n_tokens"),
     )
     content = F.xxhash64("row.text") if "text" in docs.columns else F.col("n_tokens")
-    rows = rows.withColumn("lot", F.xxhash64(F.lit(mixture.seed), F.nvl("row.doc_id", content)))
+    rows = rows.withColumn("lot", F.xxhash64(F.lit(mixture.seed), "row.doc_id", content))
     sizes = spill(rows.drop("row"))
     totals = spill(sizes.groupBy("origin").agg(F.sum("n_tokens").alias("tokens")))
     sources = spill(source_weights(totals, mixture))
@@ -103,7 +103,7 @@ def _draw(docs: DataFrame, mixture: Mixture, tokens: Column) -> DataFrame:
         return lookup_join(table, sources, ["origin"]).withColumn("block", F.pmod("lot", blocks))
 
     visits = spill(_block_visits(in_blocks(sizes), mixture.seed))
-    in_block = Window.partitionBy("origin", "block").orderBy("lot", content)
+    in_block = Window.partitionBy("origin", "block").orderBy("lot")
     so_far = F.sum("n_tokens").over(in_block.rowsBetween(Window.unboundedPreceding, 0))
     placed = in_blocks(rows).join(visits, ["origin", "block"])
     placed = placed.withColumn("middle", so_far - F.col("n_tokens") / 2)

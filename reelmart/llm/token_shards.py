@@ -62,13 +62,19 @@ def write_token_shards(
     """Encode every whole (doc_id, text) row, append `end_id`, and store it under a new `path`.
 
     A null or empty text is stored as the end id alone. Every row is stored: those that share an id
-    in the order of their texts, and those without one last. Other columns are ignored, and an
-    empty table gives an empty store.
+    in the order of a hash of their texts, and those without one last. Other columns are ignored,
+    and an empty table gives an empty store.
     """
     spark = docs.sparkSession
-    order = F.col("doc_id").asc_nulls_last()
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    in_order = texts.repartitionByRange(order).sortWithinPartitions(order, "text")
+    # The last two keys spread an id, or even a whole row, that is repeated very often.
+    order = F.col("doc_id").asc_nulls_last(), "text_hash", "split"
+    texts = docs.selectExpr(
+        "bigint(doc_id) AS doc_id",
+        "xxhash64(nvl(text, '')) AS text_hash",
+        "spark_partition_id() AS split",
+        "text",
+    )
+    in_order = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     encode = partial(_encode_shard, encoder or shared_encoder(spark), end_id)
     encoded = in_order.mapInArrow(encode, SHARD_SCHEMA)
     encoded.write.options(**layout.options()).orc(f"{path}/shards")

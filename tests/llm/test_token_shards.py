@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyarrow import orc
@@ -56,11 +57,15 @@ def test_other_kinds_of_tokenizer_get_whole_texts():
     assert encoded(encoding.Encoder(definition), texts) == [library_ids(t, library) for t in texts]
 
 
+def text_hash(text):
+    return int.from_bytes(xxhash.xxh64_digest((text or "").encode(), seed=42), signed=True)
+
+
 def test_round_trip_over_several_shards(spark, as_if_large, tmp_path):
     rows = with_odd_rows([prose(seed, 3 * seed) for seed in range(60)] + [prose(1, 50_000)])
     write_token_shards(documents(spark, rows, "ids", "shard"), str(tmp_path))
     expected, start = [], 0
-    for doc_id, text in sorted(rows, key=lambda row: (row[0] is None, row[0], row[1] or "")):
+    for doc_id, text in sorted(rows, key=lambda row: (row[0] is None, row[0], text_hash(row[1]))):
         ids = [*library_ids(text), 0]
         expected.append((doc_id, start, len(ids), ids))
         start += len(ids)
@@ -74,6 +79,12 @@ def test_round_trip_over_several_shards(spark, as_if_large, tmp_path):
     assert len(files) > 2 and in_file_order == [row[-1] for row in expected]
 
 
+def test_a_row_that_is_repeated_very_often_is_spread_over_shards(spark, as_if_large, tmp_path):
+    write_token_shards(documents(spark, [(7, "same")] * 300), str(tmp_path))
+    starts = rows_of(read_token_shards(spark, str(tmp_path)), "start")
+    assert starts == [(2 * n,) for n in range(300)] and len(list(tmp_path.glob("shards/*.orc"))) > 1
+
+
 def test_stripes_are_read_in_parallel_and_skipped_by_their_indexes(spark, tmp_path):
     rows = [(2 * number, prose(number, 60)) for number in range(6000)]
     layout = OrcLayout(stripe_bytes=64 * 1024, rows_per_index_entry=1000)
