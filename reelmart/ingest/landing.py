@@ -39,7 +39,8 @@ def land_delivery(lines: DataFrame, warehouse: Warehouse) -> int:
     data = F.when(is_data_line(), F.array("line")).otherwise(F.array())
     counted = lines.observe(landed, F.count("*").alias("lines"))
     text = counted.select(F.concat(header, data).alias("text")).select(F.explode("text"))
-    text.write.mode("overwrite").text(folder, compression="none", lineSep="\n")
+    writer = text.write.mode("overwrite").option("maxRecordsPerFile", 0)
+    writer.text(folder, compression="none", lineSep="\n")
     change_suffix(warehouse.spark, folder, ".txt", ".csv")
     return landed.get["lines"]
 
