@@ -71,11 +71,17 @@ def store_mart(build: Warehouse, name: str, rows: DataFrame) -> DataFrame:
 
 
 def store_attribute(
-    build: Warehouse, attribute: Attribute, members: DataFrame, movies: DataFrame, at: datetime
+    movies: DataFrame,
+    attribute: Attribute,
+    build: Warehouse,
+    run_time: datetime,
+    members: DataFrame | None = None,
 ) -> Relations:
-    """Store a lookup dimension, and then the bridge keyed by what was stored."""
+    """Store a lookup dimension, by default the movies' own, and then the bridge keyed by it."""
+    if members is None:
+        members = marts.lookup_dimension(movies, attribute, run_time)
     members = store_mart(build, attribute.dimension, members)
-    links = store_mart(build, attribute.bridge, marts.bridge(movies, members, attribute, at))
+    links = store_mart(build, attribute.bridge, marts.bridge(movies, members, attribute, run_time))
     return {attribute.dimension: members, attribute.bridge: links}
 
 
@@ -97,8 +103,10 @@ def store_marts(
             return {name: store_mart(build, name, make(rows, run_time))}
 
         def store_attributes() -> Relations:
-            dimensions = marts.lookup_dimensions(movies, run_time).items()
-            jobs = [partial(store_attribute, build, *each, movies, run_time) for each in dimensions]
+            jobs = [
+                partial(store_attribute, movies, attribute, build, run_time, members)
+                for attribute, members in marts.lookup_dimensions(movies, run_time).items()
+            ]
             return ChainMap(*side_by_side(spark, jobs))
 
         jobs = [
