@@ -1,21 +1,24 @@
 """A gated recurrent network over word ids, with a class-factored softmax, in NumPy.
 
 Word i belongs to class i // words_per_class, and P(word) = P(class) * P(word | class), so a token
-costs two small softmaxes instead of one over the vocabulary. Many texts advance side by side in
-lanes; states are (features, lanes), which keeps each gate contiguous.
+costs two small softmaxes instead of one over the vocabulary. The id after the last word stands
+for all rarer ones; it is the commonest by far, and has a class to itself. Many texts advance side
+by side in lanes; states are (features, lanes), which keeps each gate contiguous.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from math import prod
-from typing import NamedTuple
+from itertools import pairwise
+from math import e, log2, prod
+from typing import NamedTuple, Self
 
 import numpy as np
 
-from reelmart.llm import arrays
-
 # Ends every text, and is the input from which the first word of the next is predicted.
 END = 0
 TOKENS_PER_SCORING_WINDOW = 8192
+TOKENS_PER_SOFTMAX = 1536
+LOG2_E, SAFE_EXPONENT = log2(e), 60
 # Adam's decay rates and its guard against division by zero.
 MOMENTUM, SMOOTHING, EPSILON = 0.9, 0.99, 1e-7
 
@@ -33,7 +36,7 @@ class Architecture:
 
     @property
     def words(self) -> int:
-        """The number of ids that the network tells apart."""
+        """The number of words in all classes, and thus the id of any other word."""
         return self.classes * self.words_per_class
 
     @property
@@ -41,11 +44,11 @@ class Architecture:
         """The shapes of `Weights`. The output layers' last column is their bias."""
         gates = 3 * self.hidden
         return [
-            (self.words, self.hidden),
+            (self.words + 1, self.hidden),
             (gates, self.hidden),
             (gates, self.hidden),
             (gates, 1),
-            (self.classes, self.hidden + 1),
+            (self.classes + 1, self.hidden + 1),
             (self.classes, self.words_per_class, self.hidden + 1),
         ]
 
@@ -54,8 +57,8 @@ class Architecture:
         cuts = np.cumsum([prod(shape) for shape in self.shapes])[:-1]
         return Weights(*map(np.reshape, np.split(flat, cuts), self.shapes))
 
-    def initial_parameters(self, counts: np.ndarray, seed: int = 0) -> np.ndarray:
-        """A network that starts as the unigram model of the first ids' `counts`."""
+    def initial_parameters(self, counts: np.ndarray, rare: int, seed: int = 0) -> np.ndarray:
+        """A network that is the unigram model of the first ids' `counts` and the `rare` rest."""
         flat = np.zeros(sum(map(prod, self.shapes)), np.float32)
         weights, random = self.unpack(flat), np.random.default_rng(seed)
         weights.embedding[:] = random.normal(0, 0.3, weights.embedding.shape)
@@ -64,7 +67,7 @@ class Architecture:
         weights.gate_bias[: self.hidden] = 1
         mass = np.pad(counts + 0.5, (0, self.words - len(counts)), constant_values=1e-6)
         by_class = mass.reshape(self.classes, -1)
-        weights.to_class[:, -1] = np.log(by_class.sum(axis=1) / mass.sum())
+        weights.to_class[:, -1] = np.log([*by_class.sum(axis=1), rare + 0.5] / mass.sum())
         weights.to_word[..., -1] = np.log(by_class / by_class.sum(axis=1, keepdims=True))
         return flat
 
@@ -88,16 +91,17 @@ def log_likelihoods(weights: Weights, tokens: np.ndarray, bounds: np.ndarray) ->
     order = np.argsort(-np.diff(bounds), kind="stable")
     starts, lengths = bounds[order], np.diff(bounds)[order]
     inputs, totals = np.roll(tokens, 1), np.zeros(len(order))
-    state, done = np.zeros((weights.embedding.shape[1], len(order)), np.float32), 0
+    state, done = np.zeros((weights.from_state.shape[1], len(order)), weights.embedding.dtype), 0
     while lanes := np.count_nonzero(lengths > done):
         steps = min(max(TOKENS_PER_SCORING_WINDOW // lanes, 1), lengths[lanes // 2] - done)
         times = done + np.arange(steps)[:, None]
         at = np.minimum(starts[:lanes] + times, len(tokens) - 1)
-        run = _Recurrence(weights, inputs[at], state[:, :lanes])
-        scores = _Output(weights, run.states[1:], tokens[at]).log_probabilities()
-        totals[order[:lanes]] += scores.sum(axis=0, dtype=float, where=times < lengths[:lanes])
-        state, done = run.states[-1], done + steps
-    return totals
+        run = _Recurrence(weights, inputs[at], state[:, :lanes], learns=False)
+        targets = np.where(times < lengths[:lanes], tokens[at], -1)
+        for positions, prediction in _Prediction.in_portions(weights, run.features, targets):
+            totals[:lanes] += np.bincount(positions % lanes, prediction.log_probabilities(), lanes)
+        state, done = run.state, done + steps
+    return totals[np.argsort(order)]
 
 
 def backpropagate(
@@ -107,10 +111,12 @@ def backpropagate(
 
     Inputs and targets are (steps, lanes). A negative target is padding.
     """
-    run = _Recurrence(weights, inputs, state)
-    output = _Output(weights, run.states[1:], np.maximum(targets, 0))
-    run.backward(slopes, output.backward(slopes, targets < 0))
-    return run.states[-1]
+    run = _Recurrence(weights, inputs, state, learns=True)
+    d_states = np.zeros((targets.size, len(state)), state.dtype)
+    for positions, prediction in _Prediction.in_portions(weights, run.features, targets):
+        d_states[positions] = prediction.backward(slopes)
+    run.backward(slopes, d_states.reshape(*targets.shape, -1))
+    return run.state
 
 
 class Trainer:
@@ -138,120 +144,158 @@ class Trainer:
 
     def _step(self, tokens: int) -> None:
         self._updates += 1
-        # The small constant keeps idle moments from decaying into slow subnormal numbers.
-        slope = self._slope / np.float32(tokens) + np.float32(1e-15)
-        self._mean += (1 - MOMENTUM) * (slope - self._mean)
-        self._square += (1 - SMOOTHING) * (slope * slope - self._square)
-        unbiased = (1 - SMOOTHING**self._updates) ** 0.5 / (1 - MOMENTUM**self._updates)
-        self.parameters -= self._rate * unbiased * self._mean / (np.sqrt(self._square) + EPSILON)
+        # The moments are kept as decaying sums, whose scales go into one factor at the end.
+        slope = self._slope
+        slope *= 1 / tokens
+        # This keeps the moments of unused words from decaying into slow subnormal numbers.
+        slope += 1e-15
+        self._mean *= MOMENTUM
+        self._mean += slope
+        self._square *= SMOOTHING
+        self._square += np.square(slope, out=slope)
+        mean_scale = (1 - MOMENTUM) / (1 - MOMENTUM**self._updates)
+        root_scale = ((1 - SMOOTHING) / (1 - SMOOTHING**self._updates)) ** 0.5
+        step = np.sqrt(self._square, out=slope)
+        step += EPSILON / (1 - SMOOTHING) ** 0.5
+        np.divide(self._mean, step, out=step)
+        step *= self._rate * mean_scale / root_scale
+        self.parameters -= step
 
 
 class _Recurrence:
-    """The states of one window, with what backpropagation needs of each step."""
+    """Runs through one window, keeping what backpropagation needs of each step.
+
+    `features` is (steps, lanes, the state and a one), and `state` is the last.
+    """
 
-    def __init__(self, weights: Weights, inputs: np.ndarray, state: np.ndarray):
+    def __init__(self, weights: Weights, inputs: np.ndarray, state: np.ndarray, learns: bool):
         size = len(state)
-        self._weights, self._inputs = weights, inputs
-        self._goes_on = (inputs != END).astype(state.dtype)
-        self._embedded = weights.embedding.take(inputs, axis=0)
-        self._gates = weights.from_input @ self._embedded.transpose(0, 2, 1)
-        self._gates += weights.gate_bias
-        self._recurrent = np.empty_like(self._gates)
-        self.states = np.empty((len(inputs) + 1, *state.shape), state.dtype)
-        self.states[0] = state
-        for step, (gates, recurrent) in enumerate(zip(self._gates, self._recurrent)):
-            before = self.states[step] * self._goes_on[step]
-            np.matmul(weights.from_state, before, out=recurrent)
+        self._weights, self._inputs, self._steps = weights, inputs, []
+        self._embedded = np.ones((*inputs.shape, size + 1), state.dtype)
+        self._embedded[..., :-1] = weights.embedding.take(inputs, axis=0)
+        self.features = np.empty_like(self._embedded)
+        self.features[..., -1] = 1
+        # sigmoid(x) is (1 + tanh(x / 2)) / 2, and halving the weights is cheaper than halving x.
+        halves = np.repeat([0.5, 0.5, 1], size).astype(state.dtype)[:, None]
+        from_input = halves * np.hstack([weights.from_input, weights.gate_bias])
+        from_state = halves * weights.from_state
+
+        for words, goes_on, features in zip(self._embedded, inputs != END, self.features):
+            before = state * goes_on.astype(state.dtype)
+            gates, recurrent = from_input @ words.T, from_state @ before
             switches, candidate = gates[: 2 * size], gates[2 * size :]
             switches += recurrent[: 2 * size]
-            _sigmoid_in_place(switches)
-            candidate += switches[size:] * recurrent[2 * size :]
+            np.tanh(switches, out=switches)
+            switches += 1
+            switches *= 0.5
+            candidate += (recalled := switches[size:] * recurrent[2 * size :])
             np.tanh(candidate, out=candidate)
-            before -= candidate
-            before *= switches[:size]
-            np.add(before, candidate, out=self.states[step + 1])
+            retained = before - candidate
+            retained *= switches[:size]
+            state = retained + candidate
+            features[:, :-1] = state.T
+            if learns:
+                self._steps.append((before, gates, recalled, retained, goes_on))
+        self.state = state
 
     def backward(self, slopes: Weights, from_output: np.ndarray) -> None:
         """Run through the window in reverse, given the loss's slope at every state."""
-        weights, size = self._weights, self.states.shape[1]
-        to_embedding, carried = np.empty_like(self._embedded), 0
-        d_gates = np.empty_like(self._gates[0])
-        d_update, d_reset, d_candidate = d_gates.reshape(3, size, -1)
-        for step in reversed(range(len(self._inputs))):
-            update, reset, candidate = self._gates[step].reshape(3, size, -1)
-            before = self.states[step] * self._goes_on[step]
-            d_state = from_output[step] + carried
+        weights, (size, lanes) = self._weights, self.state.shape
+        d_state, d_gates = np.zeros_like(self.state), np.empty((3 * size, lanes), self.state.dtype)
+        d_update, d_reset, d_candidate = d_gates.reshape(3, size, lanes)
+        d_input, d_words = 0, np.empty((len(self._steps), size, lanes), self.state.dtype)
+        for step in reversed(range(len(self._steps))):
+            before, gates, recalled, retained, goes_on = self._steps.pop()
+            update, reset, candidate = gates.reshape(3, size, lanes)
+            d_state += from_output[step].T
             kept = d_state * update
             d_state -= kept
+            np.multiply(d_state, retained, out=d_update)
             np.multiply(d_state, 1 - candidate * candidate, out=d_candidate)
-            np.multiply(d_state * update, before - candidate, out=d_update)
-            through_reset = d_candidate * reset
-            np.multiply(through_reset * (1 - reset), self._recurrent[step, 2 * size :], out=d_reset)
-            slopes.from_input[:] += d_gates @ self._embedded[step]
-            slopes.gate_bias[:, 0] += np.einsum("gl->g", d_gates)
-            np.matmul(d_gates.T, weights.from_input, out=to_embedding[step])
-            d_candidate[:] = through_reset
+            d_recalled = d_candidate * reset
+            np.multiply(d_candidate - d_recalled, recalled, out=d_reset)
+            d_input += d_gates @ self._embedded[step]
+            np.matmul(weights.from_input.T, d_gates, out=d_words[step])
+            d_candidate[:] = d_recalled
             slopes.from_state[:] += d_gates @ before.T
-            carried = (kept + weights.from_state.T @ d_gates) * self._goes_on[step]
-        cells = self._inputs.reshape(-1, 1).astype(np.int64) * size + np.arange(size)
-        np.add.at(slopes.embedding.reshape(-1), cells.ravel(), to_embedding.ravel())
-
-
-class _Output:
-    """Both softmaxes for one window, with its tokens sorted by the class of their target."""
-
-    def __init__(self, weights: Weights, states: np.ndarray, targets: np.ndarray):
-        self._weights, self._shape = weights, targets.shape
-        classes, members = np.divmod(targets.ravel(), weights.to_word.shape[1])
-        self._order = np.argsort(classes.astype(np.uint16), kind="stable")
-        columns = np.arange(targets.size)
-        self._right_class = classes[self._order], columns
-        self._right_word = members[self._order], columns
-        ends = np.cumsum(np.bincount(classes)).tolist()
-        self._runs = [(c, slice(a, b)) for c, (a, b) in enumerate(zip([0, *ends], ends)) if a < b]
-
-        features = np.ones((*targets.shape, states.shape[1] + 1), states.dtype)
-        features[..., :-1] = states.transpose(0, 2, 1)
-        self._features = features.reshape(targets.size, -1).take(self._order, axis=0)
-        self._of_class = weights.to_class @ self._features.T
-        self._of_word = np.empty((weights.to_word.shape[1], targets.size), states.dtype)
+            d_state = weights.from_state.T @ d_gates
+            d_state += kept
+            d_state *= goes_on.astype(d_state.dtype)
+        slopes.from_input[:] += d_input[:, :-1]
+        slopes.gate_bias[:] += d_input[:, -1:]
+        cells = self._inputs[:, None, :].astype(np.int64) * size + np.arange(size)[:, None]
+        np.add.at(slopes.embedding.reshape(-1), cells.ravel(), d_words.ravel())
+
+
+class _Prediction:
+    """Both softmaxes for tokens that are sorted by the class of their target."""
+
+    def __init__(self, weights: Weights, features: np.ndarray, targets: np.ndarray):
+        self._weights, self._features = weights, features
+        classes, members = np.divmod(targets, weights.to_word.shape[1])
+        bounds = np.searchsorted(classes, np.arange(len(weights.to_word) + 1)).tolist()
+        self._runs = [(c, slice(a, b)) for c, (a, b) in enumerate(pairwise(bounds)) if a < b]
+        self._named = named = bounds[-1]
+
+        # Powers of two are cheaper than powers of e.
+        columns = features.T.copy()
+        columns *= LOG2_E
+        of_word = np.empty((weights.to_word.shape[1], named), features.dtype)
         for index, run in self._runs:
-            np.matmul(weights.to_word[index], self._features[run].T, out=self._of_word[:, run])
-        _softmax_in_place(self._of_class)
-        _softmax_in_place(self._of_word)
+            np.matmul(weights.to_word[index], columns[:, run], out=of_word[:, run])
+        self._of_word = _Softmax(of_word, members[:named])
+        self._of_class = _Softmax(weights.to_class @ columns, classes)
+
+    @classmethod
+    def in_portions(
+        cls, weights: Weights, features: np.ndarray, targets: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, Self]]:
+        """Flat positions and their predictions, as many at a time as fit the cache; no padding."""
+        targets, features = targets.ravel(), features.reshape(targets.size, -1)
+        classes = (targets // weights.to_word.shape[1]).astype(np.int16)
+        order = np.argsort(classes, kind="stable")[np.count_nonzero(targets < 0) :]
+        for start in range(0, len(order), TOKENS_PER_SOFTMAX):
+            tokens = order[start : start + TOKENS_PER_SOFTMAX]
+            yield tokens, cls(weights, features.take(tokens, axis=0), targets[tokens])
 
     def log_probabilities(self) -> np.ndarray:
         """One for each target."""
-        both = self._of_class[self._right_class].astype(float) * self._of_word[self._right_word]
-        scores = np.empty(len(both))
-        scores[self._order] = np.log(np.maximum(both, np.finfo(float).tiny))
-        return scores.reshape(self._shape)
-
-    def backward(self, slopes: Weights, is_padding: np.ndarray) -> np.ndarray:
-        """Add the output layers' gradient, and return the loss's slope at every state."""
-        d_class, d_word = self._of_class, self._of_word
-        d_class[self._right_class] -= 1
-        d_word[self._right_word] -= 1
-        ignored = np.flatnonzero(is_padding.ravel()[self._order])
-        d_class[:, ignored] = d_word[:, ignored] = 0
+        scores = self._of_class.log_probabilities()
+        scores[: self._named] += self._of_word.log_probabilities()
+        return scores
+
+    def backward(self, slopes: Weights) -> np.ndarray:
+        """Add the output layers' gradient, and return the loss's slope at each token's state."""
+        d_class, d_word = self._of_class.slopes(), self._of_word.slopes()
         slopes.to_class[:] += d_class @ self._features
-        d_sorted = d_class.T @ self._weights.to_class
+        d_states = d_class.T @ self._weights.to_class[:, :-1]
+        via_word, to_word = np.empty_like(d_states[: self._named]), self._weights.to_word[..., :-1]
         for index, run in self._runs:
-            slopes.to_word[index] += d_word[:, run] @ self._features[run]
-            d_sorted[run] += d_word[:, run].T @ self._weights.to_word[index]
-        d_features = np.empty_like(d_sorted)
-        d_features[self._order] = d_sorted
-        return d_features.reshape(*self._shape, -1)[..., :-1].transpose(0, 2, 1)
+            own, slope = d_word[:, run], slopes.to_word[index]
+            slope += own @ self._features[run]
+            np.matmul(own.T, to_word[index], out=via_word[run])
+        d_states[: self._named] += via_word
+        return d_states
 
 
-def _sigmoid_in_place(values: np.ndarray) -> None:
-    values *= 0.5
-    np.tanh(values, out=values)
-    values *= 0.5
-    values += 0.5
+class _Softmax:
+    """Takes over base-2 logits of (choices, tokens), given each token's right choice."""
 
+    def __init__(self, logits: np.ndarray, right: np.ndarray):
+        # States are at most 1 in size, so logits that need shifting are rare.
+        if logits.max(initial=0) > SAFE_EXPONENT or logits[0].min(initial=0) < -SAFE_EXPONENT:
+            logits -= logits.max(axis=0)
+        self._right = right.astype(np.int64) * len(right) + np.arange(len(right))
+        self._right_logits = logits.take(self._right)
+        self._odds = np.exp2(logits, out=logits)
+        self._totals = np.ones(len(logits), logits.dtype) @ self._odds
 
-def _softmax_in_place(logits: np.ndarray) -> None:
-    logits -= logits.max(axis=0)
-    np.exp(logits, out=logits)
-    logits *= 1 / logits.sum(axis=0)
+    def log_probabilities(self) -> np.ndarray:
+        """The natural logarithm for each right choice."""
+        return self._right_logits / LOG2_E - np.log(self._totals)
+
+    def slopes(self) -> np.ndarray:
+        """The loss's slope at the natural logits; this uses the softmax up."""
+        self._odds *= 1 / self._totals
+        self._odds.reshape(-1)[self._right] -= 1
+        return self._odds

@@ -23,14 +23,16 @@ from pyspark.sql import functions as F
 from reelmart.llm import arrays
 from reelmart.llm.gru import END, Architecture, Trainer, log_likelihoods
 from reelmart.llm.tasks import PerWorker, per_text, text_slices
-from reelmart.llm.words import Words, positions_in, split_words
+from reelmart.llm.words import Words, positions_in, spelled_words, split_words
 from reelmart.operators.joins import lookup_join
 from reelmart.sources.scratch import Scratch, spill
 
-RARE, FIRST_WORD = 1, 2
+FIRST_WORD = END + 1
 # No word is empty, so this can stand for the end token among the counts.
 END_SPELLING = ""
 SLICE_BYTES = 8 * 1024**2
+# The network takes several slices together, so that their few long texts share its last steps.
+SCORED_BYTES = 8 * SLICE_BYTES
 # Sixteenths of the corpus after which the tasks' networks are averaged; most often at the start.
 AVERAGE_AFTER = (1, 3, 8, 16)
 AVERAGED_PIECES = 64
@@ -38,7 +40,7 @@ AVERAGED_PIECES = 64
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`counts` has (word, n) for all words; `frequent` those with n >= `least_frequent`, by rank."""
+    """`counts` is (word, n) for all words; `frequent` ranks those with n >= `least_frequent`."""
 
     architecture: Architecture
     parameters: np.ndarray
@@ -68,9 +70,8 @@ def train_language_model(
     frequent = frequent.sort_by([("n", "descending"), ("word", "ascending")])
 
     modelled = frequent[: architecture.words - FIRST_WORD]
-    common = modelled["n"].to_numpy()
-    unigrams = np.concatenate([[texts, tokens - texts - common.sum()], common])
-    parameters = architecture.initial_parameters(unigrams)
+    unigrams = np.append(texts, modelled["n"].to_numpy())
+    parameters = architecture.initial_parameters(unigrams, rare=tokens - unigrams.sum())
     share = F.pmod(F.xxhash64("text"), F.lit(AVERAGE_AFTER[-1]))
     for first, last in zip((0, *AVERAGE_AFTER), AVERAGE_AFTER):
         rate = architecture.learning_rate * (1 - first / AVERAGE_AFTER[-1])
@@ -87,12 +88,13 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Repeated rows and null ids are scored like any other, and other columns are ignored.
     """
     spark, modelled = docs.sparkSession, model.frequent[: model.architecture.words - FIRST_WORD]
-    scorer = PerWorker(spark, partial(_Scorer, model.architecture), model.parameters, model.frequent)
+    build = partial(_Scorer, model.architecture)
+    scorer = PerWorker(spark, build, model.parameters, model.frequent)
     in_task = per_text(
         lambda texts: scorer.get().score(texts),
-        "n_tokens long, n_known long, n_rare long, network double, common_logs double, "
-        "rare_logs double, infrequent array<struct<word string, times long>>",
-        SLICE_BYTES,
+        "n_tokens long, n_known long, n_rare long, common_logs double, rare_logs double, "
+        "infrequent array<struct<word string, times long>>, network double",
+        SCORED_BYTES,
     )
     # The smoothed counts of all tokens, and of those that the network knows only as rare.
     all_mass = model.tokens + 0.5 * (model.distinct + 1)
@@ -101,7 +103,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     with Scratch(spark) as scratch:
         numbered = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row_id"))
-        rows = scratch.spill(numbered.withColumn("sums", in_task).select("row_id", "doc_id", "sums.*"))
+        summed = numbered.withColumn("sums", in_task)
+        rows = scratch.spill(summed.select("row_id", "doc_id", "sums.*"))
         joined = rows.drop("infrequent").join(_infrequent_sums(rows, model), "row_id", "left")
         rare_logs = F.col("rare_logs") + F.nvl("more_logs", F.lit(0.0))
         base = F.col("common_logs") + rare_logs + math.log10(model.texts + 0.5)
@@ -131,23 +134,23 @@ def _infrequent_sums(rows: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def _sliced_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
     for batch in batches:
-        for texts in text_slices(batch["text"], SLICE_BYTES):
-            yield split_words(texts, lower=True)
+        yield from text_slices(batch["text"], SLICE_BYTES)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for words in _sliced_words(batches):
+    for texts in _slices(batches):
+        words = split_words(texts, lower=True)
         spellings = words.vocabulary.cast(pa.string())
         yield pa.record_batch({"word": spellings, "n": np.bincount(words.ids)})
-        yield pa.record_batch({"word": [END_SPELLING], "n": [len(words.counts)]})
+        yield pa.record_batch({"word": [END_SPELLING], "n": [len(texts)]})
 
 
-def _token_ids(words: Words, ranks: np.ndarray, limit: int) -> np.ndarray:
-    """The network's ids, given each distinct word's rank by frequency or -1."""
-    ids = np.where((ranks >= 0) & (ranks + FIRST_WORD < limit), ranks + FIRST_WORD, RARE)
-    return np.insert(ids[words.ids], words.bounds[1:], END)
+def _token_ids(ranks: np.ndarray, bounds: np.ndarray, rare: int) -> np.ndarray:
+    """The network's ids for some texts, given each word's rank by frequency or -1."""
+    ids = np.where(ranks < 0, rare, np.minimum(ranks + FIRST_WORD, rare))
+    return np.insert(ids, bounds[1:], END)
 
 
 def _train_and_average(
@@ -164,8 +167,9 @@ def _train_and_average(
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, seen = pa.array(start.value[0], pa.string()), 0
         trainer = Trainer(architecture, start.value[1], rate)
-        for words in _sliced_words(batches):
-            tokens = _token_ids(words, positions_in(known, words.vocabulary), architecture.words)
+        for part in _slices(batches):
+            spellings, bounds = spelled_words(part, lower=True)
+            tokens = _token_ids(positions_in(known, spellings), bounds, architecture.words)
             trainer.learn(tokens)
             seen += len(tokens)
         if seen:
@@ -203,24 +207,30 @@ class _Scorer:
 
     def score(self, texts: pa.Array) -> pa.StructArray:
         """Partial sums for each text, and its infrequent words."""
+        tokens, sums = zip(*map(self._count, text_slices(texts, SLICE_BYTES)))
+        columns = pa.concat_batches(sums)
+        bounds = arrays.bounds_of(columns["n_tokens"].to_numpy())
+        network = log_likelihoods(self._weights, np.concatenate(tokens), bounds) / math.log(10)
+        return columns.append_column("network", pa.array(network)).to_struct_array()
+
+    def _count(self, texts: pa.Array) -> tuple[np.ndarray, pa.RecordBatch]:
         words = split_words(texts, lower=True)
         ranks = positions_in(self._frequent, words.vocabulary)
-        tokens = _token_ids(words, ranks, self._limit)
-        network = log_likelihoods(self._weights, tokens, words.bounds + np.arange(len(texts) + 1))
         is_rare = (ranks < 0) | (ranks + FIRST_WORD >= self._limit)
 
         def summed(per_word: np.ndarray) -> np.ndarray:
             return arrays.row_sums(per_word[words.ids], words.bounds)
 
-        return arrays.struct_array(
+        sums = arrays.struct_array(
             n_tokens=words.counts + 1,
             n_known=summed(ranks >= 0),
             n_rare=summed(is_rare),
-            network=network / math.log(10),
             common_logs=summed(self._logs[ranks] * ~is_rare),
             rare_logs=summed(self._logs[ranks] * is_rare),
             infrequent=_uses_per_text(words, ranks < 0),
         )
+        tokens = _token_ids(ranks[words.ids], words.bounds, self._limit)
+        return tokens, pa.RecordBatch.from_struct_array(sums)
 
 
 def _uses_per_text(words: Words, wanted: np.ndarray) -> pa.ListArray:

@@ -40,6 +40,15 @@ def strings_between(data: bytes, bounds: np.ndarray) -> pa.Array:
 
 def split_words(texts: pa.Array, separators: bytes = WHITESPACE, lower: bool = False) -> Words:
     """The non-empty runs between ASCII `separators`; `lower` lower-cases A to Z only."""
+    spellings, bounds = spelled_words(texts, separators, lower)
+    coded = spellings.dictionary_encode()
+    return Words(coded.dictionary, coded.indices.to_numpy(), bounds)
+
+
+def spelled_words(
+    texts: pa.Array, separators: bytes = WHITESPACE, lower: bool = False
+) -> tuple[pa.Array, np.ndarray]:
+    """Like `split_words`, but with every word spelled out instead of numbered."""
     data, text_bounds = utf8_bytes(texts)
     is_word_byte = bytes(byte not in separators for byte in range(256))
     inside = np.frombuffer(data.translate(is_word_byte), bool)
@@ -50,8 +59,7 @@ def split_words(texts: pa.Array, separators: bytes = WHITESPACE, lower: bool = F
     lengths = np.flatnonzero(inside & ~continues[1:]) + 1 - starts
 
     packed = data.translate(LOWER_CASE if lower else None, separators)
-    coded = strings_between(packed, bounds_of(lengths)).dictionary_encode()
-    return Words(coded.dictionary, coded.indices.to_numpy(), np.searchsorted(starts, text_bounds))
+    return strings_between(packed, bounds_of(lengths)), np.searchsorted(starts, text_bounds)
 
 
 def positions_in(known: pa.Array, words: pa.Array) -> np.ndarray:

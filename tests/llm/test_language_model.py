@@ -13,7 +13,7 @@ TINY = gru.Architecture(hidden=6, classes=3, words_per_class=4, lanes=8, window=
 
 
 def random_parameters():
-    size = len(TINY.initial_parameters(np.ones(2)))
+    size = len(TINY.initial_parameters(np.ones(2), rare=1))
     return np.random.default_rng(1).normal(0, 0.5, size)
 
 
@@ -26,7 +26,8 @@ def plain_log_likelihood(weights, tokens):
         update, reset = (1 / (1 + np.exp(-x[gate] - h[gate])) for gate in (0, 1))
         state = update * state + (1 - update) * np.tanh(x[2] + reset * h[2])
         group, member = divmod(token, TINY.words_per_class)
-        for layer, right in ((weights.to_class, group), (weights.to_word[group], member)):
+        within = [(weights.to_word[group], member)] if token < TINY.words else []
+        for layer, right in [(weights.to_class, group), *within]:
             odds = np.exp(layer @ np.append(state, 1))
             total += math.log(odds[right] / odds.sum())
         previous = token
@@ -36,15 +37,22 @@ def plain_log_likelihood(weights, tokens):
 def test_state_is_carried_across_windows_and_not_across_texts(monkeypatch):
     monkeypatch.setattr(gru, "TOKENS_PER_SCORING_WINDOW", 16)
     weights, random = TINY.unpack(random_parameters()), np.random.default_rng(2)
-    texts = [[*random.integers(1, 12, size), gru.END] for size in (0, 70, 3, 9, 0, 200, 9)]
+    texts = [[*random.integers(1, 13, size), gru.END] for size in (0, 70, 3, 9, 0, 200, 9)]
     found = gru.log_likelihoods(weights, np.concatenate(texts), np.cumsum([0, *map(len, texts)]))
     assert found == pytest.approx([plain_log_likelihood(weights, text) for text in texts])
 
 
+def test_extreme_logits_still_give_the_right_score():
+    weights, tokens = TINY.unpack(random_parameters().astype(np.float32)), [5, 12, gru.END]
+    weights.to_class[:, -1] += [-200, 150, 0, 0]
+    found = gru.log_likelihoods(weights, np.array(tokens), np.array([0, 3]))
+    assert found == pytest.approx([plain_log_likelihood(weights, tokens)], rel=1e-5)
+
+
 def test_gradients_match_finite_differences():
-    parameters, texts = random_parameters(), [[3, 7, 0], [11, 0], [5, 5, 2, 0]]
-    inputs = np.array([[0, 3, 7, 0, 11], [0, 5, 5, 2, 0]]).T
-    targets = np.array([[3, 7, 0, 11, 0], [5, 5, 2, 0, -1]]).T
+    parameters, texts = random_parameters(), [[3, 7, 0], [11, 0], [5, 5, 12, 0]]
+    inputs = np.array([[0, 3, 7, 0, 11], [0, 5, 5, 12, 0]]).T
+    targets = np.array([[3, 7, 0, 11, 0], [5, 5, 12, 0, -1]]).T
     slopes = np.zeros_like(parameters)
     state = np.zeros((TINY.hidden, 2))
     gru.backpropagate(TINY.unpack(parameters), TINY.unpack(slopes), inputs, targets, state)
@@ -59,9 +67,10 @@ def test_gradients_match_finite_differences():
 
 def test_the_network_learns_to_remember_a_word():
     texts = np.array([[2, 4, 4, 5, 0], [3, 4, 4, 6, 0]])
-    trainer = gru.Trainer(TINY, TINY.initial_parameters(np.ones(12)), rate=0.03)
+    trainer = gru.Trainer(TINY, TINY.initial_parameters(np.ones(12), rare=1), rate=0.03)
     trainer.learn(texts[np.random.default_rng(0).integers(0, 2, 2403)].ravel())
-    scores = gru.log_likelihoods(TINY.unpack(trainer.parameters), texts.ravel(), np.array([0, 5, 10]))
+    weights = TINY.unpack(trainer.parameters)
+    scores = gru.log_likelihoods(weights, texts.ravel(), np.array([0, 5, 10]))
     assert np.exp(scores).sum() > 0.9
 
 
@@ -84,10 +93,10 @@ def test_base_scores_match_brute_force(spark, as_if_large, max_broadcast_words):
 
 
 def test_rare_and_unseen_words_share_their_probability_by_count(spark):
-    shape = gru.Architecture(hidden=4, classes=1, words_per_class=3)
+    shape = gru.Architecture(hidden=4, classes=1, words_per_class=2)
     model = train_language_model(documents(spark, [(1, "a a a b b c")]), shape)
     scored = score_documents(documents(spark, list(enumerate(["b", "c", "unseen"]))), model)
-    rare = gru.log_likelihoods(shape.unpack(model.parameters), np.array([1, 0]), np.array([0, 2]))
+    rare = gru.log_likelihoods(shape.unpack(model.parameters), np.array([2, 0]), np.array([0, 2]))
     shares = [10**score / math.exp(rare[0]) for _, score in rows_of(scored, "doc_id", "score")]
     assert shares == pytest.approx([2.5 / 4.5, 1.5 / 4.5, 0.5 / 4.5], rel=1e-4)
 
@@ -102,4 +111,5 @@ def test_empty_tables(spark):
     model = train_language_model(documents(spark, []))
     assert rows_of(score_documents(documents(spark, []), model)) == []
     scored = score_documents(documents(spark, [(1, "a b"), (2, None)]), model)
-    assert rows_of(scored, "n_tokens", "n_known", "base_score") == [(1, 0, 0), (3, 0, pytest.approx(0))]
+    found = rows_of(scored, "n_tokens", "n_known", "base_score")
+    assert_same_rows(found, [(1, 0, 0.0), (3, 0, 0.0)])
