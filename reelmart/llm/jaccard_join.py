@@ -183,18 +183,17 @@ def _tile_pairs(
     scratch: Scratch,
 ) -> DataFrame:
     """Each member's text once for every pair of tiles (leader, low, high) that it belongs to."""
-    weight = F.sum(F.least(F.col("n_shingles") + SET_WEIGHT, F.lit(tile_shingles)))
-    sizes = members.withColumn("leader", F.explode("leaders")).groupBy("leader").agg(
-        F.ceil(weight / tile_shingles).alias("tiles"), F.count("*").alias("size")
-    )
-    tile_counts = scratch.spill(sizes.filter("size > 1").drop("size"))
-
+    tasks = shuffle_partitions(texts.sparkSession)
+    grids = scratch.spill(_grids(members, tile_shingles, tasks))
     wanted = members.select("vertex", "copies", "leaders", "first.id", "first.row_hash")
     with_text = texts.drop("doc_id").join(wanted.hint("shuffle_hash"), IDENTITY)
     stored = scratch.spill(with_text.dropDuplicates(IDENTITY).drop(*IDENTITY))
-    placed = lookup_join(stored.withColumn("leader", F.explode("leaders")), tile_counts, ["leader"])
+    placed = lookup_join(stored.withColumn("leader", F.explode("leaders")), grids, ["leader"])
+    has_met = "leaders[0] <=> met_at"
     copied = placed.selectExpr(
-        "*", "pmod(xxhash64(vertex), tiles) AS tile", "explode(sequence(0, tiles - 1)) AS other"
+        "*",
+        f"if({has_met}, fresh + pmod(hash(vertex), met), pmod(hash(vertex), fresh)) AS tile",
+        f"explode(sequence(0, if({has_met}, fresh, fresh + met) - 1)) AS other",
     ).selectExpr(
         "leader",
         "least(tile, other) AS low",
@@ -206,7 +205,36 @@ def _tile_pairs(
         "text",
     )
     # A stated count keeps Spark from merging partitions that are small but slow.
-    return copied.repartition(shuffle_partitions(texts.sparkSession), "leader", "low", "high")
+    return copied.repartition(tasks, "leader", "low", "high")
+
+
+def _grids(members: DataFrame, tile_shingles: int, tasks: int) -> DataFrame:
+    """(leader, met_at, met, fresh): the numbers of tiles of each neighbourhood with new pairs.
+
+    Most members of a crowd's later neighbourhoods have already met in its first, `met_at`. They get
+    tiles of their own, which are paired only with the fresh ones.
+    """
+    weight = F.least(F.col("n_shingles") + SET_WEIGHT, F.lit(tile_shingles))
+    origins = (
+        members.select(F.explode("leaders").alias("leader"), F.expr("leaders[0] origin"), "n_shingles")
+        .groupBy("leader", "origin")
+        .agg(F.sum(weight).alias("weight"), F.count("*").alias("size"))
+    )
+    sizes = origins.groupBy("leader").agg(
+        F.expr("nullif(min(origin), leader) AS met_at"),
+        F.expr("if(min(origin) < leader, min_by(weight, origin), 0) AS met"),
+        F.expr("sum(weight) AS weight"),
+        F.expr("sum(size) AS size"),
+    )
+
+    def tiles(weight: str) -> str:
+        """Tiles shrink to an eighth where that gives every task a pair of them."""
+        small = f"least(ceil(8 * ({weight}) / {tile_shingles}), ceil(sqrt(2 * {tasks})))"
+        return f"greatest(ceil(({weight}) / {tile_shingles}), {small})"
+
+    return sizes.filter("size > 1 AND weight > met").selectExpr(
+        "leader", "met_at", f"{tiles('met')} AS met", f"{tiles('weight - met')} AS fresh"
+    )
 
 
 def _link_tiles(similarity: Similarity, table: pa.Table) -> pa.Table:
