@@ -6,19 +6,22 @@
    it needs, so each set leaves its most crowded ones: those of boilerplate and of empty blocks.
 3. Buckets with the same least member merge into a neighbourhood, so that two sets with thousands
    of equal blocks still meet only once or twice. A large neighbourhood is cut into tiles.
-4. A task takes two tiles, tests Hamming distances, and verifies what passes on the sets. It emits
-   a spanning forest and link counts, never the pairs.
+4. A task takes the folded sketches of two tiles and tests their Hamming distances.
+5. Only the sets that pass fetch their texts and are verified. A task emits a spanning forest and
+   link counts, never the pairs.
 
 Shingles are compared by their 64-bit hashes. Since every link is counted, the comparisons within
 a group of near (not exact) copies grow with its square; they are spread evenly over tasks.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelmart.llm import arrays
 from reelmart.llm.parity_sketch import (
@@ -27,6 +30,7 @@ from reelmart.llm.parity_sketch import (
     Similarity,
     block_keys,
     close_sketches,
+    folded_sketches,
     intersection_sizes,
     shingle_sets,
 )
@@ -41,6 +45,11 @@ TILE_SHINGLES = 1 << 19
 SET_WEIGHT = 512
 # Tells rows apart even where ids are null or repeated.
 IDENTITY = ["id", "row_hash"]
+FIRST_IDENTITY = [f"first.{name}" for name in IDENTITY]
+# Up to this many identities, of 16 bytes each, are broadcast. For more, the texts are shuffled.
+MAX_BROADCAST_ROWS = 2_000_000
+CELL = ["leader", "low", "high"]
+FOREST = "src long, dst long, links long"
 
 
 def jaccard_components(
@@ -66,12 +75,12 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     fates = rows.groupBy(*IDENTITY).agg(F.min("leads").alias("all"), F.max("leads").alias("any"))
     doubled = spill(fates.filter("NOT `all`").select(*IDENTITY, F.col("any").alias("one_stays")))
     packed = docs.select(F.struct("*").alias("row"), *_identity())
-    kept = packed.join(doubled, IDENTITY, "left_anti").select("row.*")
+    kept = _pick(packed, doubled, "left_anti").select("row.*")
     repeated = doubled.filter("one_stays")
     if repeated.isEmpty():
         return kept
     by_content = Window.partitionBy(*IDENTITY).orderBy(F.xxhash64(F.to_json("row")))
-    tied = packed.join(repeated, IDENTITY, "left_semi")
+    tied = _pick(packed, repeated, "left_semi")
     numbered = tied.withColumn("place", F.row_number().over(by_content))
     return kept.union(numbered.filter("place = 1").select("row.*"))
 
@@ -80,6 +89,12 @@ def _identity() -> list[Column]:
     return [F.nvl("doc_id", F.lit(0)).alias("id"), F.xxhash64("doc_id", "text").alias("row_hash")]
 
 
+def _pick(rows: DataFrame, stored: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join on the rows' identity, which never sorts their texts."""
+    strategy = "broadcast" if stored.count() <= MAX_BROADCAST_ROWS else "shuffle_hash"
+    return rows.join(stored.select(*IDENTITY).hint(strategy), IDENTITY, how)
+
+
 def _grouped_rows(docs: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
     """Each row's identity and results, and whether it `leads` its component."""
     texts = docs.select("doc_id", "text", *_identity())
@@ -87,39 +102,48 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity, tile_shingles: int) -
         sketches = scratch.spill(_sketch_rows(texts, similarity))
         vertices = scratch.spill(_distinct_sets(sketches))
         shared = scratch.spill(_shared_keys(sketches, vertices))
-        members = scratch.spill(_neighbourhoods(shared, similarity, scratch).join(vertices, "vertex"))
-        tiles = _tile_pairs(texts, members, similarity, tile_shingles, scratch)
-        forest = scratch.spill(
-            tiles.groupBy("leader", "low", "high").applyInArrow(
-                lambda table: _link_tiles(similarity, table), "src long, dst long, links long"
-            )
+        members = scratch.spill(
+            _neighbourhoods(shared, similarity, scratch)
+            .join(vertices, "vertex")
+            .join(sketches.selectExpr("row_id AS vertex", "parity"), "vertex")
+            .select("vertex", "leaders", "copies", "n_shingles", "parity", *FIRST_IDENTITY)
         )
-        links = forest.groupBy(F.col("src").alias("vertex")).agg(F.sum("links").alias("links"))
-        linked = connected_components(forest.select("src", "dst")).join(links, "vertex")
-        labelled = scratch.spill(
-            vertices.join(linked, "vertex", "left").selectExpr(
-                "digest", "first", "nvl(label, vertex) AS label", "nvl(links, 0) + copies - 1 AS n"
-            )
-        )
-        heads = scratch.spill(labelled.groupBy("label").agg(F.min("first").alias("head")))
-        results = lookup_join(labelled, heads, ["label"]).select("digest", "head", "n")
+        tiles = _tile_pairs(members, tile_shingles, scratch)
+        suspects = scratch.spill(_per_cell(tiles, partial(_screen, similarity), tiles.schema))
+        fetched = _with_texts(suspects, texts, scratch)
+        forest = scratch.spill(_per_cell(fetched, partial(_verify, similarity), FOREST))
+
         rows = sketches.select("row_id", "doc_id", *IDENTITY, "n_shingles", "digest")
+        grouped = lookup_join(rows, _components(vertices, forest, scratch), ["digest"], "left")
         return spill(
-            lookup_join(rows, scratch.spill(results), ["digest"], "left").selectExpr(
+            grouped.selectExpr(
                 "doc_id",
                 *IDENTITY,
                 "n_shingles",
                 "nvl(head.doc_id, doc_id) AS component_id",
-                "nvl(n, 0) AS n_links",
+                "nvl(n_links, 0) AS n_links",
                 "nvl(head.row_id = row_id, true) AS leads",
             )
         )
 
 
+def _components(vertices: DataFrame, forest: DataFrame, scratch: Scratch) -> DataFrame:
+    """The stored (digest, head, n_links) of every set; `head` is its component's first row."""
+    links = forest.groupBy(F.col("src").alias("vertex")).agg(F.sum("links").alias("links"))
+    linked = connected_components(forest.select("src", "dst")).join(links, "vertex")
+    labelled = scratch.spill(
+        vertices.join(linked, "vertex", "left").selectExpr(
+            "digest", "first", "nvl(label, vertex) label", "nvl(links, 0) + copies - 1 AS n_links"
+        )
+    )
+    heads = scratch.spill(labelled.groupBy("label").agg(F.min("first").alias("head")))
+    return scratch.spill(lookup_join(labelled, heads, ["label"]).drop("label", "first"))
+
+
 def _sketch_rows(texts: DataFrame, similarity: Similarity) -> DataFrame:
     sketch = per_text(
         partial(_sketch, similarity),
-        "n_shingles long, digest binary, keys array<long>, seen array<tinyint>",
+        "n_shingles long, digest binary, parity array<long>, keys array<long>, seen array<tinyint>",
     )
     # Storing the rows fixes their numbers; no result depends on which row got which.
     numbered = texts.withColumn("row_id", F.monotonically_increasing_id())
@@ -136,6 +160,7 @@ def _sketch(similarity: Similarity, texts: pa.Array) -> pa.StructArray:
     return arrays.struct_array(
         n_shingles=sets.sizes,
         digest=sets.digests(),
+        parity=folded_sketches(sets, similarity),
         keys=arrays.list_array(keys, bounds),
         seen=arrays.list_array(seen, bounds),
     )
@@ -175,22 +200,12 @@ def _neighbourhoods(shared: DataFrame, similarity: Similarity, scratch: Scratch)
     return leaders.groupBy("vertex").agg(F.sort_array(F.collect_set("leader")).alias("leaders"))
 
 
-def _tile_pairs(
-    texts: DataFrame,
-    members: DataFrame,
-    similarity: Similarity,
-    tile_shingles: int,
-    scratch: Scratch,
-) -> DataFrame:
-    """Each member's text once for every pair of tiles (leader, low, high) that it belongs to."""
-    tasks = shuffle_partitions(texts.sparkSession)
-    grids = scratch.spill(_grids(members, tile_shingles, tasks))
-    wanted = members.select("vertex", "copies", "leaders", "first.id", "first.row_hash")
-    with_text = texts.drop("doc_id").join(wanted.hint("shuffle_hash"), IDENTITY)
-    stored = scratch.spill(with_text.dropDuplicates(IDENTITY).drop(*IDENTITY))
-    placed = lookup_join(stored.withColumn("leader", F.explode("leaders")), grids, ["leader"])
+def _tile_pairs(members: DataFrame, tile_shingles: int, scratch: Scratch) -> DataFrame:
+    """Each member once for every `CELL`, a pair of a neighbourhood's tiles, that it belongs to."""
+    grids = scratch.spill(_grids(members, tile_shingles, shuffle_partitions(members.sparkSession)))
+    placed = lookup_join(members.withColumn("leader", F.explode("leaders")), grids, ["leader"])
     has_met = "leaders[0] <=> met_at"
-    copied = placed.selectExpr(
+    return placed.selectExpr(
         "*",
         f"if({has_met}, fresh + pmod(hash(vertex), met), pmod(hash(vertex), fresh)) AS tile",
         f"explode(sequence(0, if({has_met}, fresh, fresh + met) - 1)) AS other",
@@ -199,13 +214,24 @@ def _tile_pairs(
         "least(tile, other) AS low",
         "greatest(tile, other) AS high",
         "tile",
-        "vertex",
-        "copies",
         "filter(leaders, one -> one < leader) AS earlier",
-        "text",
+        *members.drop("leaders").columns,
     )
+
+
+def _per_cell(
+    rows: DataFrame, work: Callable[[pa.Table], pa.Table], schema: StructType | str
+) -> DataFrame:
     # A stated count keeps Spark from merging partitions that are small but slow.
-    return copied.repartition(tasks, "leader", "low", "high")
+    cells = rows.repartition(shuffle_partitions(rows.sparkSession), *CELL).groupBy(*CELL)
+    return cells.applyInArrow(lambda cell: work(cell), schema)
+
+
+def _with_texts(suspects: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
+    wanted = scratch.spill(suspects.select(*IDENTITY).distinct())
+    found = _pick(texts.drop("doc_id"), wanted, "left_semi").dropDuplicates(IDENTITY)
+    # Side by side, near copies compress to almost nothing in the shuffle that follows.
+    return suspects.join(found, IDENTITY).sortWithinPartitions(*CELL)
 
 
 def _grids(members: DataFrame, tile_shingles: int, tasks: int) -> DataFrame:
@@ -216,7 +242,7 @@ def _grids(members: DataFrame, tile_shingles: int, tasks: int) -> DataFrame:
     """
     weight = F.least(F.col("n_shingles") + SET_WEIGHT, F.lit(tile_shingles))
     origins = (
-        members.select(F.explode("leaders").alias("leader"), F.expr("leaders[0] origin"), "n_shingles")
+        members.selectExpr("explode(leaders) AS leader", "leaders[0] AS origin", "n_shingles")
         .groupBy("leader", "origin")
         .agg(F.sum(weight).alias("weight"), F.count("*").alias("size"))
     )
@@ -237,28 +263,36 @@ def _grids(members: DataFrame, tile_shingles: int, tasks: int) -> DataFrame:
     )
 
 
-def _link_tiles(similarity: Similarity, table: pa.Table) -> pa.Table:
-    """(src, dst, links): each linked set with a root of its group here and the rows it links to."""
-    tile, low, high = table["tile"].to_numpy(), table["low"][0].as_py(), table["high"][0].as_py()
+def _close_pairs(similarity: Similarity, cell: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of the cell's pairs that pass the Hamming test and have met nowhere before."""
+    tile, low, high = cell["tile"].to_numpy(), cell["low"][0].as_py(), cell["high"][0].as_py()
     if low == high:
         left, right = np.triu_indices(len(tile), 1)
     else:
         left, right = np.nonzero((tile == low)[:, None] & (tile == high))
+    sketches, sizes = cell["parity"].combine_chunks(), cell["n_shingles"].to_numpy()
+    is_close = close_sketches(sketches, sizes, left, right, similarity)
+    left, right = left[is_close], right[is_close]
 
-    # A pair is counted in the first neighbourhood that it shares.
-    earlier = table["earlier"].combine_chunks()
+    earlier = cell["earlier"].combine_chunks()
     met = Sets(earlier.flatten().to_numpy(), arrays.bounds_of(earlier.value_lengths().to_numpy()))
     is_new = intersection_sizes(met, left, right) == 0
-    left, right = left[is_new], right[is_new]
-    if len(left):
-        sets = shingle_sets(table["text"].combine_chunks(), similarity.words)
-        is_close = close_sketches(sets, left, right, similarity)
-        left, right = left[is_close], right[is_close]
-        common = intersection_sizes(sets, left, right)
-        is_link = 100 * common >= similarity.percent * (sets.sizes[left] + sets.sizes[right] - common)
-        left, right = left[is_link], right[is_link]
-
-    vertex, copies = table["vertex"].to_numpy(), table["copies"].to_numpy()
+    return left[is_new], right[is_new]
+
+
+def _screen(similarity: Similarity, cell: pa.Table) -> pa.Table:
+    return cell.take(np.union1d(*_close_pairs(similarity, cell)))
+
+
+def _verify(similarity: Similarity, cell: pa.Table) -> pa.Table:
+    """(src, dst, links): each linked set with a root of its group here and the rows it links to."""
+    left, right = _close_pairs(similarity, cell)
+    sets = shingle_sets(cell["text"].combine_chunks(), similarity.words)
+    common = intersection_sizes(sets, left, right)
+    is_link = 100 * common >= similarity.percent * (sets.sizes[left] + sets.sizes[right] - common)
+    left, right = left[is_link], right[is_link]
+
+    vertex, copies = cell["vertex"].to_numpy(), cell["copies"].to_numpy()
     links = np.zeros(len(vertex), np.int64)
     np.add.at(links, left, copies[right])
     np.add.at(links, right, copies[left])

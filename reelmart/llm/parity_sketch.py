@@ -85,7 +85,8 @@ def shingle_sets(texts: pa.Array, width: int) -> Sets:
     for offset, factor in enumerate(arrays.scramble(np.arange(width)) | np.uint64(1)):
         windows += codes[offset : offset + len(windows)] * factor
     starts = arrays.bounds_of(words.counts + missing)[:-1]
-    hashes, bounds = arrays.scramble(windows[arrays.ranges(starts, counts)]), arrays.bounds_of(counts)
+    hashes = arrays.scramble(windows[arrays.ranges(starts, counts)])
+    bounds = arrays.bounds_of(counts)
     for own in np.split(hashes, bounds[1:-1]):
         own.sort()
     distinct = arrays.run_starts(hashes)
@@ -116,15 +117,33 @@ def block_keys(sets: Sets, similarity: Similarity) -> tuple[np.ndarray, np.ndarr
     return by_owner.view(np.int64), arrays.bounds_of(np.bincount(owner, minlength=len(sizes)))
 
 
+def folded_sketches(sets: Sets, similarity: Similarity) -> pa.ListArray:
+    """Each set's sketch in a power of two of machine words, so that it can be folded further."""
+    needed = BITS_PER_DIFFERENCE * similarity.max_difference(sets.sizes) // 64
+    widths = np.int64(1) << np.frexp(needed)[1]
+    bounds, owner = arrays.bounds_of(widths), arrays.row_numbers(sets.bounds)
+    flipped = 64 * bounds[owner] + (sets.hashes.view(np.int64) & (64 * widths - 1)[owner])
+    return arrays.list_array(_flip(flipped, bounds[-1]).view(np.int64), bounds)
+
+
 def close_sketches(
-    sets: Sets, left: np.ndarray, right: np.ndarray, similarity: Similarity
+    sketches: pa.ListArray,
+    sizes: np.ndarray,
+    left: np.ndarray,
+    right: np.ndarray,
+    similarity: Similarity,
 ) -> np.ndarray:
-    """Whether the Hamming distance of each pair's sketches leaves room for a link."""
-    sizes = sets.sizes
-    bits = 64 * (1 + BITS_PER_DIFFERENCE * similarity.max_difference(int(sizes.mean())) // 64)
-    flipped = (sets.hashes % np.uint64(bits)).astype(np.int64)
-    sketches = _bit_rows(arrays.row_numbers(sets.bounds), flipped, len(sizes), bits)
-    distance = _count_bits(np.bitwise_xor, sketches, left, right)
+    """Whether each pair's sizes and Hamming distance, at the lesser width, allow a link."""
+    widths = sketches.value_lengths().to_numpy()
+    words, owner = sketches.flatten().to_numpy(), arrays.row_numbers(arrays.bounds_of(widths))
+    places = arrays.ranges(np.zeros_like(widths), widths)
+    distance, lesser = np.abs(sizes[left] - sizes[right]), np.minimum(widths[left], widths[right])
+    for width in np.unique(widths):
+        folded = np.zeros((len(widths), width), np.uint64)
+        np.bitwise_xor.at(folded.reshape(-1), owner * width + places % width, words.view(np.uint64))
+        pairs = np.flatnonzero(lesser == width)
+        differing = _count_bits(np.bitwise_xor, folded, left[pairs], right[pairs])
+        distance[pairs] = np.maximum(distance[pairs], differing)
     allowed = (100 - similarity.percent) * (sizes[left] + sizes[right])
     return (100 + similarity.percent) * distance <= allowed
 
@@ -133,10 +152,10 @@ def intersection_sizes(sets: Sets, left: np.ndarray, right: np.ndarray) -> np.nd
     """The exact number of elements that each pair of sets shares."""
     _, element, holders = np.unique(sets.hashes, return_inverse=True, return_counts=True)
     is_shared = holders > 1
-    entries, columns = is_shared[element], (np.cumsum(is_shared) - 1)[element]
-    rows = arrays.row_numbers(sets.bounds)
-    members = _bit_rows(rows[entries], columns[entries], len(sets.sizes), int(is_shared.sum()))
-    return _count_bits(np.bitwise_and, members, left, right)
+    width = -(-int(is_shared.sum()) // 64)
+    bits = arrays.row_numbers(sets.bounds) * 64 * width + (np.cumsum(is_shared) - 1)[element]
+    members = _flip(bits[is_shared[element]], len(sets.sizes) * width)
+    return _count_bits(np.bitwise_and, members.reshape(len(sets.sizes), width), left, right)
 
 
 def _blocks_fullest_first(sets: Sets, blocks: int) -> np.ndarray:
@@ -152,13 +171,11 @@ def _blocks_fullest_first(sets: Sets, blocks: int) -> np.ndarray:
     return np.take_along_axis(parity.reshape(shape), order, axis=1)
 
 
-def _bit_rows(rows: np.ndarray, columns: np.ndarray, height: int, width: int) -> np.ndarray:
-    """A packed bit matrix in which each (row, column) was flipped."""
-    words = -(-width // 64)
-    packed = np.zeros(height * words, np.uint64)
-    masks = np.uint64(1) << (columns % 64).astype(np.uint64)
-    np.bitwise_xor.at(packed, rows * words + columns // 64, masks)
-    return packed.reshape(height, words)
+def _flip(bits: np.ndarray, words: int) -> np.ndarray:
+    """Machine words of zeros in which each of the bits was flipped."""
+    packed = np.zeros(words, np.uint64)
+    np.bitwise_xor.at(packed, bits >> 6, np.uint64(1) << (bits & 63).astype(np.uint64))
+    return packed
 
 
 def _count_bits(

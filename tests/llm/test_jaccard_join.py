@@ -5,7 +5,14 @@ import pyarrow as pa
 import pytest
 
 from reelmart.llm.jaccard_join import drop_near_duplicates, jaccard_components
-from reelmart.llm.parity_sketch import BANDS, Similarity, block_keys, close_sketches, shingle_sets
+from reelmart.llm.parity_sketch import (
+    BANDS,
+    Similarity,
+    block_keys,
+    close_sketches,
+    folded_sketches,
+    shingle_sets,
+)
 from tests.llm.support import documents, edited, prose, with_odd_rows, words_of
 from tests.support import assert_same_rows, rows_of
 
@@ -69,12 +76,14 @@ def test_no_filter_loses_a_link(similarity):
         band = (int(max(sets.sizes[[a, b]])) - 1).bit_length()
         shared = np.intersect1d(published[a], published[b])
         assert np.count_nonzero(shared % BANDS == band) > similarity.spare_blocks(band)
-    assert close_sketches(sets, *np.transpose(links), similarity).all()
+    sketches = folded_sketches(sets, similarity)
+    assert close_sketches(sketches, sets.sizes, *np.transpose(links), similarity).all()
 
 
 def test_the_hamming_test_rejects_unrelated_texts():
     sets = shingle_sets(pa.array([prose(seed, 200) for seed in range(30)]), 5)
-    assert not close_sketches(sets, *np.triu_indices(30, 1), Similarity()).any()
+    sketches = folded_sketches(sets, Similarity())
+    assert not close_sketches(sketches, sets.sizes, *np.triu_indices(30, 1), Similarity()).any()
 
 
 def test_components_and_link_counts_match_brute_force(spark):
@@ -89,7 +98,8 @@ def test_tiles_and_a_hot_group_of_copies_change_nothing(spark, as_if_large):
     assert_same_rows(rows_of(found), brute_force(rows, Similarity()))
 
 
-def test_one_row_of_each_group_stays(spark):
+def test_one_row_of_each_group_stays_when_too_many_go_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("reelmart.llm.jaccard_join.MAX_BROADCAST_ROWS", 0)
     text, other = prose(1, 200), prose(2, 200)
     staying = [(3, text), (4, other), (7, None), (7, None), (8, ""), (None, prose(3, 9))]
     leaving = [(3, text), (4, f"{text} more"), (5, text), (None, other)]
