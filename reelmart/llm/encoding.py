@@ -1,13 +1,15 @@
 """Turning texts into token ids with a `tokenizers` vocabulary, encoding each distinct word once.
 
-A byte-level BPE tokenizer never lets a token run from a visible character into white space. Texts
-can be cut there without changing their ids, and the pieces repeat so often that remembering them
-saves most of the work. Any other kind of tokenizer gets the texts whole.
+A byte-level BPE tokenizer never lets a token run from a visible character into white space, or
+from a letter into punctuation. Texts can be cut there without changing their ids, and the pieces
+repeat so often that remembering them saves most of the work. Any other kind of tokenizer gets the
+texts whole.
 """
 
 import json
 import os
-from itertools import chain
+import re
+from itertools import chain, count
 from pathlib import Path
 
 import numpy as np
@@ -20,9 +22,15 @@ from reelmart.llm.tasks import PerWorker, text_slices
 from reelmart.llm.words import strings_between, utf8_bytes
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
-MEMO_BYTES = 48 * 1024**2
+MEMO_BYTES = 20 * 1024**2
 # The library's result objects take about a hundred times the memory of their text.
 LIBRARY_CALL_BYTES = 128 * 1024
+PUNCTUATION = ".,!?;:"
+# A piece that the tokenizer is certain not to split further: unaccented or common Latin letters.
+PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ž]+")
+# The vocabulary spells the bytes that don't print with the characters from U+0100 on.
+UNPRINTABLE = (*range(0x21), *range(0x7F, 0xA1), 0xAD)
+BYTE_SPELLINGS = dict(enumerate(range(256))) | dict(zip(UNPRINTABLE, count(0x100)))
 
 
 class Encoder:
@@ -36,7 +44,9 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = special_as_text
         self._may_cut = _never_joins_words(json.loads(definition))
-        self._forget()
+        self._pieces = pa.array([], pa.large_string())
+        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._uses = np.zeros(0, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the texts, and the bounds of each text in them."""
@@ -46,26 +56,36 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
 
         if self._pieces.nbytes + self._ids.nbytes > MEMO_BYTES:
-            self._forget()
+            self._forget_rare_pieces()
         known = len(self._pieces)
         coded = pa.concat_arrays([self._pieces, strings_between(data, cuts)]).dictionary_encode()
         unseen = text_slices(coded.dictionary[known:], LIBRARY_CALL_BYTES)
         self._ids = pa.concat_arrays([self._ids, *map(self._encode_anew, unseen)])
         self._pieces = coded.dictionary
+        uses = np.bincount(coded.indices[known:].to_numpy(), minlength=len(self._pieces))
+        uses[:known] += self._uses
+        self._uses = uses
 
         ids = self._ids.take(coded.indices[known:])
         bounds = ids.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
         return ids.values.to_numpy(), bounds.astype(np.int64)
 
     def _encode_anew(self, pieces: pa.Array) -> pa.ListArray:
-        encoded = self._tokenizer.encode_batch_fast(pieces.to_pylist(), add_special_tokens=False)
-        ids = [piece.ids for piece in encoded]
+        merge = self._tokenizer.model.tokenize
+        ids = [
+            [token.id for token in merge(_in_vocabulary_spelling(piece))]
+            if self._may_cut and PLAIN_WORD.fullmatch(piece)
+            else self._tokenizer.encode(piece, add_special_tokens=False).ids
+            for piece in pieces.to_numpy(zero_copy_only=False)
+        ]
         flat = np.fromiter(chain.from_iterable(ids), np.int32)
         return arrays.list_array(flat, arrays.bounds_of(np.fromiter(map(len, ids), np.int64)))
 
-    def _forget(self) -> None:
-        self._pieces = pa.array([], pa.large_string())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+    def _forget_rare_pieces(self) -> None:
+        """Keeps the less than half that were used most, and lets their past count for less."""
+        kept = self._uses > np.median(self._uses)
+        self._pieces, self._ids = self._pieces.filter(kept), self._ids.filter(kept)
+        self._uses = self._uses[kept] // 2
 
 
 def shared_encoder(
@@ -80,6 +100,10 @@ def shared_encoder(
     return PerWorker(spark, Encoder, file.read_text(encoding="utf-8"), special_as_text)
 
 
+def _in_vocabulary_spelling(piece: str) -> str:
+    return piece.encode().decode("latin-1").translate(BYTE_SPELLINGS)
+
+
 def _never_joins_words(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
     return (
@@ -89,16 +113,22 @@ def _never_joins_words(definition: dict) -> bool:
         and not definition.get("normalizer")
         and not definition["model"].get("dropout")
         and not any(
-            token["rstrip"] or any(map(str.isspace, token["content"]))
+            token["rstrip"]
+            or token["content"].isalpha()
+            or re.search(rf"[\s{PUNCTUATION}]", token["content"])
             for token in definition.get("added_tokens", [])
         )
     )
 
 
 def _word_ends(data: bytes) -> np.ndarray:
-    """Marks each space or line feed that follows a character which is certainly not white space."""
-    octets = np.frombuffer(b"   " + data + b"\0", np.uint8)
+    """Marks each space or line feed after a visible character, and punctuation after a letter."""
+    padded = b"   " + data + b"\0"
+    octets = np.frombuffer(padded, np.uint8)
     at_gap = (octets[3:] == 0x20) | (octets[3:] == 0x0A)
     # Outside ASCII, white space has two bytes led by C2, or three led by E1, E2 or E3.
     maybe_blank = (octets[1:-2] == 0xC2) | (octets[:-3] - np.uint8(0xE1) < 3)
-    return at_gap & (octets[2:-1] > 0x20) & ~maybe_blank
+    is_mark = bytes(chr(byte) in PUNCTUATION for byte in range(256))
+    at_mark = np.frombuffer(padded.translate(is_mark), bool)
+    after_letter = (octets[2:-1] | 0x20) - np.uint8(ord("a")) < 26
+    return (at_gap & (octets[2:-1] > 0x20) & ~maybe_blank) | (at_mark[3:] & after_letter)

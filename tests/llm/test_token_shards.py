@@ -27,7 +27,8 @@ from tests.support import assert_same_rows, rows_of
 VOCABULARIES = Path(os.environ["TOKENIZER_DIR"])
 BYTE_LEVEL = (VOCABULARIES / encoding.DEFAULT_VOCABULARY).read_text(encoding="utf-8")
 LIBRARY, ENCODER = Tokenizer.from_str(BYTE_LEVEL), encoding.Encoder(BYTE_LEVEL)
-AWKWARD = [*" \n\t\r\x1c\x85\xa0\u1680\u2003\u2028\u3000aZ9é漢😀.'’\0", "'s", "'ll", "<|endoftext|>"]
+BLANKS = " \n\t\r\x1c\x85\xa0   　"
+AWKWARD = [*BLANKS, *"aZ9éíž×漢😀.,'’\0", "'s", "'ll", "<|endoftext|>"]
 
 
 def library_ids(text, tokenizer=LIBRARY):
@@ -108,7 +109,8 @@ def test_stripes_are_read_in_parallel_and_skipped_by_their_indexes(spark, tmp_pa
     # An odd id lies within a row group's range, so only the Bloom filter can rule it out.
     assert rows_scanned(4101) == 0
     with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "32k"}):
-        assert spark.read.orc(str(largest)).selectExpr("spark_partition_id()").distinct().count() > 1
+        tasks = spark.read.orc(str(largest)).selectExpr("spark_partition_id()")
+        assert tasks.distinct().count() > 1
 
 
 def test_an_empty_table_gives_an_empty_store_that_is_never_overwritten(spark, tmp_path):
