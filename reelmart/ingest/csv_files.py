@@ -7,20 +7,23 @@ from reelmart.operators.joins import lookup_join
 from reelmart.sources.scratch import spill
 
 
+def scan_csv_lines(spark: SparkSession, path: str) -> DataFrame:
+    """(file_id, block, place, line); `place` goes up by one from line to line within a block."""
+    return spark.read.text(path).select(
+        _file_id(),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line"),
+    )
+
+
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """(file_id, line_no, line) for every line of the files at a path, folder or glob.
 
     Many tasks read one large file, a block each. A line's number is its place in its block plus
     the number of lines in the file's earlier blocks.
     """
-    lines = spill(
-        spark.read.text(path).select(
-            _file_id(),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("place"),
-            F.col("value").alias("line"),
-        )
-    )
+    lines = spill(scan_csv_lines(spark, path))
     blocks = lines.groupBy("file_id", "block").agg(
         F.count("*").alias("lines"), F.max("place").alias("last_place")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelmart.functions.clock import in_utc
 from reelmart.functions.delimited import null_if_token
-from reelmart.ingest.csv_files import read_csv_lines
+from reelmart.ingest.csv_files import scan_csv_lines
 from reelmart.ingest.loading import is_data_line
 from reelmart.operators.numbering import POSITION_MASK
 from reelmart.sources.filesystem import change_suffix, total_bytes
@@ -19,6 +19,7 @@ from reelmart.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 DELIVERY = "raw/delivery"
+DELIVERY_HEADER = ",".join(DATA_COLUMNS)
 SNAPSHOT = "raw/movies"
 # Quotes are doubled and nothing else is escaped, so backslashes and NUL characters are plain text.
 SNAPSHOT_FORMAT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
@@ -35,7 +36,7 @@ def land_delivery(lines: DataFrame, warehouse: Warehouse) -> int:
     """
     landed, folder = Observation(), warehouse.path(DELIVERY)
     opens_file = F.monotonically_increasing_id().bitwiseAND(POSITION_MASK) == 0
-    header = F.when(opens_file, F.lit([",".join(DATA_COLUMNS)])).otherwise(F.array())
+    header = F.when(opens_file, F.lit([DELIVERY_HEADER])).otherwise(F.array())
     data = F.when(is_data_line(), F.array("line")).otherwise(F.array())
     counted = lines.observe(landed, F.count("*").alias("lines"))
     text = counted.select(F.concat(header, data).alias("text")).select(F.explode("text"))
@@ -46,8 +47,14 @@ def land_delivery(lines: DataFrame, warehouse: Warehouse) -> int:
 
 
 def read_delivery(warehouse: Warehouse) -> DataFrame:
-    """(file_id, line_no, line) of the landed files."""
-    return read_csv_lines(warehouse.spark, warehouse.path(DELIVERY))
+    """(file_id, line_no, line) of the landed files, straight from the scan.
+
+    Landing wrote the headers, so their text gives them away, and no copy has to be stored to count
+    lines. A header is line 1; other lines get higher numbers that only keep their order.
+    """
+    lines = scan_csv_lines(warehouse.spark, warehouse.path(DELIVERY))
+    line_no = F.when(F.col("line") == DELIVERY_HEADER, 1).otherwise(F.col("place") + 2)
+    return lines.select("file_id", line_no.alias("line_no"), "line")
 
 
 @dataclass(frozen=True)

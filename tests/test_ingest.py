@@ -133,6 +133,10 @@ def test_a_delivery_lands_as_plain_csv_with_its_data_lines_unchanged(spark, ware
     assert rows_of(landed.filter(loading.is_data_line()), "line") == sorted(zip(data))
     assert rows_of(loading.raw_rows(landed), "title") == [("A",)]
 
+    scanned = landing.read_delivery(warehouse)
+    assert {Path(file).name for file in scanned.inputFiles()} == {file.name for file in files}
+    assert rows_of(scanned.filter(loading.is_data_line()), "line") == sorted(zip(data))
+
 
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     contents = {"large.csv": [f"line {n}" if n % 7 else "" for n in range(900)], "a b.csv": ["é"]}
