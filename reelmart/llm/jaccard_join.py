@@ -6,14 +6,17 @@
    it needs, so each set leaves its most crowded ones: those of boilerplate and of empty blocks.
 3. Buckets with the same least member merge into a neighbourhood, so that two sets with thousands
    of equal blocks still meet only once or twice. A large neighbourhood is cut into tiles.
-4. A task takes the folded sketches of two tiles and tests their Hamming distances.
-5. Only the sets that pass fetch their texts and are verified. A task emits a spanning forest and
+4. A crowd of near copies is measured against its consensus text, one set at a time. Those close
+   enough to it form its core: they are proved to link, and are never compared with each other.
+5. A task takes the folded sketches of two tiles and tests their Hamming distances.
+6. Only the sets that pass fetch their texts and are verified. A task emits a spanning forest and
    link counts, never the pairs.
 
-Shingles are compared by their 64-bit hashes. Since every link is counted, the comparisons within
-a group of near (not exact) copies grow with its square; they are spread evenly over tasks.
+Shingles are compared by their 64-bit hashes. A core costs time in proportion to its size. Each set
+on a crowd's fringe is compared with the whole crowd; that work is spread evenly over tasks.
 """
 
+import math
 from collections.abc import Callable
 from functools import partial
 
@@ -24,21 +27,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelmart.llm import arrays
-from reelmart.llm.parity_sketch import (
-    BANDS,
-    Sets,
-    Similarity,
-    block_keys,
-    close_sketches,
-    folded_sketches,
-    intersection_sizes,
-    shingle_sets,
-)
+from reelmart.llm.parity_sketch import BANDS, Similarity, block_keys, folded_sketches, shingle_sets
 from reelmart.llm.tasks import per_text
+from reelmart.llm.tile_matching import FOREST, SLACKS, measure_slack, screen, verify
 from reelmart.operators.components import connected_components
 from reelmart.operators.joins import lookup_join
 from reelmart.sources.scratch import Scratch, spill
 from reelmart.sources.sizes import shuffle_partitions
+from reelmart.sources.tables import constant_rows
 
 TILE_SHINGLES = 1 << 19
 # Each set weighs this much more than its shingles, which bounds the sets in a tile as well.
@@ -49,7 +45,11 @@ FIRST_IDENTITY = [f"first.{name}" for name in IDENTITY]
 # Up to this many identities, of 16 bytes each, are broadcast. For more, the texts are shuffled.
 MAX_BROADCAST_ROWS = 2_000_000
 CELL = ["leader", "low", "high"]
-FOREST = "src long, dst long, links long"
+# Fewer near copies than this are cheaper to compare in pairs than with a consensus.
+MIN_CROWD = 32
+# About this many sets of a crowd vote on its consensus, the fewer the longer its texts are.
+FEWEST_VOTERS, MOST_VOTERS = 4, 15
+CORES = "vertex long, core long, hub long, links long"
 
 
 def jaccard_components(
@@ -62,7 +62,7 @@ def jaccard_components(
     other, rows that share an id are each judged by their own text, and a null id names no
     component. Texts count whole, and other columns are ignored.
     """
-    rows = _grouped_rows(docs, similarity, tile_shingles)
+    rows = _grouped_rows(docs, similarity, tile_shingles, counts_links=True)
     return rows.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
@@ -71,7 +71,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Ties go by a hash of the row. Wordless rows are in no component, and all stay.
     """
-    rows = _grouped_rows(docs, similarity, TILE_SHINGLES)
+    rows = _grouped_rows(docs, similarity, TILE_SHINGLES, counts_links=False)
     fates = rows.groupBy(*IDENTITY).agg(F.min("leads").alias("all"), F.max("leads").alias("any"))
     doubled = spill(fates.filter("NOT `all`").select(*IDENTITY, F.col("any").alias("one_stays")))
     packed = docs.select(F.struct("*").alias("row"), *_identity())
@@ -95,7 +95,9 @@ def _pick(rows: DataFrame, stored: DataFrame, how: str) -> DataFrame:
     return rows.join(stored.select(*IDENTITY).hint(strategy), IDENTITY, how)
 
 
-def _grouped_rows(docs: DataFrame, similarity: Similarity, tile_shingles: int) -> DataFrame:
+def _grouped_rows(
+    docs: DataFrame, similarity: Similarity, tile_shingles: int, counts_links: bool
+) -> DataFrame:
     """Each row's identity and results, and whether it `leads` its component."""
     texts = docs.select("doc_id", "text", *_identity())
     with Scratch(docs.sparkSession) as scratch:
@@ -106,12 +108,15 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity, tile_shingles: int) -
             _neighbourhoods(shared, similarity, scratch)
             .join(vertices, "vertex")
             .join(sketches.selectExpr("row_id AS vertex", "parity"), "vertex")
-            .select("vertex", "leaders", "copies", "n_shingles", "parity", *FIRST_IDENTITY)
+            .select("vertex", "leaders", "home", "copies", "n_shingles", "parity", *FIRST_IDENTITY)
         )
-        tiles = _tile_pairs(members, tile_shingles, scratch)
-        suspects = scratch.spill(_per_cell(tiles, partial(_screen, similarity), tiles.schema))
+        cores = _cores(members, texts, similarity, tile_shingles, counts_links, scratch)
+        members = members.drop("home").join(cores.select("vertex", "core"), "vertex", "left")
+        tiles = _tile_pairs(scratch.spill(members), tile_shingles, scratch)
+        suspects = scratch.spill(_per_cell(tiles, partial(screen, similarity), tiles.schema))
         fetched = _with_texts(suspects, texts, scratch)
-        forest = scratch.spill(_per_cell(fetched, partial(_verify, similarity), FOREST))
+        verified = _per_cell(fetched, partial(verify, similarity), FOREST)
+        forest = scratch.spill(verified.union(cores.select("vertex", "hub", "links")))
 
         rows = sketches.select("row_id", "doc_id", *IDENTITY, "n_shingles", "digest")
         grouped = lookup_join(rows, _components(vertices, forest, scratch), ["digest"], "left")
@@ -121,7 +126,7 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity, tile_shingles: int) -
                 *IDENTITY,
                 "n_shingles",
                 "nvl(head.doc_id, doc_id) AS component_id",
-                "nvl(n_links, 0) AS n_links",
+                *(["nvl(n_links, 0) AS n_links"] if counts_links else []),
                 "nvl(head.row_id = row_id, true) AS leads",
             )
         )
@@ -188,7 +193,10 @@ def _shared_keys(sketches: DataFrame, vertices: DataFrame) -> DataFrame:
 
 
 def _neighbourhoods(shared: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
-    """(vertex, leaders): the least members of the buckets that a set stays in."""
+    """(vertex, leaders, home): the least members of the buckets that a set stays in.
+
+    `home` is the (count, leader) of the one who leads the most of them.
+    """
     buckets = shared.groupBy("key").agg(F.count("*").alias("size"), F.min("vertex").alias("leader"))
     placed = lookup_join(shared, scratch.spill(buckets.filter("size > 1")), ["key"])
     per_band = placed.groupBy("vertex", F.pmod("key", F.lit(BANDS)).cast("int").alias("band")).agg(
@@ -196,15 +204,79 @@ def _neighbourhoods(shared: DataFrame, similarity: Similarity, scratch: Scratch)
     )
     spare = F.lit([similarity.spare_blocks(band) for band in range(BANDS)])[F.col("band")]
     needed = F.slice(F.col("buckets.leader"), 1, F.greatest(F.size("buckets") - spare, F.lit(0)))
-    leaders = per_band.select("vertex", F.explode(F.array_distinct(needed)).alias("leader"))
-    return leaders.groupBy("vertex").agg(F.sort_array(F.collect_set("leader")).alias("leaders"))
+    kept = per_band.select("vertex", needed.alias("leaders")).repartition("vertex")
+    led = kept.withColumn("leader", F.explode("leaders")).groupBy("vertex", "leader").count()
+    return led.groupBy("vertex").agg(
+        F.sort_array(F.collect_list("leader")).alias("leaders"),
+        F.max(F.struct("count", "leader")).alias("home"),
+    )
+
+
+def _cores(
+    members: DataFrame,
+    texts: DataFrame,
+    similarity: Similarity,
+    tile_shingles: int,
+    counts_links: bool,
+    scratch: Scratch,
+) -> DataFrame:
+    """`CORES`: the sets that are proved to link to their crowd's `hub`, the one with most slack.
+
+    Where links are counted, a core holds only sets that are all proved to link to each other.
+    """
+    # Near copies have about half of their blocks in common, texts that share a passage hardly any.
+    blocks = F.col("n_shingles") * (100 / similarity.percent - 1)
+    alike = members.filter(F.col("home.count") >= blocks / 8)
+    copies = alike.select("home.leader", "vertex", "copies", "n_shingles", *IDENTITY)
+    sizes = copies.groupBy("leader").agg(
+        F.count("*").alias("size"), F.sum(_weight(tile_shingles)).alias("weight")
+    )
+    crowds, found = scratch.spill_and_count(sizes.filter(F.col("size") >= MIN_CROWD))
+    if not found:
+        return constant_rows(members.sparkSession, [], CORES)
+
+    tiles = _tile_count("weight", tile_shingles, shuffle_partitions(members.sparkSession))
+    voters = f"least(greatest(size div {tiles}, {FEWEST_VOTERS}), {MOST_VOTERS})"
+    seated = lookup_join(copies, crowds, ["leader"]).selectExpr(
+        "*",
+        f"pmod(hash(vertex), {tiles}) AS tile",
+        f"pmod(xxhash64(vertex), size) < {voters} AS votes",
+    )
+    visited = F.expr(f"explode(if(votes, sequence(0, {tiles} - 1), array(tile)))")
+    cells = seated.withColumn("low", visited).withColumn("high", F.col("low"))
+    fetched = _with_texts(cells, texts, scratch)
+    slacks = scratch.spill(_per_cell(fetched, partial(measure_slack, similarity), SLACKS))
+
+    cliques = slacks.filter("slack >= 0").groupBy("core").agg(
+        F.expr("max(struct(slack, vertex)) AS hub"), F.expr("sum(copies) AS all_copies")
+    )
+    is_proved = "slack >= 0" if counts_links else "slack + hub.slack >= 0"
+    proved = lookup_join(slacks, scratch.spill(cliques), ["core"]).filter(is_proved)
+    return scratch.spill(
+        proved.selectExpr("vertex", "core", "hub.vertex AS hub", "all_copies - copies AS links")
+    )
+
+
+def _weight(tile_shingles: int) -> Column:
+    return F.least(F.col("n_shingles") + SET_WEIGHT, F.lit(tile_shingles))
+
+
+def _tile_count(weight: str, tile_shingles: int, wanted: int) -> str:
+    """SQL for the tiles of this weight, which shrink to an eighth to get nearer to `wanted`."""
+    small = f"least(ceil(8 * ({weight}) / {tile_shingles}), {wanted})"
+    return f"greatest(ceil(({weight}) / {tile_shingles}), {small})"
 
 
 def _tile_pairs(members: DataFrame, tile_shingles: int, scratch: Scratch) -> DataFrame:
-    """Each member once for every `CELL`, a pair of a neighbourhood's tiles, that it belongs to."""
-    grids = scratch.spill(_grids(members, tile_shingles, shuffle_partitions(members.sparkSession)))
-    placed = lookup_join(members.withColumn("leader", F.explode("leaders")), grids, ["leader"])
-    has_met = "leaders[0] <=> met_at"
+    """Each member once for every `CELL`, a pair of a neighbourhood's tiles, that it belongs to.
+
+    Two members need no comparison if they share a circle: their first neighbourhood, if this is a
+    later one, or their core, which goes by a negative number.
+    """
+    circles = F.expr("array_compact(array(nullif(leaders[0], leader), -1 - core))")
+    visits = members.withColumn("leader", F.explode("leaders")).withColumn("circles", circles)
+    placed = lookup_join(visits, scratch.spill(_grids(visits, tile_shingles)), ["leader"])
+    has_met = "array_contains(circles, circle)"
     return placed.selectExpr(
         "*",
         f"if({has_met}, fresh + pmod(hash(vertex), met), pmod(hash(vertex), fresh)) AS tile",
@@ -234,79 +306,29 @@ def _with_texts(suspects: DataFrame, texts: DataFrame, scratch: Scratch) -> Data
     return suspects.join(found, IDENTITY).sortWithinPartitions(*CELL)
 
 
-def _grids(members: DataFrame, tile_shingles: int, tasks: int) -> DataFrame:
-    """(leader, met_at, met, fresh): the numbers of tiles of each neighbourhood with new pairs.
+def _grids(visits: DataFrame, tile_shingles: int) -> DataFrame:
+    """(leader, circle, met, fresh): the numbers of tiles of each neighbourhood with new pairs.
 
-    Most members of a crowd's later neighbourhoods have already met in its first, `met_at`. They get
-    tiles of their own, which are paired only with the fresh ones.
+    The members of its heaviest `circle` get tiles of their own, which are paired only with the
+    fresh ones.
     """
-    weight = F.least(F.col("n_shingles") + SET_WEIGHT, F.lit(tile_shingles))
-    origins = (
-        members.selectExpr("explode(leaders) AS leader", "leaders[0] AS origin", "n_shingles")
-        .groupBy("leader", "origin")
-        .agg(F.sum(weight).alias("weight"), F.count("*").alias("size"))
+    # The null circle stands for the whole neighbourhood.
+    circles = (
+        visits.withColumn("circle", F.expr("explode(array_append(circles, bigint(NULL)))"))
+        .groupBy("leader", "circle")
+        .agg(F.sum(_weight(tile_shingles)).alias("weight"), F.count("*").alias("size"))
     )
-    sizes = origins.groupBy("leader").agg(
-        F.expr("nullif(min(origin), leader) AS met_at"),
-        F.expr("if(min(origin) < leader, min_by(weight, origin), 0) AS met"),
-        F.expr("sum(weight) AS weight"),
-        F.expr("sum(size) AS size"),
+    sizes = circles.groupBy("leader").agg(
+        F.expr("max(if(circle IS NULL, NULL, struct(weight, circle))).circle AS circle"),
+        F.expr("max(if(circle IS NULL, 0, weight)) AS met"),
+        F.expr("max(weight) AS weight"),
+        F.expr("max(size) AS size"),
     )
-
-    def tiles(weight: str) -> str:
-        """Tiles shrink to an eighth where that gives every task a pair of them."""
-        small = f"least(ceil(8 * ({weight}) / {tile_shingles}), ceil(sqrt(2 * {tasks})))"
-        return f"greatest(ceil(({weight}) / {tile_shingles}), {small})"
-
+    # With this many tiles, every task gets a pair of them.
+    wanted = math.ceil(math.sqrt(2 * shuffle_partitions(visits.sparkSession)))
     return sizes.filter("size > 1 AND weight > met").selectExpr(
-        "leader", "met_at", f"{tiles('met')} AS met", f"{tiles('weight - met')} AS fresh"
+        "leader",
+        "circle",
+        f"{_tile_count('met', tile_shingles, wanted)} AS met",
+        f"{_tile_count('weight - met', tile_shingles, wanted)} AS fresh",
     )
-
-
-def _close_pairs(similarity: Similarity, cell: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The rows of the cell's pairs that pass the Hamming test and have met nowhere before."""
-    tile, low, high = cell["tile"].to_numpy(), cell["low"][0].as_py(), cell["high"][0].as_py()
-    if low == high:
-        left, right = np.triu_indices(len(tile), 1)
-    else:
-        left, right = np.nonzero((tile == low)[:, None] & (tile == high))
-    sketches, sizes = cell["parity"].combine_chunks(), cell["n_shingles"].to_numpy()
-    is_close = close_sketches(sketches, sizes, left, right, similarity)
-    left, right = left[is_close], right[is_close]
-
-    earlier = cell["earlier"].combine_chunks()
-    met = Sets(earlier.flatten().to_numpy(), arrays.bounds_of(earlier.value_lengths().to_numpy()))
-    is_new = intersection_sizes(met, left, right) == 0
-    return left[is_new], right[is_new]
-
-
-def _screen(similarity: Similarity, cell: pa.Table) -> pa.Table:
-    return cell.take(np.union1d(*_close_pairs(similarity, cell)))
-
-
-def _verify(similarity: Similarity, cell: pa.Table) -> pa.Table:
-    """(src, dst, links): each linked set with a root of its group here and the rows it links to."""
-    left, right = _close_pairs(similarity, cell)
-    sets = shingle_sets(cell["text"].combine_chunks(), similarity.words)
-    common = intersection_sizes(sets, left, right)
-    is_link = 100 * common >= similarity.percent * (sets.sizes[left] + sets.sizes[right] - common)
-    left, right = left[is_link], right[is_link]
-
-    vertex, copies = cell["vertex"].to_numpy(), cell["copies"].to_numpy()
-    links = np.zeros(len(vertex), np.int64)
-    np.add.at(links, left, copies[right])
-    np.add.at(links, right, copies[left])
-    linked, roots = links > 0, _roots(len(vertex), left, right)
-    return pa.table({"src": vertex[linked], "dst": vertex[roots[linked]], "links": links[linked]})
-
-
-def _roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The least node that each node of a small graph is connected to."""
-    root = np.arange(size)
-    while len(left):
-        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(root, above := root[root]):
-            root = above
-        apart = root[left] != root[right]
-        left, right = root[left[apart]], root[right[apart]]
-    return root

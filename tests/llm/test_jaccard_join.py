@@ -3,7 +3,9 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from reelmart.llm import jaccard_join
 from reelmart.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from reelmart.llm.parity_sketch import (
     BANDS,
@@ -13,6 +15,7 @@ from reelmart.llm.parity_sketch import (
     folded_sketches,
     shingle_sets,
 )
+from reelmart.llm.tile_matching import slack_to_consensus
 from tests.llm.support import documents, edited, prose, with_odd_rows, words_of
 from tests.support import assert_same_rows, rows_of
 
@@ -86,6 +89,39 @@ def test_the_hamming_test_rejects_unrelated_texts():
     assert not close_sketches(sketches, sets.sizes, *np.triu_indices(30, 1), Similarity()).any()
 
 
+@pytest.mark.parametrize("similarity", [Similarity(3, 90), Similarity(), Similarity(1, 50)])
+@pytest.mark.parametrize("voters", [0, 1, 2, 15])
+def test_a_consensus_proves_only_true_links(similarity, voters):
+    texts = [edited(prose(2, 200), seed, 1 + seed * seed // 40) for seed in range(60)]
+    sets = shingle_sets(pa.array(texts), similarity.words)
+    slack = slack_to_consensus(sets, np.arange(voters), similarity)
+    proved = {(a, b) for a, b in combinations(range(60), 2) if slack[a] + slack[b] >= 0}
+    links = set(true_links(texts, similarity))
+    assert proved <= links
+    assert voters < 15 or len(proved) > 0.8 * len(links)
+
+
+def test_a_crowd_of_near_copies_is_not_compared_in_pairs(spark, monkeypatch):
+    compared, tile_pairs = [], jaccard_join._tile_pairs
+
+    def counting(*arguments):
+        tiles = tile_pairs(*arguments)
+        sides = tiles.groupBy(*jaccard_join.CELL).agg(
+            F.expr("count_if(tile = low) * count_if(tile = high) AS pairs")
+        )
+        compared.extend(pairs for (pairs,) in rows_of(sides, "pairs"))
+        return tiles
+
+    monkeypatch.setattr(jaccard_join, "_tile_pairs", counting)
+    # All link to the original, but those with the longer endings don't link to each other.
+    original = prose(2, 300)
+    crowd = [f"{original} {prose(100 + n, 50 if n % 2 else 5)}" for n in range(1500)]
+    rows = list(enumerate([*crowd, original, f"{original} {prose(3, 110)}", prose(4, 300)]))
+    kept = drop_near_duplicates(documents(spark, rows))
+    assert rows_of(kept, "doc_id") == [(0,), (1501,), (1502,)]
+    assert sum(compared) < 50 * len(crowd)
+
+
 def test_components_and_link_counts_match_brute_force(spark):
     rows, similarity = with_odd_rows(corpus()), Similarity(3, 90)
     found = jaccard_components(documents(spark, rows, "id", "vertex", "digest"), similarity)
