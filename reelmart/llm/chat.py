@@ -15,7 +15,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -24,6 +24,8 @@ from reelmart.llm import arrays
 from reelmart.llm.content_parts import Flattener, Text, TokenRates, typed_part, unescape
 from reelmart.llm.encoding import Encoder, shared_encoder
 from reelmart.llm.tasks import PerWorker
+from reelmart.operators.joins import lookup_join
+from reelmart.sources.scratch import spill
 
 SAMPLES = (
     "conv_id bigint, section bigint, piece bigint, n_turns bigint, text string, "
@@ -67,9 +69,8 @@ def format_conversations(
     if dict(turns.dtypes).get("parts", "").startswith("array<struct"):
         content.append(F.col("parts"))
     rows = turns.select(F.col("conv_id").cast("bigint"), F.col("turn").cast("bigint"), *content)
-    section = F.expr(f"nvl(turn div {chat.turns_per_section}, {2**63 - 1})")
     in_order = (
-        rows.withColumn("section", section)
+        rows.withColumn("section", _section(chat))
         .repartition("conv_id", "section")
         .sortWithinPartitions("conv_id", "section", *rows.columns[1:])
     )
@@ -89,7 +90,36 @@ def digest_conversations(samples: DataFrame) -> DataFrame:
     constant memory.
     """
     in_order = samples.repartition("conv_id").sortWithinPartitions("conv_id", "section", "piece")
-    return in_order.mapInArrow(partial(_digest_all, _arrow(DIGESTS)), DIGESTS)
+    return _digest_in_place(in_order)
+
+
+def round_trip(
+    turns: DataFrame, chat: ChatFormat = ChatFormat(), encoder: PerWorker[Encoder] | None = None
+) -> DataFrame:
+    """`digest_conversations` of `format_conversations`, with the same results for odd rows.
+
+    A conversation of one section leaves the formatting whole and in order, so only the samples of
+    the others are shuffled a second time.
+    """
+    encoder = encoder or shared_encoder(turns.sparkSession)
+    # Unlike the id, its hash is never null. A collision only costs a conversation the shortcut.
+    keyed = turns.withColumn("key", F.xxhash64(F.col("conv_id").cast("bigint")))
+    divided = spill(keyed.filter(_section(chat) != 0).select("key").distinct())
+    if divided.isEmpty():
+        return _digest_in_place(format_conversations(turns, chat, encoder))
+    whole, in_sections = (
+        format_conversations(lookup_join(keyed, divided, ["key"], how), chat, encoder)
+        for how in ("left_anti", "left_semi")
+    )
+    return _digest_in_place(whole).union(digest_conversations(in_sections))
+
+
+def _section(chat: ChatFormat) -> Column:
+    return F.expr(f"nvl(bigint(turn) div {chat.turns_per_section}, {2**63 - 1})")
+
+
+def _digest_in_place(samples: DataFrame) -> DataFrame:
+    return samples.mapInArrow(partial(_digest_all, _arrow(DIGESTS)), DIGESTS)
 
 
 def _arrow(schema: str) -> pa.Schema:

@@ -8,7 +8,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from reelmart.llm.chat import ChatFormat, digest_conversations, format_conversations, parse_turns
+from reelmart.llm.chat import (
+    ChatFormat,
+    digest_conversations,
+    format_conversations,
+    parse_turns,
+    round_trip,
+)
 from reelmart.llm.content_parts import PARTS_TYPE, Flattener, Text, TokenRates
 from reelmart.llm.encoding import DEFAULT_VOCABULARY
 from reelmart.llm.tables import SCHEMAS
@@ -70,7 +76,8 @@ def test_round_trip_of_odd_and_huge_conversations(spark, as_if_large):
     }
     rows = [(conv_id, *turn) for conv_id, turns in in_order.items() for turn in reversed(turns)]
     turns = frame(spark, rows, TURNS).withColumns({"parts": F.lit(1), "section": F.lit("extra")})
-    samples = format_conversations(turns, ChatFormat(turns_per_section=50, sample_chars=500))
+    chat = ChatFormat(turns_per_section=50, sample_chars=500)
+    samples = format_conversations(turns, chat)
 
     expected = []
     for conv_id, own in in_order.items():
@@ -79,11 +86,19 @@ def test_round_trip_of_odd_and_huge_conversations(spark, as_if_large):
         said_hash, learned_hash = (sha256(text.encode()).hexdigest() for text in (said, learned))
         expected.append((conv_id, len(own), said_hash, len(learned), learned_hash))
     assert_same_rows([row[:5] for row in rows_of(digest_conversations(samples))], expected)
+    assert_same_rows([row[:5] for row in rows_of(round_trip(turns, chat))], expected)
 
     huge = samples.withColumn("task", F.spark_partition_id()).filter("conv_id = 3")
     tasks, longest = huge.selectExpr("count(DISTINCT task)", "max(length(text))").first()
     assert tasks > 2 and longest < 600
 
 
+def test_short_conversations_are_shuffled_once(spark):
+    digests = round_trip(frame(spark, [(1, 0, "user", "a"), (None, 0, "user", "b")], TURNS))
+    assert digests._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert_same_rows(rows_of(digests, "conv_id", "n_turns"), [(1, 1), (None, 1)])
+
+
 def test_an_empty_table(spark):
+    assert rows_of(round_trip(frame(spark, [], TURNS))) == []
     assert rows_of(digest_conversations(format_conversations(frame(spark, [], TURNS)))) == []
