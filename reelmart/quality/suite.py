@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from reelmart.quality.rules import (
     relationships,
     unique,
 )
+from reelmart.session import side_by_side
 from reelmart.sources.scratch import checkpoint
 from reelmart.sources.warehouse import Warehouse
 
@@ -87,7 +89,13 @@ def evaluate_all(
     relations: Mapping[str, DataFrame], expected_movies: int = report.EXPECTED_MOVIES
 ) -> DataFrame:
     """The outcome of all 97 tests over the raw table, staging and the marts."""
-    declared = checkpoint(count_failures((*STAGING_RULES, *MART_RULES), relations))
+
+    def counted(rules: Sequence[Rule]) -> DataFrame:
+        return checkpoint(count_failures(rules, relations))
+
+    # The layers share no key, and on its own a staging value needs one counter instead of seven.
+    layers = [partial(counted, rules) for rules in (MART_RULES, STAGING_RULES)]
+    declared = union_all(side_by_side(relations[FACT].sparkSession, layers))
     wrong_count = checks.wrong_movie_count(relations["dim_movies"], expected_movies)
     assertions = [
         ("dim_movies", "assert_movie_count", wrong_count),
