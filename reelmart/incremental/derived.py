@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from reelmart.incremental.catalogue import Catalogue, Revision, corrected_tables
+from reelmart.sources.scratch import temporary_spills
 from reelmart.sources.versioned import VersionedTable
 from reelmart.sources.warehouse import Warehouse
 
@@ -17,6 +18,7 @@ class DerivedTable(ABC):
     """
 
     def __init__(self, warehouse: Warehouse, name: str, keys: Sequence[str]):
+        self._spark = warehouse.spark
         self._table = VersionedTable(corrected_tables(warehouse), f"{name}_current", keys)
 
     def catch_up(self, catalogue: Catalogue) -> None:
@@ -26,7 +28,8 @@ class DerivedTable(ABC):
             self._table.replace(self._build(catalogue.movies(target)), target)
             return
         for version in range(reached + 1, target + 1):
-            self._apply(catalogue.revision(version))
+            with temporary_spills(self._spark):
+                self._apply(catalogue.revision(version))
 
     @abstractmethod
     def _build(self, movies: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from reelmart.plans.marts import ATTRIBUTES, Attribute
 from reelmart.quality.report import EXPECTED_MOVIES, quality_report
 from reelmart.session import side_by_side
 from reelmart.sources.releases import Releases
+from reelmart.sources.scratch import temporary_spills
 from reelmart.sources.tables import constant_rows
 from reelmart.sources.warehouse import Warehouse
 
@@ -58,10 +59,14 @@ def current_build(warehouse: Warehouse) -> Warehouse:
 def new_build(
     warehouse: Warehouse, run_time: datetime, label: str | None = None
 ) -> Iterator[Warehouse]:
-    """An empty build to store tables in, which is published if the block ends without an error."""
+    """An empty build to store tables in, which is published if the block ends without an error.
+
+    What the block spills along the way is removed.
+    """
     releases = star_releases(warehouse)
     build = releases.new_build(label or f"{run_time:%Y%m%d_%H%M%S}")
-    yield releases.tables(build)
+    with temporary_spills(warehouse.spark):
+        yield releases.tables(build)
     releases.publish(build)
 
 
@@ -139,15 +144,17 @@ def row_counts(relations: Relations) -> DataFrame:
 
 def key_counts(tables: Relations) -> DataFrame:
     """(relation, row_count, distinct_keys) of mart tables, whose keys are their first columns."""
-    second_keys = {attribute.bridge: F.col(attribute.key) for attribute in ATTRIBUTES}
+    second = {attribute.bridge: attribute.key for attribute in ATTRIBUTES}
+    # Nearly every key is shuffled, so it travels with its table's number instead of the name.
     keys = union_all(
-        rows.select(_label(name), rows[0].alias("a"), second_keys.get(name, F.lit(0)).alias("b"))
-        for name, rows in tables.items()
+        rows.selectExpr(f"{at} AS at", f"{rows.columns[0]} AS a", f"{second.get(name, '0L')} AS b")
+        for at, (name, rows) in enumerate(tables.items())
     )
-    counts = keys.groupBy("relation").agg(
+    counts = keys.groupBy("at").agg(
         F.count("*").alias("row_count"), F.count_distinct("a", "b").alias("distinct_keys")
     )
-    return for_every(tables, counts)
+    named = counts.withColumn("relation", F.lit(list(tables))[F.col("at")])
+    return for_every(tables, named.drop("at"))
 
 
 def staging_balance(raw: DataFrame, views: Relations) -> DataFrame:

@@ -22,6 +22,7 @@ from reelmart.plans import layers, staging
 from reelmart.quality import suite
 from reelmart.quality.report import EXPECTED_MOVIES
 from reelmart.sources.filesystem import create_file, matching_paths
+from reelmart.sources.scratch import temporary_spills
 from reelmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -61,7 +62,8 @@ class RunLog:
             raise RetriesExhausted(f"Task {task} failed {MAX_ATTEMPTS} times; see {self._folder}")
         self._note(task, attempt, "started")
         try:
-            measure = work()
+            with temporary_spills(self._spark):
+                measure = work()
         except Exception as error:
             self._note(task, attempt, "failed", error=repr(error))
             raise

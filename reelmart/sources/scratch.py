@@ -6,6 +6,9 @@ more, but lets readers prune columns and gives the result a measured size.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -15,6 +18,8 @@ from reelmart.sources.filesystem import resolve
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_spill_owner: ContextVar["Scratch | None"] = ContextVar("spill_owner", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. Only local mode may go without one."""
@@ -41,7 +46,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def spill(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and keep them as Parquet until the application ends."""
+    """Compute the rows now and keep them as Parquet.
+
+    They last until the innermost `temporary_spills` block ends, or else the application.
+    """
+    if owner := _spill_owner.get():
+        return owner.spill(rows)
     path = fresh_folder(rows.sparkSession, "spill")
     stored = _write_and_read(rows, path)
     system, location = resolve(rows.sparkSession, path)
@@ -49,6 +59,21 @@ def spill(rows: DataFrame) -> DataFrame:
     return stored
 
 
+@contextmanager
+def temporary_spills(spark: SparkSession) -> Iterator[None]:
+    """Remove whatever `spill` writes in this block, for a step that stores its results elsewhere.
+
+    This keeps a long-lived session from growing on disk. Jobs that the block starts through
+    `side_by_side` belong to it; other threads don't.
+    """
+    with Scratch(spark) as scratch:
+        outer = _spill_owner.set(scratch)
+        try:
+            yield
+        finally:
+            _spill_owner.reset(outer)
+
+
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

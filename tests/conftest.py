@@ -1,9 +1,11 @@
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from reelmart.session import build_session, changed_settings
+from reelmart.sources import scratch
 from reelmart.sources.warehouse import Warehouse
 from tests.odd_rows import write_sample_with_odd_rows
 from tests.support import write_tables
@@ -38,6 +40,14 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def own_scratch(spark: SparkSession, tmp_path, monkeypatch) -> Path:
+    """The folder of this test's spills, apart from those of other applications."""
+    scratch.shared_folder(spark)
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+    return tmp_path / "reelmart"
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

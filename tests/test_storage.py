@@ -5,8 +5,11 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from reelmart.session import changed_settings
-from reelmart.sources.scratch import Scratch, shared_folder, spill
+from reelmart.plans.inputs import read_raw
+from reelmart.plans.layers import store_marts
+from reelmart.plans.staging import clean_movies
+from reelmart.session import changed_settings, side_by_side
+from reelmart.sources.scratch import Scratch, shared_folder, spill, temporary_spills
 from reelmart.sources.versioned import VersionedTable
 from tests.support import frame, rows_of
 
@@ -19,6 +22,25 @@ def is_on_disk(table) -> bool:
     return all(Path(urlparse(file).path).exists() for file in table.inputFiles())
 
 
+def test_temporary_spills_end_with_their_own_block_even_after_a_failure(spark):
+    before = spill(pairs(spark, a=1))
+    with pytest.raises(OSError, match="made-up crash"), temporary_spills(spark):
+        outer = spill(before)
+        with temporary_spills(spark):
+            inner = side_by_side(spark, [lambda: spill(outer)] * 2)
+            assert all(map(is_on_disk, inner))
+        assert is_on_disk(outer) and not any(map(is_on_disk, inner))
+        raise OSError("made-up crash")
+    assert not is_on_disk(outer)
+    assert rows_of(spill(before)) == [("a", 1)]
+
+
+def test_a_build_leaves_no_spill_behind(spark, warehouse, odd_dir, own_scratch):
+    tables = store_marts(clean_movies(read_raw(spark, odd_dir)), warehouse)
+    assert list(own_scratch.iterdir()) == []
+    assert tables["dim_actors"].count() > 0
+
+
 def test_scratch_removes_its_own_tables_and_no_others(spark):
     outside = spill(spark.range(3))
     with Scratch(spark) as scratch:
