@@ -13,7 +13,7 @@ from reelmart.llm.mixing import resample
 from reelmart.llm.repetition import drop_repetitive
 from reelmart.llm.tables import read_corpus_table
 from reelmart.llm.token_shards import checksum_tokens, read_token_shards, write_token_shards
-from reelmart.sources.scratch import fresh_folder, spill
+from reelmart.sources.scratch import Scratch, fresh_folder, spill, temporary_spills
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,8 +53,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`, storing each result as Parquet for the next to read."""
+    """Apply all stages to `documents`, storing each result as Parquet for the next to read.
+
+    A stage's result is removed as soon as the next one's is stored, so the shared folder never
+    holds more than two of them. The token shards stay.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = spill(stage(spark, docs, sf_dir))
-    return docs
+    with Scratch(spark) as results:
+        for _, stage in STAGES:
+            with temporary_spills(spark):
+                kept = results.spill(stage(spark, docs, sf_dir))
+            results.release(docs)
+            docs = kept
+        return spill(docs)

@@ -38,5 +38,13 @@ def test_each_stage_takes_effect_and_spares_clean_documents(spark, tmp_path):
     assert rows_of(stored, "doc_id") == rows_of(mixed, "doc_id")
 
 
+def test_a_run_leaves_only_the_token_shards_and_its_result(spark, tmp_path, own_scratch):
+    documents = [(n, prose(n, 100), "en", "web", None) for n in range(5)]
+    result = corpus_pipeline.run(spark, write_inputs(spark, tmp_path, documents, [(1, ITEM)]))
+    left = sorted(path.name.partition("-")[0] for path in own_scratch.iterdir())
+    assert left == ["spill", "tokens"]
+    assert rows_of(result, "doc_id") == [(n,) for n in range(5)]
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, write_inputs(spark, tmp_path, [], []))) == []
