@@ -6,15 +6,33 @@ vertices from pulling everyone into one community. Ties and turns go by hashes,
 depends on the graph alone and not on how it is partitioned.
 """
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmart.operators.joins import lookup_join, repeated_lookups
+from reelmart.functions.hashing import hash_int, hash_long
+from reelmart.functions.runs import runs
+from reelmart.graph.blocks import (
+    Columns,
+    Inbox,
+    LinkBlocks,
+    Parcel,
+    by_peer,
+    greatest,
+    to_neighbours,
+)
+from reelmart.operators.joins import lookup_join
 from reelmart.operators.ranking import keep_best
 from reelmart.sources.scratch import Scratch, spill
 
 # If all vertices moved in every pass, close partners would swap labels for ever.
 MOVING_PERCENT = 75
+# Once fewer vertices than this are restless, blocks keep a base and exchange only what differs.
+SETTLING_SHARE = 0.03
 
 
 def find_communities(links: DataFrame) -> DataFrame:
@@ -30,46 +48,114 @@ def propagate_labels(links: DataFrame, max_passes: int = 500) -> DataFrame:
     Runs until no vertex can raise the modularity by joining a neighbour's community, and raises
     if that takes more than `max_passes`.
     """
-    with Scratch(links.sparkSession) as scratch:
-        votes = links.selectExpr("src", "dst", "if(src = dst, 0, weight) AS vote")
-        vertices = votes.groupBy("src").agg(F.sum("vote").alias("strength"))
-        state, totals = scratch.spill_and_measure(
-            vertices.withColumn("label", F.col("src")),
-            F.expr("greatest(sum(strength), 1) AS weight"),
-        )
-        receivers = state.selectExpr("src AS dst", "strength AS dst_strength")
-        votes = scratch.spill(lookup_join(votes, receivers, ["dst"]))
-        with repeated_lookups(votes, ["src"]) as along_links:
-            for number in range(max_passes):
-                volumes = scratch.spill(state.groupBy("label").agg(F.expr("sum(strength) volume")))
-                ballots = along_links(lookup_join(state, volumes, ["label"]))
-                relabelled, measured = scratch.spill_and_measure(
-                    _elect(ballots, totals["weight"], number), F.expr("count_if(restless) restless")
-                )
-                scratch.release(state, volumes)
-                state = relabelled
-                if not measured["restless"]:
-                    return spill(state.selectExpr("src AS vertex", "label"))
+    with Scratch(links.sparkSession) as scratch, LinkBlocks(links) as blocks:
+        state = scratch.spill(blocks.exchange(partial(_start, blocks.count), None, "vertices"))
+        restless, base_state = 1.0, None
+        for number in range(max_passes):
+            volumes = blocks.exchange(_total_volumes, state.filter("kind = 'shares'"), "vertices")
+            known = state.filter("kind = 'labels'").unionByName(volumes)
+            ballots = blocks.exchange(partial(_announce, blocks.count), known, "routes", "base")
+            if base_state is None and restless < SETTLING_SHARE:
+                blocks.keep(ballots.withColumn("kind", F.lit("base")))
+                ballots, base_state = None, state
+            elect = partial(_elect, blocks.count, max(blocks.total_weight, 1), number)
+            relabelled = scratch.spill(blocks.exchange(elect, ballots, "vertices", "links", "base"))
+            if state is not base_state:
+                scratch.release(state)
+            state = relabelled
+            if not (restless := greatest(state, "progress")["restless"]):
+                labels, schema = state.filter("kind = 'labels'"), "vertex bigint, label bigint"
+                return spill(blocks.rows(_labelled, schema, labels, "vertices", "base"))
     raise RuntimeError(f"The communities did not settle in {max_passes} passes")
 
 
-def _elect(ballots: DataFrame, total_weight: int, pass_number: int) -> DataFrame:
-    """Each vertex's next label, and whether it has seen a better one than its present label."""
-    tallies = ballots.groupBy("dst", "dst_strength", "label", "volume").agg(
-        F.expr("sum(vote) AS votes"), F.expr("any(src = dst) AS is_own")
-    )
-    by_chance = f"dst_strength / {total_weight} * (volume - if(is_own, dst_strength, 0))"
-    merit = f"struct(votes - {by_chance}, is_own, xxhash64(label))"
-    elected = tallies.groupBy("dst", "dst_strength").agg(
-        F.expr(f"max_by(label, {merit}) AS best"), F.expr("max(if(is_own, label, NULL)) AS own")
-    )
-    has_turn = f"pmod(xxhash64(dst, {pass_number}), 100) < {MOVING_PERCENT}"
-    return elected.selectExpr(
-        "dst AS src",
-        "dst_strength AS strength",
-        f"if({has_turn}, best, own) AS label",
-        "best != own AS restless",
-    )
+def _against_base(inbox: Inbox, peer: int, columns: Columns) -> Columns:
+    """Values as their bitwise differences from the base, if there is one, or the other way."""
+    base = inbox["base"].get(peer)
+    return {name: values ^ base[name] for name, values in columns.items()} if base else columns
+
+
+def _labels(block: int, inbox: Inbox) -> np.ndarray:
+    return _against_base(inbox, block, inbox["labels"][block])["label"]
+
+
+def _start(blocks: int, block: int, inbox: Inbox) -> Iterator[Parcel]:
+    return _adopt(blocks, block, inbox, inbox["vertices"][block]["vertex"])
+
+
+def _adopt(blocks: int, block: int, inbox: Inbox, labels: np.ndarray) -> Iterator[Parcel]:
+    """Keep the labels, and send this block's share of each one's volume to where it is totalled."""
+    yield block, "labels", _against_base(inbox, block, {"label": labels})
+    strength = inbox["vertices"][block]["strength"]
+    distinct, which = np.unique(labels, return_inverse=True)
+    shares = np.bincount(which, strength).astype(strength.dtype)
+    for peer, at in by_peer(distinct % blocks):
+        gaps = np.diff(distinct[at] // blocks, prepend=0)
+        yield peer, "shares", {"gap": gaps, "share": shares[at]}
+
+
+def _total_volumes(block: int, inbox: Inbox) -> Iterator[Parcel]:
+    """Answer each block's shares with the whole volumes of the same labels."""
+    if asked := inbox["shares"]:
+        labels = np.concatenate([np.cumsum(part["gap"]) for part in asked.values()])
+        shares = np.concatenate([part["share"] for part in asked.values()])
+        which = np.unique(labels, return_inverse=True)[1]
+        volumes = np.bincount(which, shares).astype(shares.dtype)[which]
+        ends = np.cumsum([len(part["gap"]) for part in asked.values()])
+        for peer, answer in zip(asked, np.split(volumes, ends[:-1]), strict=True):
+            yield peer, "volumes", {"volume": answer}
+
+
+def _announce(blocks: int, block: int, inbox: Inbox) -> Iterator[Parcel]:
+    """Tell the neighbours each vertex's label and that label's volume."""
+    labels = _labels(block, inbox)
+    distinct, which = np.unique(labels, return_inverse=True)
+    answers = np.concatenate([part["volume"] for part in inbox["volumes"].values()])
+    volumes = np.empty_like(answers)
+    volumes[np.argsort(distinct % blocks, kind="stable")] = answers
+    news = _against_base(inbox, block, {"label": labels, "volume": volumes[which]})
+    return to_neighbours(inbox, "ballots", **news)
+
+
+def _elect(
+    blocks: int, total_weight: int, pass_number: int, block: int, inbox: Inbox
+) -> Iterator[Parcel]:
+    """Each vertex's next label, and the share of them that have seen a better one than theirs."""
+    received = {peer: _against_base(inbox, peer, part) for peer, part in inbox["ballots"].items()}
+    ballots = received or inbox["base"]
+    vertices, own = inbox["vertices"][block], ballots[block]["label"]
+    target, label, volume, votes = _tally(list(ballots.values()), list(inbox["links"].values()))
+    strength, is_own = vertices["strength"][target], label == own[target]
+    merit = votes - strength / total_weight * (volume - is_own * strength)
+    leading = np.arange(len(target))
+    for measure in (merit, is_own, hash_long(label)):
+        starts, lengths = runs(target[leading])
+        values = measure[leading]
+        leading = leading[values == np.maximum.reduceat(values, starts).repeat(lengths)]
+    best = label[leading]
+    has_turn = hash_int(pass_number, hash_long(vertices["vertex"])) % 100 < MOVING_PERCENT
+    yield block, "progress", {"restless": np.mean(best != own, keepdims=True)}
+    yield from _adopt(blocks, block, inbox, np.where(has_turn, best, own))
+
+
+def _tally(ballots: list[Columns], links: list[Columns]) -> tuple[np.ndarray, ...]:
+    """(target, label, volume, votes) for each vertex of a block and each label around it."""
+    labels, which = np.unique(np.concatenate([b["label"] for b in ballots]), return_inverse=True)
+    volumes = np.empty(len(labels), ballots[0]["volume"].dtype)
+    volumes[which] = np.concatenate([part["volume"] for part in ballots])
+    chosen = np.split(which, np.cumsum([len(part["label"]) for part in ballots])[:-1])
+    cells = [
+        part["target"] * len(labels) + choices[part["source"]]
+        for part, choices in zip(links, chosen, strict=True)
+    ]
+    cells, cell = np.unique(np.concatenate(cells), return_inverse=True)
+    votes = np.bincount(cell, np.concatenate([part["weight"] for part in links]))
+    target, choice = np.divmod(cells, len(labels))
+    return target, labels[choice], volumes[choice], votes
+
+
+def _labelled(block: int, inbox: Inbox) -> pa.Table:
+    return pa.table({"vertex": inbox["vertices"][block]["vertex"], "label": _labels(block, inbox)})
 
 
 def _hosts_of_fragments(links: DataFrame, labels: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ def movie_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_actors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest five new actors to each director."""
-    movies = read_movies(spark, data_dir, "movie_id", "director_raw", "actors_raw")
+    movies = read_movies(spark, data_dir, "movie_id", "director_raw", "actors_raw", sieved=True)
     return _reported("Casting", recommend.recommend_actors(movies))
 
 

@@ -14,9 +14,9 @@ from reelmart.graph.communities import propagate_labels
 from reelmart.graph.costars import CostarGraph
 from reelmart.ml.evaluation import Evaluated, is_held_out
 from reelmart.operators.joins import lookup_join
+from reelmart.operators.key_set import KeySet
 from reelmart.operators.numbering import number_rows
 from reelmart.operators.ranking import top_per_group
-from reelmart.operators.reshape import explode_range
 from reelmart.plans.classes import UNKNOWN
 from reelmart.sources.scratch import checkpoint, spill
 
@@ -29,19 +29,29 @@ def recommend_actors(movies: DataFrame, k: int = 5) -> Evaluated:
     """Suggestions learned from the training movies, with their hit rate on the held-out ones."""
     movies = checkpoint(movies)
     train, held_out = movies.filter(~is_held_out()), movies.filter(is_held_out())
-    known, seats = checkpoint(_worked_together(train)), _seats(train)
-    suggestions = checkpoint(_suggest(known, seats, k))
-    hit_rate = _hit_rate(suggestions, known, seats, _worked_together(held_out))
+    seats = _seats(train)
+    circles = spill(_circles(seats))
+    own = _tastes(_credits(movies), seats.filter(F.col("circle") != EVERYONE), circles, k)
+    directors = spill(_directors(own))
+    short = spill(directors.filter(F.col("free") < k).select("director_name"))
+    fallback = _tastes(
+        KeySet(short).matching(_credits(train), ["director_name"]),
+        seats.filter(F.col("circle") == EVERYONE),
+        circles,
+        k,
+    )
+    suggestions = checkpoint(_suggest(own.unionByName(fallback), seats, k))
+    hit_rate = _hit_rate(suggestions, directors, _credits(held_out))
     return Evaluated(suggestions, {"hit_rate": hit_rate})
 
 
-def _worked_together(movies: DataFrame) -> DataFrame:
-    """Each director and actor who share a movie, with the number of such `movies`."""
-    credits = movies.select(
+def _credits(movies: DataFrame) -> DataFrame:
+    """Each director and actor once for every movie that they share, and whether it is `later`."""
+    return movies.select(
+        is_held_out().alias("later"),
         F.explode(distinct_names("director_raw", without=UNKNOWN)).alias("director_name"),
         distinct_names("actors_raw", without=UNKNOWN).alias("cast"),
-    ).withColumn("actor_name", F.explode("cast"))
-    return credits.groupBy(*PAIR).agg(F.count("*").alias("movies"))
+    ).select("later", "director_name", F.explode("cast").alias("actor_name"))
 
 
 def _seats(movies: DataFrame) -> DataFrame:
@@ -56,57 +66,62 @@ def _seats(movies: DataFrame) -> DataFrame:
     return spill(number_rows(members, ["circle", F.desc("popularity"), "actor_name"], "seat"))
 
 
-def _tastes(known: DataFrame, seats: DataFrame, k: int) -> DataFrame:
-    """Each director's circles, and everyone too if those hold fewer than `k` new actors."""
-    circles = seats.groupBy("circle").agg(
+def _circles(seats: DataFrame) -> DataFrame:
+    return seats.groupBy("circle").agg(
         F.min("seat").alias("first_seat"),
-        F.count("*").alias("members"),
+        F.max("seat").alias("last_seat"),
         F.sum("popularity").alias("circle_popularity"),
     )
-    circles = spill(circles)
+
+
+def _tastes(credits: DataFrame, seats: DataFrame, circles: DataFrame, k: int) -> DataFrame:
+    """Per director and circle: the `affinity`, and the first `k` seats that are still `free`.
+
+    Later credits only tell whether a suggestion from the circle `could_hit`. A row lists the seats
+    that one director knows in one circle, and nothing that grows with the number of movies.
+    """
+    known, later = (f"collect_set(if({when}, seat, NULL))" for when in ("NOT later", "later"))
     familiar = (
-        lookup_join(known, seats.filter(F.col("circle") != EVERYONE), ["actor_name"])
+        lookup_join(credits, seats, ["actor_name"])
         .groupBy("director_name", "circle")
-        .agg(F.sum("movies").alias("affinity"), F.count("*").alias("known"))
-    )
-    own = checkpoint(lookup_join(familiar, circles, ["circle"]))
-    everyone = circles.filter(F.col("circle") == EVERYONE).first()
-    if everyone is None:
-        return own
-    directors = own.groupBy("director_name").agg(
-        F.sum("known").alias("known"), F.sum("members").alias("members")
+        .agg(
+            F.expr("count_if(NOT later) AS affinity"),
+            F.expr(f"{known} AS known"),
+            F.expr(f"size(array_except({later}, {known})) > 0 AS could_hit"),
+        )
     )
-    fallback = directors.filter(F.col("members") - F.col("known") < k).withColumns(
-        {name: F.lit(value) for name, value in everyone.asDict().items()}
+    front = f"sequence(first_seat, least(first_seat + size(known) + {k} - 1, last_seat))"
+    free = F.expr(f"slice(array_except({front}, known), 1, {k})")
+    tastes = lookup_join(checkpoint(familiar), circles, ["circle"]).withColumn("free", free)
+    return checkpoint(tastes.drop("known", "first_seat", "last_seat"))
+
+
+def _directors(tastes: DataFrame) -> DataFrame:
+    """The directors of training movies, with their number of `free` seats and `could_hit`."""
+    directors = tastes.groupBy("director_name").agg(
+        F.expr("sum(if(affinity > 0, size(free), NULL)) AS free"),
+        F.some("could_hit").alias("could_hit"),
     )
-    return own.unionByName(fallback, allowMissingColumns=True)
+    return directors.filter(F.isnotnull("free"))
 
 
-def _suggest(known: DataFrame, seats: DataFrame, k: int) -> DataFrame:
+def _suggest(tastes: DataFrame, seats: DataFrame, k: int) -> DataFrame:
     """Each director's `k` best new actors. Those from the fallback score below all others."""
-    first = F.col("first_seat")
-    last = first + F.least(F.col("known") + k, "members") - 1
-    shortlist = explode_range(_tastes(known, seats, k), first, last, "seat")
+    shortlist = tastes.filter("affinity > 0").withColumn("seat", F.explode("free"))
+    shortlist = shortlist.select("director_name", "affinity", "circle_popularity", "seat")
     share = F.col("popularity") / F.col("circle_popularity")
     score = F.when(F.col("circle") == EVERYONE, share - 1).otherwise(F.col("affinity") * share)
-    candidates = (
-        lookup_join(shortlist, seats.drop("circle"), ["seat"])
-        .groupBy(*PAIR)
-        .agg(F.max(score).alias("score"))
-        .join(known, PAIR, "left_anti")
-    )
-    best = top_per_group(candidates, ["director_name"], [F.desc("score"), "actor_name"], k)
+    scored = lookup_join(shortlist, seats, ["seat"]).select(*PAIR, score.alias("score"))
+    order = [F.desc("score"), "actor_name"]
+    # The fallback may offer an actor a second time, so twice `k` rows hold `k` different ones.
+    leading = top_per_group(scored, ["director_name"], order, 2 * k)
+    candidates = leading.groupBy(*PAIR).agg(F.max("score").alias("score"))
+    best = top_per_group(candidates, ["director_name"], order, k)
     return best.select("director_name", "position", "actor_name")
 
 
-def _hit_rate(
-    suggestions: DataFrame, known: DataFrame, seats: DataFrame, later: DataFrame
-) -> float | None:
+def _hit_rate(suggestions: DataFrame, directors: DataFrame, later: DataFrame) -> float | None:
     """Of the directors who went on to cast a new, known actor, the share who were suggested one."""
-    hits = lookup_join(later.join(known, PAIR, "left_anti"), seats, ["actor_name"], "left_semi")
-    compared = hits.join(suggestions, PAIR, "full")
-    per_director = compared.groupBy("director_name").agg(
-        ((F.count("movies") > 0) & (F.count("position") > 0)).alias("could_hit"),
-        F.some(F.isnotnull("movies") & F.isnotnull("position")).alias("hit"),
-    )
-    return per_director.filter("could_hit").agg(F.avg(F.col("hit").cast("int"))).first()[0]
+    could_hit = directors.filter("could_hit").count()
+    hit = suggestions.join(later.select(*PAIR).distinct(), PAIR).select("director_name").distinct()
+    return hit.count() / could_hit if could_hit else None
