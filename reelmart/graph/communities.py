@@ -164,9 +164,11 @@ def _hosts_of_fragments(links: DataFrame, labels: DataFrame) -> DataFrame:
     A community is a fragment of another if their links outweigh both its own inner links and
     what chance would give two communities of their sizes.
     """
-    ends = stored = links.filter("src != dst")
+    ends = stored = links.filter("src < dst")
     for end, side in (("src", "label"), ("dst", "host")):
         ends = lookup_join(ends, labels.toDF(end, side), [end], keys_from=stored)
+    ways = "array(struct(label, host), struct(host AS label, label AS host))"
+    ends = ends.selectExpr(f"inline({ways})", "weight")
     with Scratch(links.sparkSession) as scratch:
         between, totals = scratch.spill_and_measure(
             ends.groupBy("label", "host").agg(F.expr("sum(weight) AS weight")),

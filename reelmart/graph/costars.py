@@ -32,7 +32,9 @@ class CostarGraph:
         graph's vertices and never count as links.
         """
         pairs = self._cast_members().select("src", F.explode("cast").alias("dst"))
-        return spill(pairs.groupBy("src", "dst").agg(F.count("*").alias("weight")))
+        one_way = pairs.filter("src <= dst").groupBy("src", "dst").agg(F.count("*").alias("weight"))
+        ways = "array_distinct(array(struct(src, dst), struct(dst AS src, src AS dst)))"
+        return spill(one_way.selectExpr(f"inline({ways})", "weight"))
 
     def spanning_links(self) -> DataFrame:
         """The spilled (src, dst) from each actor to one member of the cast, which connects it."""

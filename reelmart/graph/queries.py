@@ -38,4 +38,4 @@ def actor_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _graph(spark: SparkSession, data_dir: str) -> CostarGraph:
-    return CostarGraph(read_movies(spark, data_dir, "actors_raw"))
+    return CostarGraph(read_movies(spark, data_dir, "actors_raw", sieved=True))
