@@ -3,20 +3,25 @@
 An undirected graph's transition matrix has real eigenvalues, so the power iteration can be
 accelerated with Chebyshev's weights (Golub and Varga, 1961). At damping 0.85 the error then
 shrinks by 0.56 instead of 0.85 per step, which saves more than two shuffles in three.
+
+A vertex sends only the change in what it passes on, in single precision, and changes its own score
+by just that rounded amount. Sums and residuals thus keep double precision at half the traffic.
 """
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import islice
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
-from reelmart.operators.joins import lookup_join, repeated_lookups
+from reelmart.graph.blocks import Columns, Inbox, LinkBlocks, Parcel, greatest, to_neighbours
 from reelmart.sources.scratch import Scratch, spill
 
 STEPS_PER_SPILL = 6
 MAX_STEPS = 600
-# How much more residual a vertex may keep per unit of link weight; see `_error_bound`.
+# How much more residual a vertex may keep per unit of link weight; see `_error_factors`.
 HUB_ALLOWANCE = 0.02
 
 
@@ -26,41 +31,26 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     A score is `1 - damping` plus `damping` times what its neighbours pass on, each in proportion
     to its links' weights. Every score is within `tolerance`, relatively, of the exact solution.
     """
-    with Scratch(links.sparkSession) as scratch:
-        vertices, totals = scratch.spill_and_measure(
-            _vertices(links), F.expr("greatest(avg(strength), 1) AS mean_strength")
-        )
-        # Scores roughly follow link weight, and starting there saves a few steps.
-        guess = f"{1 - damping}D + {damping}D * strength / {totals['mean_strength']}D"
-        state = vertices.selectExpr("src", f"{guess} AS score", f"{guess} AS previous")
+    with Scratch(links.sparkSession) as scratch, LinkBlocks(links) as blocks:
+        mean_strength = max(blocks.total_weight / max(blocks.vertex_count, 1), 1)
+        state = blocks.exchange(partial(_start, damping, mean_strength), None, "vertices")
         weights = _chebyshev_weights(damping)
-        with repeated_lookups(_transitions(links, vertices), ["src"]) as along_links:
-            for _ in range(MAX_STEPS // STEPS_PER_SPILL):
-                stepped = state
-                for weight in islice(weights, STEPS_PER_SPILL):
-                    stepped = _step(along_links(stepped), damping, weight)
-                stepped, measured = scratch.spill_and_measure(stepped, _error_bound(damping))
-                scratch.release(state)
-                state = stepped
-                if measured["error"] <= tolerance / (1 + tolerance):
-                    result = ("src AS vertex", "degree", "previous + residual AS score")
-                    return spill(vertices.join(state, "src").selectExpr(*result))
+        for _ in range(MAX_STEPS // STEPS_PER_SPILL):
+            stepped = blocks.exchange(_resume, state.filter("kind = 'state'"), "routes")
+            for weight in islice(weights, STEPS_PER_SPILL):
+                step = partial(_step, damping, weight)
+                stepped = blocks.exchange(step, stepped, "vertices", "routes", "links")
+            stepped = scratch.spill(stepped.filter("kind != 'changes'"))
+            scratch.release(state)
+            state = stepped
+            error = greatest(state, "error")
+            if error["residual"] * error["spread"] <= tolerance / (1 + tolerance):
+                last = state.filter("kind = 'state'")
+                schema = "vertex bigint, degree bigint, score double"
+                return spill(blocks.rows(partial(_scores, damping), schema, last, "vertices"))
     raise RuntimeError(f"PageRank is not within {tolerance} after {MAX_STEPS} steps")
 
 
-def _vertices(links: DataFrame) -> DataFrame:
-    return links.groupBy("src").agg(
-        F.expr("count_if(src != dst) AS degree"),
-        F.expr("sum(if(src != dst, weight, 0)) AS strength"),
-    )
-
-
-def _transitions(links: DataFrame, vertices: DataFrame) -> DataFrame:
-    """(src, dst, share). A self-row carries the vertex's strength in place of a share."""
-    share = "if(src = dst, strength, weight / strength) AS share"
-    return lookup_join(links, vertices, ["src"]).selectExpr("src", "dst", share)
-
-
 def _chebyshev_weights(damping: float) -> Iterator[float]:
     yield 1.0
     weight = 2.0
@@ -69,31 +59,56 @@ def _chebyshev_weights(damping: float) -> Iterator[float]:
         yield weight
 
 
-def _step(messages: DataFrame, damping: float, weight: float) -> DataFrame:
-    """The self-rows hand each vertex its own state, so a step uses the one before it only once."""
-    received = messages.groupBy("dst").agg(
-        F.expr("sum(if(src = dst, 0, score * share)) AS inflow"),
-        F.expr("max(if(src = dst, score, NULL)) AS current"),
-        F.expr("max(if(src = dst, previous, NULL)) AS earlier"),
-        F.expr("max(if(src = dst, share, NULL)) AS strength"),
-    )
-    plain_step = f"{1 - damping}D + {damping}D * inflow"
-    return received.selectExpr(
-        "dst AS src",
-        f"earlier + {weight}D * ({plain_step} - earlier) AS score",
-        "current AS previous",
-        f"{plain_step} - current AS residual",
-        "strength",
-    )
+def _start(damping: float, mean_strength: float, block: int, inbox: Inbox) -> Iterator[Parcel]:
+    """The state: the score per unit of link weight `sent` so far, its next `change`, and `inflow`.
+
+    Scores roughly follow link weight, and starting there saves a few steps.
+    """
+    strength = inbox["vertices"][block]["strength"]
+    guess = 1 - damping + damping * strength / mean_strength
+    change, nothing = (guess / np.maximum(strength, 1)).astype(np.float32), np.zeros(len(guess))
+    yield block, "state", {"sent": nothing, "change": change, "inflow": nothing}
+
 
+def _resume(block: int, inbox: Inbox) -> Iterator[Parcel]:
+    return _pass_on(block, inbox, inbox["state"][block])
 
-def _error_bound(damping: float) -> Column:
-    """A bound on the relative error of the `previous` scores, from their residuals.
+
+def _pass_on(block: int, inbox: Inbox, state: Columns) -> Iterator[Parcel]:
+    yield block, "state", state
+    yield from to_neighbours(inbox, "changes", change=state["change"])
+
+
+def _step(damping: float, weight: float, block: int, inbox: Inbox) -> Iterator[Parcel]:
+    state, strength = inbox["state"][block], inbox["vertices"][block]["strength"]
+    inflow = state["inflow"].copy()
+    for peer, links in inbox["links"].items():
+        changes = inbox["changes"][peer]["change"].astype(np.float64)
+        np.add.at(inflow, links["target"], changes[links["source"]] * links["weight"])
+    units, sent = np.maximum(strength, 1), state["sent"] + state["change"]
+    earlier, current = state["sent"] * units, sent * units
+    plain_step = 1 - damping + damping * inflow
+    change = ((earlier + weight * (plain_step - earlier)) / units - sent).astype(np.float32)
+    yield block, "error", _error_factors(damping, current, plain_step - current, strength)
+    yield from _pass_on(block, inbox, {"sent": sent, "change": change, "inflow": inflow})
+
+
+def _error_factors(
+    damping: float, scores: np.ndarray, residuals: np.ndarray, strength: np.ndarray
+) -> Columns:
+    """Two maxima whose product bounds the relative error of the scores.
 
     Residuals within c(1 - damping)(1 + h * strength) leave errors within c(score + h * strength),
     for any h. A positive h spares a hub from having to be exact beyond a double's precision.
     """
-    allowance = f"{HUB_ALLOWANCE}D * strength"
-    residual = f"max(abs(residual) / (1 + {allowance})) / {1 - damping}D"
-    spread = f"1 + max({allowance} / greatest(previous, {1 - damping}D))"
-    return F.expr(f"coalesce({residual} * ({spread}), 0) AS error")
+    allowance = HUB_ALLOWANCE * strength
+    return {
+        "residual": np.max(abs(residuals) / (1 + allowance), keepdims=True) / (1 - damping),
+        "spread": 1 + np.max(allowance / np.maximum(scores, 1 - damping), keepdims=True),
+    }
+
+
+def _scores(damping: float, block: int, inbox: Inbox) -> pa.Table:
+    own, inflow = inbox["vertices"][block], inbox["state"][block]["inflow"]
+    score = 1 - damping + damping * inflow
+    return pa.table({"vertex": own["vertex"], "degree": own["degree"], "score": score})
