@@ -16,7 +16,7 @@ from reelmart.incremental.attributes import GrowingDimension, RevisableBridge
 from reelmart.incremental.catalogue import Catalogue
 from reelmart.incremental.derived import merge_and_follow
 from reelmart.incremental.fact import RevisableFact
-from reelmart.incremental.star import compare_builds, refresh_star
+from reelmart.incremental.star import compare_builds, refresh_star, revised_ids
 from reelmart.ingest import csv_files, landing, loading
 from reelmart.ingest import upload as uploads
 from reelmart.plans import layers, publishing, staging
@@ -118,7 +118,8 @@ def correct(spark: SparkSession, args: Namespace) -> None:
     warehouse = _warehouse(spark, args)
     updates = spark.read.schema(SCHEMAS["movie_updates"]).parquet(args.updates)
     before = layers.read_marts(warehouse)
-    _show(compare_builds(before, refresh_star(warehouse, updates, args.run_time)))
+    after = refresh_star(warehouse, updates, args.run_time)
+    _show(compare_builds(before, after, revised_ids(warehouse)))
 
 
 def drift(spark: SparkSession, args: Namespace) -> None:

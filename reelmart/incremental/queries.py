@@ -6,7 +6,7 @@ from reelmart.incremental.attributes import GrowingDimension, RevisableBridge
 from reelmart.incremental.catalogue import Catalogue
 from reelmart.incremental.derived import DerivedTable, merge_and_follow
 from reelmart.incremental.fact import RevisableFact
-from reelmart.incremental.star import compare_builds, refresh_star
+from reelmart.incremental.star import compare_builds, refresh_star, revised_ids
 from reelmart.plans.inputs import read_raw
 from reelmart.plans.layers import store_marts
 from reelmart.plans.marts import ACTOR
@@ -47,9 +47,9 @@ def incremental_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the corrections through all thirteen stored marts; the rows each gains and loses."""
     warehouse = fresh_warehouse(spark)
-    before = store_marts(clean_movies(read_raw(spark, data_dir)), warehouse)
+    before = store_marts(clean_movies(read_raw(spark, data_dir), sieved=True), warehouse)
     after = refresh_star(warehouse, read_table(spark, data_dir, "movie_updates"))
-    return compare_builds(before, after)
+    return compare_builds(before, after, revised_ids(warehouse))
 
 
 def _merge(warehouse: Warehouse, data_dir: str, *derived: DerivedTable) -> int:

@@ -4,6 +4,7 @@ Only the rows of corrected movies are computed; all others are copied from the c
 a new one, which is published as a whole.
 """
 
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -13,14 +14,18 @@ from pyspark.sql import functions as F
 from reelmart.functions.clock import in_utc, stamp
 from reelmart.incremental.updates import newer_updates, unedited, winning_updates
 from reelmart.operators.dimensional import new_members
-from reelmart.operators.joins import lookup_join
+from reelmart.operators.key_set import KeySet
 from reelmart.operators.reshape import union_all
 from reelmart.plans import layers, marts
-from reelmart.plans.staging import MOVIE_COLUMNS, MOVIE_KEY, enrich_movies
+from reelmart.plans.staging import LISTS, MOVIE_COLUMNS, MOVIE_KEY, enrich_movies
 from reelmart.session import side_by_side
 from reelmart.sources.scratch import spill
 from reelmart.sources.warehouse import Warehouse
 
+# A refreshed build also keeps the ids whose rows were computed anew instead of copied.
+REVISED_IDS = "revised_ids"
+ID = ("movie_id",)
+
 
 def refresh_star(
     warehouse: Warehouse, updates: DataFrame, run_time: datetime | None = None
@@ -36,23 +41,26 @@ def refresh_star(
     if "update_id" not in before.columns:
         before = unedited(before.select(*MOVIE_COLUMNS))
     edits = spill(newer_updates(winning_updates(updates), before))
-    keys = edits.select(*MOVIE_KEY)
-    replaced = lookup_join(before, keys, MOVIE_KEY, "left_semi")
-    touched_ids = spill(replaced.unionByName(edits).select("movie_id").distinct())
+    keys = KeySet(spill(edits.select(*MOVIE_KEY)))
+    touched = keys.matching(before.select(*ID, *MOVIE_KEY), MOVIE_KEY).select(*ID)
+    touched = touched.union(edits.select(*ID)).distinct()
     stamps = dict.fromkeys(("loaded_at", "dbt_updated_at"), stamp(run_time))
     added = edits.filter("NOT is_deleted").withColumns(stamps)
 
     with layers.new_build(warehouse, run_time) as build:
-        after = build.replace(layers.SOURCE_MOVIES, _replace_rows(before, keys, edits))
+        touched_ids = KeySet(build.replace(REVISED_IDS, touched))
+        after = build.replace(layers.SOURCE_MOVIES, _replace_rows(before, keys, MOVIE_KEY, edits))
+        listed = after.filter("NOT is_deleted").select(*ID, *LISTS)
+        touched_movies = spill(touched_ids.matching(listed, ID))
+        described = marts.movie_dimension(enrich_movies(added), run_time)
         years = marts.time_dimension(added, run_time).join(old["dim_time"], "time_id", "left_anti")
         revised = {
             "dim_time": old["dim_time"].unionByName(years),
-            "dim_movies": _replace_rows(
-                old["dim_movies"], keys, marts.movie_dimension(enrich_movies(added), run_time)
-            ),
+            "dim_movies": _replace_rows(old["dim_movies"], keys, MOVIE_KEY, described),
             "fact_movie_performance": _replace_rows(
                 old["fact_movie_performance"],
-                keys.toDF("movie_title", "time_id"),
+                keys,
+                ("movie_title", "time_id"),
                 marts.performance_fact(added, run_time),
             ),
         }
@@ -63,50 +71,78 @@ def refresh_star(
             new = spill(new_members(mentions, members, attribute.key, attribute.name))
             stamped = new.withColumn("dim_created_at", stamp(run_time))
             members = layers.store_mart(build, attribute.dimension, members.unionByName(stamped))
-            ids = touched_ids
+            ids, movies = touched_ids, touched_movies
             if attribute.bridge_ignores_case:
-                ids = spill(ids.union(_ids_gaining_a_spelling(links, new, attribute)).distinct())
-            movies = lookup_join(after.filter("NOT is_deleted"), ids, ["movie_id"], "left_semi")
+                wider = ids.keys.union(_ids_gaining_a_spelling(links, new, attribute)).distinct()
+                ids = KeySet(build.replace(f"{REVISED_IDS}_{attribute.entity}", wider))
+                movies = ids.matching(listed.select(*ID, attribute.source), ID)
             relinked = marts.bridge(movies, members, attribute, run_time)
-            layers.store_mart(build, attribute.bridge, _replace_rows(links, ids, relinked))
+            layers.store_mart(build, attribute.bridge, _replace_rows(links, ids, ID, relinked))
 
         jobs = [partial(layers.store_mart, build, *table) for table in revised.items()]
         side_by_side(warehouse.spark, jobs + [partial(revise, item) for item in marts.ATTRIBUTES])
     return {name: build.read(name, old[name].schema) for name in marts.MART_TABLES}
 
 
-def compare_builds(before: layers.Relations, after: layers.Relations) -> DataFrame:
-    """(relation, rows_before, rows_added, rows_removed, rows_after), ignoring audit times."""
+def revised_ids(warehouse: Warehouse) -> Mapping[str, KeySet]:
+    """By table, the movie ids outside which the published build, a refreshed one, is a copy."""
+    build = layers.current_build(warehouse)
+    touched = KeySet(build.read(REVISED_IDS))
+    revised = dict.fromkeys(("dim_movies", "fact_movie_performance"), touched)
+    for item in marts.ATTRIBUTES:
+        wider = f"{REVISED_IDS}_{item.entity}"
+        revised[item.bridge] = KeySet(build.read(wider)) if item.bridge_ignores_case else touched
+    return revised
+
+
+def compare_builds(
+    before: layers.Relations, after: layers.Relations, revised: Mapping[str, KeySet] | None = None
+) -> DataFrame:
+    """(relation, rows_before, rows_added, rows_removed, rows_after), ignoring audit times.
+
+    Given the `revised_ids` of the refresh between the two, the rows that it copied are counted
+    where they lie instead of shuffled.
+    """
 
     def content(rows: DataFrame) -> Column:
         # Adding zero makes -0.0 print like 0.0.
         values = (
-            (F.col(name) + 0.0 if kind == "double" else F.col(name)).alias(name)
-            for name, kind in rows.dtypes
+            (F.col(name) + 0.0 if kind == "double" else F.col(name)).alias(str(at))
+            for at, (name, kind) in enumerate(sorted(rows.dtypes))
             if kind != "timestamp_ntz"
         )
         return F.to_json(F.struct(*values)).alias("content")
 
-    sides = union_all(
-        rows.select(F.lit(name).alias("relation"), content(rows), F.lit(is_new).alias("is_new"))
-        for is_new, tables in ((False, before), (True, after))
-        for name, rows in tables.items()
+    def sides(part: Callable[[str, DataFrame], DataFrame]) -> DataFrame:
+        return union_all(
+            part(name, rows).withColumns({"relation": F.lit(name), "is_new": F.lit(is_new)})
+            for is_new, tables in ((False, before), (True, after))
+            for name, rows in tables.items()
+        )
+
+    def may_differ(name: str, rows: DataFrame) -> DataFrame:
+        suspects = revised[name].suspects(rows, ID) if revised and name in revised else rows
+        return suspects.select(content(rows))
+
+    sizes = sides(lambda _, rows: rows.select()).groupBy("relation")
+    sizes = sizes.agg(
+        F.expr("count_if(NOT is_new) AS rows_before"), F.expr("count_if(is_new) AS rows_after")
     )
-    copies = sides.groupBy("relation", "content").agg(
-        F.expr("count_if(NOT is_new) AS old"), F.expr("count_if(is_new) AS new")
+    copies = sides(may_differ).groupBy("relation", "content")
+    gains = copies.agg(F.expr("sum(if(is_new, 1, -1)) AS gain"))
+    changes = gains.groupBy("relation").agg(
+        F.expr("sum(greatest(gain, 0)) AS rows_added"),
+        F.expr("sum(greatest(-gain, 0)) AS rows_removed"),
     )
-    counts = copies.groupBy("relation").agg(
-        F.expr("sum(old) AS rows_before"),
-        F.expr("sum(greatest(new - old, 0)) AS rows_added"),
-        F.expr("sum(greatest(old - new, 0)) AS rows_removed"),
-        F.expr("sum(new) AS rows_after"),
+    counts = sizes.join(changes, "relation", "left").select(
+        "relation", "rows_before", "rows_added", "rows_removed", "rows_after"
     )
     return layers.for_every(after, counts)
 
 
-def _replace_rows(table: DataFrame, keys: DataFrame, rows: DataFrame) -> DataFrame:
-    """The table without the rows of the stored `keys`, and with `rows`."""
-    kept = lookup_join(table, keys, keys.columns, "left_anti")
+def _replace_rows(table: DataFrame, keys: KeySet, on: Sequence[str], rows: DataFrame) -> DataFrame:
+    """The table without the rows of the `keys`, and with `rows`."""
+    kept = keys.others(table, on)
     return kept.unionByName(rows).select(*table.columns)
 
 
@@ -114,6 +150,5 @@ def _ids_gaining_a_spelling(
     links: DataFrame, newcomers: DataFrame, attribute: marts.Attribute
 ) -> DataFrame:
     folded = F.lower(attribute.name).alias("folded")
-    spellings = newcomers.select(folded)
-    gaining = lookup_join(links.select("movie_id", folded), spellings, ["folded"], "left_semi")
-    return gaining.select("movie_id")
+    spellings = KeySet(newcomers.select(folded))
+    return spellings.matching(links.select("movie_id", folded), ["folded"]).select("movie_id")

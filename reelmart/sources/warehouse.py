@@ -69,7 +69,7 @@ class Warehouse:
     def write_folder(self, folder: str, rows: DataFrame) -> DataFrame:
         """Overwrite one plain folder, such as a partition or an export, and mark it complete."""
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self.path(folder), "overwrite")
+        writer.parquet(self.path(folder), "overwrite", compression="zstd")
         return self.read_folder(folder, rows.schema)
 
     def _read(self, path: str, schema: StructType | str | None) -> DataFrame:
