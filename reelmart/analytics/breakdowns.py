@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from reelmart.operators.joins import lookup_join
 from reelmart.plans.classes import FILM_ERA
-from reelmart.sources.scratch import spill
 
 FLAG_TOTALS = {
     "is_masterpiece": "masterpieces",
@@ -81,7 +80,7 @@ def by_director(fact: DataFrame, director_bridge: DataFrame) -> DataFrame:
     person = F.lower("director_name").alias("person")
     credits = director_bridge.select("movie_id", person).distinct()
     careers = (
-        lookup_join(credits, spill(per_id), ["movie_id"])
+        lookup_join(credits, per_id, ["movie_id"], keys_from=director_bridge)
         .groupBy("person")
         .agg(
             _total("movies"),

@@ -13,14 +13,20 @@ from reelmart.sources.scratch import checkpoint, spill
 def careers(movies: DataFrame) -> DataFrame:
     """Per `actor_name`: movies, leading roles, span, longest break and longest unbroken run.
 
-    Roles are counted per year first, so the windows see one row per year of even the busiest actor.
+    Roles are reduced to counts and a set of years before the only shuffle, so the windows see one
+    row per year of even the busiest actor.
     """
     year = F.col("release_year")
     cast = F.posexplode(distinct_names("actors_raw")).alias("billing", "actor_name")
     active_years = (
         movies.select(year, cast)
-        .groupBy("actor_name", year)
-        .agg(F.count("*").alias("movies"), F.count_if(F.col("billing") == 0).alias("leads"))
+        .groupBy("actor_name")
+        .agg(
+            F.count("*").alias("movies"),
+            F.count_if(F.col("billing") == 0).alias("leads"),
+            F.collect_set(year).alias("years"),
+        )
+        .select("actor_name", "movies", "leads", F.explode("years").alias("release_year"))
     )
     career = Window.partitionBy("actor_name").orderBy(year)
     after_gaps = active_years.withColumn("gap", year - F.lag(year).over(career) - 1)
@@ -29,8 +35,8 @@ def careers(movies: DataFrame) -> DataFrame:
         after_gaps.withColumn("streak", year - streak_start + 1)
         .groupBy("actor_name")
         .agg(
-            F.sum("movies").alias("movies"),
-            F.sum("leads").alias("lead_movies"),
+            F.max("movies").alias("movies"),
+            F.max("leads").alias("lead_movies"),
             F.min(year).alias("first_year"),
             F.max(year).alias("last_year"),
             F.count("*").alias("active_years"),

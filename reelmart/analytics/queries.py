@@ -130,7 +130,7 @@ def approx_frequent_people(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the star schema, store thirteen reports made from it alone, and total their columns."""
     warehouse = fresh_warehouse(spark)
-    layers.store_marts(staging.clean_movies(read_raw(spark, data_dir)), warehouse)
+    layers.store_marts(staging.clean_movies(read_raw(spark, data_dir), sieved=True), warehouse)
     return stored.control_totals(stored.store_reports(warehouse))
 
 
