@@ -96,7 +96,7 @@ class RevisableBridge(DerivedTable):
         item = self._attribute
         net = mentions.groupBy("movie_id", item.name).agg(F.sum("change").alias("change"))
         members = self._dimension.members()
-        return attach_keys(net.filter("change != 0"), members, item.key, item.name)
+        return attach_keys(spill(net.filter("change != 0")), members, item.key, item.name)
 
     def _with_counts(self, links: DataFrame) -> DataFrame:
         counts = ("stored AS rows_before", "stored + change AS rows_after")

@@ -38,7 +38,7 @@ class Catalogue:
     def create_if_absent(self, raw: DataFrame) -> Self:
         """Start from the cleaned raw table, unless the catalogue is already stored."""
         if self.table.latest_version() is None:
-            self.table.replace(unedited(select_movies(raw, *MOVIE_COLUMNS)))
+            self.table.replace(unedited(select_movies(raw, *MOVIE_COLUMNS, sieved=True)))
         return self
 
     def merge(self, updates: DataFrame) -> int:

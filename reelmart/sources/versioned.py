@@ -6,14 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmart.operators.ranking import keep_best
+from reelmart.operators.sieve import make_sieve, sift
 from reelmart.sources.filesystem import matching_paths, total_bytes
+from reelmart.sources.sizes import fits_broadcast
 from reelmart.sources.warehouse import COMPLETE, Warehouse
 
 # The kinds of folder: one upsert's rows, the whole table, and all upserts since the whole table.
 CHANGES, FULL, MERGED = "changes", "full", "merged"
 VERSION, BUCKET = "_version", "_bucket"
 BUCKET_BITS = 30
-# A lookup of more buckets than this reads most pages anyway, and so names none.
+# A lookup of more buckets than this reads most pages anyway, and so is sieved instead.
 MOST_NAMED_BUCKETS = 2000
 # The table is copied anew once its change sets have this share of its bytes.
 FULL_COPY_AT = 0.25
@@ -83,6 +85,9 @@ class VersionedTable:
             rows = self._scan(folders)
             if only is None:
                 return rows
+            if in_buckets == "true" and not fits_broadcast(only):
+                sieve = make_sieve(only, F.xxhash64(self._bucket()))
+                rows = sift(rows, F.xxhash64(BUCKET), sieve)[0]
             return rows.filter(in_buckets).join(only, self._keys, "left_semi").select(*rows.columns)
 
         rows = wanted(live[:1])
